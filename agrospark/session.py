@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution for
 # runtime re-planning (partition coalescing, skew splits, broadcast switch),
@@ -65,12 +65,33 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+_CREATED: set[str] = set()
+
+
+def created_here(path: str) -> bool:
+    """Whether ``path`` lies in a run folder this process created."""
+    p = path.rstrip("/")
+    return any(p == c or p.startswith(c + "/") for c in _CREATED)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark)
     path = f"{base}/runs/{job}/{uuid.uuid4().hex}"
+    _CREATED.add(path)
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lands in the session's shared checkpoint folder, so a lost
+    executor does not force recomputation of the steps before it, and later
+    steps plan against a short lineage instead of a growing join tree.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

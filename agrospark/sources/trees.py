@@ -49,7 +49,7 @@ def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: st
             F.col("n.yes").alias("left"),
             F.col("n.no").alias("right"),
             F.col("n.missing").alias("missing"),
-            (F.col("n").isNull() | F.col("n.nodeid").isNull()).alias("bad_json")))
+            (F.try_parse_json("__doc").isNull() | F.col("n.nodeid").isNull()).alias("bad_json")))
         level = parsed.select(*keys, F.explode("n.children").alias("__doc"))
         if level.isEmpty():
             break
@@ -72,7 +72,7 @@ def flatten_tree_dumps(trees: DataFrame, cards: DataFrame) -> tuple[DataFrame, D
     with_f = nodes.join(F.broadcast(feats), on=["model", "version"], how="left")
     by_name = F.array_position(F.col("features"), F.col("split")).cast("int") - 1
     idx_text = F.regexp_extract(F.col("split"), r"^f([0-9]+)$", 1)
-    by_index = F.when(idx_text != "", F.try_cast(idx_text, "int"))
+    by_index = F.when(idx_text != "", idx_text.try_cast("int"))
     resolved = F.when(by_name >= 0, by_name).when(
         (by_index >= 0) & (by_index < F.size("features")), by_index)
     with_f = with_f.withColumn("feature", F.when(~F.col("is_leaf"), resolved))
