@@ -1,0 +1,119 @@
+"""Keyed, event-time-ordered carry-forward state for streams.
+
+Messages of one key (a controller) arrive out of event-time order. The state
+of each key holds:
+
+* ``base``: the carried values as of the finalized frontier;
+* the frontier, the order key of the last finalized event;
+* ``pending``: events newer than the watermark, kept so that a message that
+  arrives late (but within the watermark delay) is put in its place.
+
+On every micro-batch a key's pending events are merged with the new ones,
+sorted, and replayed from ``base``; rows to emit get their carried values.
+Emitted rows go to an append log and readers keep the newest emission per
+row, so a row whose context changed is re-emitted and corrected. Events at or
+below the watermark are folded into ``base`` and leave the state, which keeps
+the state bounded by the watermark delay. Only this carry step runs in
+Python; every expression before and after it stays in the JVM.
+"""
+
+from __future__ import annotations
+
+import base64
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+ORDER = ["__ts_us", "__kind", "__seq"]
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("base", T.StringType()),
+    T.StructField("frontier_ts", T.LongType()),
+    T.StructField("frontier_kind", T.IntegerType()),
+    T.StructField("frontier_seq", T.LongType()),
+    T.StructField("pending", T.StringType()),
+])
+
+
+def _dump(obj) -> str:
+    return base64.b64encode(pickle.dumps(obj)).decode("ascii")
+
+
+def _load(text: str | None):
+    return pickle.loads(base64.b64decode(text)) if text else None
+
+
+def carry_forward_stream(events: DataFrame, key: str, carry: Mapping[str, object],
+                         passthrough: Sequence[str], out_schema: T.StructType,
+                         only_changes: bool = True) -> DataFrame:
+    """Apply the keyed carry step to an event stream with a watermark.
+
+    ``events`` has ``key``, ``__ts_us`` (event time in microseconds),
+    ``__kind`` (events of a lower kind come first on equal time), ``__seq``,
+    ``__emit`` (rows to output), the carried columns (null where the event does
+    not set them) and the ``passthrough`` columns of emitted rows. ``carry``
+    maps each carried column to its value before any event. The output has
+    ``out_schema``: the key, ``__ts_us``, ``__seq``, passthrough and carried
+    columns.
+    """
+    carry_cols = list(carry)
+    defaults = dict(carry)
+    out_cols = out_schema.fieldNames()
+
+    def step(key_value: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        watermark_us = int(state.getCurrentWatermarkMs()) * 1000
+        if state.exists:
+            base_text, f_ts, f_kind, f_seq, pending_text = state.get
+            base = _load(base_text)
+            pending = _load(pending_text)
+        else:
+            base, f_ts, f_kind, f_seq, pending = dict(defaults), None, None, None, None
+        frames = [b.assign(__old=0, __sent=None) for b in batches if len(b)]
+        if pending is not None and len(pending):
+            frames.insert(0, pending.assign(__old=1))
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        if f_ts is not None:
+            order_key = list(zip(rows["__ts_us"], rows["__kind"], rows["__seq"].fillna(-1)))
+            frontier = (f_ts, f_kind, -1 if f_seq is None else f_seq)
+            rows = rows[[k > frontier for k in order_key]]
+        # A repeated message keeps the copy already held in state, with its last emission.
+        rows = rows.assign(__seqk=rows["__seq"].fillna(-1)).sort_values(
+            ["__ts_us", "__kind", "__seqk", "__old"], kind="stable")
+        rows = rows.drop_duplicates(["__ts_us", "__kind", "__seqk"], keep="last").reset_index(drop=True)
+        if rows.empty:
+            return
+        carried = rows[carry_cols].ffill().astype(object)
+        for c in carry_cols:
+            carried[c] = carried[c].where(carried[c].notna(), base.get(c))
+        emit = rows["__emit"].astype(bool).tolist()
+        now = [tuple(r) for r in carried.itertuples(index=False, name=None)]
+        sent = rows["__sent"].tolist()
+        changed = [e and (not only_changes or s is None or s != n) for e, s, n in zip(emit, sent, now)]
+        mask = pd.Series(changed, index=rows.index)
+        out = rows.loc[mask, [key, "__ts_us", "__seq", *passthrough]].copy()
+        for c in carry_cols:
+            out[c] = carried.loc[mask, c].values
+        rows["__sent"] = [n if e else None for n, e in zip(now, emit)]
+
+        done = rows["__ts_us"] <= watermark_us
+        if done.any():
+            last = int(done[done].index[-1])
+            for c in carry_cols:
+                base[c] = carried.at[last, c]
+            f_ts = int(rows.at[last, "__ts_us"])
+            f_kind = int(rows.at[last, "__kind"])
+            seq = rows.at[last, "__seq"]
+            f_seq = None if pd.isna(seq) else int(seq)
+        left = rows[~done].drop(columns=["__seqk", "__old"])
+        state.update((_dump(base), f_ts, f_kind, f_seq, _dump(left) if len(left) else None))
+        if len(out):
+            yield out[out_cols]
+
+    return events.groupBy(key).applyInPandasWithState(
+        step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
