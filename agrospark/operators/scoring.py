@@ -8,7 +8,6 @@ generation on every executor, for batch tables and streams alike.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -109,33 +108,49 @@ def scaled_inputs(ens: Ensemble, inputs: Mapping[str, Column] | None = None) ->
     return cols
 
 
-def tree_expr(tree: Mapping[int, Node], z: Sequence[Column], comparison: str = "<") -> Column:
-    """One tree as a nested CASE. The missing branch is folded into the split
-    condition, so the expression has one branch per node."""
+def _num(x: float) -> str:
+    """A double literal in Spark SQL that parses back to exactly ``x``."""
+    text = repr(float(x))
+    if text in ("inf", "-inf", "nan"):
+        return f"CAST('{text}' AS DOUBLE)"
+    return f"{text}D"
 
-    def walk(node_id: int) -> Column:
+
+def tree_sql(tree: Mapping[int, Node], z: Sequence[str], comparison: str = "<") -> str:
+    """One tree as a nested SQL CASE over the scaled feature columns ``z``.
+
+    The missing branch is folded into the split condition (a null value
+    follows ``missing``), so the expression has one branch per node.
+    """
+
+    def walk(node_id: int) -> str:
         n = tree[node_id]
         if n.is_leaf:
-            return F.lit(float(n.leaf_value))
-        x = z[n.feature]
-        t = F.lit(float(n.threshold))
-        go_left = x <= t if comparison == "<=" else x < t
+            return _num(n.leaf_value)
+        x = f"`{z[n.feature]}`"
+        go_left = f"{x} {'<=' if comparison == '<=' else '<'} {_num(n.threshold)}"
         if n.missing == n.left:
-            go_left = x.isNull() | go_left
-        elif n.missing != n.right and n.missing is not None:
-            return F.when(x.isNull(), walk(n.missing)).when(go_left, walk(n.left)).otherwise(walk(n.right))
-        return F.when(go_left, walk(n.left)).otherwise(walk(n.right))
+            go_left = f"({x} IS NULL OR {go_left})"
+        elif n.missing is not None and n.missing != n.right:
+            return (f"CASE WHEN {x} IS NULL THEN {walk(n.missing)} WHEN {go_left} THEN {walk(n.left)} "
+                    f"ELSE {walk(n.right)} END")
+        return f"CASE WHEN {go_left} THEN {walk(n.left)} ELSE {walk(n.right)} END"
 
     return walk(0)
 
 
-def margin_expr(ens: Ensemble, inputs: Mapping[str, Column] | None = None) -> Column:
-    """Intercept plus the sum of the reached leaves of every tree."""
-    z = scaled_inputs(ens, inputs)
-    total = F.lit(float(ens.base_margin))
-    for tree_id in sorted(ens.trees):
-        total = total + tree_expr(ens.trees[tree_id], z, ens.comparison)
-    return total
+def margin_sql(ens: Ensemble, z: Sequence[str]) -> str:
+    """Intercept plus the sum of the reached leaves of every tree, as one SQL expression."""
+    parts = [_num(ens.base_margin)] + [f"({tree_sql(ens.trees[t], z, ens.comparison)})" for t in sorted(ens.trees)]
+    return " + ".join(parts)
+
+
+def with_margin(df: DataFrame, ens: Ensemble, name: str,
+                inputs: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add the ensemble's margin as ``name``; the trees compile to one generated expression."""
+    z = [f"__z_{name}_{i}" for i in range(len(ens.features))]
+    scaled = df.withColumns(dict(zip(z, scaled_inputs(ens, inputs))))
+    return scaled.withColumn(name, F.expr(margin_sql(ens, z))).drop(*z)
 
 
 def probability_expr(ens: Ensemble, margin: Column) -> Column:
@@ -152,22 +167,17 @@ def predict_irrigation(df: DataFrame, classifier: Ensemble | None, regressor: En
     Volume is 0 when OFF and the raw regressor output clipped to [0, 15]
     otherwise. Without a classifier the volume is only clipped.
     """
-    raw = margin_expr(regressor, inputs)
-    out = df.withColumn("raw_volume", raw)
+    out = with_margin(df, regressor, "raw_volume", inputs)
     clipped = clip(F.col("raw_volume"), VOLUME_RANGE[0], VOLUME_RANGE[1])
     if classifier is None:
         return out.withColumns({"pump_status_pred": F.lit(None).cast("int"),
                                 "confidence": F.lit(None).cast("double"),
                                 "irrigation_volume_pred": clipped})
-    p = probability_expr(classifier, margin_expr(classifier, inputs))
-    out = out.withColumn("__p", p)
+    out = with_margin(out, classifier, "__margin", inputs)
+    out = out.withColumn("__p", probability_expr(classifier, F.col("__margin"))).drop("__margin")
     on = F.col("__p") >= 0.5
     return out.withColumns({
         "pump_status_pred": F.when(on, F.lit(1)).otherwise(F.lit(0)),
         "confidence": F.when(on, F.col("__p")).otherwise(F.lit(1.0) - F.col("__p")),
         "irrigation_volume_pred": F.when(on, clipped).otherwise(F.lit(0.0)),
     }).drop("__p")
-
-
-def sigmoid(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from agrospark.functions.advisory import advisory_tags, run_minutes
 from agrospark.operators import metrics, quality
 from agrospark.operators.labels import class_kc
-from agrospark.operators.scoring import (Ensemble, load_ensembles, margin_expr, predict_irrigation,
-                                         probability_expr)
+from agrospark.operators.scoring import (Ensemble, load_ensembles, predict_irrigation, probability_expr,
+                                         with_margin)
 from agrospark.schema import FEATURES
 from agrospark.session import run_dir
 from agrospark.sources.bundle import ModelBundle
@@ -24,20 +24,37 @@ SCORE_COLUMNS = ["pump_status_pred", "confidence", "irrigation_volume_pred", "ra
 def node_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Node table, rejected trees and model cards."""
     cards = read_table(spark, base, "model_cards")
-    nodes, rejected = flatten_tree_dumps(read_table(spark, base, "model_trees"), cards)
+    depth = cards.agg(F.max("params.max_depth")).first()[0]
+    nodes, rejected = flatten_tree_dumps(read_table(spark, base, "model_trees"), cards,
+                                         levels=None if depth is None else int(depth) + 1)
     return nodes, rejected, cards
 
 
+_LOADED: dict[tuple[str, str], tuple[dict, dict]] = {}
+
+
+def _loaded(spark: SparkSession, base: str) -> tuple[dict[tuple[str, int], Ensemble], dict]:
+    """Ensembles and kinds of every stored model version, loaded once per application and folder.
+
+    Models are small artefacts (trees x nodes); holding them on the driver is
+    what lets every job compile them into generated expressions.
+    """
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _LOADED:
+        nodes, _, cards = node_tables(spark, base)
+        kinds = {(r["model"], r["version"]): r["kind"]
+                 for r in cards.select("model", "version", "kind").collect()}
+        _LOADED[key] = (load_ensembles(nodes, cards), kinds)
+    return _LOADED[key]
+
+
 def ensembles(spark: SparkSession, base: str) -> dict[tuple[str, int], Ensemble]:
-    nodes, _, cards = node_tables(spark, base)
-    return load_ensembles(nodes, cards)
+    return _loaded(spark, base)[0]
 
 
 def bundle_version(spark: SparkSession, base: str, version: int = 1) -> tuple[Ensemble, Ensemble]:
     """(classifier, regressor) of one model version, chosen by the cards' kind."""
-    cards = {(r["model"], r["version"]): r["kind"]
-             for r in read_table(spark, base, "model_cards").select("model", "version", "kind").collect()}
-    ens = ensembles(spark, base)
+    ens, cards = _loaded(spark, base)
     clf = [e for k, e in ens.items() if k[1] == version and cards.get(k) == "classifier"]
     reg = [e for k, e in ens.items() if k[1] == version and cards.get(k) == "regressor"]
     if not clf or not reg:
@@ -61,10 +78,10 @@ def ensemble_scoring(spark: SparkSession, base: str) -> DataFrame:
     ld = read_table(spark, base, "labelled_days")
     parts = []
     for (model, version), ens in sorted(ensembles(spark, base).items()):
-        m = margin_expr(ens)
-        parts.append(ld.select(F.lit(model).alias("model"), F.lit(version).alias("version"),
-                               "site_id", "date", m.alias("margin"),
-                               probability_expr(ens, m).alias("probability")))
+        scored = with_margin(ld, ens, "margin")
+        parts.append(scored.select(F.lit(model).alias("model"), F.lit(version).alias("version"),
+                                   "site_id", "date", "margin",
+                                   probability_expr(ens, F.col("margin")).alias("probability")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -29,15 +29,19 @@ NODE_COLUMNS = ["model", "version", "tree_id", "node_id", "is_leaf", "feature",
 _MAX_LEVELS = 256
 
 
-def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: str = "dump") -> DataFrame:
+def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: str = "dump",
+                levels: int | None = None) -> DataFrame:
     """One row per node: keys, node_id, is_leaf, split, threshold, leaf_value, left, right, missing.
 
     Also returns rows for unparseable documents with ``bad_json`` true.
+    ``levels`` is the expected nesting depth (for example the models' maximum
+    depth plus one); deeper levels are still followed, found by one check
+    after the expected levels instead of one check per level.
     """
     keys = list(keys)
     level = trees.select(*keys, F.col(dump).alias("__doc"))
     parts = []
-    for _ in range(_MAX_LEVELS):
+    for k in range(_MAX_LEVELS):
         parsed = level.select(*keys, "__doc", F.from_json("__doc", NODE_SCHEMA).alias("n"))
         parts.append(parsed.select(
             *keys,
@@ -51,6 +55,8 @@ def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: st
             F.col("n.missing").alias("missing"),
             (F.try_parse_json("__doc").isNull() | F.col("n.nodeid").isNull()).alias("bad_json")))
         level = parsed.select(*keys, F.explode("n.children").alias("__doc"))
+        if levels is not None and k + 1 < levels:
+            continue
         if level.isEmpty():
             break
     out = parts[0]
@@ -59,7 +65,8 @@ def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: st
     return out
 
 
-def flatten_tree_dumps(trees: DataFrame, cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flatten_tree_dumps(trees: DataFrame, cards: DataFrame,
+                       levels: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Node table of every tree and the trees rejected with a reason.
 
     ``cards`` supplies the ordered feature list of each (model, version); it
@@ -67,7 +74,7 @@ def flatten_tree_dumps(trees: DataFrame, cards: DataFrame) -> tuple[DataFrame, D
     """
     keys = ["model", "version", "tree_id"]
     distinct_trees = trees.dropDuplicates(keys + ["dump"])
-    nodes = parse_nodes(distinct_trees, keys)
+    nodes = parse_nodes(distinct_trees, keys, levels=levels)
     feats = cards.select("model", "version", "features").dropDuplicates(["model", "version"])
     with_f = nodes.join(F.broadcast(feats), on=["model", "version"], how="left")
     by_name = F.array_position(F.col("features"), F.col("split")).cast("int") - 1
