@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agrospark.operators import telemetry
 from agrospark.session import run_dir
-from agrospark.sources.payloads import parse_current_weather
+from agrospark.sources.payloads import parse_current_weather, response_status
 from agrospark.sources.tables import read_table
 
 
@@ -39,6 +39,11 @@ def current_weather(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
     return parse_current_weather(read_table(spark, base, "weather_responses"))
 
 
+def response_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct current-weather response with its outcome: used, connection, http or json."""
+    return response_status(read_table(spark, base, "weather_responses"))
+
+
 def current_weather_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Temperature, humidity and sky of usable current-weather responses.
 
