@@ -10,7 +10,9 @@ instead:
    value inside it; a running sum over that small, sorted list gives the exact
    values at the two middle ranks;
 3. re-computes only groups whose middle ranks fell outside the band (which the
-   approximation bound rules out) with Spark's exact aggregate.
+   approximation bound rules out) with Spark's exact aggregate; the small
+   per-group result is checkpointed and checked first, so this path costs
+   nothing unless a group needs it.
 
 The result equals the exact median (mean of the two middle values for an
 even count) over non-null values.
@@ -23,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrospark.session import materialize
+
 COLUMN = "column_name"
 VALUE = "__value"
 
@@ -89,12 +93,13 @@ def exact_median_long(long: DataFrame, groups: Sequence[str], accuracy: int = 10
         F.max(F.when(hit2, F.col("__k"))).alias("__v2"))
     finite = (~F.col("__v1").isin(float("inf"), float("-inf"))
               & ~F.col("__v2").isin(float("inf"), float("-inf")))
-    good = picked.filter(finite).select(
-        *g, ((F.col("__v1") + F.col("__v2")) / 2).alias("median"))
-    bad = picked.filter(~finite).select(*g)
-    redo = long.join(small(bad), on=g, how="left_semi")
-    fallback = redo.groupBy(*g).agg(F.median(F.col(VALUE)).alias("median"))
-    out = good.unionByName(fallback)
+    # One row per group: small enough to compute once and check before any fallback.
+    picked = materialize(picked.withColumn("__ok", finite))
+    out = picked.filter("__ok").select(*g, ((F.col("__v1") + F.col("__v2")) / 2).alias("median"))
+    bad = picked.filter(~F.col("__ok")).select(*g)
+    if not bad.isEmpty():
+        redo = long.join(small(bad), on=g, how="left_semi")
+        out = out.unionByName(redo.groupBy(*g).agg(F.median(F.col(VALUE)).alias("median")))
     return out.drop("__all") if "__all" in g else out
 
 

@@ -14,6 +14,7 @@ from agrospark.functions.agromet import (RADIATION_TO_MM, extraterrestrial_radia
 from agrospark.operators import clean, labels, quality, sampling, series
 from agrospark.operators.scoring import fit_scaler as fit_scaler_op
 from agrospark.schema import DAILY_MEASURES, FEATURES, INPUT_RANGES, TRAINING_COLUMNS
+from agrospark.session import materialize
 from agrospark.sources.tables import read_table
 
 PROFILE_COLUMNS = DAILY_MEASURES + ["categorie", "pump_status", "irrigation_volume"]
@@ -161,8 +162,9 @@ def site_day_coverage(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- labels
 
 def _need_labels(spark: SparkSession, base: str, exact: bool) -> DataFrame:
-    df = _labelled(spark, base).drop("pump_status")
-    scored = labels.need_score(df, by=("site_id",))
+    df = _labelled(spark, base).select("site_id", "date", "tmean", "ETo", "VPD", "soil_moisture", "categorie")
+    # The scored rows feed several passes (median band, counts, labels): compute them once.
+    scored = materialize(labels.need_score(df, by=("site_id",)))
     return labels.label_pump(scored, by=("site_id",), exact=exact)
 
 
