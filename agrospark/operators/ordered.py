@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrospark.functions.expr import col
+from agrospark.session import materialize
 
 CHUNK = "__chunk"
 
@@ -67,8 +68,12 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequen
 
 def fill_both_ways(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str],
                    chunk: Column) -> DataFrame:
-    """Forward fill, then backward fill what is still null (leading nulls)."""
-    fwd = carry_last(df, keys, order, cols, chunk, suffix="__fwd")
+    """Forward fill, then backward fill what is still null (leading nulls).
+
+    The input feeds four branches (a running window and a slice summary in
+    each direction), so it is checkpointed once instead of recomputed.
+    """
+    fwd = carry_last(materialize(df), keys, order, cols, chunk, suffix="__fwd")
     bwd = carry_last(fwd, keys, order, cols, chunk, backward=True, suffix="__bwd")
     return bwd.withColumns({c: F.coalesce(F.col(f"{c}__fwd"), F.col(f"{c}__bwd")) for c in cols}) \
         .drop(*[f"{c}__fwd" for c in cols], *[f"{c}__bwd" for c in cols])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from agrospark.functions.expr import col
 from agrospark.operators.ordered import carry_last, fill_both_ways, position
+from agrospark.session import materialize
 
 
 def month_chunk(date="date") -> Column:
@@ -56,7 +57,8 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str] =
     cols = list(cols)
     chunk = chunk if chunk is not None else month_chunk(order[0])
     numbered = position(df, keys, order, chunk, name="__pos")
-    marked = numbered.withColumns({
+    # Positions feed both carries (four branches); compute them once.
+    marked = materialize(numbered).withColumns({
         f"__s_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("p"), F.col(c).alias("v")))
         for c in cols})
     marks = [f"__s_{c}" for c in cols]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from agrospark.functions.expr import col, trimmed_upper
 from agrospark.operators.ordered import carry_last
 from agrospark.schema import PROBE_LOST
+from agrospark.session import materialize
 
 # ADC full scale of the moisture probe and speed of sound in cm per microsecond.
 ADC_MAX = 4095.0
@@ -109,7 +110,8 @@ def context_asof(readings: DataFrame, settings: DataFrame, weather: DataFrame) -
     w = weather.select("device_id", "ts", F.lit(None).cast("long").alias("seq"), F.lit(0).alias("__kind"),
                        F.struct(F.col("temp").alias("t"), F.col("humidity").alias("h"),
                                 F.col("description").alias("d")).alias("__w"))
-    events = r.unionByName(s, allowMissingColumns=True).unionByName(w, allowMissingColumns=True)
+    # The merged events feed the running window and the slice summary; build them once.
+    events = materialize(r.unionByName(s, allowMissingColumns=True).unionByName(w, allowMissingColumns=True))
     carried = carry_last(events, ["device_id"], ["ts", "__kind", "seq"],
                          ["categorie", "surface_m2", "manual_switch", "__w"], hour_chunk("ts"))
     out = carried.filter(F.col("__kind") == 1)
