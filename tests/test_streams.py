@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -150,3 +151,24 @@ def test_decisions_equal_batch_context(spark, sf001, split_base, tmp_path):
     clf, reg = models.bundle_version(spark, sf001, 1)
     expected = jobs.decide(context, clf, reg)
     assert_same_rows(got, expected.toPandas())
+
+
+def test_daily_water_usage_matches_brute_force(spark, sf001):
+    decisions = streams.run_device_decisions(spark, sf001).toPandas()
+    got = streams.water_usage(spark.createDataFrame(decisions, jobs.DECISION_SCHEMA),
+                              read_table(spark, sf001, "app_updates")).collect()
+    ups = read_table(spark, sf001, "app_updates").dropDuplicates(["device_id", "seq"]).toPandas()
+    ups = ups[(ups["channel"].str.strip().str.upper() == "V4") & ups["value"].notna()]
+    dec = decisions[decisions["pump_status"].notna()].copy()
+    dec["day"] = dec["ts"].dt.date
+    assert len(got) == dec.groupby(["device_id", "day"]).ngroups
+    for r in got:
+        mine = dec[(dec["device_id"] == r["device_id"]) & (dec["day"] == r["day"])]
+        assert r["decisions"] == len(mine)
+        assert r["on_count"] == int((mine["pump_status"] == 1).sum())
+        assert abs(r["mean_mm"] - mine["irrigation_volume"].mean()) < 1e-9
+        end = dt.datetime.combine(r["day"] + dt.timedelta(days=1), dt.time())
+        before = ups[(ups["device_id"] == r["device_id"]) & (ups["ts"] < end)]
+        surface = 0 if before.empty else int(before.sort_values(["ts", "seq"]).iloc[-1]["value"])
+        assert r["surface_m2"] == surface
+        assert abs(r["litres"] - r["mean_mm"] * surface) < 1e-6
