@@ -126,13 +126,14 @@ FROM f
 
 REPAIR_RULE_COUNTS_SQL = f"""
 WITH {_PHYSICAL_CTE}, counted AS (
-  SELECT count_if(tmean_repaired) AS a, count_if(eto_repaired) AS b, count_if(vpd_repaired) AS c
+  SELECT CAST(count_if(tmean_repaired) AS BIGINT) AS a, CAST(count_if(eto_repaired) AS BIGINT) AS b,
+         CAST(count_if(vpd_repaired) AS BIGINT) AS c
   FROM p6
 ), raw AS (
-  SELECT count_if(coalesce(abs(soil_temp - tmean) > 10.0, false)) AS d,
-         count_if(coalesce(pump_status = 0 AND irrigation_volume > 0, false)) AS e,
-         count_if(coalesce(pump_status = 1 AND irrigation_volume = 0, false)) AS f,
-         count_if(pump_status IS NULL OR irrigation_volume IS NULL) AS g
+  SELECT CAST(count_if(coalesce(abs(soil_temp - tmean) > 10.0, false)) AS BIGINT) AS d,
+         CAST(count_if(coalesce(pump_status = 0 AND irrigation_volume > 0, false)) AS BIGINT) AS e,
+         CAST(count_if(coalesce(pump_status = 1 AND irrigation_volume = 0, false)) AS BIGINT) AS f,
+         CAST(count_if(pump_status IS NULL OR irrigation_volume IS NULL) AS BIGINT) AS g
   FROM labelled_days
 )
 SELECT 'tmean_order' AS rule, a AS corrections FROM counted UNION ALL
@@ -235,7 +236,7 @@ WITH {_NEED_CTE}
 SELECT site_id, date, need_score, pump_status FROM labelled
 """
 
-_KC = "CASE categorie WHEN 1 THEN 0.95 WHEN 2 THEN 1.10 WHEN 3 THEN 1.20 END"
+_KC = "CAST(CASE categorie WHEN 1 THEN 0.95 WHEN 2 THEN 1.10 WHEN 3 THEN 1.20 END AS DOUBLE)"
 
 CROP_VOLUME_LABEL_SQL = f"""
 SELECT site_id, date, categorie, pump_status, {_KC} AS Kc,
@@ -249,7 +250,7 @@ WITH {_NEED_CTE}, vol AS (
          CASE WHEN pump_status = 1 THEN {_clip(f'ETo * ({_KC})', '0.0', '15.0')} ELSE 0.0 END AS v
   FROM labelled
 )
-SELECT site_id, count(*) AS days, count_if(pump_status = 1) AS on_days,
+SELECT site_id, count(*) AS days, CAST(count_if(pump_status = 1) AS BIGINT) AS on_days,
        count_if(pump_status = 1) / count(*) AS on_share,
        coalesce(avg(CASE WHEN pump_status = 1 THEN v END), 0.0) AS mean_volume_on,
        coalesce(max(CASE WHEN pump_status = 1 THEN v END), 0.0) AS max_volume_on,
@@ -259,7 +260,7 @@ FROM vol GROUP BY site_id
 
 CROP_CLASS_LOOKUP_SQL = """
 SELECT site_id, date, categorie,
-       CASE categorie WHEN 1 THEN 0.95 WHEN 2 THEN 1.10 WHEN 3 THEN 1.20 END AS class_kc,
+       CAST(CASE categorie WHEN 1 THEN 0.95 WHEN 2 THEN 1.10 WHEN 3 THEN 1.20 END AS DOUBLE) AS class_kc,
        CASE categorie WHEN 1 THEN 120 WHEN 2 THEN 60 WHEN 3 THEN 80 END AS class_root_depth_cm,
        coalesce(categorie IN (1, 2, 3), false) AS known
 FROM crop_plantings
@@ -305,7 +306,7 @@ WITH long AS (
 ), span AS (
   SELECT min(date) AS first_date, max(date) AS last_date FROM labelled_days
 )
-SELECT column_name, count(*) AS row_count, count_if(v IS NULL) AS null_count,
+SELECT column_name, count(*) AS row_count, CAST(count_if(v IS NULL) AS BIGINT) AS null_count,
        count(DISTINCT v) AS distinct_count, min(v) AS min_value, max(v) AS max_value,
        avg(v) AS mean_value, stddev_samp(v) AS stddev_value, any_value(first_date) AS first_date,
        any_value(last_date) AS last_date
@@ -337,7 +338,8 @@ GROUP BY s.pump_status
 """
 
 SITE_DECISION_SUMMARY_SQL = """
-SELECT site_id, count(*) AS total, count_if(pump_status = 1) AS on_count, count_if(pump_status = 0) AS off_count,
+SELECT site_id, count(*) AS total, CAST(count_if(pump_status = 1) AS BIGINT) AS on_count,
+       CAST(count_if(pump_status = 0) AS BIGINT) AS off_count,
        count_if(pump_status = 1) / count(*) AS on_share, count_if(pump_status = 0) / count(*) AS off_share,
        coalesce(avg(CASE WHEN pump_status = 1 THEN irrigation_volume END), 0.0) AS mean_volume_on,
        coalesce(max(CASE WHEN pump_status = 1 THEN irrigation_volume END), 0.0) AS max_volume_on
@@ -357,7 +359,8 @@ SELECT position, feature, mean, CASE WHEN sd IS NULL OR sd = 0 THEN 1.0 ELSE sd
 
 SPLIT_CLASS_BALANCE_SQL = """
 WITH n AS (
-  SELECT count_if(pump_status = 0) AS n0, count_if(pump_status = 1) AS n1, count(*) AS n
+  SELECT CAST(count_if(pump_status = 0) AS BIGINT) AS n0, CAST(count_if(pump_status = 1) AS BIGINT) AS n1,
+         count(*) AS n
   FROM labelled_days WHERE pump_status IN (0, 1)
 ), t AS (
   SELECT *, (n + 4) // 5 AS tt FROM n
