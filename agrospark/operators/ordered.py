@@ -66,6 +66,28 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequen
     return out.drop(*drop)
 
 
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence, column: str, chunk: Column,
+                   name: str) -> DataFrame:
+    """The value of ``column`` on the previous row of the key in ``order`` (null on the first row).
+
+    Inside a slice it is ``lag``; the first row of a slice takes the last value
+    of the nearest earlier slice, found on the small slice summary.
+    """
+    keys = list(keys)
+    base = df.withColumn(CHUNK, chunk)
+    in_slice = Window.partitionBy(*keys, CHUNK).orderBy(*_orders(order, False))
+    local = base.withColumn("__lag", F.lag(column).over(in_slice))
+    order_struct = F.struct(*[col(o) for o in order])
+    summary = base.groupBy(*keys, CHUNK).agg(F.max_by(F.col(column), order_struct).alias("__end"))
+    before = (Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = summary.select(*keys, CHUNK, F.last("__end", ignorenulls=True).over(before).alias("__in"))
+    out = local.join(carried, on=[*keys, CHUNK], how="left")
+    first_in_slice = F.row_number().over(in_slice) == 1
+    return out.withColumn(name, F.when(first_in_slice, F.col("__in")).otherwise(F.col("__lag"))) \
+        .drop(CHUNK, "__lag", "__in")
+
+
 def fill_both_ways(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str],
                    chunk: Column) -> DataFrame:
     """Forward fill, then backward fill what is still null (leading nulls).

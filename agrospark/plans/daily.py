@@ -298,3 +298,19 @@ def class_balance(spark: SparkSession, base: str) -> DataFrame:
 def fit_scaler(spark: SparkSession, base: str) -> DataFrame:
     """Mean and population deviation of the five model features."""
     return fit_scaler_op(_labelled(spark, base), FEATURES)
+
+
+def site_water_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and week: crop water demand (ETo times the class Kc) against labelled irrigation.
+
+    ``demand_mm`` sums ETo x Kc over the week's rows with a known class and an
+    ETo; ``applied_mm`` sums the labelled volumes; ``balance_mm`` is applied
+    minus demand, negative when the site was under-watered.
+    """
+    df = _labelled(spark, base).withColumn("week_start", F.date_trunc("week", "date").cast("date"))
+    demand = F.col("ETo") * labels.class_kc("categorie")
+    out = df.groupBy("site_id", "week_start").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.coalesce(F.sum(demand), F.lit(0.0)).alias("demand_mm"),
+        F.coalesce(F.sum("irrigation_volume"), F.lit(0.0)).alias("applied_mm"))
+    return out.withColumn("balance_mm", F.col("applied_mm") - F.col("demand_mm"))

@@ -386,3 +386,14 @@ FROM (
   SELECT 'train', 1, n1 - t1 FROM s WHERE NOT flat
 )
 """
+
+WEEKLY_WATER_BALANCE_SQL = f"""
+WITH w AS (
+  SELECT site_id, CAST(date_trunc('week', date) AS DATE) AS week_start, ETo * ({_KC}) AS demand, irrigation_volume
+  FROM labelled_days
+)
+SELECT site_id, week_start, count(*) AS days, coalesce(sum(demand), 0.0) AS demand_mm,
+       coalesce(sum(irrigation_volume), 0.0) AS applied_mm,
+       coalesce(sum(irrigation_volume), 0.0) - coalesce(sum(demand), 0.0) AS balance_mm
+FROM w GROUP BY site_id, week_start
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.operators import telemetry
+from agrospark.operators.ordered import previous_value
 from agrospark.session import run_dir
 from agrospark.sources.payloads import parse_current_weather, response_status
 from agrospark.sources.tables import read_table
@@ -73,3 +74,18 @@ def tank_interlock_replay(spark: SparkSession, base: str) -> DataFrame:
     """Expected motor states after each logged tank reading."""
     out = telemetry.motor_states(_distinct(spark, base, "tank_readings"))
     return out.select("device_id", "seq", "ts", "motor1", "motor2")
+
+
+def controller_silence(spark: SparkSession, base: str, min_hours: float = 2.0) -> DataFrame:
+    """Gaps longer than ``min_hours`` between consecutive fresh readings of each controller.
+
+    Readings are distinct (device_id, seq) rows that did not land late. Each
+    gap runs from the previous reading's time to the reading that ended it;
+    the previous reading is found per device in hour slices, so a controller
+    sending a large share of all readings is still handled by many tasks.
+    """
+    fresh = _distinct(spark, base, "sensor_readings").filter(~telemetry.is_late()).select("device_id", "seq", "ts")
+    with_prev = previous_value(fresh, ["device_id"], ["ts", "seq"], "ts", telemetry.hour_chunk("ts"), "gap_start")
+    hours = (F.unix_micros("ts") - F.unix_micros("gap_start")) / F.lit(3.6e9)
+    return with_prev.filter(hours > min_hours).select(
+        "device_id", "gap_start", F.col("ts").alias("gap_end"), hours.alias("hours"))

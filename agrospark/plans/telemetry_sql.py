@@ -89,3 +89,13 @@ SELECT device_id, seq, ts, coalesce(c_cat, 0) AS categorie, coalesce(c_surf, 0)
        c_w.d AS weather_description
 FROM carried WHERE kind = 1
 """
+
+CONTROLLER_SILENCE_SQL = """
+WITH r AS (
+  SELECT DISTINCT device_id, seq, ts, received_at FROM sensor_readings WHERE received_at <= ts + INTERVAL 1 HOUR
+), g AS (
+  SELECT device_id, ts, lag(ts) OVER (PARTITION BY device_id ORDER BY ts, seq) AS gap_start FROM r
+)
+SELECT device_id, gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(gap_start)) / 3.6e9 AS hours
+FROM g WHERE (epoch_us(ts) - epoch_us(gap_start)) / 3.6e9 > 2.0
+"""

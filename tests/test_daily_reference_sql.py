@@ -30,6 +30,7 @@ CASES = [
     (daily.decision_summary, daily_sql.SITE_DECISION_SUMMARY_SQL),
     (daily.fit_scaler, daily_sql.FEATURE_SCALER_SQL),
     (daily.class_balance, daily_sql.SPLIT_CLASS_BALANCE_SQL),
+    (daily.site_water_balance, daily_sql.WEEKLY_WATER_BALANCE_SQL),
 ]
 
 
