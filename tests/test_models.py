@@ -113,3 +113,18 @@ def test_unknown_split_rejects_tree(spark, sf001):
     nodes, rejected = flatten_tree_dumps(bad, cards)
     assert nodes.count() == 0
     assert [r["reason"] for r in rejected.collect()] == ["unknown split wind"]
+
+
+def test_scoring_jobs_match_reference_sql(spark, sf001):
+    from agrospark.plans import models_sql
+    from tests.frames import assert_same_rows, sql_rows
+    cases = [(models.tree_dump_flatten, models_sql.TREE_NODES_SQL),
+             (models.ensemble_scoring, models_sql.ENSEMBLE_MARGIN_SQL),
+             (models.batch_irrigation_scoring, models_sql.BATCH_SCORE_SQL),
+             (models.confusion_matrix, models_sql.CONFUSION_COUNTS_SQL),
+             (models.classification_metrics, models_sql.CLASSIFICATION_METRICS_SQL),
+             (models.regression_metrics, models_sql.REGRESSION_METRICS_SQL),
+             (models.prediction_errors, models_sql.PREDICTION_ERROR_SQL),
+             (models.scored_decision_summary, models_sql.SCORED_SUMMARY_SQL)]
+    for job, sql in cases:
+        assert_same_rows(job(spark, sf001), sql_rows(sf001, sql), rel=1e-9, abs_tol=1e-9)
