@@ -1,4 +1,4 @@
-"""Column names, table schemas and the value contracts shared by all jobs."""
+"""Column names, table schemas and the value ranges shared by all jobs."""
 
 from __future__ import annotations
 
