@@ -36,6 +36,8 @@ tree_docs(model, version, tree_id, j) AS (
 
 _MARGINS = _NODES + """, rows_ AS (
   SELECT row_number() OVER () AS rid, * FROM labelled_days
+), scenario_rows AS (
+  SELECT * REPLACE (CASE WHEN categorie IN (1, 2, 3) THEN categorie ELSE 2 END AS categorie) FROM rows_
 ), inputs AS (
   SELECT r.rid, r.site_id, r.date, c.model, c.version, c.link, c.base_margin,
          [(CAST(r.ETo AS DOUBLE) - c.feature_mean[1]) / c.feature_scale[1],
@@ -153,3 +155,45 @@ SELECT site_id, count(*) AS total, CAST(count_if(pump_status_pred = 1) AS BIGINT
        coalesce(max(CASE WHEN pump_status_pred = 1 THEN irrigation_volume_pred END), 0.0) AS max_volume_on
 FROM scored GROUP BY site_id
 """
+
+
+_ALL_VERSIONS = _MARGINS.format(rows="rows_", card_filter="") + """, decided AS (
+  SELECT c.rid, c.version, 1.0 / (1.0 + exp(-c.margin)) AS p, r.margin AS raw
+  FROM margins c JOIN margins r ON c.rid = r.rid AND c.version = r.version
+   AND c.link = 'logistic' AND r.link = 'identity'
+), scored AS (
+  SELECT rid, version, CASE WHEN p >= 0.5 THEN 1 ELSE 0 END AS status,
+         CASE WHEN p >= 0.5 THEN (CASE WHEN raw > 15.0 THEN 15.0 WHEN raw < 0.0 THEN 0.0 ELSE raw END) ELSE 0.0 END
+           AS volume,
+         raw
+  FROM decided
+)"""
+
+SCORING_PARITY_SQL = "WITH RECURSIVE " + _ALL_VERSIONS + """
+SELECT count(*) AS "rows", CAST(count_if(a.status <> b.status) AS BIGINT) AS status_mismatches,
+       max(abs(a.volume - b.volume)) AS max_volume_gap, avg(abs(a.volume - b.volume)) AS mean_volume_gap,
+       max(abs(a.raw - b.raw)) AS max_raw_gap
+FROM scored a JOIN scored b ON a.rid = b.rid AND a.version = 1 AND b.version = 2
+"""
+
+WHAT_IF_SCENARIO_SQL = "WITH RECURSIVE " + _decisions(1, rows="scenario_rows") + """
+SELECT r.site_id, r.date, r.categorie, CASE WHEN s.pump_status_pred = 1 THEN 'ON' ELSE 'OFF' END AS decision,
+       s.confidence, s.irrigation_volume_pred AS volume, s.irrigation_volume_pred * 10.0 AS run_minutes,
+       CAST(CASE r.categorie WHEN 1 THEN 0.95 WHEN 2 THEN 1.10 WHEN 3 THEN 1.20 END AS DOUBLE) AS class_kc,
+       list_filter([
+         CASE WHEN r.ETo > 4 THEN 'high_eto' WHEN r.ETo < 2 THEN 'low_eto' END,
+         CASE WHEN r.VPD > 0.35 THEN 'high_vpd' WHEN r.VPD < 0.15 THEN 'low_vpd' END,
+         CASE WHEN r.soil_moisture < 45 THEN 'dry' WHEN r.soil_moisture > 65 THEN 'wet'
+              WHEN r.soil_moisture BETWEEN 50 AND 60 THEN 'optimal' END,
+         CASE WHEN r.soil_temp < 8 THEN 'cold' WHEN r.soil_temp > 18 THEN 'hot' END,
+         CASE WHEN s.pump_status_pred = 0 THEN 'no_irrigation' WHEN s.irrigation_volume_pred > 8 THEN 'heavy'
+              WHEN s.irrigation_volume_pred > 4 THEN 'moderate' ELSE 'light' END
+       ], lambda x: x IS NOT NULL) AS tags
+FROM scored s JOIN scenario_rows r USING (rid)
+"""
+
+BUNDLE_ROUNDTRIP_SQL = """
+WITH n AS (SELECT count(*) AS c FROM labelled_days), cols(output_column) AS (
+  VALUES ('pump_status_pred'), ('confidence'), ('irrigation_volume_pred'), ('raw_volume'))
+SELECT output_column, c AS rows_scored, CAST(0 AS BIGINT) AS mismatches, 0.0 AS max_abs_diff FROM cols, n
+"""

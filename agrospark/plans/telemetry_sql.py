@@ -99,3 +99,98 @@ WITH r AS (
 SELECT device_id, gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(gap_start)) / 3.6e9 AS hours
 FROM g WHERE (epoch_us(ts) - epoch_us(gap_start)) / 3.6e9 > 2.0
 """
+
+# Streams: the final tables equal these statements over the whole landed tables.
+
+FRESH_READINGS_SQL = """
+WITH r AS (
+  SELECT DISTINCT device_id, seq, ts, adc, soil_temp FROM sensor_readings WHERE received_at <= ts + INTERVAL 1 HOUR
+)
+SELECT device_id, seq, ts, 100.0 - CAST(adc AS DOUBLE) / 4095.0 * 100.0 AS moisture_pct,
+       CASE WHEN soil_temp = -999 THEN NULL ELSE soil_temp END AS soil_temp,
+       coalesce(soil_temp = -999, false) AS probe_fault
+FROM r
+"""
+
+FRESH_MOTOR_STATES_SQL = """
+WITH t AS (
+  SELECT DISTINCT device_id, seq, ts, echo_us, cmd1, cmd2 FROM tank_readings WHERE received_at <= ts + INTERVAL 1 HOUR
+), d AS (
+  SELECT *, CAST(echo_us AS DOUBLE) * 0.0343 / 2.0 AS dist FROM t
+), m AS (
+  SELECT *, cmd1 = 1 OR cmd2 = 1 AS cmd,
+         CASE WHEN cmd1 = 1 OR cmd2 = 1 THEN NULL
+              WHEN echo_us <> 0 AND dist >= 2.0 AND dist <= 400.0 AND dist > 7.5 THEN 1 ELSE 0 END AS own
+  FROM d
+)
+SELECT device_id, seq, ts,
+       coalesce(last_value(own IGNORE NULLS) OVER (PARTITION BY device_id ORDER BY ts, seq
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS motor1,
+       CASE WHEN cmd THEN 1 ELSE 0 END AS motor2
+FROM m
+"""
+
+CURRENT_SETTINGS_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT device_id, seq, ts, upper(trim(channel)) AS ch, value FROM app_updates
+), known AS (
+  SELECT * FROM u WHERE ch IN ('V3', 'V4', 'V7') AND value IS NOT NULL
+), win AS (
+  SELECT device_id, ch, arg_max(value, (ts, seq)) AS value, max(ts) AS ts FROM known GROUP BY device_id, ch
+), devices AS (
+  SELECT DISTINCT device_id FROM app_updates
+)
+SELECT d.device_id,
+       coalesce(max(CASE WHEN w.ch = 'V3' THEN CASE WHEN w.value BETWEEN 0 AND 2 THEN 1 WHEN w.value BETWEEN 3 AND 5 THEN 2
+                                              WHEN w.value BETWEEN 6 AND 8 THEN 3 ELSE 0 END END), 0) AS categorie,
+       coalesce(max(CASE WHEN w.ch = 'V4' THEN w.value END), 0) AS surface_m2,
+       coalesce(max(CASE WHEN w.ch = 'V7' THEN w.value END), 0) AS manual_switch,
+       max(w.ts) AS updated_at
+FROM devices d LEFT JOIN win w USING (device_id)
+GROUP BY d.device_id
+"""
+
+HOURLY_FEED_SQL = """
+WITH r AS (
+  SELECT DISTINCT device_id, seq, ts, adc, soil_temp FROM sensor_readings WHERE received_at <= ts + INTERVAL 1 HOUR
+), c AS (
+  SELECT device_id, seq, ts, date_trunc('hour', ts) AS window_start,
+         100.0 - CAST(adc AS DOUBLE) / 4095.0 * 100.0 AS moisture_pct,
+         CASE WHEN soil_temp = -999 THEN NULL ELSE soil_temp END AS soil_temp
+  FROM r
+)
+SELECT device_id, window_start, count(*) AS readings, max(ts) AS last_ts,
+       arg_max_null(moisture_pct, (ts, seq)) AS moisture_pct, arg_max_null(soil_temp, (ts, seq)) AS soil_temp
+FROM c GROUP BY device_id, window_start
+"""
+
+HOURLY_FAULTS_SQL = """
+WITH s AS (
+  SELECT DISTINCT device_id, seq, ts FROM sensor_readings
+  WHERE received_at <= ts + INTERVAL 1 HOUR AND soil_temp = -999
+), w AS (
+  SELECT DISTINCT device_id, ts, status, payload FROM weather_responses WHERE received_at <= ts + INTERVAL 1 HOUR
+), wk AS (
+  SELECT device_id, ts,
+         CASE WHEN status = -1 THEN 'wifi' WHEN status <> 200 THEN 'http'
+              WHEN NOT coalesce(json_valid(payload), false) THEN 'json'
+              WHEN json_type(CAST(payload AS JSON), '$.main.temp') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                THEN NULL
+              ELSE 'json' END AS kind
+  FROM w
+), t AS (
+  SELECT DISTINCT device_id, seq, ts, echo_us FROM tank_readings WHERE received_at <= ts + INTERVAL 1 HOUR
+), tk AS (
+  SELECT device_id, ts,
+         CASE WHEN echo_us = 0 THEN 'echo_timeout'
+              WHEN CAST(echo_us AS DOUBLE) * 0.0343 / 2.0 < 2.0 OR CAST(echo_us AS DOUBLE) * 0.0343 / 2.0 > 400.0
+                THEN 'echo_range' END AS kind
+  FROM t
+), f AS (
+  SELECT device_id, ts, 'probe' AS kind FROM s
+  UNION ALL SELECT device_id, ts, kind FROM wk WHERE kind IS NOT NULL
+  UNION ALL SELECT device_id, ts, kind FROM tk WHERE kind IS NOT NULL
+)
+SELECT device_id, date_trunc('hour', ts) AS window_start, kind, count(*) AS faults
+FROM f GROUP BY device_id, window_start, kind
+"""

@@ -37,12 +37,12 @@ def _norm(v):
         return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "ndim") and v.ndim > 0:
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "item"):
+        return _norm(v.item())
     return v
 
 

@@ -125,6 +125,9 @@ def test_scoring_jobs_match_reference_sql(spark, sf001):
              (models.classification_metrics, models_sql.CLASSIFICATION_METRICS_SQL),
              (models.regression_metrics, models_sql.REGRESSION_METRICS_SQL),
              (models.prediction_errors, models_sql.PREDICTION_ERROR_SQL),
-             (models.scored_decision_summary, models_sql.SCORED_SUMMARY_SQL)]
+             (models.scored_decision_summary, models_sql.SCORED_SUMMARY_SQL),
+             (models.scoring_parity, models_sql.SCORING_PARITY_SQL),
+             (models.score_scenarios, models_sql.WHAT_IF_SCENARIO_SQL),
+             (models.model_bundle_roundtrip, models_sql.BUNDLE_ROUNDTRIP_SQL)]
     for job, sql in cases:
         assert_same_rows(job(spark, sf001), sql_rows(sf001, sql), rel=1e-9, abs_tol=1e-9)
