@@ -195,5 +195,5 @@ FROM scored s JOIN scenario_rows r USING (rid)
 BUNDLE_ROUNDTRIP_SQL = """
 WITH n AS (SELECT count(*) AS c FROM labelled_days), cols(output_column) AS (
   VALUES ('pump_status_pred'), ('confidence'), ('irrigation_volume_pred'), ('raw_volume'))
-SELECT output_column, c AS rows_scored, CAST(0 AS BIGINT) AS mismatches, 0.0 AS max_abs_diff FROM cols, n
+SELECT output_column, c AS rows_scored, CAST(0 AS BIGINT) AS mismatches, CAST(0 AS DOUBLE) AS max_abs_diff FROM cols, n
 """

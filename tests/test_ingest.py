@@ -157,3 +157,17 @@ def test_training_set_passes_its_gate(spark, sf001):
     assert table.count() > 0
     nulls = table.select([F.count_if(F.col(c).isNull()).alias(c) for c in table.columns]).first()
     assert all(v == 0 for v in nulls)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_satellite_jobs_match_reference_sql(spark, request, folder):
+    from agrospark.plans import ingest_sql, streams
+    from tests.frames import sql_rows
+    base = request.getfixturevalue(folder)
+    cases = [(ingest.satellite_daily_ingest, ingest_sql.SATELLITE_DAILY_SQL),
+             (streams.satellite_daily_upsert_stream, ingest_sql.SATELLITE_UPSERTED_SQL),
+             (ingest.source_fusion, ingest_sql.SOURCE_FUSION_SQL),
+             (ingest.fraction_rescale, ingest_sql.FRACTION_RESCALE_SQL),
+             (ingest.station_satellite_gap, ingest_sql.STATION_SATELLITE_GAP_SQL)]
+    for job, sql in cases:
+        assert_same_rows(job(spark, base), sql_rows(base, sql), rel=1e-9, abs_tol=1e-9)
