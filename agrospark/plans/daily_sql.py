@@ -397,3 +397,12 @@ SELECT site_id, week_start, count(*) AS days, coalesce(sum(demand), 0.0) AS dema
        coalesce(sum(irrigation_volume), 0.0) - coalesce(sum(demand), 0.0) AS balance_mm
 FROM w GROUP BY site_id, week_start
 """
+
+# Rows sharing a date take consecutive numbers, so (site_id, date, row_no) is the same whatever
+# order ties get.
+FIRST_ROWS_PER_SITE_SQL = """
+SELECT site_id, date, row_no FROM (
+  SELECT site_id, date, CAST(row_number() OVER (PARTITION BY site_id ORDER BY date) AS INTEGER) AS row_no
+  FROM labelled_days
+) WHERE row_no <= 5
+"""

@@ -197,3 +197,16 @@ WITH n AS (SELECT count(*) AS c FROM labelled_days), cols(output_column) AS (
   VALUES ('pump_status_pred'), ('confidence'), ('irrigation_volume_pred'), ('raw_volume'))
 SELECT output_column, c AS rows_scored, CAST(0 AS BIGINT) AS mismatches, CAST(0 AS DOUBLE) AS max_abs_diff FROM cols, n
 """
+
+
+def decisions_over(rows: str) -> str:
+    """CTE body (after other CTEs) ending in ``scored``: version-1 decisions for the rows of CTE ``rows``.
+
+    ``rows`` needs rid, site_id, date and the five model inputs.
+    """
+    body = _decisions(1, rows=rows)
+    return body.replace("""), rows_ AS (
+  SELECT row_number() OVER () AS rid, * FROM labelled_days
+), scenario_rows AS (
+  SELECT * REPLACE (CASE WHEN categorie IN (1, 2, 3) THEN categorie ELSE 2 END AS categorie) FROM rows_
+), inputs AS (""", """), inputs AS (""")

@@ -194,3 +194,71 @@ WITH s AS (
 SELECT device_id, date_trunc('hour', ts) AS window_start, kind, count(*) AS faults
 FROM f GROUP BY device_id, window_start, kind
 """
+
+
+# Live decisions: fresh readings with the settings in force at their time, scored by the
+# version-1 models through the tree walk; readings with invalid input get a reason instead.
+_DECISION_ROWS = """
+fresh AS (
+  SELECT DISTINCT device_id, seq, ts, adc, soil_temp FROM sensor_readings WHERE received_at <= ts + INTERVAL 1 HOUR
+), calibrated AS (
+  SELECT device_id, seq, ts, 100.0 - CAST(adc AS DOUBLE) / 4095.0 * 100.0 AS moisture_pct,
+         CASE WHEN soil_temp = -999 THEN NULL ELSE soil_temp END AS soil_temp,
+         coalesce(soil_temp = -999, false) AS probe_fault
+  FROM fresh
+), settings AS (
+  SELECT DISTINCT device_id, seq, ts, upper(trim(channel)) AS ch, value FROM app_updates
+), events AS (
+  SELECT device_id, ts, 1 AS kind, seq, moisture_pct, soil_temp, probe_fault,
+         NULL::INTEGER AS cat, NULL::INTEGER AS surf, NULL::INTEGER AS sw
+  FROM calibrated
+  UNION ALL
+  SELECT device_id, ts, 0, seq, NULL, NULL, NULL, CASE WHEN ch = 'V3' THEN """ + _CLASS + """ END,
+         CASE WHEN ch = 'V4' THEN value END, CASE WHEN ch = 'V7' THEN value END
+  FROM settings WHERE ch IN ('V3', 'V4', 'V7') AND value IS NOT NULL
+), carried AS (
+  SELECT *, last_value(cat IGNORE NULLS) OVER w AS c_cat, last_value(surf IGNORE NULLS) OVER w AS c_surf,
+         last_value(sw IGNORE NULLS) OVER w AS c_sw
+  FROM events
+  WINDOW w AS (PARTITION BY device_id ORDER BY ts, kind, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), ctx_rows AS (
+  SELECT row_number() OVER () AS rid, device_id AS site_id, ts AS date, device_id, seq, ts, moisture_pct,
+         soil_temp, probe_fault, coalesce(c_cat, 0) AS categorie, coalesce(c_surf, 0) AS surface_m2,
+         coalesce(c_sw, 0) AS manual_switch, 8.84 AS ETo, 0.59 AS VPD, moisture_pct AS soil_moisture,
+         CASE WHEN probe_fault THEN 'probe_fault' WHEN moisture_pct IS NULL THEN 'no_moisture'
+              WHEN soil_temp IS NULL THEN 'no_temperature' WHEN coalesce(c_cat, 0) = 0 THEN 'no_category' END
+           AS reason
+  FROM carried WHERE kind = 1
+)"""
+
+
+def _decision_cte() -> str:
+    from agrospark.plans.models_sql import decisions_over
+    return "WITH RECURSIVE " + _DECISION_ROWS.strip() + ", " + decisions_over("ctx_rows") + """, decisions AS (
+  SELECT c.device_id, c.seq, c.ts, CASE WHEN c.reason IS NULL THEN s.pump_status_pred END AS pump_status,
+         CASE WHEN c.reason IS NULL THEN s.confidence END AS confidence,
+         CASE WHEN c.reason IS NULL THEN s.irrigation_volume_pred END AS irrigation_volume,
+         c.manual_switch, c.reason, c.surface_m2
+  FROM ctx_rows c JOIN scored s USING (rid)
+)"""
+
+
+LIVE_DECISIONS_SQL = _decision_cte() + """
+SELECT device_id, seq, ts, pump_status, confidence, irrigation_volume, manual_switch, reason FROM decisions
+"""
+
+DAILY_WATER_USE_SQL = _decision_cte() + """, days AS (
+  SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS decisions,
+         CAST(count_if(pump_status = 1) AS BIGINT) AS on_count, avg(irrigation_volume) AS mean_mm
+  FROM decisions WHERE pump_status IS NOT NULL GROUP BY device_id, day
+), v4 AS (
+  SELECT device_id, ts, seq, value FROM settings WHERE ch = 'V4' AND value IS NOT NULL
+), surf AS (
+  SELECT d.device_id, d.day, arg_max(v.value, (v.ts, v.seq)) AS s
+  FROM days d LEFT JOIN v4 v ON v.device_id = d.device_id AND v.ts < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMPTZ)
+  GROUP BY d.device_id, d.day
+)
+SELECT d.device_id, d.day, d.decisions, d.on_count, d.mean_mm, coalesce(s.s, 0) AS surface_m2,
+       d.mean_mm * coalesce(s.s, 0) AS litres
+FROM days d JOIN surf s USING (device_id, day)
+"""

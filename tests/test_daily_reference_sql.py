@@ -31,6 +31,7 @@ CASES = [
     (daily.fit_scaler, daily_sql.FEATURE_SCALER_SQL),
     (daily.class_balance, daily_sql.SPLIT_CLASS_BALANCE_SQL),
     (daily.site_water_balance, daily_sql.WEEKLY_WATER_BALANCE_SQL),
+    (daily.chronological_preview, daily_sql.FIRST_ROWS_PER_SITE_SQL),
 ]
 
 
