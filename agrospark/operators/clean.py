@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from agrospark.functions import keyed_random
 from agrospark.functions.agromet import hargreaves_eto, vapour_pressure_deficit
-from agrospark.functions.expr import clip
+from agrospark.functions.expr import clip, nan_to_null
 from agrospark.operators.ordered import attach_stats
 from agrospark.operators.stats import approx_medians, exact_medians
 
@@ -24,6 +24,34 @@ def flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def canonical_columns(df: DataFrame, mapping: Mapping[str, str] | None = None,
+                      required: Sequence[str] = (), keep: Sequence[str] | None = None) -> DataFrame:
+    """Rename source columns to their canonical names, check required ones, optionally project.
+
+    A required column missing after renaming is an error naming every absent column.
+    """
+    renames = {k: v for k, v in (mapping or {}).items() if k in df.columns}
+    out = df.withColumnsRenamed(renames) if renames else df
+    missing = [c for c in required if c not in out.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    return out.select(*keep) if keep is not None else out
+
+
+def coerce_types(df: DataFrame, int_cols: Sequence[str] = ("categorie", "pump_status"),
+                 double_cols: Sequence[str] = ()) -> DataFrame:
+    """Integer columns truncated toward zero, the others numeric; text that is not a number,
+    NaN and out-of-range values become null."""
+    out = {}
+    for c in double_cols:
+        if c in df.columns:
+            out[c] = nan_to_null(F.col(c).try_cast("double"))
+    for c in int_cols:
+        if c in df.columns:
+            out[c] = nan_to_null(F.col(c).try_cast("double")).try_cast("int")
+    return df.withColumns(out) if out else df
+
+
 def clip_ranges(df: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
     """Clip each listed column present in ``df`` to its (low, high) range."""
     present = [c for c in ranges if c in df.columns]

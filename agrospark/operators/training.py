@@ -42,7 +42,11 @@ def clean_for_training(df: DataFrame) -> DataFrame:
 
     Raises when either class is absent afterwards.
     """
-    imputed = clean.impute_median(df, FEATURES, by=())
+    labels = ["pump_status", "irrigation_volume"]
+    checked = clean.canonical_columns(df, required=[*FEATURES, *labels])
+    typed = clean.coerce_types(checked, int_cols=["categorie", "pump_status"],
+                               double_cols=[f for f in FEATURES if f != "categorie"] + ["irrigation_volume"])
+    imputed = clean.impute_median(typed, FEATURES, by=())
     labelled = imputed.dropna(subset=["pump_status", "irrigation_volume"])
     labelled = labelled.filter(F.col("pump_status").isin(0, 1))
     fixed = labelled.withColumn(

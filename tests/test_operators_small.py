@@ -158,3 +158,15 @@ def test_empty_inputs(spark):
     assert exact_medians(empty, ["x"]).collect()[0]["x"] is None
     assert series.fill_gaps(empty, ["x"]).count() == 0
     assert series.interpolate_linear(empty, ["x"]).count() == 0
+
+
+def test_canonical_columns_and_coercion(spark):
+    raw = _one(spark, "T2M STRING, RH2M STRING, categorie STRING, pump_status STRING",
+               [("21.5", "40", "3.7", "1"), ("abc", "NaN", "-2.9", None), (None, "55.5", "1e12", "0.0")])
+    named = clean.canonical_columns(raw, {"T2M": "tmean", "RH2M": "humidite"},
+                                    required=["tmean", "humidite", "categorie"])
+    typed = clean.coerce_types(named, double_cols=["tmean", "humidite"]).collect()
+    assert [(r["tmean"], r["humidite"], r["categorie"], r["pump_status"]) for r in typed] == [
+        (21.5, 40.0, 3, 1), (None, None, -2, None), (None, 55.5, None, 0)]
+    with pytest.raises(ValueError, match="soil_temp"):
+        clean.canonical_columns(raw, {}, required=["soil_temp"])
