@@ -17,13 +17,15 @@ from agrospark.operators import telemetry
 from agrospark.operators.scoring import Ensemble, predict_irrigation
 from agrospark.schema import DEVICE_DEFAULT_ETO, DEVICE_DEFAULT_VPD
 from agrospark.sources.payloads import CURRENT_WEATHER_SCHEMA, json_number, parse_daily_payloads
-from agrospark.streaming.common import BATCH, append_batch, read_log, read_newest
+from agrospark.streaming.common import BATCH, append_and_compact, append_batch, read_log, read_newest
 from agrospark.streaming.keyed import carry_forward_stream
 
 # Messages landing more than this after their device time are late.
 LATE = "1 hour"
 # Arrival-time horizon for removing repeated messages: copies land together.
 REPEAT_HORIZON = "2 hours"
+# Output logs are folded into a snapshot every this many micro-batches.
+COMPACT_EVERY = 50
 
 READING_SCHEMA = T.StructType([
     T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
@@ -57,9 +59,11 @@ def start_readings_ingest(readings: DataFrame, out: str) -> StreamingQuery:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         late = telemetry.is_late()
-        append_batch(batch.filter(late).select(*LATE_SCHEMA.fieldNames()), f"{out}/late", batch_id)
+        append_and_compact(batch.filter(late).select(*LATE_SCHEMA.fieldNames()), f"{out}/late", batch_id,
+                           LATE_SCHEMA, ["device_id", "seq"], compact_every=COMPACT_EVERY)
         good = telemetry.calibrate_readings(batch.filter(~late))
-        append_batch(good.select(*READING_SCHEMA.fieldNames()), f"{out}/readings", batch_id)
+        append_and_compact(good.select(*READING_SCHEMA.fieldNames()), f"{out}/readings", batch_id,
+                           READING_SCHEMA, ["device_id", "seq"], compact_every=COMPACT_EVERY)
 
     return _start(unique.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
@@ -101,7 +105,8 @@ def start_settings_upsert(updates: DataFrame, out: str) -> StreamingQuery:
         devices = batch.select("device_id").distinct().select(
             "device_id", F.lit(None).cast("string").alias("setting"), F.lit(None).cast("int").alias("value"),
             F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("long").alias("seq"))
-        append_batch(winners.unionByName(devices), out, batch_id)
+        append_and_compact(winners.unionByName(devices), out, batch_id, SETTING_LOG_SCHEMA,
+                           ["device_id", "setting"], order=["ts", "seq"], compact_every=COMPACT_EVERY)
 
     return _start(updates.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
@@ -191,7 +196,8 @@ def start_tank_interlock(tanks: DataFrame, out: str, delay: str = LATE) -> Strea
                            F.timestamp_micros("__ts_us").alias("ts"), "motor1", "motor2")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, out, batch_id)
+        append_and_compact(batch, out, batch_id, MOTOR_OUT, ["device_id", "seq"],
+                           compact_every=COMPACT_EVERY)
 
     return _start(shaped.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
@@ -261,7 +267,8 @@ def start_device_decisions(readings: DataFrame, updates: DataFrame, out: str,
     decided = decide(shaped, classifier, regressor)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, out, batch_id)
+        append_and_compact(batch, out, batch_id, DECISION_SCHEMA, ["device_id", "seq"],
+                           compact_every=COMPACT_EVERY)
 
     return _start(decided.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
@@ -298,7 +305,8 @@ def start_dashboard_feed(readings: DataFrame, out: str, delay: str = LATE) -> St
                         F.col("__l.soil_temp").alias("soil_temp"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, out, batch_id)
+        append_and_compact(batch, out, batch_id, FEED_SCHEMA, ["device_id", "window_start"],
+                           compact_every=COMPACT_EVERY)
 
     return _start(shaped.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
 
@@ -338,7 +346,8 @@ def start_fault_alerts(readings: DataFrame, responses: DataFrame, tanks: DataFra
     shaped = agg.select("device_id", F.col("w.start").alias("window_start"), "kind", "faults")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, out, batch_id)
+        append_and_compact(batch, out, batch_id, FAULT_SCHEMA, ["device_id", "window_start", "kind"],
+                           compact_every=COMPACT_EVERY)
 
     return _start(shaped.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
 

@@ -172,3 +172,19 @@ def test_daily_water_usage_matches_brute_force(spark, sf001):
         surface = 0 if before.empty else int(before.sort_values(["ts", "seq"]).iloc[-1]["value"])
         assert r["surface_m2"] == surface
         assert abs(r["litres"] - r["mean_mm"] * surface) < 1e-6
+
+
+def test_compacted_logs_read_the_same(spark, sf001, split_base, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    split_copy(sf001, split_base, "tank_readings", 5)
+    split_copy(sf001, split_base, "app_updates", 5, order="ts")
+    out = str(tmp_path / "tank")
+    got = streams.run_tank_interlock(spark, split_base, out=out, max_files=1)
+    assert os.path.isdir(os.path.join(out, "_compacted"))
+    fresh = read_table(spark, sf001, "tank_readings").dropDuplicates(["device_id", "seq"]) \
+        .filter(~telemetry.is_late())
+    expected = telemetry.motor_states(fresh).select("device_id", "seq", "ts", "motor1", "motor2")
+    assert_same_rows(got, expected.toPandas())
+    settings = streams.run_settings_upsert(spark, split_base, out=str(tmp_path / "settings"), max_files=1)
+    unsplit = streams.run_settings_upsert(spark, sf001, out=str(tmp_path / "settings_whole"))
+    assert_same_rows(settings, unsplit.toPandas())
