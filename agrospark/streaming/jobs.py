@@ -17,7 +17,8 @@ from agrospark.operators import telemetry
 from agrospark.operators.scoring import Ensemble, predict_irrigation
 from agrospark.schema import DEVICE_DEFAULT_ETO, DEVICE_DEFAULT_VPD
 from agrospark.sources.payloads import CURRENT_WEATHER_SCHEMA, json_number, parse_daily_payloads
-from agrospark.streaming.common import BATCH, append_and_compact, append_batch, read_log, read_newest
+from agrospark.streaming.common import (BATCH, append_and_compact, append_batch, compact_log, read_log,
+                                         read_newest)
 from agrospark.streaming.keyed import carry_forward_stream
 
 # Messages landing more than this after their device time are late.
@@ -150,10 +151,30 @@ def start_satellite_upsert(payloads: DataFrame, out: str) -> StreamingQuery:
         values, quarantine = parse_daily_payloads(batch)
         append_batch(values.select(*VALUE_LOG_SCHEMA.fieldNames()), f"{out}/values", batch_id)
         append_batch(quarantine, f"{out}/quarantine", batch_id)
+        if COMPACT_EVERY and (int(batch_id) + 1) % COMPACT_EVERY == 0:
+            compact_log(batch.sparkSession, f"{out}/values", VALUE_LOG_SCHEMA, [], reduce=_satellite_survivors)
 
     return _start(payloads.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
 
+def _satellite_survivors(log: DataFrame) -> DataFrame:
+    """Rows of the value log that still decide the daily table.
+
+    Per site, day and parameter: the newest fetch having a value (or, when none
+    has one, the newest row, which keeps the day present). Per site: a row of
+    its newest fetch, which carries the site's latitude.
+    """
+    newest = F.struct("fetched_at", "fetch_id")
+    ranked = F.struct(F.col("value").isNotNull(), F.col("fetched_at"), F.col("fetch_id"))
+    cols = [c for c in VALUE_LOG_SCHEMA.fieldNames() if c not in ("site_id", "date", "column")] + [BATCH]
+    per_key = log.groupBy("site_id", "date", "column").agg(
+        F.max_by(F.struct(*cols), ranked).alias("__v")).select("site_id", "date", "column", "__v.*")
+    others = [c for c in VALUE_LOG_SCHEMA.fieldNames() if c != "site_id"] + [BATCH]
+    per_site = log.groupBy("site_id").agg(
+        F.max_by(F.struct(*others), newest).alias("__v")).select("site_id", "__v.*")
+    return per_key.unionByName(per_site)
+
+
 def read_satellite_values(spark: SparkSession, out: str) -> DataFrame:
     return read_log(spark, f"{out}/values", VALUE_LOG_SCHEMA).drop(BATCH)
 

@@ -188,3 +188,16 @@ def test_compacted_logs_read_the_same(spark, sf001, split_base, tmp_path, monkey
     settings = streams.run_settings_upsert(spark, split_base, out=str(tmp_path / "settings"), max_files=1)
     unsplit = streams.run_settings_upsert(spark, sf001, out=str(tmp_path / "settings_whole"))
     assert_same_rows(settings, unsplit.toPandas())
+
+
+def test_compacted_satellite_log_reads_the_same(spark, sf001, split_base, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    split_copy(sf001, split_base, "weather_payloads", 5, order="fetched_at")
+    parts = os.path.join(split_base, "weather_payloads.parquet")
+    files = sorted(os.listdir(parts))
+    os.rename(os.path.join(parts, files[-1]), os.path.join(parts, "part-0000a.parquet"))
+    out = str(tmp_path / "sat")
+    got = streams.run_satellite_upsert(spark, split_base, out=out, max_files=1)
+    assert os.path.isdir(os.path.join(out, "values", "_compacted"))
+    expected, _ = ingest.satellite_days(spark, sf001, fill=False)
+    assert_same_rows(got, expected.toPandas())
