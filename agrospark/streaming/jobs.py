@@ -37,8 +37,30 @@ LATE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("received_at", T.TimestampType())])
 
 
-def _start(writer, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(writer, checkpoint: str, large_state: bool = False) -> StreamingQuery:
+    """Start a query that drains the available input.
+
+    ``large_state`` keeps the query's state in RocksDB (off the JVM heap), for
+    keyed state that holds hours of events per device. The provider is fixed
+    when the query starts and recorded in its checkpoint.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if not large_state:
+        return writer.start()
+    session = SparkSession.getActiveSession()
+    previous = session.conf.get(STATE_PROVIDER, None)
+    session.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            session.conf.unset(STATE_PROVIDER)
+        else:
+            session.conf.set(STATE_PROVIDER, previous)
 
 
 def fresh_readings(readings: DataFrame, delay: str = LATE) -> DataFrame:
@@ -220,7 +242,7 @@ def start_tank_interlock(tanks: DataFrame, out: str, delay: str = LATE) -> Strea
         append_and_compact(batch, out, batch_id, MOTOR_OUT, ["device_id", "seq"],
                            compact_every=COMPACT_EVERY)
 
-    return _start(shaped.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return _start(shaped.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True)
 
 
 def read_motor_states(spark: SparkSession, out: str) -> DataFrame:
@@ -291,7 +313,7 @@ def start_device_decisions(readings: DataFrame, updates: DataFrame, out: str,
         append_and_compact(batch, out, batch_id, DECISION_SCHEMA, ["device_id", "seq"],
                            compact_every=COMPACT_EVERY)
 
-    return _start(decided.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return _start(decided.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True)
 
 
 def read_decisions(spark: SparkSession, out: str) -> DataFrame:
