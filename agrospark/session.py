@@ -88,11 +88,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it as a Parquet table in the shared folder and read it back.
 
-    The checkpoint lands in the session's shared checkpoint folder, so a lost
-    executor does not force recomputation of the steps before it, and later
-    steps plan against a short lineage instead of a growing join tree.
+    This cuts the lineage: a lost executor does not force recomputation of the
+    steps before it, and later steps plan against a short lineage instead of a
+    growing join tree. Parquet keeps the copy columnar and compressed, which is
+    cheaper than a row-serialized checkpoint for large tables.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'materialized')}/table"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ lacks the expected path is quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ def json_number(text) -> F.Column:
 
 
 def parse_daily_payloads(payloads: DataFrame,
-                         parameters: Mapping[str, str] = SATELLITE_PARAMETERS) -> tuple[DataFrame, DataFrame]:
+                         parameters: Mapping[str, str] = SATELLITE_PARAMETERS,
+                         persist: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split landed satellite responses into per-value rows and a quarantine.
 
     Returns ``(values, quarantine)``. ``values`` has one row per accepted
@@ -51,13 +52,18 @@ def parse_daily_payloads(payloads: DataFrame,
     fill value, -999 by default, or a non-number). ``quarantine`` holds
     fetch_id, site_id and reason for payloads that do not parse or have no
     ``properties.parameter``. Repeated landed rows (same fetch_id) count once.
+
+    ``persist`` (for example a checkpoint) is applied to the parsed documents,
+    so both outputs and every later use share one JSON parse.
     """
     unique = payloads.dropDuplicates(["fetch_id"])
     parsed = unique.withColumn("__p", F.from_json("payload", DAILY_PAYLOAD_SCHEMA))
     params = F.col("__p.properties.parameter")
     reason = (F.when(F.try_parse_json("payload").isNull(), F.lit("unparseable json"))
               .when(params.isNull(), F.lit("no properties.parameter")))
-    flagged = parsed.withColumn("__reason", reason)
+    flagged = parsed.select("fetch_id", "site_id", "lat", "fetched_at", "__p", reason.alias("__reason"))
+    if persist is not None:
+        flagged = persist(flagged)
     quarantine = flagged.filter(F.col("__reason").isNotNull()).select(
         "fetch_id", "site_id", F.col("__reason").alias("reason"))
     accepted = flagged.filter(F.col("__reason").isNull())
