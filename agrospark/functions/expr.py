@@ -56,3 +56,8 @@ def ratio_or_zero(num, den) -> Column:
 
 def trimmed_upper(x) -> Column:
     return F.upper(F.trim(col(x)))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
