@@ -37,4 +37,8 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{data_root()}/odd"
+    """The small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    path = f"{data_root()}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path

@@ -170,3 +170,20 @@ def test_canonical_columns_and_coercion(spark):
         (21.5, 40.0, 3, 1), (None, None, -2, None), (None, 55.5, None, 0)]
     with pytest.raises(ValueError, match="soil_temp"):
         clean.canonical_columns(raw, {}, required=["soil_temp"])
+
+
+def test_exact_median_on_a_hot_group_and_when_the_band_misses(spark):
+    import statistics
+    from agrospark.operators.stats import COLUMN, VALUE, exact_median_long
+    # One group holds most rows; values repeat, so ties sit on the band edges.
+    hot = spark.range(60000).select(F.lit(0).alias("g"), ((F.col("id") * 7919) % 1013).cast("double").alias(VALUE))
+    cold = spark.range(300).select((F.col("id") % 30 + 1).alias("g"), (F.col("id") * 1.5).alias(VALUE))
+    long = hot.unionByName(cold).withColumn(COLUMN, F.lit("x"))
+    rows = long.collect()
+    expected = {}
+    for r in rows:
+        expected.setdefault(r["g"], []).append(r[VALUE])
+    expected = {g: statistics.median(v) for g, v in expected.items()}
+    for accuracy, band in ((10000, None), (10, 0.0)):
+        got = {r["g"]: r["median"] for r in exact_median_long(long, ["g", COLUMN], accuracy, band=band).collect()}
+        assert got == expected
