@@ -23,9 +23,6 @@ NODE_SCHEMA = T.StructType([
     T.StructField("children", T.ArrayType(T.StringType())),
 ])
 
-NODE_COLUMNS = ["model", "version", "tree_id", "node_id", "is_leaf", "feature", "threshold",
-                "leaf_value", "left", "right", "missing"]
-
 _MAX_LEVELS = 256
 
 

@@ -28,8 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-ORDER = ["__ts_us", "__kind", "__seq"]
-
 STATE_SCHEMA = T.StructType([
     T.StructField("base", T.StringType()),
     T.StructField("frontier_ts", T.LongType()),

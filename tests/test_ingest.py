@@ -171,3 +171,22 @@ def test_satellite_jobs_match_reference_sql(spark, request, folder):
              (ingest.station_satellite_gap, ingest_sql.STATION_SATELLITE_GAP_SQL)]
     for job, sql in cases:
         assert_same_rows(job(spark, base), sql_rows(base, sql), rel=1e-9, abs_tol=1e-9)
+
+
+def test_csv_inputs_required_and_optional(spark, sf001, tmp_path):
+    from agrospark.schema import TRAINING_COLUMNS, TRAINING_SCHEMA
+    from agrospark.sources.csv_io import csv_scan, csv_sink, scan_sources
+    path = str(tmp_path / "training_csv")
+    csv_sink(read_table(spark, sf001, "labelled_days"), path, TRAINING_COLUMNS)
+    got = scan_sources(spark, {"training": (path, TRAINING_SCHEMA, True),
+                               "extra": (str(tmp_path / "absent"), TRAINING_SCHEMA, False)})
+    assert set(got) == {"training"}
+    assert got["training"].count() == read_table(spark, sf001, "labelled_days").count()
+    with pytest.raises(FileNotFoundError):
+        csv_scan(spark, str(tmp_path / "absent"), TRAINING_SCHEMA, required=True)
+    # A made-up row whose date does not parse reads as a null date, not an error.
+    bad = tmp_path / "bad_csv"
+    bad.mkdir()
+    (bad / "part.csv").write_text(",".join(TRAINING_COLUMNS) + "\n1,2024-13-45,,,,,,,,,,2,1,3.5\n")
+    row = csv_scan(spark, str(bad), TRAINING_SCHEMA).collect()[0]
+    assert row["date"] is None and row["categorie"] == 2 and row["irrigation_volume"] == 3.5
