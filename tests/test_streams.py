@@ -201,3 +201,23 @@ def test_compacted_satellite_log_reads_the_same(spark, sf001, split_base, tmp_pa
     assert os.path.isdir(os.path.join(out, "values", "_compacted"))
     expected, _ = ingest.satellite_days(spark, sf001, fill=False)
     assert_same_rows(got, expected.toPandas())
+
+
+def test_keyed_streams_survive_a_restart(spark, sf001, split_base, tmp_path):
+    for name in ("tank_readings", "sensor_readings", "app_updates"):
+        split_copy(sf001, split_base, name, 4, keep=2)
+    tank_out, dec_out = str(tmp_path / "tank"), str(tmp_path / "dec")
+    streams.run_tank_interlock(spark, split_base, out=tank_out, max_files=1)
+    streams.run_device_decisions(spark, split_base, out=dec_out, max_files=1)
+    for name in ("tank_readings", "sensor_readings", "app_updates"):
+        add_parts(sf001, split_base, name, 4)
+    tank = streams.run_tank_interlock(spark, split_base, out=tank_out, max_files=1)
+    decisions = streams.run_device_decisions(spark, split_base, out=dec_out, max_files=1)
+    fresh_tanks = read_table(spark, sf001, "tank_readings").dropDuplicates(["device_id", "seq"]) \
+        .filter(~telemetry.is_late())
+    expected = telemetry.motor_states(fresh_tanks).select("device_id", "seq", "ts", "motor1", "motor2")
+    assert_same_rows(tank, expected.toPandas())
+    fresh = telemetry.calibrate_readings(_fresh(spark, sf001))
+    context = telemetry_jobs.device_context(spark, sf001, readings=fresh)
+    clf, reg = models.bundle_version(spark, sf001, 1)
+    assert_same_rows(decisions, jobs.decide(context, clf, reg).toPandas())
