@@ -354,6 +354,25 @@ def start_dashboard_feed(readings: DataFrame, out: str, delay: str = LATE) -> St
     return _start(shaped.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
 
 
+def start_complete_windows(readings: DataFrame, out: str, delay: str = LATE) -> StreamingQuery:
+    """The same hourly windows in append mode: each window is written once, when the
+    watermark has passed its end, to a table of complete windows."""
+    fresh = fresh_readings(readings, delay)
+    latest = F.struct("ts", "seq")
+    agg = fresh.groupBy("device_id", F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.max_by(F.struct("ts", "moisture_pct", "soil_temp"), latest).alias("__l"))
+    shaped = agg.select("device_id", F.col("w.start").alias("window_start"), "readings",
+                        F.col("__l.ts").alias("last_ts"), F.col("__l.moisture_pct").alias("moisture_pct"),
+                        F.col("__l.soil_temp").alias("soil_temp"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_and_compact(batch, out, batch_id, FEED_SCHEMA, ["device_id", "window_start"],
+                           compact_every=COMPACT_EVERY)
+
+    return _start(shaped.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+
+
 def read_feed(spark: SparkSession, out: str) -> DataFrame:
     return read_newest(spark, out, FEED_SCHEMA, ["device_id", "window_start"])
 

@@ -221,3 +221,17 @@ def test_keyed_streams_survive_a_restart(spark, sf001, split_base, tmp_path):
     context = telemetry_jobs.device_context(spark, sf001, readings=fresh)
     clf, reg = models.bundle_version(spark, sf001, 1)
     assert_same_rows(decisions, jobs.decide(context, clf, reg).toPandas())
+
+
+def test_complete_windows_are_written_once_and_final(spark, sf001, split_base, tmp_path):
+    split_copy(sf001, split_base, "sensor_readings", 4)
+    out = str(tmp_path / "feed")
+    live = streams.run_dashboard_feed(spark, split_base, out=out, max_files=1)
+    complete = streams.complete_windows(spark, out)
+    log = jobs.read_log(spark, f"{out}/_complete", jobs.FEED_SCHEMA)
+    assert complete.count() > 0
+    assert log.count() == complete.count()
+    joined = complete.join(live, ["device_id", "window_start"], "left_anti")
+    assert joined.count() == 0
+    assert_same_rows(complete, live.join(complete.select("device_id", "window_start"),
+                                         ["device_id", "window_start"]).select(*complete.columns).toPandas())
