@@ -314,3 +314,25 @@ def site_water_balance(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.sum(demand), F.lit(0.0)).alias("demand_mm"),
         F.coalesce(F.sum("irrigation_volume"), F.lit(0.0)).alias("applied_mm"))
     return out.withColumn("balance_mm", F.col("applied_mm") - F.col("demand_mm"))
+
+
+def eto_method_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Per station site and month: supplied ETo against Hargreaves ETo in mm (0.408 conversion).
+
+    Over days where both are known: the day count, both means, the mean gap
+    (supplied minus Hargreaves) and ``fitted_factor``, the radiation factor that
+    would make the Hargreaves sum equal the supplied sum (0.408 in FAO-56),
+    null when the Hargreaves sum is 0.
+    """
+    st = _station(spark, base)
+    ra = extraterrestrial_radiation("lat", "date")
+    raw = hargreaves_eto("tmin", "tmax", "tmean", ra)
+    days = st.select("site_id", F.trunc("date", "month").alias("month"), F.col("ETo").alias("supplied"),
+                     raw.alias("raw")).filter(F.col("supplied").isNotNull() & F.col("raw").isNotNull())
+    out = days.groupBy("site_id", "month").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("supplied").alias("mean_eto"),
+        F.avg(F.col("raw") * RADIATION_TO_MM).alias("mean_eto_mm"),
+        F.sum("supplied").alias("__s"), F.sum("raw").alias("__r"))
+    return out.select("site_id", "month", "days", "mean_eto", "mean_eto_mm",
+                      (F.col("mean_eto") - F.col("mean_eto_mm")).alias("mean_gap"),
+                      F.try_divide(F.col("__s"), F.when(F.col("__r") != 0, F.col("__r"))).alias("fitted_factor"))

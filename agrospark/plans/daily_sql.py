@@ -406,3 +406,15 @@ SELECT site_id, date, row_no FROM (
   FROM labelled_days
 ) WHERE row_no <= 5
 """
+
+ETO_METHOD_COMPARISON_SQL = f"""
+WITH {_RA_CTE}, d AS (
+  SELECT site_id, CAST(date_trunc('month', date) AS DATE) AS month, ETo AS supplied,
+         CASE WHEN eto_raw < 0 THEN 0.0 ELSE eto_raw END AS raw
+  FROM with_eto WHERE ETo IS NOT NULL AND eto_raw IS NOT NULL
+)
+SELECT site_id, month, count(*) AS days, avg(supplied) AS mean_eto, avg(raw * 0.408) AS mean_eto_mm,
+       avg(supplied) - avg(raw * 0.408) AS mean_gap,
+       CASE WHEN sum(raw) = 0 THEN NULL ELSE sum(supplied) / sum(raw) END AS fitted_factor
+FROM d GROUP BY site_id, month
+"""

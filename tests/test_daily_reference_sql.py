@@ -32,6 +32,7 @@ CASES = [
     (daily.class_balance, daily_sql.SPLIT_CLASS_BALANCE_SQL),
     (daily.site_water_balance, daily_sql.WEEKLY_WATER_BALANCE_SQL),
     (daily.chronological_preview, daily_sql.FIRST_ROWS_PER_SITE_SQL),
+    (daily.eto_method_comparison, daily_sql.ETO_METHOD_COMPARISON_SQL),
 ]
 
 
