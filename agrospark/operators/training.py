@@ -94,7 +94,7 @@ NODE_DDL = ("tree_id INT, node_id INT, is_leaf BOOLEAN, feature INT, threshold D
             "leaf_value DOUBLE, left INT, right INT")
 
 
-def model_nodes(model, path: str, classifier: bool) -> DataFrame:
+def model_nodes(spark: SparkSession, model, path: str, classifier: bool) -> DataFrame:
     """Node rows of a fitted MLlib ensemble, read from its saved Parquet node data.
 
     MLlib numbers nodes in pre-order and sends a value left when it is at most
@@ -104,7 +104,6 @@ def model_nodes(model, path: str, classifier: bool) -> DataFrame:
     the margin is the plain sum of the reached leaves. The node data is
     bounded by the model size (trees x nodes), whatever the training data size.
     """
-    spark = SparkSession.getActiveSession()
     model.write().save(path)
     weights = list(model.treeWeights)
     factor = 2.0 if classifier else 1.0

@@ -50,8 +50,8 @@ def fit_models(spark: SparkSession, base: str) -> Trained:
     reg = training.fit_regressor(train)
     folder = run_dir(spark, "training")
     fitted = Trained(rows, scaler, clf, reg,
-                     training.model_nodes(clf, f"{folder}/mllib_classifier", classifier=True),
-                     training.model_nodes(reg, f"{folder}/mllib_regressor", classifier=False), folder)
+                     training.model_nodes(spark, clf, f"{folder}/mllib_classifier", classifier=True),
+                     training.model_nodes(spark, reg, f"{folder}/mllib_regressor", classifier=False), folder)
     _FITTED[key] = fitted
     return fitted
 

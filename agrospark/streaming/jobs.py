@@ -41,7 +41,8 @@ STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(writer, checkpoint: str, large_state: bool = False) -> StreamingQuery:
+def _start(writer, checkpoint: str, large_state: bool = False,
+           session: SparkSession | None = None) -> StreamingQuery:
     """Start a query that drains the available input.
 
     ``large_state`` keeps the query's state in RocksDB (off the JVM heap), for
@@ -51,7 +52,7 @@ def _start(writer, checkpoint: str, large_state: bool = False) -> StreamingQuery
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if not large_state:
         return writer.start()
-    session = SparkSession.getActiveSession()
+    session = session or SparkSession.getActiveSession()
     previous = session.conf.get(STATE_PROVIDER, None)
     session.conf.set(STATE_PROVIDER, ROCKSDB)
     try:
@@ -242,7 +243,8 @@ def start_tank_interlock(tanks: DataFrame, out: str, delay: str = LATE) -> Strea
         append_and_compact(batch, out, batch_id, MOTOR_OUT, ["device_id", "seq"],
                            compact_every=COMPACT_EVERY)
 
-    return _start(shaped.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True)
+    return _start(shaped.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True,
+                  session=shaped.sparkSession)
 
 
 def read_motor_states(spark: SparkSession, out: str) -> DataFrame:
@@ -313,7 +315,8 @@ def start_device_decisions(readings: DataFrame, updates: DataFrame, out: str,
         append_and_compact(batch, out, batch_id, DECISION_SCHEMA, ["device_id", "seq"],
                            compact_every=COMPACT_EVERY)
 
-    return _start(decided.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True)
+    return _start(decided.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True,
+                  session=decided.sparkSession)
 
 
 def read_decisions(spark: SparkSession, out: str) -> DataFrame:
