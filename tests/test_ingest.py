@@ -190,3 +190,17 @@ def test_csv_inputs_required_and_optional(spark, sf001, tmp_path):
     (bad / "part.csv").write_text(",".join(TRAINING_COLUMNS) + "\n1,2024-13-45,,,,,,,,,,2,1,3.5\n")
     row = csv_scan(spark, str(bad), TRAINING_SCHEMA).collect()[0]
     assert row["date"] is None and row["categorie"] == 2 and row["irrigation_volume"] == 3.5
+
+
+def test_merge_and_clean_matches_sql_apart_from_random_classes(spark, sf001, tmp_path):
+    fused_path = str(tmp_path / "fused.parquet")
+    ingest.source_fusion(spark, sf001).toPandas().to_parquet(fused_path)
+    imputed = ["tmin", "tmax", "tmean", "humidite", "soil_moisture", "soil_temp"]
+    meds = ", ".join(f"median({c}) OVER (PARTITION BY site_id) AS m_{c}" for c in imputed)
+    cols = [c for c in ingest.FUSED_COLUMNS]
+    select = ", ".join(f"coalesce({c}, m_{c}) AS {c}" if c in imputed else c for c in cols)
+    sql = (f"WITH f AS (SELECT *, {meds} FROM read_parquet('{fused_path}')) "
+           f"SELECT {select} FROM f WHERE coalesce(tmean, m_tmean) IS NOT NULL")
+    expected = duckdb_over(sf001).execute(sql).df()
+    got = ingest.merge_and_clean_sources(spark, sf001).drop("categorie")
+    assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-9)
