@@ -106,3 +106,42 @@ def test_soil_temp_repair_bounds(spark, odd):
     assert bad == 0
     again = daily.soil_temp_repair(spark, odd)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
+
+
+def test_flat_moisture_repair_flags_and_keeps_other_sites(spark, sf001, tmp_path):
+    from agrospark.plans import ingest
+    from tests.frames import duckdb_over
+    sat, _ = ingest.satellite_days(spark, sf001)
+    path = str(tmp_path / "sat.parquet")
+    sat.toPandas().to_parquet(path)
+    sql = f"""
+    WITH s AS (SELECT *, max(soil_moisture) OVER (PARTITION BY site_id) AS mx FROM read_parquet('{path}')),
+    p AS (SELECT site_id, date, CASE WHEN mx < 10 THEN soil_moisture * 100.0 ELSE soil_moisture END AS m FROM s),
+    c AS (SELECT site_id, date, CASE WHEN m > 70 THEN 70.0 WHEN m < 10 THEN 10.0 ELSE m END AS m FROM p),
+    f AS (SELECT site_id, coalesce(stddev_samp(m) < 1, false) OR count(DISTINCT m) < 20 AS flat FROM c GROUP BY site_id)
+    SELECT c.site_id, c.date, c.m, f.flat FROM c JOIN f USING (site_id)
+    """
+    expected = {(r[0], r[1]): (r[2], r[3]) for r in duckdb_over(sf001).execute(sql).fetchall()}
+    got = ingest.flat_moisture_repair(spark, sf001).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        m, flat = expected[(r["site_id"], r["date"])]
+        assert r["repaired"] == flat
+        if flat:
+            assert r["soil_moisture"] is None or 10.0 <= r["soil_moisture"] <= 70.0
+        else:
+            assert (m is None and r["soil_moisture"] is None) or abs(r["soil_moisture"] - m) < 1e-9
+    again = {(r["site_id"], r["date"]): r["soil_moisture"] for r in ingest.flat_moisture_repair(spark, sf001).collect()}
+    assert again == {(r["site_id"], r["date"]): r["soil_moisture"] for r in got}
+
+
+def test_soil_temp_repair_flags_and_unrepaired_values(spark, sf01):
+    from tests.frames import sql_rows
+    out = daily.soil_temp_repair(spark, sf01)
+    expected = sql_rows(sf01, """
+        SELECT site_id, date, tmean, soil_temp, coalesce(abs(soil_temp - tmean) > 10, false) AS repaired
+        FROM labelled_days""")
+    keep = out.filter(~F.col("repaired"))
+    from tests.frames import assert_same_rows
+    assert_same_rows(keep, expected[~expected["repaired"]])
+    assert out.filter("repaired").count() == int(expected["repaired"].sum())
