@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agrospark.functions.expr import utc_date
 from agrospark.operators import telemetry
 from agrospark.operators.ordered import previous_value
 from agrospark.session import run_dir
@@ -89,3 +90,35 @@ def controller_silence(spark: SparkSession, base: str, min_hours: float = 2.0) -
     hours = (F.unix_micros("ts") - F.unix_micros("gap_start")) / F.lit(3.6e9)
     return with_prev.filter(hours > min_hours).select(
         "device_id", "gap_start", F.col("ts").alias("gap_end"), hours.alias("hours"))
+
+
+def fleet_scoring_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per week: ON share and mean volume of controller decisions against the labelled table.
+
+    Controller decisions are the version-1 model decisions for fresh readings
+    with the settings in force at their time (readings with invalid input are
+    left out); the labelled side is every labelled day with a status. Weeks
+    present on either side get a row; ``on_share_gap`` is live minus labelled.
+    """
+    from agrospark.plans.models import bundle_version
+    from agrospark.streaming.jobs import decide
+
+    fresh = telemetry.calibrate_readings(
+        _distinct(spark, base, "sensor_readings").filter(~telemetry.is_late()))
+    clf, reg = bundle_version(spark, base, 1)
+    decided = decide(device_context(spark, base, readings=fresh), clf, reg) \
+        .filter(F.col("pump_status").isNotNull())
+    live = decided.groupBy(F.date_trunc("week", utc_date("ts")).cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("live_decisions"),
+        F.avg(F.col("pump_status").cast("double")).alias("live_on_share"),
+        F.avg("irrigation_volume").alias("live_mean_mm"))
+    labelled = read_table(spark, base, "labelled_days").filter(F.col("pump_status").isin(0, 1)) \
+        .groupBy(F.date_trunc("week", "date").cast("date").alias("week_start")).agg(
+            F.count(F.lit(1)).alias("labelled_days"),
+            F.avg(F.col("pump_status").cast("double")).alias("labelled_on_share"),
+            F.avg("irrigation_volume").alias("labelled_mean_mm"))
+    out = live.join(labelled, on="week_start", how="full")
+    return out.select(
+        "week_start", F.coalesce("live_decisions", F.lit(0)).alias("live_decisions"), "live_on_share",
+        "live_mean_mm", F.coalesce("labelled_days", F.lit(0)).alias("labelled_days"), "labelled_on_share",
+        "labelled_mean_mm", (F.col("live_on_share") - F.col("labelled_on_share")).alias("on_share_gap"))

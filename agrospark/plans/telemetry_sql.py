@@ -262,3 +262,18 @@ SELECT d.device_id, d.day, d.decisions, d.on_count, d.mean_mm, coalesce(s.s, 0)
        d.mean_mm * coalesce(s.s, 0) AS litres
 FROM days d JOIN surf s USING (device_id, day)
 """
+
+FLEET_DRIFT_SQL = _decision_cte() + """, live AS (
+  SELECT CAST(date_trunc('week', CAST(timezone('UTC', ts) AS DATE)) AS DATE) AS week_start, count(*) AS n,
+         avg(CAST(pump_status AS DOUBLE)) AS on_share, avg(irrigation_volume) AS mm
+  FROM decisions WHERE pump_status IS NOT NULL GROUP BY week_start
+), lab AS (
+  SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS n,
+         avg(CAST(pump_status AS DOUBLE)) AS on_share, avg(irrigation_volume) AS mm
+  FROM labelled_days WHERE pump_status IN (0, 1) GROUP BY week_start
+)
+SELECT week_start, coalesce(live.n, 0) AS live_decisions, live.on_share AS live_on_share, live.mm AS live_mean_mm,
+       coalesce(lab.n, 0) AS labelled_days, lab.on_share AS labelled_on_share, lab.mm AS labelled_mean_mm,
+       live.on_share - lab.on_share AS on_share_gap
+FROM live FULL JOIN lab USING (week_start)
+"""
