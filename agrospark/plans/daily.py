@@ -336,3 +336,18 @@ def eto_method_comparison(spark: SparkSession, base: str) -> DataFrame:
     return out.select("site_id", "month", "days", "mean_eto", "mean_eto_mm",
                       (F.col("mean_eto") - F.col("mean_eto_mm")).alias("mean_gap"),
                       F.try_divide(F.col("__s"), F.when(F.col("__r") != 0, F.col("__r"))).alias("fitted_factor"))
+
+
+def site_crop_season_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and crop growth stage: labelled days, mean ETo, mean volume and ON share.
+
+    A labelled day counts under every growth stage recorded for its site that
+    day (repeated records of one stage count once), to tune volumes by stage.
+    """
+    stages = read_table(spark, base, "crop_plantings").select("site_id", "date", "growth_stage").distinct()
+    days = _labelled(spark, base).select("site_id", "date", "ETo", "pump_status", "irrigation_volume")
+    joined = days.join(stages, on=["site_id", "date"], how="inner")
+    return joined.groupBy("site_id", "growth_stage").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("ETo").alias("mean_eto"),
+        F.avg("irrigation_volume").alias("mean_volume"),
+        F.avg(F.when(F.col("pump_status").isin(0, 1), F.col("pump_status").cast("double"))).alias("on_share"))

@@ -418,3 +418,11 @@ SELECT site_id, month, count(*) AS days, avg(supplied) AS mean_eto, avg(raw * 0.
        CASE WHEN sum(raw) = 0 THEN NULL ELSE sum(supplied) / sum(raw) END AS fitted_factor
 FROM d GROUP BY site_id, month
 """
+
+CROP_STAGE_SUMMARY_SQL = """
+WITH stages AS (SELECT DISTINCT site_id, date, growth_stage FROM crop_plantings)
+SELECT l.site_id, s.growth_stage, count(*) AS days, avg(l.ETo) AS mean_eto, avg(l.irrigation_volume) AS mean_volume,
+       avg(CASE WHEN l.pump_status IN (0, 1) THEN CAST(l.pump_status AS DOUBLE) END) AS on_share
+FROM labelled_days l JOIN stages s ON s.site_id = l.site_id AND s.date = l.date
+GROUP BY l.site_id, s.growth_stage
+"""

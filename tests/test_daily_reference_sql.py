@@ -33,6 +33,7 @@ CASES = [
     (daily.site_water_balance, daily_sql.WEEKLY_WATER_BALANCE_SQL),
     (daily.chronological_preview, daily_sql.FIRST_ROWS_PER_SITE_SQL),
     (daily.eto_method_comparison, daily_sql.ETO_METHOD_COMPARISON_SQL),
+    (daily.site_crop_season_summary, daily_sql.CROP_STAGE_SUMMARY_SQL),
 ]
 
 
