@@ -187,3 +187,24 @@ SELECT site_id, date, st.tmean - s.tmean AS tmean_gap, st.tmin - s.tmin AS tmin_
        coalesce(abs(st.tmean - s.tmean) > 3.0 OR abs(st.humidite - s.humidite) > 20.0, false) AS disagree
 FROM sat_days s JOIN st USING (site_id, date)
 """
+
+
+_STATION_BOUNDS = [("tmin", -5.0, 30.0), ("tmax", 10.0, 45.0), ("tmean", 0.0, 40.0), ("humidite", 20.0, 100.0),
+                   ("ETo", 0.5, 12.0), ("solar_radiation", 5.0, 45.0), ("wind_speed", 0.0, 10.0),
+                   ("soil_temp", 0.0, 40.0), ("soil_moisture", 10.0, 50.0)]
+
+STATION_QUALITY_SQL = f"""
+WITH d AS (
+  SELECT station_id, site_id, date,
+         max(CASE WHEN {' OR '.join(f'{c} < {lo} OR {c} > {hi}' for c, lo, hi in _STATION_BOUNDS)}
+                  THEN 1 ELSE 0 END) AS clipped,
+         max(CASE WHEN {' OR '.join(f'{c} IS NULL' for c, _, _ in _STATION_BOUNDS)} THEN 1 ELSE 0 END) AS missing,
+         count(DISTINCT ({', '.join(c for c, _, _ in _STATION_BOUNDS)})) AS versions
+  FROM station_daily GROUP BY station_id, site_id, date
+)
+SELECT station_id, count(*) AS days, CAST(sum(clipped) AS BIGINT) AS clipped_days,
+       CAST(count_if(versions > 1) AS BIGINT) AS conflicting_days, CAST(sum(missing) AS BIGINT) AS missing_days,
+       sum(clipped) / count(*) AS clipped_share, count_if(versions > 1) / count(*) AS conflicting_share,
+       sum(missing) / count(*) AS missing_share
+FROM d GROUP BY station_id
+"""
