@@ -92,13 +92,36 @@ def fill_both_ways(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Se
                    chunk: Column) -> DataFrame:
     """Forward fill, then backward fill what is still null (leading nulls).
 
-    The input feeds four branches (a running window and a slice summary in
-    each direction), so it is checkpointed once instead of recomputed.
+    Both directions share one pass: two running windows over the same
+    ``(keys, chunk)`` slices (one shuffle), one slice summary holding each
+    slice's first and last non-null value, and one join back. The input feeds
+    the windows and the summary, so it is written once instead of recomputed.
     """
-    fwd = carry_last(materialize(df), keys, order, cols, chunk, suffix="__fwd")
-    bwd = carry_last(fwd, keys, order, cols, chunk, backward=True, suffix="__bwd")
-    return bwd.withColumns({c: F.coalesce(F.col(f"{c}__fwd"), F.col(f"{c}__bwd")) for c in cols}) \
-        .drop(*[f"{c}__fwd" for c in cols], *[f"{c}__bwd" for c in cols])
+    keys = list(keys)
+    cols = list(cols)
+    base = materialize(df).withColumn(CHUNK, chunk)
+    ahead = (Window.partitionBy(*keys, CHUNK).orderBy(*_orders(order, False))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    behind = (Window.partitionBy(*keys, CHUNK).orderBy(*_orders(order, True))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = base.withColumns({f"__f_{c}": F.last(c, ignorenulls=True).over(ahead) for c in cols}) \
+        .withColumns({f"__b_{c}": F.last(c, ignorenulls=True).over(behind) for c in cols})
+    order_struct = F.struct(*[col(o) for o in order])
+    ends = []
+    for c in cols:
+        known = F.when(F.col(c).isNotNull(), order_struct)
+        ends += [F.max_by(F.col(c), known).alias(f"__last_{c}"), F.min_by(F.col(c), known).alias(f"__first_{c}")]
+    summary = base.groupBy(*keys, CHUNK).agg(*ends)
+    before = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, CHUNK, *[
+        F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__pin_{c}") for c in cols], *[
+        F.last(f"__first_{c}", ignorenulls=True).over(after).alias(f"__nin_{c}") for c in cols])
+    joined = local.join(carried, on=[*keys, CHUNK], how="left")
+    out = joined.withColumns({c: F.coalesce(F.col(f"__f_{c}"), F.col(f"__pin_{c}"),
+                                            F.col(f"__b_{c}"), F.col(f"__nin_{c}")) for c in cols})
+    drop = [CHUNK] + [f"__{p}_{c}" for c in cols for p in ("f", "b", "pin", "nin")]
+    return out.drop(*drop)
 
 
 def position(df: DataFrame, keys: Sequence[str], order: Sequence, chunk: Column,
