@@ -88,9 +88,9 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence, column:
         .drop(CHUNK, "__lag", "__in")
 
 
-def fill_both_ways(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str],
-                   chunk: Column) -> DataFrame:
-    """Forward fill, then backward fill what is still null (leading nulls).
+def carry_both_ways(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str],
+                    chunk: Column, prev_suffix: str = "__prev", next_suffix: str = "__next") -> DataFrame:
+    """For each column, the last non-null value at or before the row and the first at or after it.
 
     Both directions share one pass: two running windows over the same
     ``(keys, chunk)`` slices (one shuffle), one slice summary holding each
@@ -118,12 +118,22 @@ def fill_both_ways(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Se
         F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__pin_{c}") for c in cols], *[
         F.last(f"__first_{c}", ignorenulls=True).over(after).alias(f"__nin_{c}") for c in cols])
     joined = local.join(carried, on=[*keys, CHUNK], how="left")
-    out = joined.withColumns({c: F.coalesce(F.col(f"__f_{c}"), F.col(f"__pin_{c}"),
-                                            F.col(f"__b_{c}"), F.col(f"__nin_{c}")) for c in cols})
+    out = joined.withColumns({f"{c}{prev_suffix}": F.coalesce(F.col(f"__f_{c}"), F.col(f"__pin_{c}"))
+                              for c in cols})
+    out = out.withColumns({f"{c}{next_suffix}": F.coalesce(F.col(f"__b_{c}"), F.col(f"__nin_{c}"))
+                           for c in cols})
     drop = [CHUNK] + [f"__{p}_{c}" for c in cols for p in ("f", "b", "pin", "nin")]
     return out.drop(*drop)
 
 
+def fill_both_ways(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str],
+                   chunk: Column) -> DataFrame:
+    """Forward fill, then backward fill what is still null (leading nulls), in one pass."""
+    both = carry_both_ways(df, keys, order, cols, chunk)
+    return both.withColumns({c: F.coalesce(F.col(f"{c}__prev"), F.col(f"{c}__next")) for c in cols}) \
+        .drop(*[f"{c}__prev" for c in cols], *[f"{c}__next" for c in cols])
+
+
 def position(df: DataFrame, keys: Sequence[str], order: Sequence, chunk: Column,
              name: str = "position") -> DataFrame:
     """Number rows 1..n per key in ``order``: slice offset plus the number inside the slice."""

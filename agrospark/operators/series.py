@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrospark.functions.expr import col
-from agrospark.operators.ordered import carry_last, fill_both_ways, position
-from agrospark.session import materialize
+from agrospark.operators.ordered import carry_both_ways, fill_both_ways, position
 
 
 def month_chunk(date="date") -> Column:
@@ -57,13 +56,12 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str] =
     cols = list(cols)
     chunk = chunk if chunk is not None else month_chunk(order[0])
     numbered = position(df, keys, order, chunk, name="__pos")
-    # Positions feed both carries (four branches); compute them once.
-    marked = materialize(numbered).withColumns({
+    marked = numbered.withColumns({
         f"__s_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("p"), F.col(c).alias("v")))
         for c in cols})
     marks = [f"__s_{c}" for c in cols]
-    prev = carry_last(marked, keys, order, marks, chunk, suffix="__prev")
-    both = carry_last(prev, keys, order, marks, chunk, backward=True, suffix="__next")
+    # The previous and next known (position, value) of every measure, in one shared pass.
+    both = carry_both_ways(marked, keys, order, marks, chunk)
     fills = {}
     for c in cols:
         p, n = F.col(f"__s_{c}__prev"), F.col(f"__s_{c}__next")
