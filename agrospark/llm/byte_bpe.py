@@ -52,19 +52,19 @@ def merge_bytes(data: bytes, ranks: dict[bytes, int]) -> list[int]:
         end = after[at] = after[gone]
         if end < count:
             before[end] = at
-        changed = [(gone, None), (at, rank_of(data[at:after[end]]) if end < count else None)]
-        if before[at] >= 0:
-            changed.append((before[at], rank_of(data[before[at]:end])))
-        for place, rank in changed:
+        left = before[at]
+        own = rank_of(data[at:after[end]]) if end < count else None
+        beside = rank_of(data[left:end]) if left >= 0 else None
+        for place, rank in ((gone, None), (at, own), (left, beside)):
             value = _NO_PAIR if rank is None else rank * size + place
             i = size + place
-            if tree[i] == value:
+            if place < 0 or tree[i] == value:
                 continue
             tree[i] = value
             while i > 1:
-                beside = tree[i ^ 1]
-                if beside < value:
-                    value = beside
+                other = tree[i ^ 1]
+                if other < value:
+                    value = other
                 i >>= 1
                 if tree[i] == value:
                     break
@@ -93,7 +93,8 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        return self._cache.encode(texts)
+        ids, lengths = self._cache.encode(texts)
+        return [part.tobytes() for part in np.split(ids, np.cumsum(lengths)[:-1])]
 
     def decode(self, ids: bytes) -> bytes:
         """The UTF-8 bytes that ids stand for."""

@@ -1,54 +1,106 @@
-"""Cut texts where byte-level BPE never joins them, so that encoded pieces can be reused."""
+"""Encode texts by the pieces that byte-level BPE never joins, so that each distinct piece is encoded once."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
 from itertools import chain
+from string import punctuation
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space followed by the characters up to the next white space. The split pattern of
 # byte-level BPE always ends a match between such a character and white space.
 _PIECE = re.compile(r"\s*\S+|\s+")
 # White space for Python but ordinary characters for the split pattern.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+# Runs of white space in which the split pattern may join a space to the one before it.
+_LONG_SPACE = r"[\pZ\t-\r\x{85}]{2}([\pZ\t-\r\x{85}]|\z)|[\x1c-\x1f]"
 _LONGEST_KEPT = 64
 
 
 def cut(text: str) -> list[str]:
     """Pieces of a text that encode independently; joined they are the text."""
-    if any(c in text for c in _SEPARATORS):
-        return [text]
-    return _PIECE.findall(text)
+    return [text] if _SEPARATORS.search(text) else _PIECE.findall(text)
 
 
 class PieceCache:
-    """Encoded pieces of one worker, at most ``most`` of them at a time.
+    """Encoded pieces of one worker: about ``most`` of them, those used last.
 
-    ``learn`` encodes a list of new pieces into one bytes value each.
+    ``learn`` encodes a list of new pieces into ids, as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], most: int = 700_000):
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], most: int = 1_000_000):
         self._learn = learn
-        self._most = most
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The joined encodings of each text's pieces."""
-        known = self._known
-        cuts = [cut(t) for t in texts]
-        new = list({p for p in chain.from_iterable(cuts) if p not in known})
-        if len(known) + len(new) > self._most:
-            known.clear()
-            new = list(set(chain.from_iterable(cuts)))
-        known.update(zip(new, self._learn(new)))
-        out = [b"".join(map(known.__getitem__, pieces)) for pieces in cuts]
-        for piece in new:
-            if len(piece) > _LONGEST_KEPT:
-                del known[piece]
-        return out
-
-
-def in_groups(texts: Iterable[str], most_chars: int = 2_000_000) -> Iterable[list[str]]:
+        self._half = most // 2
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def _find(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each of these distinct pieces."""
+        young, old = self._young, self._old
+        found = list(map(young.get, pieces))
+        missing, new, ended = [], {}, []
+        for i, ids in enumerate(found):
+            if ids is None:
+                piece = pieces[i]
+                ids = found[i] = old.get(piece)
+                if ids is not None:
+                    young[piece] = ids
+                    continue
+                # ASCII marks at the end, behind a letter, are always a token sequence of their own.
+                base = piece.rstrip(punctuation)
+                if len(base) < len(piece) and base[-1:].isalpha():
+                    ended.append((i, base, piece[len(base):]))
+                    new[base] = new[piece[len(base):]] = None
+                else:
+                    missing.append(i)
+                    new[piece] = None
+        known = {p: ids for p in new if (ids := young.get(p) or old.get(p)) is not None}
+        unknown = [p for p in new if p not in known]
+        learnt = dict(zip(unknown, self._learn(unknown)))
+        known |= learnt
+        for i in missing:
+            found[i] = known[pieces[i]]
+        for i, base, end in ended:
+            found[i] = known[base] + known[end]
+        young.update((p, ids) for p, ids in learnt.items() if len(p) <= _LONGEST_KEPT)
+        if len(young) > self._half:
+            self._old, self._young = young, {}
+        return found
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after another, and the number of ids of each text."""
+        # Most texts are cut before each space; others by the pattern.
+        plain = pa.array(texts, pa.large_string())
+        long_space = pc.match_substring_regex(plain, _LONG_SPACE)
+        odd = {i: cut(texts[i]) for i in np.flatnonzero(long_space.to_numpy(zero_copy_only=False)).tolist()}
+        if odd:
+            plain = pc.if_else(long_space, "", plain)
+        split = pc.split_pattern(plain, " ")
+        coded = split.flatten().dictionary_encode()
+        starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        codes = coded.indices.to_numpy().copy()
+        spaced = [" " + p for p in coded.dictionary.to_pylist()]
+        firsts = [t.partition(" ")[0] for t in texts]
+        other = list({*(f for i, f in enumerate(firsts) if i not in odd), *chain.from_iterable(odd.values())})
+        ids_of = dict(zip(other, self._find(other)))
+        # The first piece of each text has no space before it, so it has a code of its own.
+        codes[starts] = np.arange(len(spaced), len(spaced) + len(texts))
+        values = self._find(spaced)
+        values += [b"".join(map(ids_of.__getitem__, odd[i])) if i in odd else ids_of[f] for i, f in enumerate(firsts)]
+        kind = np.int64 if sum(map(len, texts)) > 2**28 else np.int32
+        sizes = np.fromiter(map(len, values), kind, len(values)) // 4
+        begins = np.cumsum(sizes, dtype=kind) - sizes
+        lengths = sizes[codes]
+        ends = np.cumsum(lengths, dtype=kind)
+        places = np.repeat(begins[codes] - (ends - lengths), lengths) + np.arange(ends[-1], dtype=kind)
+        return np.frombuffer(b"".join(values), "<u4")[places], np.add.reduceat(lengths, starts)
+
+
+def in_groups(texts: Iterable[str], most_chars: int = 4_000_000) -> Iterable[list[str]]:
     """Consecutive texts in lists of about ``most_chars`` characters; a longer text is alone."""
     group: list[str] = []
     size = 0

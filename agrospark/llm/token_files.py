@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -119,27 +120,29 @@ class ShardReader:
         return np.concatenate(parts) if parts else np.zeros(0, "<u4")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable in Latin-1, else from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def _piece_cache(tokenizer_json: str) -> PieceCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    model, letters = tokenizer.model, _byte_letters()
 
     def learn(pieces: list[str]) -> list[bytes]:
-        """Encode pieces in one text where each starts with white space, and cut its ids again."""
-        joined = [p for p in pieces if p[0] in " \n" and not p[-1].isspace()]
-        found: dict[str, bytes] = {}
-        for group in in_groups(joined, 100_000):
-            encoding = tokenizer.encode("".join(group), add_special_tokens=False)
-            starts = np.fromiter((o[0] for o in encoding.offsets), np.int64, len(encoding.ids))
-            ends = np.searchsorted(starts, np.cumsum([len(p) for p in group]), "left")
-            ids, last = np.array(encoding.ids, "<u4"), 0
-            for piece, end in zip(group, ends.tolist()):
-                found[piece] = ids[last:end].tobytes()
-                last = end
-        return [found[p] if p in found else
-                np.array(tokenizer.encode(p, add_special_tokens=False).ids, "<u4").tobytes() for p in pieces]
+        """A word of letters is one pretoken and goes straight to the tokenizer's model, the rest through all its steps."""
+        found = {p: array("I", [t.id for t in model.tokenize(p.encode().decode("latin-1").translate(letters))]).tobytes()
+                 for p in pieces if p.removeprefix(" ").isalpha()}
+        others = [p for p in pieces if p not in found]
+        for piece, encoding in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            found[piece] = array("I", encoding.ids).tobytes()
+        return [found[p] for p in pieces]
 
     return PieceCache(learn)
 
@@ -158,8 +161,9 @@ def _write_shard(tokenizer_json: str, folder: str, end_id: int, bits: int):
                 writer = ShardWriter(store.open_output_stream(inner), bits)
             ids = iter(batch["doc_id"].to_pylist())
             for group in in_groups(t.as_py() for t in batch["text"]):
-                for encoded in cache.encode(group):
-                    writer.add(next(ids), np.append(np.frombuffer(encoded, "<u4"), ending))
+                encoded, lengths = cache.encode(group)
+                for part in np.split(encoded, np.cumsum(lengths)[:-1]):
+                    writer.add(next(ids), np.append(part, ending))
         if writer is not None:
             writer.close()
             yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([path]), pa.array([writer.ids], pa.int64()),

@@ -37,10 +37,12 @@ def test_pieces_join_to_the_text():
 
 
 def test_cache_is_bounded():
-    cache = pieces.PieceCache(lambda new: [p.encode() for p in new], most=50)
-    texts = [" ".join(str(j) for j in range(i, i + 30)) for i in range(100)]
-    assert [cache.encode([t])[0].decode() for t in texts] == texts
-    assert len(cache._known) <= 50
+    cache = pieces.PieceCache(lambda new: [p.encode("utf-32-le") for p in new], most=50)
+    texts = [" ".join(str(j) for j in range(i, i + 30)) + "   end." for i in range(100)]
+    for text in texts:
+        ids, lengths = cache.encode([text, "", text])
+        assert ids.tobytes().decode("utf-32-le") == text * 2 and lengths.tolist() == [len(text), 0, len(text)]
+        assert len(cache._young) + len(cache._old) <= 100
 
 
 def test_token_files_hold_every_document(spark):
