@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from itertools import chain
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,8 @@ _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # Runs of white space in which the split pattern may join a space to the one before it.
 _LONG_SPACE = r"[\pZ\t-\r\x{85}]{2}([\pZ\t-\r\x{85}]|\z)|[\x1c-\x1f]"
+# An ASCII mark behind a letter always begins a new match of the split pattern.
+_LETTER_AND_MARK = r"(\pL)([!-/:-@\[-`{-~])"
 _LONGEST_KEPT = 64
 
 
@@ -40,57 +41,39 @@ class PieceCache:
 
     def _find(self, pieces: list[str]) -> list[bytes]:
         """Ids of each of these distinct pieces."""
-        young, old = self._young, self._old
-        found = list(map(young.get, pieces))
-        missing, new, ended = [], {}, []
-        for i, ids in enumerate(found):
-            if ids is None:
-                piece = pieces[i]
-                ids = found[i] = old.get(piece)
-                if ids is not None:
-                    young[piece] = ids
-                    continue
-                # ASCII marks at the end, behind a letter, are always a token sequence of their own.
-                base = piece.rstrip(punctuation)
-                if len(base) < len(piece) and base[-1:].isalpha():
-                    ended.append((i, base, piece[len(base):]))
-                    new[base] = new[piece[len(base):]] = None
-                else:
-                    missing.append(i)
-                    new[piece] = None
-        known = {p: ids for p in new if (ids := young.get(p) or old.get(p)) is not None}
-        unknown = [p for p in new if p not in known]
-        learnt = dict(zip(unknown, self._learn(unknown)))
-        known |= learnt
+        found = list(map(self._young.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
         for i in missing:
-            found[i] = known[pieces[i]]
-        for i, base, end in ended:
-            found[i] = known[base] + known[end]
-        young.update((p, ids) for p, ids in learnt.items() if len(p) <= _LONGEST_KEPT)
-        if len(young) > self._half:
-            self._old, self._young = young, {}
+            ids = found[i] = self._old.get(pieces[i])
+            if ids is None:
+                new.append(i)
+        for i, ids in zip(new, self._learn([pieces[i] for i in new])):
+            found[i] = ids
+        self._young.update((pieces[i], found[i]) for i in missing if len(pieces[i]) <= _LONGEST_KEPT)
+        if len(self._young) > self._half:
+            self._old, self._young = self._young, {}
         return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each text."""
-        # Most texts are cut before each space; others by the pattern.
         plain = pa.array(texts, pa.large_string())
         long_space = pc.match_substring_regex(plain, _LONG_SPACE)
         odd = {i: cut(texts[i]) for i in np.flatnonzero(long_space.to_numpy(zero_copy_only=False)).tolist()}
         if odd:
             plain = pc.if_else(long_space, "", plain)
-        split = pc.split_pattern(plain, " ")
+        marked = pc.replace_substring_regex(plain, _LETTER_AND_MARK, "\\1\x1f\\2")
+        marked = pc.replace_substring(pc.replace_substring(marked, " ", "\x1f "), "\n", "\x1f\n\x1f")
+        split = pc.split_pattern(marked, "\x1f")
         coded = split.flatten().dictionary_encode()
         starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
         codes = coded.indices.to_numpy().copy()
-        spaced = [" " + p for p in coded.dictionary.to_pylist()]
-        firsts = [t.partition(" ")[0] for t in texts]
-        other = list({*(f for i, f in enumerate(firsts) if i not in odd), *chain.from_iterable(odd.values())})
-        ids_of = dict(zip(other, self._find(other)))
-        # The first piece of each text has no space before it, so it has a code of its own.
-        codes[starts] = np.arange(len(spaced), len(spaced) + len(texts))
-        values = self._find(spaced)
-        values += [b"".join(map(ids_of.__getitem__, odd[i])) if i in odd else ids_of[f] for i, f in enumerate(firsts)]
+        values = self._find(coded.dictionary.to_pylist())
+        # A text with long white space stands in one piece, which is joined from its own pieces.
+        codes[starts[list(odd)]] = np.arange(len(values), len(values) + len(odd))
+        own = list(set(chain.from_iterable(odd.values())))
+        ids_of = dict(zip(own, self._find(own)))
+        values += [b"".join(map(ids_of.__getitem__, pieces)) for pieces in odd.values()]
         kind = np.int64 if sum(map(len, texts)) > 2**28 else np.int32
         sizes = np.fromiter(map(len, values), kind, len(values)) // 4
         begins = np.cumsum(sizes, dtype=kind) - sizes
