@@ -33,7 +33,7 @@ class PieceCache:
     ``learn`` encodes a list of new pieces into ids, as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], most: int = 1_000_000):
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], most: int = 500_000):
         self._learn = learn
         self._half = most // 2
         self._young: dict[str, bytes] = {}
@@ -83,7 +83,7 @@ class PieceCache:
         return np.frombuffer(b"".join(values), "<u4")[places], np.add.reduceat(lengths, starts)
 
 
-def in_groups(texts: Iterable[str], most_chars: int = 4_000_000) -> Iterable[list[str]]:
+def in_groups(texts: Iterable[str], most_chars: int = 2_000_000) -> Iterable[list[str]]:
     """Consecutive texts in lists of about ``most_chars`` characters; a longer text is alone."""
     group: list[str] = []
     size = 0

@@ -24,7 +24,7 @@ LEAST_ODDS = 1.0         # log-odds below this count as neutral
 STEP = 0.25              # what every word takes off a segment
 SIGNIFICANT = 0.05       # expected chance segments of a clean text below which a segment is reported
 _WORD = re.compile(r"[^\W\d_]+")
-_MOST_CACHED = 500_000
+_MOST_CACHED = 150_000
 
 
 def _keys(word: str) -> set[str]:
