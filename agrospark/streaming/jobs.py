@@ -19,12 +19,7 @@ from agrospark.schema import DEVICE_DEFAULT_ETO, DEVICE_DEFAULT_VPD
 from agrospark.sources.payloads import CURRENT_WEATHER_SCHEMA, json_number, parse_daily_payloads
 from agrospark.streaming.common import (BATCH, append_and_compact, append_batch, compact_log, read_log,
                                          read_newest)
-from agrospark.streaming.keyed import carry_forward_stream
 
-# Messages landing more than this after their device time are late.
-LATE = "1 hour"
-# Arrival-time horizon for removing repeated messages: copies land together.
-REPEAT_HORIZON = "2 hours"
 # Output logs are folded into a snapshot every this many micro-batches.
 COMPACT_EVERY = 50
 
@@ -37,50 +32,26 @@ LATE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("received_at", T.TimestampType())])
 
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def _start(writer, checkpoint: str) -> StreamingQuery:
+    """Start a query that drains the available input."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def _start(writer, checkpoint: str, large_state: bool = False,
-           session: SparkSession | None = None) -> StreamingQuery:
-    """Start a query that drains the available input.
-
-    ``large_state`` keeps the query's state in RocksDB (off the JVM heap), for
-    keyed state that holds hours of events per device. The provider is fixed
-    when the query starts and recorded in its checkpoint.
-    """
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if not large_state:
-        return writer.start()
-    session = session or SparkSession.getActiveSession()
-    previous = session.conf.get(STATE_PROVIDER, None)
-    session.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            session.conf.unset(STATE_PROVIDER)
-        else:
-            session.conf.set(STATE_PROVIDER, previous)
-
-
-def fresh_readings(readings: DataFrame, delay: str = LATE) -> DataFrame:
-    """Calibrated readings that are not late, each (device_id, seq) once.
-
-    The event-time watermark bounds the repeat-removal state; a reading that
-    is not late is never behind it when messages land in arrival order.
-    """
-    unique = readings.withWatermark("ts", delay).dropDuplicates(["device_id", "seq", "ts"])
-    return telemetry.calibrate_readings(unique.filter(~telemetry.is_late()))
+def _publish(table: DataFrame, out: str, batch_id: int, schema: T.StructType, keys: list[str]) -> None:
+    """Append the rows of ``table`` that are new or differ from those published under ``out``."""
+    names = schema.fieldNames()
+    changed = table.select(*names).subtract(read_newest(table.sparkSession, out, schema, keys))
+    append_and_compact(changed, out, batch_id, schema, keys, compact_every=COMPACT_EVERY)
 
 
 # ---------------------------------------------------------------- readings ingest
 
 def start_readings_ingest(readings: DataFrame, out: str) -> StreamingQuery:
-    """Drop repeats, set late rows aside, calibrate, and append to ``out/readings``."""
-    unique = (readings.withWatermark("received_at", REPEAT_HORIZON)
-              .dropDuplicates(["device_id", "seq", "received_at"]))
+    """Set late rows aside, calibrate, and append to ``out/readings``.
 
+    Whether a reading is late depends on its own two times alone, and repeats fall together when the
+    table is read, so files may land in any order.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         late = telemetry.is_late()
         append_and_compact(batch.filter(late).select(*LATE_SCHEMA.fieldNames()), f"{out}/late", batch_id,
@@ -89,7 +60,7 @@ def start_readings_ingest(readings: DataFrame, out: str) -> StreamingQuery:
         append_and_compact(good.select(*READING_SCHEMA.fieldNames()), f"{out}/readings", batch_id,
                            READING_SCHEMA, ["device_id", "seq"], compact_every=COMPACT_EVERY)
 
-    return _start(unique.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    return _start(readings.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
 
 def read_readings(spark: SparkSession, out: str) -> DataFrame:
@@ -208,43 +179,31 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tank interlock
 
-MOTOR_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("__ts_us", T.LongType()),
-    T.StructField("__seq", T.LongType()), T.StructField("motor2", T.IntegerType()),
-    T.StructField("motor1", T.IntegerType())])
+TANK_SCHEMA = T.StructType([
+    T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("echo_us", T.LongType()),
+    T.StructField("cmd1", T.IntegerType()), T.StructField("cmd2", T.IntegerType())])
 MOTOR_OUT = T.StructType([
     T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
     T.StructField("ts", T.TimestampType()), T.StructField("motor1", T.IntegerType()),
     T.StructField("motor2", T.IntegerType())])
 
 
-def start_tank_interlock(tanks: DataFrame, out: str, delay: str = LATE) -> StreamingQuery:
-    """Expected motor states per tank reading, with keyed state per device.
+def start_tank_interlock(tanks: DataFrame, out: str) -> StreamingQuery:
+    """Expected motor states per tank reading, kept current from the readings of each device.
 
-    Late rows are dropped; the rest are replayed per device in (ts, seq) order
-    from the last finalized motor state. Rows are emitted when first seen and
-    again if a message arriving out of order changes them.
+    Each batch adds its readings to the devices' log (late rows are dropped) and replays the devices it
+    touches in (ts, seq) order. States that are new or changed by a message out of order are appended.
     """
-    fresh = tanks.filter(~telemetry.is_late()).withWatermark("ts", delay)
-    d = telemetry.echo_distance(fresh)
-    command = (F.col("cmd1") == 1) | (F.col("cmd2") == 1)
-    own = F.when((F.col("status") == "ok") & (F.col("distance_cm") > telemetry.TANK_THRESHOLD_CM),
-                 F.lit(1)).otherwise(F.lit(0))
-    events = d.select(
-        "device_id", "ts", F.unix_micros("ts").alias("__ts_us"), F.lit(1).alias("__kind"),
-        F.col("seq").alias("__seq"), F.lit(True).alias("__emit"),
-        F.when(command, F.lit(1)).otherwise(F.lit(0)).alias("motor2"),
-        F.when(command, F.lit(None).cast("int")).otherwise(own).alias("motor1"))
-    states = carry_forward_stream(events, "device_id", {"motor1": 0}, ["motor2"], MOTOR_SCHEMA)
-    shaped = states.select("device_id", F.col("__seq").alias("seq"),
-                           F.timestamp_micros("__ts_us").alias("ts"), "motor1", "motor2")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_and_compact(batch, out, batch_id, MOTOR_OUT, ["device_id", "seq"],
-                           compact_every=COMPACT_EVERY)
+        spark, keys, log = batch.sparkSession, ["device_id", "seq"], f"{out}/_readings"
+        fresh = batch.filter(~telemetry.is_late()).select(*TANK_SCHEMA.fieldNames())
+        append_and_compact(fresh, log, batch_id, TANK_SCHEMA, keys, compact_every=COMPACT_EVERY)
+        touched = fresh.select("device_id").distinct()
+        readings = read_newest(spark, log, TANK_SCHEMA, keys).join(touched, "device_id", "left_semi")
+        _publish(telemetry.motor_states(readings), out, batch_id, MOTOR_OUT, keys)
 
-    return _start(shaped.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True,
-                  session=shaped.sparkSession)
+    return _start(tanks.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
 
 def read_motor_states(spark: SparkSession, out: str) -> DataFrame:
@@ -258,12 +217,11 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("pump_status", T.IntegerType()),
     T.StructField("confidence", T.DoubleType()), T.StructField("irrigation_volume", T.DoubleType()),
     T.StructField("manual_switch", T.IntegerType()), T.StructField("reason", T.StringType())])
-CONTEXT_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("__ts_us", T.LongType()),
-    T.StructField("__seq", T.LongType()), T.StructField("moisture_pct", T.DoubleType()),
-    T.StructField("soil_temp", T.DoubleType()), T.StructField("probe_fault", T.BooleanType()),
-    T.StructField("categorie", T.IntegerType()), T.StructField("surface_m2", T.IntegerType()),
-    T.StructField("manual_switch", T.IntegerType())])
+UPDATE_SCHEMA = T.StructType([
+    T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("channel", T.StringType()),
+    T.StructField("value", T.IntegerType())])
+NO_WEATHER = "device_id BIGINT, ts TIMESTAMP, temp DOUBLE, humidity INT, description STRING"
 
 
 def decide(context: DataFrame, classifier: Ensemble, regressor: Ensemble,
@@ -286,37 +244,30 @@ def decide(context: DataFrame, classifier: Ensemble, regressor: Ensemble,
 
 
 def start_device_decisions(readings: DataFrame, updates: DataFrame, out: str,
-                           classifier: Ensemble, regressor: Ensemble, delay: str = "49 hours"
-                           ) -> StreamingQuery:
+                           classifier: Ensemble, regressor: Ensemble) -> StreamingQuery:
     """Score each fresh reading with its controller's settings in force at its time.
 
-    Readings, setting updates and weather responses are merged into one event
-    stream per device; keyed state replays them in event-time order (updates
-    before readings on equal time) within the watermark ``delay``, which
-    covers updates that land up to two days late.
+    Readings and setting updates arrive in one stream and are logged per device. Each batch decides the readings of
+    the devices it touches and appends decisions that are new, or that a late update has changed.
     """
-    fresh = fresh_readings(readings, delay)
-    r = fresh.select(
-        "device_id", F.unix_micros("ts").alias("__ts_us"), F.lit(1).alias("__kind"),
-        F.col("seq").alias("__seq"), F.lit(True).alias("__emit"), "ts",
-        "moisture_pct", "soil_temp", "probe_fault")
-    s = telemetry.settings_updates(updates).select(
-        "device_id", F.unix_micros("ts").alias("__ts_us"), F.lit(0).alias("__kind"),
-        F.col("seq").alias("__seq"), F.lit(False).alias("__emit"), "ts",
-        "categorie", "surface_m2", "manual_switch")
-    events = r.unionByName(s.withWatermark("ts", delay), allowMissingColumns=True)
-    context = carry_forward_stream(
-        events, "device_id", {"categorie": 0, "surface_m2": 0, "manual_switch": 0},
-        ["moisture_pct", "soil_temp", "probe_fault"], CONTEXT_SCHEMA)
-    shaped = context.select("*", F.col("__seq").alias("seq"), F.timestamp_micros("__ts_us").alias("ts"))
-    decided = decide(shaped, classifier, regressor)
+    rows = readings.withColumn("__reading", F.lit(True)).unionByName(
+        updates.withColumn("__reading", F.lit(False)), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_and_compact(batch, out, batch_id, DECISION_SCHEMA, ["device_id", "seq"],
-                           compact_every=COMPACT_EVERY)
-
-    return _start(decided.writeStream.foreachBatch(write), f"{out}/_checkpoint", large_state=True,
-                  session=decided.sparkSession)
+        spark, keys = batch.sparkSession, ["device_id", "seq"]
+        fresh = telemetry.calibrate_readings(batch.filter(F.col("__reading") & ~telemetry.is_late()))
+        append_and_compact(fresh.select(*READING_SCHEMA.fieldNames()), f"{out}/_readings", batch_id, READING_SCHEMA,
+                           keys, compact_every=COMPACT_EVERY)
+        append_and_compact(batch.filter(~F.col("__reading")).select(*UPDATE_SCHEMA.fieldNames()), f"{out}/_updates",
+                           batch_id, UPDATE_SCHEMA, keys, compact_every=COMPACT_EVERY)
+        touched = batch.select("device_id").distinct()
+        known = read_newest(spark, f"{out}/_readings", READING_SCHEMA, keys).join(touched, "device_id", "left_semi")
+        settings = telemetry.settings_updates(read_newest(spark, f"{out}/_updates", UPDATE_SCHEMA, keys))
+        context = telemetry.context_asof(known, settings.join(touched, "device_id", "left_semi"),
+                                         spark.createDataFrame([], NO_WEATHER))
+        _publish(decide(context, classifier, regressor), out, batch_id, DECISION_SCHEMA, keys)
+
+    return _start(rows.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
 
 def read_decisions(spark: SparkSession, out: str) -> DataFrame:
@@ -330,93 +281,78 @@ FEED_SCHEMA = T.StructType([
     T.StructField("readings", T.LongType()), T.StructField("last_ts", T.TimestampType()),
     T.StructField("moisture_pct", T.DoubleType()), T.StructField("soil_temp", T.DoubleType())])
 FAULT_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("kind", T.StringType()), T.StructField("faults", T.LongType())])
-
+    T.StructField("device_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("message", T.LongType()), T.StructField("ts", T.TimestampType())])
+ARRIVAL_SCHEMA = T.StructType([*READING_SCHEMA, T.StructField("received_at", T.TimestampType())])
 
-def start_dashboard_feed(readings: DataFrame, out: str, delay: str = LATE) -> StreamingQuery:
-    """Latest moisture and soil temperature per device and hour, from fresh readings.
 
-    A watermarked hourly aggregation; each micro-batch emits the windows it
-    changed and the feed table keeps the newest emission of every window, so
-    it holds complete windows once the watermark has passed them.
-    """
-    fresh = fresh_readings(readings, delay)
-    latest = F.struct("ts", "seq")
-    agg = fresh.groupBy("device_id", F.window("ts", "1 hour").alias("w")).agg(
+def hourly_feed(readings: DataFrame) -> DataFrame:
+    """Number of readings and the latest one per device and UTC hour."""
+    return readings.groupBy("device_id", _hour().alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.max_by(F.struct("ts", "moisture_pct", "soil_temp"), latest).alias("__l"))
-    shaped = agg.select("device_id", F.col("w.start").alias("window_start"), "readings",
-                        F.col("__l.ts").alias("last_ts"), F.col("__l.moisture_pct").alias("moisture_pct"),
-                        F.col("__l.soil_temp").alias("soil_temp"))
+        F.max_by(F.struct(F.col("ts").alias("last_ts"), "moisture_pct", "soil_temp"), F.struct("ts", "seq")).alias("__l")
+    ).select("device_id", "window_start", "readings", "__l.*")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_and_compact(batch, out, batch_id, FEED_SCHEMA, ["device_id", "window_start"],
-                           compact_every=COMPACT_EVERY)
 
-    return _start(shaped.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
+def _hour():
+    return F.window("ts", "1 hour")["start"]
 
 
-def start_complete_windows(readings: DataFrame, out: str, delay: str = LATE) -> StreamingQuery:
-    """The same hourly windows in append mode: each window is written once, when the
-    watermark has passed its end, to a table of complete windows."""
-    fresh = fresh_readings(readings, delay)
-    latest = F.struct("ts", "seq")
-    agg = fresh.groupBy("device_id", F.window("ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max_by(F.struct("ts", "moisture_pct", "soil_temp"), latest).alias("__l"))
-    shaped = agg.select("device_id", F.col("w.start").alias("window_start"), "readings",
-                        F.col("__l.ts").alias("last_ts"), F.col("__l.moisture_pct").alias("moisture_pct"),
-                        F.col("__l.soil_temp").alias("soil_temp"))
+def start_dashboard_feed(readings: DataFrame, out: str) -> StreamingQuery:
+    """Latest moisture and soil temperature per device and hour, from readings that are not late.
 
+    Each batch computes the hours it touches anew from the logged readings, so late files and wrong device clocks
+    change no other hour. ``out/_complete`` takes each hour once, when by the arrival times seen every further
+    reading of it would be late.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_and_compact(batch, out, batch_id, FEED_SCHEMA, ["device_id", "window_start"],
+        spark, keys = batch.sparkSession, ["device_id", "window_start"]
+        fresh = telemetry.calibrate_readings(batch.filter(~telemetry.is_late())).select(*ARRIVAL_SCHEMA.fieldNames())
+        append_and_compact(fresh, f"{out}/_readings", batch_id, ARRIVAL_SCHEMA, ["device_id", "seq"],
                            compact_every=COMPACT_EVERY)
+        log = read_newest(spark, f"{out}/_readings", ARRIVAL_SCHEMA, ["device_id", "seq"]).withColumn("window_start", _hour())
+        touched = fresh.select("device_id", _hour().alias("window_start")).distinct()
+        _publish(hourly_feed(log.join(touched, keys, "left_semi")), out, batch_id, FEED_SCHEMA, keys)
+        clock = log.agg(F.max("received_at")).first()[0]
+        if clock is not None:
+            done = read_feed(spark, out).filter(F.col("window_start") + F.expr("INTERVAL 2 HOURS") < F.lit(clock))
+            complete = done.join(read_feed(spark, f"{out}/_complete"), keys, "left_anti")
+            append_and_compact(complete, f"{out}/_complete", batch_id, FEED_SCHEMA, keys, compact_every=COMPACT_EVERY)
 
-    return _start(shaped.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+    return _start(readings.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
 
 def read_feed(spark: SparkSession, out: str) -> DataFrame:
     return read_newest(spark, out, FEED_SCHEMA, ["device_id", "window_start"])
 
 
-def fault_events(readings: DataFrame, responses: DataFrame, tanks: DataFrame,
-                 delay: str = LATE) -> DataFrame:
-    """One row per fault: device_id, ts and kind, from the three streams (late rows ignored)."""
-    def unique(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.withWatermark("ts", delay).dropDuplicates(list(dict.fromkeys([*keys, "ts"]))) \
-            .filter(~telemetry.is_late())
+def fault_events(readings: DataFrame, responses: DataFrame, tanks: DataFrame) -> DataFrame:
+    """One row per fault of a message that is not late: device_id, kind, message (its number or time) and ts."""
+    def shaped(df: DataFrame, kind, message) -> DataFrame:
+        return df.filter(~telemetry.is_late()).select("device_id", kind.alias("kind"), message.alias("message"), "ts") \
+            .filter(F.col("kind").isNotNull())
 
-    probe = unique(readings, ["device_id", "seq"]).filter(F.col("soil_temp") == -999.0) \
-        .select("device_id", "ts", F.lit("probe").alias("kind"))
     temp = json_number(F.from_json("payload", CURRENT_WEATHER_SCHEMA)["main"]["temp"])
     weather_kind = (F.when(F.col("status") == -1, F.lit("wifi"))
                     .when(F.col("status") != 200, F.lit("http"))
                     .when(F.try_parse_json("payload").isNull() | temp.isNull(), F.lit("json")))
-    weather = unique(responses, ["device_id", "ts"]).select("device_id", "ts", weather_kind.alias("kind")) \
-        .filter(F.col("kind").isNotNull())
-    echo = telemetry.echo_distance(unique(tanks, ["device_id", "seq"]))
     echo_kind = (F.when(F.col("status") == "timeout", F.lit("echo_timeout"))
                  .when(F.col("status") == "out_of_range", F.lit("echo_range")))
-    tank = echo.select("device_id", "ts", echo_kind.alias("kind")).filter(F.col("kind").isNotNull())
-    return probe.unionByName(weather).unionByName(tank)
+    return (shaped(readings, F.when(F.col("soil_temp") == -999.0, F.lit("probe")), F.col("seq"))
+            .unionByName(shaped(responses, weather_kind, F.unix_micros("ts")))
+            .unionByName(shaped(telemetry.echo_distance(tanks), echo_kind, F.col("seq"))))
 
 
-def start_fault_alerts(readings: DataFrame, responses: DataFrame, tanks: DataFrame, out: str,
-                       delay: str = LATE) -> StreamingQuery:
-    """Fault counts per device, hour and kind as a watermarked aggregation."""
-    faults = fault_events(readings, responses, tanks, delay)
-    agg = faults.groupBy("device_id", F.window("ts", "1 hour").alias("w"), "kind").agg(
-        F.count(F.lit(1)).alias("faults"))
-    shaped = agg.select("device_id", F.col("w.start").alias("window_start"), "kind", "faults")
-
+def start_fault_alerts(readings: DataFrame, responses: DataFrame, tanks: DataFrame, out: str) -> StreamingQuery:
+    """Log the faults of all three streams; repeated messages fall together when the log is read."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_and_compact(batch, out, batch_id, FAULT_SCHEMA, ["device_id", "window_start", "kind"],
+        append_and_compact(batch, out, batch_id, FAULT_SCHEMA, ["device_id", "kind", "message"],
                            compact_every=COMPACT_EVERY)
 
-    return _start(shaped.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
+    return _start(fault_events(readings, responses, tanks).writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
 
 def read_faults(spark: SparkSession, out: str) -> DataFrame:
-    return read_newest(spark, out, FAULT_SCHEMA, ["device_id", "window_start", "kind"])
-
+    """Fault counts per device, hour and kind."""
+    faults = read_newest(spark, out, FAULT_SCHEMA, ["device_id", "kind", "message"])
+    return faults.groupBy("device_id", _hour().alias("window_start"), "kind").agg(F.count(F.lit(1)).alias("faults"))

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +236,21 @@ def test_complete_windows_are_written_once_and_final(spark, sf001, split_base, t
     assert joined.count() == 0
     assert_same_rows(complete, live.join(complete.select("device_id", "window_start"),
                                          ["device_id", "window_start"]).select(*complete.columns).toPandas())
+
+
+def test_newest_file_first_and_a_wrong_clock_lose_nothing(spark, sf001, split_base, tmp_path):
+    for name in ("sensor_readings", "tank_readings", "app_updates", "weather_responses"):
+        split_copy(sf001, split_base, name, 3)
+        parts = os.path.join(split_base, f"{name}.parquet")
+        # Land the last third first, and add one reading made up for this test whose device clock says 2099.
+        os.rename(os.path.join(parts, sorted(os.listdir(parts))[-1]), os.path.join(parts, "part-0000a.parquet"))
+    first = os.path.join(split_base, "sensor_readings.parquet", "part-0000a.parquet")
+    table = pq.read_table(first)
+    odd = table.slice(0, 1).to_pylist()[0] | {"device_id": 999_999, "ts": dt.datetime(2099, 1, 1)}
+    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist([odd], table.schema)]), first)
+    runs = {name: (run(spark, split_base, out=str(tmp_path / name), max_files=1), run(spark, sf001))
+            for name, run in {"ingest": streams.run_telemetry_ingest, "tank": streams.run_tank_interlock,
+                              "feed": streams.run_dashboard_feed, "faults": streams.run_fault_alerts}.items()}
+    for got, whole in runs.values():
+        assert_same_rows(got.filter("device_id != 999999"), whole.toPandas())
+    assert runs["ingest"][0].filter("device_id = 999999").count() == 1
