@@ -63,12 +63,15 @@ def stratified_split(df: DataFrame, label: str = "pump_status", test_size: float
     quotas = counts.select(
         "*", (F.col("__n0") + F.col("__n1")).alias("__n")).select(
         "*", F.expr(f"(__n * {num} + {den - 1}) div {den}").alias("__T"))
+    # Products of two row counts outgrow BIGINT from some billion rows.
+    quotas = quotas.withColumns({f"__p{c}": F.expr(f"CAST(__T AS DECIMAL(19, 0)) * CAST(__n{c} AS DECIMAL(19, 0))")
+                                 for c in (0, 1)})
     quotas = quotas.select(
         "*",
-        F.expr("if(__n = 0, 0, (__T * __n0) div __n)").alias("__f0"),
-        F.expr("if(__n = 0, 0, (__T * __n1) div __n)").alias("__f1"),
-        F.expr("if(__n = 0, 0, (__T * __n0) % __n)").alias("__r0"),
-        F.expr("if(__n = 0, 0, (__T * __n1) % __n)").alias("__r1"))
+        F.expr("if(__n = 0, 0, __p0 div __n)").alias("__f0"),
+        F.expr("if(__n = 0, 0, __p1 div __n)").alias("__f1"),
+        F.expr("if(__n = 0, 0, __p0 % __n)").alias("__r0"),
+        F.expr("if(__n = 0, 0, __p1 % __n)").alias("__r1"))
     quotas = quotas.select(
         "__T", ((F.col("__n0") < 2) | (F.col("__n1") < 2)).alias("__flat"),
         F.expr("__f0 + if(__T - __f0 - __f1 >= 1 and __r0 >= __r1, 1, 0)").alias("__t0"),

@@ -61,7 +61,8 @@ def interpolate_linear(df: DataFrame, cols: Sequence[str], keys: Sequence[str] =
         for c in cols})
     marks = [f"__s_{c}" for c in cols]
     # The previous and next known (position, value) of every measure, in one shared pass.
-    both = carry_both_ways(marked, keys, order, marks, chunk)
+    # By position, as a day may occur more than once.
+    both = carry_both_ways(marked, keys, ["__pos"], marks, chunk)
     fills = {}
     for c in cols:
         p, n = F.col(f"__s_{c}__prev"), F.col(f"__s_{c}__next")

@@ -68,9 +68,10 @@ def prepare(df: DataFrame, seed: int = 42) -> tuple[DataFrame, list[tuple[str, f
     """Cleaned, scaled and split rows (``split`` column) plus the scaler."""
     cleaned = clean_for_training(df)
     scaler = scaler_rows(fit_scaler(cleaned, FEATURES))
-    scaled = apply_scaler(cleaned, scaler, suffix="_z")
-    split = stratified_split(scaled, "pump_status", test_size=0.2, seed=seed)
-    assembled = VectorAssembler(inputCols=[f"{f}_z" for f in FEATURES], outputCol=VECTOR).transform(split)
+    # Split first: the last bits of scaled values depend on the order of summing, and the split on every bit.
+    split = stratified_split(cleaned, "pump_status", test_size=0.2, seed=seed)
+    scaled = apply_scaler(split, scaler, suffix="_z")
+    assembled = VectorAssembler(inputCols=[f"{f}_z" for f in FEATURES], outputCol=VECTOR).transform(scaled)
     return assembled, scaler
 
 

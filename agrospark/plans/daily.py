@@ -105,9 +105,9 @@ def balanced_category_assignment(spark: SparkSession, base: str) -> DataFrame:
 def repair_audit(spark: SparkSession, base: str) -> DataFrame:
     """Corrections per repair rule and the rows cleaning would remove."""
     # Every rule is judged on the input row, so all flags come from one pass.
-    flags = clean.repair_physical(_labelled(spark, base)).select(
-        "tmean_repaired", "eto_repaired", "vpd_repaired",
-        clean.flag(F.abs(F.col("soil_temp") - F.col("tmean")) > 10.0).alias("soil_flag"),
+    soil = clean.flag(F.abs(F.col("soil_temp") - F.col("tmean")) > 10.0)
+    flags = clean.repair_physical(_labelled(spark, base).withColumn("soil_flag", soil)).select(
+        "tmean_repaired", "eto_repaired", "vpd_repaired", "soil_flag",
         clean.flag((F.col("pump_status") == 0) & (F.col("irrigation_volume") > 0)).alias("off_flag"),
         clean.flag((F.col("pump_status") == 1) & (F.col("irrigation_volume") == 0)).alias("on_flag"),
         (F.col("pump_status").isNull() | F.col("irrigation_volume").isNull()).alias("removed"))

@@ -30,18 +30,24 @@ def node_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, D
     return nodes, rejected, cards
 
 
-_LOADED: dict[tuple[str, str], tuple[dict, dict]] = {}
+_LOADED: dict[tuple[str, ...], tuple[dict, dict]] = {}
 
 
 def _loaded(spark: SparkSession, base: str) -> tuple[dict[tuple[str, int], Ensemble], dict]:
-    """Ensembles and kinds of every stored model version, loaded once per application and folder.
+    """Ensembles and kinds of every stored model version, loaded once per application and set of files.
 
     Models are small artefacts (trees x nodes); holding them on the driver is
-    what lets every job compile them into generated expressions.
+    what lets every job compile them into generated expressions. A rejected tree
+    raises an error, since the rest of its model would give other scores.
     """
-    key = (spark.sparkContext.applicationId, base)
+    files = (f for name in ("model_trees", "model_cards") for f in sorted(read_table(spark, base, name).inputFiles()))
+    key = (spark.sparkContext.applicationId, *files)
     if key not in _LOADED:
-        nodes, _, cards = node_tables(spark, base)
+        nodes, rejected, cards = node_tables(spark, base)
+        bad = rejected.limit(5).collect()
+        if bad:
+            raise ValueError("model trees were rejected: " + "; ".join(
+                f"{r['model']} version {r['version']} tree {r['tree_id']}: {r['reason']}" for r in bad))
         kinds = {(r["model"], r["version"]): r["kind"]
                  for r in cards.select("model", "version", "kind").collect()}
         _LOADED[key] = (load_ensembles(nodes, cards), kinds)

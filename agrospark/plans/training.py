@@ -35,12 +35,12 @@ class Trained:
         return clf, reg
 
 
-_FITTED: dict[tuple[str, str], Trained] = {}
+_FITTED: dict[tuple[str, ...], Trained] = {}
 
 
 def fit_models(spark: SparkSession, base: str) -> Trained:
-    """Fit both models once per application and input folder; later jobs reuse the fit."""
-    key = (spark.sparkContext.applicationId, base)
+    """Fit both models once per application and set of input files; later jobs reuse the fit."""
+    key = (spark.sparkContext.applicationId, *sorted(read_table(spark, base, "labelled_days").inputFiles()))
     if key in _FITTED:
         return _FITTED[key]
     prepared, scaler = training.prepare(read_table(spark, base, "labelled_days"), seed=42)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,10 +79,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     base = shared_dir(spark)
     path = f"{base}/runs/{job}/{uuid.uuid4().hex}"
     _CREATED.add(path)
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
     return path
 
 

@@ -49,7 +49,7 @@ def parse_daily_payloads(payloads: DataFrame,
     Returns ``(values, quarantine)``. ``values`` has one row per accepted
     payload, day key and known parameter: fetch_id, site_id, lat, fetched_at,
     date, column (the daily column name) and value (null when the payload's
-    fill value, -999 by default, or a non-number). ``quarantine`` holds
+    fill value, -999 or a non-number). ``quarantine`` holds
     fetch_id, site_id and reason for payloads that do not parse or have no
     ``properties.parameter``. Repeated landed rows (same fetch_id) count once.
 
@@ -82,7 +82,7 @@ def parse_daily_payloads(payloads: DataFrame,
     values = per_day.select(
         "fetch_id", "site_id", "lat", "fetched_at", "column",
         F.try_to_date(F.col("__day"), "yyyyMMdd").alias("date"),
-        F.when(value != F.col("__fill"), value).alias("value"))
+        F.when((value != F.col("__fill")) & (value != SATELLITE_FILL_VALUE), value).alias("value"))
     return values.filter(F.col("date").isNotNull()), quarantine
 
 

@@ -8,10 +8,14 @@ the ``f<index>`` form; a name that resolves to nothing rejects the whole tree.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agrospark.session import materialize
+
 NODE_SCHEMA = T.StructType([
     T.StructField("nodeid", T.IntegerType()),
     T.StructField("leaf", T.DoubleType()),
@@ -23,7 +27,8 @@ NODE_SCHEMA = T.StructType([
     T.StructField("children", T.ArrayType(T.StringType())),
 ])
 
-_MAX_LEVELS = 256
+# Levels after which the remaining documents are stored, to keep plans short.
+_LEVELS_PER_TABLE = 16
 
 
 def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: str = "dump",
@@ -38,7 +43,9 @@ def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: st
     keys = list(keys)
     level = trees.select(*keys, F.col(dump).alias("__doc"))
     parts = []
-    for k in range(_MAX_LEVELS):
+    for k in count():
+        if k and k % _LEVELS_PER_TABLE == 0:
+            level = materialize(level)
         parsed = level.select(*keys, "__doc", F.from_json("__doc", NODE_SCHEMA).alias("n"))
         parts.append(parsed.select(
             *keys,
