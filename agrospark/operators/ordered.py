@@ -158,11 +158,14 @@ def hash_rank(df: DataFrame, keys: Sequence[str], u: str, tiebreak: Sequence,
 
     Each key is cut into ``ceil(n / rows_per_bucket)`` buckets of ``u``, so a
     key of any size is ranked by many tasks; the key's row count ``n`` is
-    added as ``count_name``.
+    added as ``count_name``. Where ``df`` already has that column, the counts are
+    taken from it and no pass over the keys is needed.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    if keys:
+    counts = None if count_name in df.columns else df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    if counts is None:
+        sized = df
+    elif keys:
         sized = df.join(counts, on=keys, how="inner")
     else:
         sized = attach_one_row(df, counts)

@@ -73,7 +73,7 @@ def stratified_split(df: DataFrame, label: str = "pump_status", test_size: float
         F.expr("if(__n = 0, 0, __p0 % __n)").alias("__r0"),
         F.expr("if(__n = 0, 0, __p1 % __n)").alias("__r1"))
     quotas = quotas.select(
-        "__T", ((F.col("__n0") < 2) | (F.col("__n1") < 2)).alias("__flat"),
+        "__T", "__n", "__n0", "__n1", ((F.col("__n0") < 2) | (F.col("__n1") < 2)).alias("__flat"),
         F.expr("__f0 + if(__T - __f0 - __f1 >= 1 and __r0 >= __r1, 1, 0)").alias("__t0"),
         F.expr("__f1 + if(__T - __f0 - __f1 >= 1 and __r1 > __r0, 1, 0)").alias("__t1"))
 
@@ -81,11 +81,13 @@ def stratified_split(df: DataFrame, label: str = "pump_status", test_size: float
     group = F.when(F.col("__flat"), F.lit(-1)).otherwise(F.col(label))
     quota = (F.when(F.col("__flat"), F.col("__T"))
              .when(F.col(label) == 0, F.col("__t0")).otherwise(F.col("__t1")))
-    keyed = with_q.withColumn("__g", group).withColumn("__quota", quota)
+    size = (F.when(F.col("__flat"), F.col("__n"))
+            .when(F.col(label) == 0, F.col("__n0")).otherwise(F.col("__n1")))
+    keyed = with_q.withColumns({"__g": group, "__quota": quota, "__gn": size})
     ranked = hash_rank(keyed, ["__g"], "__u", cols, name="__rank", count_name="__gn")
     out = ranked.withColumn(name, F.when(F.col("__rank") <= F.col("__quota"), F.lit("test"))
                             .otherwise(F.lit("train")))
-    return out.drop("__u", "__T", "__flat", "__t0", "__t1", "__g", "__quota", "__rank", "__gn")
+    return out.drop("__u", "__T", "__n", "__n0", "__n1", "__flat", "__t0", "__t1", "__g", "__quota", "__rank", "__gn")
 
 
 def sample_rows(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:

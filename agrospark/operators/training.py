@@ -10,6 +10,7 @@ models alike.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from agrospark.operators import clean
 from agrospark.operators.sampling import stratified_split
 from agrospark.operators.scoring import Ensemble, Node, apply_scaler, fit_scaler
+from agrospark.operators.stats import exact_medians
 from agrospark.schema import FEATURES
 
 VECTOR = "features_scaled"
@@ -37,16 +39,23 @@ class GbtParams:
     seed: int = 42
 
 
-def clean_for_training(df: DataFrame) -> DataFrame:
+def feature_medians(df: DataFrame) -> dict[str, float]:
+    """Whole-table median of each model feature (one number per feature); classes truncated to whole numbers."""
+    found = exact_medians(df, FEATURES).first().asDict()
+    return {f: float(int(m)) if f == "categorie" else m for f, m in found.items() if m is not None}
+
+
+def clean_for_training(df: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Impute features with whole-table medians, drop rows without labels, zero OFF volumes.
 
-    Raises when either class is absent afterwards.
+    Returns the rows and the medians. Raises when either class is absent afterwards.
     """
     labels = ["pump_status", "irrigation_volume"]
     checked = clean.canonical_columns(df, required=[*FEATURES, *labels])
     typed = clean.coerce_types(checked, int_cols=["categorie", "pump_status"],
                                double_cols=[f for f in FEATURES if f != "categorie"] + ["irrigation_volume"])
-    imputed = clean.impute_median(typed, FEATURES, by=())
+    medians = feature_medians(typed)
+    imputed = typed.fillna(medians) if medians else typed
     labelled = imputed.dropna(subset=["pump_status", "irrigation_volume"])
     labelled = labelled.filter(F.col("pump_status").isin(0, 1))
     fixed = labelled.withColumn(
@@ -55,7 +64,7 @@ def clean_for_training(df: DataFrame) -> DataFrame:
                        F.count_if(F.col("pump_status") == 1).alias("on")).first()
     if not counts["off"] or not counts["on"]:
         raise ValueError(f"training needs both classes, found OFF={counts['off']} ON={counts['on']}")
-    return fixed
+    return fixed, medians
 
 
 def scaler_rows(scaler: DataFrame) -> list[tuple[str, float, float]]:
@@ -64,15 +73,20 @@ def scaler_rows(scaler: DataFrame) -> list[tuple[str, float, float]]:
             for r in scaler.orderBy("position").collect()]
 
 
-def prepare(df: DataFrame, seed: int = 42) -> tuple[DataFrame, list[tuple[str, float, float]]]:
-    """Cleaned, scaled and split rows (``split`` column) plus the scaler."""
-    cleaned = clean_for_training(df)
+def prepare(df: DataFrame, seed: int = 42, test_size: float = 0.2) \
+        -> tuple[DataFrame, list[tuple[str, float, float]], dict[str, float]]:
+    """Cleaned, scaled and split rows (``split`` column), the scaler and the medians.
+
+    With ``test_size`` 0 every row is a training row.
+    """
+    cleaned, medians = clean_for_training(df)
     scaler = scaler_rows(fit_scaler(cleaned, FEATURES))
     # Split first: the last bits of scaled values depend on the order of summing, and the split on every bit.
-    split = stratified_split(cleaned, "pump_status", test_size=0.2, seed=seed)
+    split = stratified_split(cleaned, "pump_status", test_size=test_size, seed=seed) if test_size \
+        else cleaned.withColumn("split", F.lit("train"))
     scaled = apply_scaler(split, scaler, suffix="_z")
     assembled = VectorAssembler(inputCols=[f"{f}_z" for f in FEATURES], outputCol=VECTOR).transform(scaled)
-    return assembled, scaler
+    return assembled, scaler, medians
 
 
 def fit_classifier(train: DataFrame, p: GbtParams = GbtParams()) -> GBTClassificationModel:
@@ -125,15 +139,21 @@ def model_nodes(spark: SparkSession, model, path: str, classifier: bool) -> Data
 
 
 def to_ensemble(nodes: DataFrame, model: str, link: str, scaler: list[tuple[str, float, float]],
-                intercept: float = 0.0) -> Ensemble:
-    """An :class:`Ensemble` from a node table (bounded by model size, collected once)."""
-    ens = Ensemble(model=model, version=0, link=link, base_margin=intercept, comparison="<",
+                medians: Mapping[str, float], version: int = 0) -> Ensemble:
+    """An :class:`Ensemble` from a node table (bounded by model size, collected once).
+
+    The missing branch of each split is the one that the feature's median takes,
+    so a null scores like the median it was replaced by in training.
+    """
+    ens = Ensemble(model=model, version=version, link=link, base_margin=0.0, comparison="<",
                    features=[f for f, _, _ in scaler], mean=[m for _, m, _ in scaler],
                    scale=[s for _, _, s in scaler])
+    typical = [(medians.get(f, m) - m) / s for f, m, s in scaler]
     for r in nodes.collect():
+        missing = None if r["is_leaf"] else r["left"] if typical[r["feature"]] < r["threshold"] else r["right"]
         ens.trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
             node_id=r["node_id"], is_leaf=r["is_leaf"], feature=r["feature"], threshold=r["threshold"],
-            leaf_value=r["leaf_value"], left=r["left"], right=r["right"], missing=None)
+            leaf_value=r["leaf_value"], left=r["left"], right=r["right"], missing=missing)
     return ens
 
 

@@ -303,16 +303,16 @@ def fit_scaler(spark: SparkSession, base: str) -> DataFrame:
 def site_water_balance(spark: SparkSession, base: str) -> DataFrame:
     """Per site and week: crop water demand (ETo times the class Kc) against labelled irrigation.
 
-    ``demand_mm`` sums ETo x Kc over the week's rows with a known class and an
-    ETo; ``applied_mm`` sums the labelled volumes; ``balance_mm`` is applied
+    A day delivered more than once counts once, with the mean of its demands and
+    of its volumes. Only days where both are known are compared: ``days`` counts
+    them, ``demand_mm`` and ``applied_mm`` sum them, and ``balance_mm`` is applied
     minus demand, negative when the site was under-watered.
     """
-    df = _labelled(spark, base).withColumn("week_start", F.date_trunc("week", "date").cast("date"))
-    demand = F.col("ETo") * labels.class_kc("categorie")
-    out = df.groupBy("site_id", "week_start").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.coalesce(F.sum(demand), F.lit(0.0)).alias("demand_mm"),
-        F.coalesce(F.sum("irrigation_volume"), F.lit(0.0)).alias("applied_mm"))
+    rows = _labelled(spark, base).withColumn("demand", F.col("ETo") * labels.class_kc("categorie"))
+    days = series.reduce_days(rows, ["demand", "irrigation_volume"]).dropna(subset=["demand", "irrigation_volume"])
+    out = days.groupBy("site_id", F.date_trunc("week", "date").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("demand").alias("demand_mm"),
+        F.sum("irrigation_volume").alias("applied_mm"))
     return out.withColumn("balance_mm", F.col("applied_mm") - F.col("demand_mm"))
 
 
@@ -342,12 +342,12 @@ def site_crop_season_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per site and crop growth stage: labelled days, mean ETo, mean volume and ON share.
 
     A labelled day counts under every growth stage recorded for its site that
-    day (repeated records of one stage count once), to tune volumes by stage.
+    day, to tune volumes by stage. Days delivered more than once count once,
+    with the mean of their values; so do repeated records of one stage.
     """
     stages = read_table(spark, base, "crop_plantings").select("site_id", "date", "growth_stage").distinct()
-    days = _labelled(spark, base).select("site_id", "date", "ETo", "pump_status", "irrigation_volume")
-    joined = days.join(stages, on=["site_id", "date"], how="inner")
-    return joined.groupBy("site_id", "growth_stage").agg(
+    on = F.when(F.col("pump_status").isin(0, 1), F.col("pump_status").cast("double"))
+    days = series.reduce_days(_labelled(spark, base).withColumn("on", on), ["ETo", "irrigation_volume", "on"])
+    return days.join(stages, on=["site_id", "date"], how="inner").groupBy("site_id", "growth_stage").agg(
         F.count(F.lit(1)).alias("days"), F.avg("ETo").alias("mean_eto"),
-        F.avg("irrigation_volume").alias("mean_volume"),
-        F.avg(F.when(F.col("pump_status").isin(0, 1), F.col("pump_status").cast("double"))).alias("on_share"))
+        F.avg("irrigation_volume").alias("mean_volume"), F.avg("on").alias("on_share"))

@@ -388,14 +388,13 @@ FROM (
 """
 
 WEEKLY_WATER_BALANCE_SQL = f"""
-WITH w AS (
-  SELECT site_id, CAST(date_trunc('week', date) AS DATE) AS week_start, ETo * ({_KC}) AS demand, irrigation_volume
-  FROM labelled_days
+WITH d AS (
+  SELECT site_id, date, avg(ETo * ({_KC})) AS demand, avg(irrigation_volume) AS applied
+  FROM labelled_days GROUP BY site_id, date
 )
-SELECT site_id, week_start, count(*) AS days, coalesce(sum(demand), 0.0) AS demand_mm,
-       coalesce(sum(irrigation_volume), 0.0) AS applied_mm,
-       coalesce(sum(irrigation_volume), 0.0) - coalesce(sum(demand), 0.0) AS balance_mm
-FROM w GROUP BY site_id, week_start
+SELECT site_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS days, sum(demand) AS demand_mm,
+       sum(applied) AS applied_mm, sum(applied) - sum(demand) AS balance_mm
+FROM d WHERE demand IS NOT NULL AND applied IS NOT NULL GROUP BY ALL
 """
 
 # Rows sharing a date take consecutive numbers, so (site_id, date, row_no) is the same whatever
@@ -420,9 +419,13 @@ FROM d GROUP BY site_id, month
 """
 
 CROP_STAGE_SUMMARY_SQL = """
-WITH stages AS (SELECT DISTINCT site_id, date, growth_stage FROM crop_plantings)
-SELECT l.site_id, s.growth_stage, count(*) AS days, avg(l.ETo) AS mean_eto, avg(l.irrigation_volume) AS mean_volume,
-       avg(CASE WHEN l.pump_status IN (0, 1) THEN CAST(l.pump_status AS DOUBLE) END) AS on_share
-FROM labelled_days l JOIN stages s ON s.site_id = l.site_id AND s.date = l.date
-GROUP BY l.site_id, s.growth_stage
+WITH stages AS (SELECT DISTINCT site_id, date, growth_stage FROM crop_plantings), days AS (
+  SELECT site_id, date, avg(ETo) AS eto, avg(irrigation_volume) AS volume,
+         avg(CASE WHEN pump_status IN (0, 1) THEN CAST(pump_status AS DOUBLE) END) AS on_share
+  FROM labelled_days GROUP BY site_id, date
+)
+SELECT d.site_id, s.growth_stage, count(*) AS days, avg(d.eto) AS mean_eto, avg(d.volume) AS mean_volume,
+       avg(d.on_share) AS on_share
+FROM days d JOIN stages s ON s.site_id = d.site_id AND s.date = d.date
+GROUP BY d.site_id, s.growth_stage
 """

@@ -94,10 +94,13 @@ def ensemble_scoring(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def batch_irrigation_scoring(spark: SparkSession, base: str) -> DataFrame:
-    """Score every training row with the version-1 models and write the scored table."""
+def batch_irrigation_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Score every training row with the version-1 models and write the scored table.
+
+    The table goes to ``out`` (a new run folder by default).
+    """
     scored = _scored(spark, base).select("site_id", "date", *SCORE_COLUMNS)
-    path = f"{run_dir(spark, 'scored_days')}/scored"
+    path = out or f"{run_dir(spark, 'scored_days')}/scored"
     scored.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

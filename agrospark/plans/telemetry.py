@@ -43,7 +43,7 @@ def current_weather(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
 
 def response_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct current-weather response with its outcome: used, connection, http or json."""
-    return response_status(read_table(spark, base, "weather_responses"))
+    return response_status(read_table(spark, base, "weather_responses")).drop("weather_body")
 
 
 def current_weather_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +53,7 @@ def current_weather_ingest(spark: SparkSession, base: str) -> DataFrame:
     """
     weather, skipped = current_weather(spark, base)
     skipped.write.mode("errorifexists").parquet(f"{run_dir(spark, 'current_weather')}/skipped")
-    return weather
+    return weather.drop("lat")
 
 
 def device_context(spark: SparkSession, base: str, readings: DataFrame | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,49 +12,79 @@ from pyspark.sql import functions as F
 
 from agrospark.operators import metrics, training
 from agrospark.operators.scoring import Ensemble, predict_irrigation
-from agrospark.schema import FEATURES
+from agrospark.plans import ingest
+from agrospark.plans.models import SCORE_COLUMNS, bundle_version
+from agrospark.schema import FEATURES, TABLE_SCHEMAS
 from agrospark.session import materialize, run_dir
 from agrospark.sources.bundle import ModelBundle
-from agrospark.sources.tables import read_table
+from agrospark.sources.tables import read_table, table_path
+from agrospark.sources.trees import tree_dump
 
 log = logging.getLogger(__name__)
 
 
+# The newest year of labelled days, kept apart to test models on days they never saw.
+NEW_DAYS = 365
+
+
 @dataclass
 class Trained:
     rows: DataFrame
     scaler: list[tuple[str, float, float]]
+    medians: dict[str, float]
     classifier: object
     regressor: object
     classifier_nodes: DataFrame
     regressor_nodes: DataFrame
-    folder: str
 
-    def ensembles(self) -> tuple[Ensemble, Ensemble]:
-        clf = training.to_ensemble(self.classifier_nodes, "pump_status", "logistic", self.scaler)
-        reg = training.to_ensemble(self.regressor_nodes, "irrigation_volume", "identity", self.scaler)
+    def ensembles(self, version: int = 0) -> tuple[Ensemble, Ensemble]:
+        clf = training.to_ensemble(self.classifier_nodes, "pump_status", "logistic", self.scaler, self.medians, version)
+        reg = training.to_ensemble(self.regressor_nodes, "irrigation_volume", "identity", self.scaler, self.medians,
+                                   version)
         return clf, reg
 
 
-_FITTED: dict[tuple[str, ...], Trained] = {}
-
-
-def fit_models(spark: SparkSession, base: str) -> Trained:
-    """Fit both models once per application and set of input files; later jobs reuse the fit."""
-    key = (spark.sparkContext.applicationId, *sorted(read_table(spark, base, "labelled_days").inputFiles()))
-    if key in _FITTED:
-        return _FITTED[key]
-    prepared, scaler = training.prepare(read_table(spark, base, "labelled_days"), seed=42)
+def fit(df: DataFrame, test_size: float = 0.2) -> Trained:
+    """Clean, scale and split labelled days, and fit both models on the training part."""
+    spark = df.sparkSession
+    prepared, scaler, medians = training.prepare(df, seed=42, test_size=test_size)
     rows = materialize(prepared)
     train = rows.filter(F.col("split") == "train")
     clf = training.fit_classifier(train)
     reg = training.fit_regressor(train)
     folder = run_dir(spark, "training")
-    fitted = Trained(rows, scaler, clf, reg,
-                     training.model_nodes(spark, clf, f"{folder}/mllib_classifier", classifier=True),
-                     training.model_nodes(spark, reg, f"{folder}/mllib_regressor", classifier=False), folder)
-    _FITTED[key] = fitted
-    return fitted
+    return Trained(rows, scaler, medians, clf, reg,
+                   training.model_nodes(spark, clf, f"{folder}/mllib_classifier", classifier=True),
+                   training.model_nodes(spark, reg, f"{folder}/mllib_regressor", classifier=False))
+
+
+_FITTED: dict[tuple[str, ...], Trained] = {}
+
+
+def _fitted_once(days: DataFrame, part: str, make: Callable[[], Trained]) -> Trained:
+    """One fit per application, set of input files and part of the days; later jobs reuse it."""
+    key = (days.sparkSession.sparkContext.applicationId, part, *sorted(days.inputFiles()))
+    if key not in _FITTED:
+        _FITTED[key] = make()
+    return _FITTED[key]
+
+
+def fit_models(spark: SparkSession, base: str) -> Trained:
+    """Both models fitted on four fifths of the labelled days."""
+    days = read_table(spark, base, "labelled_days")
+    return _fitted_once(days, "split", lambda: fit(days))
+
+
+def newest_year(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Past days, and the new ones: those less than a year before the latest date."""
+    last = days.agg(F.max("date")).first()[0]
+    new = F.col("date") > F.date_sub(F.lit(last).cast("date"), NEW_DAYS)
+    return days.filter(~new), days.filter(new)
+
+
+def fit_past_days(days: DataFrame) -> Trained:
+    """Both models fitted on every day but those of the newest year."""
+    return _fitted_once(days, "past", lambda: fit(newest_year(days)[0], test_size=0))
 
 
 def _node_output(nodes: DataFrame) -> DataFrame:
@@ -80,19 +111,24 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "model STRING, feature STRING, importance DOUBLE, rank INT")
 
 
+CLASS_METRICS = ["accuracy", "precision", "recall", "f1"]
+VOLUME_METRICS = ["r2", "mae", "rmse"]
+
+
+def model_quality(scored: DataFrame) -> DataFrame:
+    """One row with the metrics of both models over scored rows with both labels."""
+    return _one_row_join(metrics.classification_metrics(scored).select("rows", *CLASS_METRICS),
+                         metrics.regression_metrics(scored).select(*VOLUME_METRICS))
+
+
 def evaluate(fitted: Trained) -> DataFrame:
     """Test-part metrics of both models, scored through their node tables."""
-    clf, reg = fitted.ensembles()
     test = fitted.rows.filter(F.col("split") == "test")
-    scored = predict_irrigation(test, clf, reg)
-    cls = metrics.classification_metrics(scored).select("accuracy", "precision", "recall", "f1")
-    regm = metrics.regression_metrics(scored).select("r2", "mae", "rmse")
-    counts = fitted.rows.agg(F.count_if(F.col("split") == "train").cast("double").alias("n_train"),
-                             F.count_if(F.col("split") == "test").cast("double").alias("n_test"))
-    wide = _one_row_join(cls, regm, counts)
-    items = ([("pump_status", m) for m in ("accuracy", "precision", "recall", "f1")]
-             + [("irrigation_volume", m) for m in ("r2", "mae", "rmse")]
-             + [("dataset", m) for m in ("n_train", "n_test")])
+    counts = fitted.rows.agg(F.count(F.lit(1)).alias("n_total"), F.count_if(F.col("split") == "train").alias("n_train"),
+                             F.count_if(F.col("split") == "test").alias("n_test"))
+    wide = _one_row_join(model_quality(predict_irrigation(test, *fitted.ensembles())), counts)
+    items = ([("pump_status", m) for m in CLASS_METRICS] + [("irrigation_volume", m) for m in VOLUME_METRICS]
+             + [("dataset", m) for m in ("n_total", "n_train", "n_test")])
     rows = F.explode(F.array(*[F.struct(F.lit(model).alias("model"), F.lit(m).alias("metric"),
                                         F.col(m).cast("double").alias("value")) for model, m in items]))
     return wide.select(rows.alias("r")).select("r.*")
@@ -105,21 +141,105 @@ def _one_row_join(*frames: DataFrame) -> DataFrame:
     return out.drop("__one")
 
 
-def train_and_evaluate(spark: SparkSession, base: str) -> DataFrame:
-    """Clean, scale, split 80/20, fit both models, evaluate on the test part and save the bundle."""
-    fitted = fit_models(spark, base)
-    report = materialize(evaluate(fitted))
-    values = {(r["model"], r["metric"]): r["value"] for r in report.collect()}
+def save_bundle(spark: SparkSession, fitted: Trained, path: str, dataset: str, **facts) -> str:
+    """Save both models, the scaler and what they were trained on as one bundle; its path is logged."""
     importances = {name: training.importance_rows(m)
                    for name, m in (("pump_status", fitted.classifier), ("irrigation_volume", fitted.regressor))}
-    for name, rows in importances.items():
-        log.info("feature importance %s: %s", name, rows)
-    n_train, n_test = values[("dataset", "n_train")], values[("dataset", "n_test")]
-    meta = {"saved_at": dt.datetime.now(dt.timezone.utc).isoformat(), "dataset": "labelled_days",
-            "total_rows": int(n_train + n_test), "train_rows": int(n_train), "test_rows": int(n_test),
-            "features": FEATURES, "outputs": ["pump_status", "irrigation_volume"],
-            "feature_importance": importances,
-            "metrics": {f"{m}.{k}": v for (m, k), v in values.items()}}
-    clf, reg = fitted.ensembles()
-    ModelBundle(clf, reg, meta).save(spark, f"{fitted.folder}/bundle")
+    meta = {"saved_at": dt.datetime.now(dt.timezone.utc).isoformat(), "dataset": dataset, "features": FEATURES,
+            "outputs": ["pump_status", "irrigation_volume"], "feature_importance": importances, **facts}
+    ModelBundle(*fitted.ensembles(), meta).save(spark, path)
+    log.info("model bundle saved to %s; feature importance %s", path, importances)
+    return path
+
+
+def _report(spark: SparkSession, fitted: Trained, path: str, dataset: str) -> DataFrame:
+    """Evaluate the fitted models, save them with the figures and return the report."""
+    report = materialize(evaluate(fitted))
+    values = {f"{r['model']}.{r['metric']}": r["value"] for r in report.collect()}
+    save_bundle(spark, fitted, path, dataset, metrics=values, total_rows=int(values["dataset.n_total"]),
+                train_rows=int(values["dataset.n_train"]), test_rows=int(values["dataset.n_test"]))
     return report
+
+
+def train_and_evaluate(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clean, scale, split 80/20, fit both models, evaluate on the test part and save the bundle.
+
+    The bundle goes to ``out``/bundle (a new run folder by default).
+    """
+    folder = out or run_dir(spark, "train_and_evaluate")
+    report = _report(spark, fit_models(spark, base), f"{folder}/bundle", "labelled_days")
+    return report.filter(F.col("metric") != "n_total")
+
+
+def retrain_from_sources(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Both models retrained from the raw weather, soil and station sources in one run.
+
+    Under ``out`` (a new run folder by default): the fused daily table ``fused``,
+    the validated ``training`` table and the model ``bundle``. When the training
+    table fails its quality gate, the run stops before anything is written there.
+    """
+    folder = out or run_dir(spark, "retraining")
+    cleaned = ingest.cleaned_sources(spark, base)
+    table = ingest.validated_training(cleaned)
+    cleaned.write.mode("errorifexists").parquet(f"{folder}/fused")
+    table.write.mode("errorifexists").parquet(f"{folder}/training")
+    return _report(spark, fit(spark.read.parquet(f"{folder}/training")), f"{folder}/bundle", f"{folder}/training")
+
+
+def train_then_score_new_days(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Train on past days, save the bundle, load it again and score the newest year of days.
+
+    Under ``out`` (a new run folder by default): the model ``bundle`` and the
+    ``scored`` table, one row per new day as delivered. A missing feature scores
+    like its median over the past days.
+    """
+    folder = out or run_dir(spark, "new_days")
+    days = read_table(spark, base, "labelled_days")
+    save_bundle(spark, fit_past_days(days), f"{folder}/bundle", "labelled_days before the newest year")
+    loaded = ModelBundle.load(spark, f"{folder}/bundle")
+    predict_irrigation(newest_year(days)[1], loaded.classifier, loaded.regressor) \
+        .select("site_id", "date", *SCORE_COLUMNS).write.mode("errorifexists").parquet(f"{folder}/scored")
+    return spark.read.parquet(f"{folder}/scored")
+
+
+def write_release(spark: SparkSession, base: str, fitted: Trained, folder: str, test_rows: int) -> int:
+    """Write the stored model tables with the new models added as the next version; returns that version.
+
+    The new tables in ``folder`` have the form of the stored ones, which stay as they are.
+    """
+    stored = {name: read_table(spark, base, name) for name in ("model_trees", "model_cards")}
+    version = stored["model_cards"].agg(F.max("version")).first()[0] + 1
+    trees, cards = [], []
+    for ens, kind, p in zip(fitted.ensembles(version), ("classifier", "regressor"),
+                            (training.GbtParams(), training.GbtParams(colsample=None))):
+        trees += [(ens.model, version, t, tree_dump(tree, ens.features)) for t, tree in sorted(ens.trees.items())]
+        params = (p.n_trees, p.max_depth, p.learning_rate, p.subsample, p.colsample, p.seed)
+        cards.append((ens.model, version, kind, ens.link, ens.base_margin, ens.comparison, ens.features, ens.mean,
+                      ens.scale, params, dt.datetime.now(dt.timezone.utc), fitted.rows.count(), test_rows, None))
+    for name, rows in (("model_trees", trees), ("model_cards", cards)):
+        both = stored[name].unionByName(spark.createDataFrame(rows, TABLE_SCHEMAS[name]))
+        both.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, name))
+    return version
+
+
+def model_release(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Whether newly trained models replace version 1, judged on the newest year of labelled days.
+
+    The new models, trained on all earlier days, are released when their accuracy
+    is higher and their volume error (RMSE) lower. The model tables with the new
+    version then lie in ``out`` (a new run folder by default). One row per bundle
+    and metric.
+    """
+    days = read_table(spark, base, "labelled_days")
+    fitted = fit_past_days(days)
+    test = newest_year(days)[1].filter(F.col("pump_status").isin(0, 1) & F.col("irrigation_volume").isNotNull())
+    found = {name: model_quality(predict_irrigation(test, *models)).first().asDict()
+             for name, models in (("stored", bundle_version(spark, base)), ("new", fitted.ensembles()))}
+    old, new = found["stored"], found["new"]
+    released = bool(new["rows"]) and new["accuracy"] > old["accuracy"] and new["rmse"] < old["rmse"]
+    if released:
+        folder = out or run_dir(spark, "model_release")
+        log.info("released version %d to %s", write_release(spark, base, fitted, folder, new["rows"]), folder)
+    rows = [(bundle, metric, None if values[metric] is None else float(values[metric]), released)
+            for bundle, values in found.items() for metric in ("rows", *CLASS_METRICS, *VOLUME_METRICS)]
+    return spark.createDataFrame(rows, "bundle STRING, metric STRING, value DOUBLE, released BOOLEAN")

@@ -30,6 +30,7 @@ CURRENT_WEATHER_SCHEMA = T.StructType([
         T.StructField("humidity", T.StringType()),
     ])),
     T.StructField("weather", T.ArrayType(T.StructType([T.StructField("description", T.StringType())]))),
+    T.StructField("coord", T.StructType([T.StructField("lat", T.StringType())])),
 ])
 
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
@@ -41,6 +42,20 @@ def json_number(text) -> F.Column:
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
+def mark_quoted_numbers(payload, keys: str = "[^\"]*") -> F.Column:
+    """The payload with a mark before every quoted number under ``keys`` (a pattern).
+
+    Fields read as text lose their quotes; with the mark, ``"21.5"`` in quotes
+    is text to :func:`json_number`, as it is in the payload.
+    """
+    return F.regexp_replace(payload, rf'("{keys}"\s*:\s*")(-?[0-9])', "$1~$2")
+
+
+def parsed_weather(payload="payload") -> F.Column:
+    """A current-weather body parsed with :data:`CURRENT_WEATHER_SCHEMA`, numbers kept as text."""
+    return F.from_json(mark_quoted_numbers(payload, "(?:temp|humidity|lat)"), CURRENT_WEATHER_SCHEMA)
+
+
 def parse_daily_payloads(payloads: DataFrame,
                          parameters: Mapping[str, str] = SATELLITE_PARAMETERS,
                          persist: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +72,7 @@ def parse_daily_payloads(payloads: DataFrame,
     so both outputs and every later use share one JSON parse.
     """
     unique = payloads.dropDuplicates(["fetch_id"])
-    parsed = unique.withColumn("__p", F.from_json("payload", DAILY_PAYLOAD_SCHEMA))
+    parsed = unique.withColumn("__p", F.from_json(mark_quoted_numbers("payload"), DAILY_PAYLOAD_SCHEMA))
     params = F.col("__p.properties.parameter")
     reason = (F.when(F.try_parse_json("payload").isNull(), F.lit("unparseable json"))
               .when(params.isNull(), F.lit("no properties.parameter")))
@@ -100,40 +115,34 @@ def newest_values(values: DataFrame, parameters: Mapping[str, str] = SATELLITE_P
     return days.join(wide, on=["site_id", "date"], how="left").join(lat, on="site_id", how="left")
 
 
-def parse_current_weather(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable current-weather responses and skip counts by reason.
+def response_status(responses: DataFrame) -> DataFrame:
+    """Each distinct (device_id, ts) response with its parsed body ``weather_body`` and ``outcome``.
 
-    A response is used when its status is 200, the body parses and
-    ``main.temp`` is a number. Returns ``(weather, skipped)`` where weather is
-    one row per distinct (device_id, ts): temp, humidity, description; and
-    skipped counts the rest by reason: connection (status -1), http (other
-    non-200), json (unparseable or no temperature).
+    The outcome is used (status 200, a body that parses and a number in
+    ``main.temp``), connection (status -1), http (other non-200) or json
+    (unparseable or no temperature).
     """
-    unique = responses.dropDuplicates(["device_id", "ts"])
-    parsed = unique.withColumn("__w", F.from_json("payload", CURRENT_WEATHER_SCHEMA))
-    temp = json_number(F.col("__w.main.temp"))
-    reason = (F.when(F.col("status") == -1, F.lit("connection"))
-              .when(F.col("status") != 200, F.lit("http"))
-              .when(F.try_parse_json("payload").isNull() | temp.isNull(), F.lit("json")))
-    flagged = parsed.withColumn("__reason", reason).withColumn("__temp", temp)
-    used = flagged.filter(F.col("__reason").isNull())
-    humidity = json_number(F.col("__w.main.humidity"))
-    weather = used.select(
-        "device_id", "ts", F.col("__temp").alias("temp"),
-        humidity.try_cast("int").alias("humidity"),
-        F.try_element_at(F.col("__w.weather"), F.lit(1))["description"].alias("description"))
-    skipped = flagged.filter(F.col("__reason").isNotNull()).groupBy(
-        F.col("__reason").alias("reason")).agg(F.count(F.lit(1)).alias("responses"))
-    return weather, skipped
-
-
-def response_status(responses: DataFrame) -> DataFrame:
-    """Each distinct response with its outcome: used, connection, http or json."""
-    unique = responses.dropDuplicates(["device_id", "ts"])
-    parsed = unique.withColumn("__w", F.from_json("payload", CURRENT_WEATHER_SCHEMA))
-    temp = json_number(F.col("__w.main.temp"))
+    parsed = responses.dropDuplicates(["device_id", "ts"]).withColumn("weather_body", parsed_weather())
     outcome = (F.when(F.col("status") == -1, F.lit("connection"))
                .when(F.col("status") != 200, F.lit("http"))
-               .when(F.try_parse_json("payload").isNull() | temp.isNull(), F.lit("json"))
+               .when(F.try_parse_json("payload").isNull() | json_number("weather_body.main.temp").isNull(), F.lit("json"))
                .otherwise(F.lit("used")))
-    return parsed.withColumn("outcome", outcome).drop("__w")
+    return parsed.withColumn("outcome", outcome)
+
+
+def parse_current_weather(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable current-weather responses and skip counts by reason (see :func:`response_status`).
+
+    Returns ``(weather, skipped)``: weather is one row per used response with
+    temp, humidity, description and lat; skipped counts the rest by reason.
+    """
+    judged = response_status(responses)
+    body = F.col("weather_body")
+    weather = judged.filter(F.col("outcome") == "used").select(
+        "device_id", "ts", json_number(body["main"]["temp"]).alias("temp"),
+        json_number(body["main"]["humidity"]).try_cast("int").alias("humidity"),
+        F.try_element_at(body["weather"], F.lit(1))["description"].alias("description"),
+        json_number(body["coord"]["lat"]).alias("lat"))
+    skipped = judged.filter(F.col("outcome") != "used").groupBy(
+        F.col("outcome").alias("reason")).agg(F.count(F.lit(1)).alias("responses"))
+    return weather, skipped

@@ -8,12 +8,15 @@ the ``f<index>`` form; a name that resolves to nothing rejects the whole tree.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agrospark.operators.scoring import Node
 from agrospark.session import materialize
 
 NODE_SCHEMA = T.StructType([
@@ -104,3 +107,16 @@ def flatten_tree_dumps(trees: DataFrame, cards: DataFrame,
         F.when(~F.col("is_leaf"), F.col("right")).alias("right"),
         F.when(~F.col("is_leaf"), F.col("missing")).alias("missing"))
     return node_table, rejected
+
+
+def tree_dump(tree: Mapping[int, Node], features: Sequence[str]) -> str:
+    """One tree as the nested JSON document that :func:`flatten_tree_dumps` reads."""
+    def document(node_id: int, depth: int) -> dict:
+        n = tree[node_id]
+        if n.is_leaf:
+            return {"nodeid": node_id, "leaf": n.leaf_value}
+        return {"nodeid": node_id, "depth": depth, "split": features[n.feature], "split_condition": n.threshold,
+                "yes": n.left, "no": n.right, "missing": n.missing,
+                "children": [document(n.left, depth + 1), document(n.right, depth + 1)]}
+
+    return json.dumps(document(0, 0))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from agrospark.operators import telemetry
 from agrospark.operators.scoring import Ensemble, predict_irrigation
 from agrospark.schema import DEVICE_DEFAULT_ETO, DEVICE_DEFAULT_VPD
-from agrospark.sources.payloads import CURRENT_WEATHER_SCHEMA, json_number, parse_daily_payloads
+from agrospark.sources.payloads import json_number, parse_daily_payloads, parsed_weather
 from agrospark.streaming.common import (BATCH, append_and_compact, append_batch, compact_log, read_log,
                                          read_newest)
 
@@ -332,7 +332,7 @@ def fault_events(readings: DataFrame, responses: DataFrame, tanks: DataFrame) ->
         return df.filter(~telemetry.is_late()).select("device_id", kind.alias("kind"), message.alias("message"), "ts") \
             .filter(F.col("kind").isNotNull())
 
-    temp = json_number(F.from_json("payload", CURRENT_WEATHER_SCHEMA)["main"]["temp"])
+    temp = json_number(parsed_weather()["main"]["temp"])
     weather_kind = (F.when(F.col("status") == -1, F.lit("wifi"))
                     .when(F.col("status") != 200, F.lit("http"))
                     .when(F.try_parse_json("payload").isNull() | temp.isNull(), F.lit("json")))
