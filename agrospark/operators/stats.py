@@ -7,12 +7,11 @@ instead:
 1. takes an approximate quantile band around the middle of each group
    (``percentile_approx``, rank error at most n/accuracy);
 2. counts, per group, the values below the band, above it, and each distinct
-   value inside it; a running sum over that small, sorted list gives the exact
-   values at the two middle ranks;
-3. re-computes only groups whose middle ranks fell outside the band (which the
-   approximation bound rules out) with Spark's exact aggregate; the small
-   per-group result is checkpointed and checked first, so this path costs
-   nothing unless a group needs it.
+   value inside it. The band is cut into ranges of values; a running sum inside
+   each range plus the counts of the ranges before it gives the exact values at
+   the two middle ranks, so no task sorts a whole band;
+3. repeats this with the whole range of values as the band for groups whose
+   middle ranks fell outside it (which the approximation bound rules out).
 
 The result equals the exact median (mean of the two middle values for an
 even count) over non-null values.
@@ -29,6 +28,8 @@ from agrospark.session import materialize
 
 COLUMN = "column_name"
 VALUE = "__value"
+# Ranges of values that a band around the median is cut into.
+_RANGES = 1024
 
 
 def unpivot_values(df: DataFrame, by: Sequence[str], cols: Sequence[str],
@@ -68,21 +69,28 @@ def exact_median_long(long: DataFrame, groups: Sequence[str], accuracy: int = 10
         return F.broadcast(frame) if few_groups else frame
 
     half = band if band is not None else 8.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - half), min(1.0, 0.5 + half)
-    bounds = long.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx(F.col(VALUE), F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("__q"))
+    whole = half >= 0.5
+    ends = F.array(F.min(VALUE), F.max(VALUE)) if whole else F.percentile_approx(
+        F.col(VALUE), F.array(F.lit(0.5 - half), F.lit(0.5 + half)), accuracy)
+    bounds = long.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"), ends.alias("__q"))
     bounds = bounds.select(*g, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
 
     v = F.col(VALUE)
     key = (F.when(v < F.col("__lo"), F.lit(float("-inf")))
            .when(v > F.col("__hi"), F.lit(float("inf")))
            .otherwise(v))
+    share = F.try_divide(v - F.col("__lo"), F.col("__hi") - F.col("__lo"))
+    part = (F.when(v < F.col("__lo"), F.lit(-1)).when(v > F.col("__hi"), F.lit(_RANGES + 1))
+            .otherwise(F.coalesce(F.floor(share * _RANGES).cast("int"), F.lit(0))))
     joined = long.join(small(bounds), on=g, how="inner")
-    counted = joined.groupBy(*g, key.alias("__k")).agg(
+    counted = joined.groupBy(*g, part.alias("__part"), key.alias("__k")).agg(
         F.count(F.lit(1)).alias("__c"), F.max("__n").alias("__n"))
-    running = Window.partitionBy(*g).orderBy("__k").rowsBetween(Window.unboundedPreceding, 0)
-    counted = counted.withColumn("__cum", F.sum("__c").over(running))
+    earlier = Window.partitionBy(*g).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.groupBy(*g, "__part").agg(F.sum("__c").alias("__c")).select(
+        *g, "__part", F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__before"))
+    running = Window.partitionBy(*g, "__part").orderBy("__k").rowsBetween(Window.unboundedPreceding, 0)
+    counted = counted.withColumn("__cum", F.sum("__c").over(running)).join(before, on=[*g, "__part"]) \
+        .withColumn("__cum", F.col("__cum") + F.col("__before"))
     k1 = F.floor((F.col("__n") + 1) / 2)
     k2 = F.floor(F.col("__n") / 2) + 1
     prev = F.col("__cum") - F.col("__c")
@@ -91,15 +99,15 @@ def exact_median_long(long: DataFrame, groups: Sequence[str], accuracy: int = 10
     picked = counted.groupBy(*g).agg(
         F.max(F.when(hit1, F.col("__k"))).alias("__v1"),
         F.max(F.when(hit2, F.col("__k"))).alias("__v2"))
-    finite = (~F.col("__v1").isin(float("inf"), float("-inf"))
-              & ~F.col("__v2").isin(float("inf"), float("-inf")))
+    finite = F.lit(whole) | (~F.col("__v1").isin(float("inf"), float("-inf"))
+                             & ~F.col("__v2").isin(float("inf"), float("-inf")))
     # One row per group: small enough to compute once and check before any fallback.
     picked = materialize(picked.withColumn("__ok", finite))
     out = picked.filter("__ok").select(*g, ((F.col("__v1") + F.col("__v2")) / 2).alias("median"))
     bad = picked.filter(~F.col("__ok")).select(*g)
     if not bad.isEmpty():
         redo = long.join(small(bad), on=g, how="left_semi")
-        out = out.unionByName(redo.groupBy(*g).agg(F.median(F.col(VALUE)).alias("median")))
+        out = out.unionByName(exact_median_long(redo, g, accuracy, band=0.5, few_groups=few_groups))
     return out.drop("__all") if "__all" in g else out
 
 

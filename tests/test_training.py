@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from agrospark.operators.scoring import predict_irrigation
 from agrospark.plans import training
+from agrospark.plans.models import SCORE_COLUMNS, bundle_version
+from agrospark.schema import FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +64,26 @@ def test_node_scores_match_mllib(spark, sf01, fitted):
     diffs = mllib.select(F.max(F.abs(F.col("r") - F.col("reg_pred"))).alias("dr"),
                          F.count_if((F.col("m") >= 0) != (F.col("prediction") == 1)).alias("mismatch")).first()
     assert diffs["dr"] < 1e-9 and diffs["mismatch"] == 0
+
+
+def test_released_version_gives_the_same_decisions(spark, sf01, fitted, tmp_path):
+    version = training.write_release(spark, sf01, fitted, str(tmp_path), test_rows=1)
+    assert version == 3
+    days = spark.read.parquet(f"{sf01}/labelled_days.parquet")
+    mine = predict_irrigation(days, *fitted.ensembles()).select("site_id", "date", *SCORE_COLUMNS)
+    theirs = predict_irrigation(days, *bundle_version(spark, str(tmp_path), version)).select(mine.columns)
+    assert mine.exceptAll(theirs).isEmpty()
+    stored = spark.read.parquet(f"{sf01}/model_trees.parquet")
+    assert stored.exceptAll(spark.read.parquet(f"{tmp_path}/model_trees.parquet")).isEmpty()
+
+
+def test_missing_features_score_like_their_medians(spark, sf01, fitted):
+    days = spark.read.parquet(f"{sf01}/labelled_days.parquet").select("site_id", "date", *FEATURES)
+    filled = predict_irrigation(days.fillna(fitted.medians), *fitted.ensembles()).select("site_id", "date", *SCORE_COLUMNS)
+    assert filled.exceptAll(predict_irrigation(days, *fitted.ensembles()).select(filled.columns)).isEmpty()
+
+
+def test_newest_year_is_kept_apart(spark):
+    days = spark.sql("SELECT explode(sequence(date'2024-01-01', date'2025-12-31')) AS date")
+    past, new = training.newest_year(days)
+    assert (past.count(), new.count()) == (366, 365)
