@@ -43,51 +43,50 @@ def assign_categories(df: DataFrame, by: Sequence[str] = ("site_id",), percents:
     return ranked.withColumn(name, out.cast("int")).drop("__u", "__rank", "__n")
 
 
+def split_quotas(df: DataFrame, label: str = "pump_status", test_size: float = 0.2) -> DataFrame:
+    """One row with the exact sizes of a stratified split of the rows labelled 0 or 1.
+
+    n0, n1 and n count the rows, test is ceil(test_size n), and test0 and test1 are the classes' shares of it:
+    floor(test n_c / n), plus a leftover seat for the larger fractional part (class 0 on a tie). ``flat`` tells
+    that a class has fewer than 2 rows; the split then ignores classes, and only ``test`` is fixed.
+    """
+    frac = Fraction(test_size).limit_denominator(1_000_000)
+    num, den = frac.numerator, frac.denominator
+    counts = df.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1"))
+    sized = counts.withColumn("n", F.col("n0") + F.col("n1")).withColumn("test", F.expr(f"(n * {num} + {den - 1}) div {den}"))
+    # Products of two row counts outgrow BIGINT from some billion rows.
+    seats = sized.withColumns({f"p{c}": F.expr(f"CAST(test AS DECIMAL(19, 0)) * CAST(n{c} AS DECIMAL(19, 0))") for c in (0, 1)})
+    seats = seats.withColumns({name: F.expr(f"if(n = 0, 0, {value})") for name, value in (
+        ("f0", "p0 div n"), ("f1", "p1 div n"), ("r0", "p0 % n"), ("r1", "p1 % n"))})
+    return seats.select(
+        "n0", "n1", "n", "test", ((F.col("n0") < 2) | (F.col("n1") < 2)).alias("flat"),
+        F.expr("f0 + if(test - f0 - f1 >= 1 and r0 >= r1, 1, 0)").alias("test0"),
+        F.expr("f1 + if(test - f0 - f1 >= 1 and r1 > r0, 1, 0)").alias("test1"))
+
+
 def stratified_split(df: DataFrame, label: str = "pump_status", test_size: float = 0.2,
                      seed: int = 42, name: str = "split") -> DataFrame:
     """Exact, seeded train/test split of the rows labelled 0 or 1, stratified on the label.
 
-    The test part holds T = ceil(test_size n) rows; class c gets
-    floor(T n_c / n) of them and a leftover seat goes to the larger fractional
-    part (class 0 on a tie). When a class has fewer than 2 rows the split
-    ignores classes. ``name`` is 'train' or 'test'.
+    The parts have the sizes of :func:`split_quotas`. ``name`` is 'train' or 'test'.
     """
-    frac = Fraction(test_size).limit_denominator(1_000_000)
-    num, den = frac.numerator, frac.denominator
     labelled = df.filter(F.col(label).isin(0, 1))
     cols = orderable_columns(labelled)
     drawn = labelled.withColumn("__u", keyed_random.uniform(seed, "split", *cols))
 
-    counts = labelled.agg(F.count_if(F.col(label) == 0).alias("__n0"),
-                          F.count_if(F.col(label) == 1).alias("__n1"))
-    quotas = counts.select(
-        "*", (F.col("__n0") + F.col("__n1")).alias("__n")).select(
-        "*", F.expr(f"(__n * {num} + {den - 1}) div {den}").alias("__T"))
-    # Products of two row counts outgrow BIGINT from some billion rows.
-    quotas = quotas.withColumns({f"__p{c}": F.expr(f"CAST(__T AS DECIMAL(19, 0)) * CAST(__n{c} AS DECIMAL(19, 0))")
-                                 for c in (0, 1)})
-    quotas = quotas.select(
-        "*",
-        F.expr("if(__n = 0, 0, __p0 div __n)").alias("__f0"),
-        F.expr("if(__n = 0, 0, __p1 div __n)").alias("__f1"),
-        F.expr("if(__n = 0, 0, __p0 % __n)").alias("__r0"),
-        F.expr("if(__n = 0, 0, __p1 % __n)").alias("__r1"))
-    quotas = quotas.select(
-        "__T", "__n", "__n0", "__n1", ((F.col("__n0") < 2) | (F.col("__n1") < 2)).alias("__flat"),
-        F.expr("__f0 + if(__T - __f0 - __f1 >= 1 and __r0 >= __r1, 1, 0)").alias("__t0"),
-        F.expr("__f1 + if(__T - __f0 - __f1 >= 1 and __r1 > __r0, 1, 0)").alias("__t1"))
-
+    quotas = split_quotas(labelled, label, test_size)
+    quotas = quotas.select(*(F.col(c).alias(f"__{c}") for c in quotas.columns))
     with_q = attach_one_row(drawn, quotas)
     group = F.when(F.col("__flat"), F.lit(-1)).otherwise(F.col(label))
-    quota = (F.when(F.col("__flat"), F.col("__T"))
-             .when(F.col(label) == 0, F.col("__t0")).otherwise(F.col("__t1")))
+    quota = (F.when(F.col("__flat"), F.col("__test"))
+             .when(F.col(label) == 0, F.col("__test0")).otherwise(F.col("__test1")))
     size = (F.when(F.col("__flat"), F.col("__n"))
             .when(F.col(label) == 0, F.col("__n0")).otherwise(F.col("__n1")))
     keyed = with_q.withColumns({"__g": group, "__quota": quota, "__gn": size})
     ranked = hash_rank(keyed, ["__g"], "__u", cols, name="__rank", count_name="__gn")
     out = ranked.withColumn(name, F.when(F.col("__rank") <= F.col("__quota"), F.lit("test"))
                             .otherwise(F.lit("train")))
-    return out.drop("__u", "__T", "__n", "__n0", "__n1", "__flat", "__t0", "__t1", "__g", "__quota", "__rank", "__gn")
+    return out.drop("__u", "__g", "__quota", "__rank", "__gn", *quotas.columns)
 
 
 def sample_rows(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:

@@ -78,6 +78,11 @@ def settings_updates(updates: DataFrame) -> DataFrame:
         F.when(F.col("__ch") == "V7", F.col("value")).alias("manual_switch"))
 
 
+def commanded() -> Column:
+    """Whether a tank reading carries a high command for either motor."""
+    return F.coalesce((F.col("cmd1") == 1) | (F.col("cmd2") == 1), F.lit(False))
+
+
 def motor_states(readings: DataFrame, threshold: float = TANK_THRESHOLD_CM) -> DataFrame:
     """Expected motor states after each tank reading, in (ts, seq) order per device.
 
@@ -87,7 +92,7 @@ def motor_states(readings: DataFrame, threshold: float = TANK_THRESHOLD_CM) -> D
     command, carried forward; both motors start off.
     """
     d = echo_distance(readings)
-    command = (F.col("cmd1") == 1) | (F.col("cmd2") == 1)
+    command = commanded()
     own = F.when((F.col("status") == "ok") & (F.col("distance_cm") > threshold), F.lit(1)).otherwise(F.lit(0))
     marked = d.withColumns({"motor2": F.when(command, F.lit(1)).otherwise(F.lit(0)),
                             "__m1": F.when(command, F.lit(None).cast("int")).otherwise(own)})

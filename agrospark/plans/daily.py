@@ -277,13 +277,19 @@ def stratified_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
-    """OFF and ON counts and shares overall and in each part of the split."""
-    split = sampling.stratified_split(_labelled(spark, base), test_size=0.2, seed=42)
-    counts = split.agg(*[
-        F.count_if(cond & (F.col("pump_status") == s)).alias(f"__{name}_{s}")
-        for name, cond in (("all", F.lit(True)), ("train", F.col("split") == "train"),
-                           ("test", F.col("split") == "test"))
-        for s in (0, 1)])
+    """OFF and ON counts and shares overall and in each part of the split.
+
+    The split's quotas fix the counts, so no row is ranked. Only with fewer than two rows of a class do they depend
+    on the draw, and the split itself is counted.
+    """
+    labelled = _labelled(spark, base)
+    quotas = sampling.split_quotas(labelled)
+    if quotas.first()["flat"]:
+        split = sampling.stratified_split(labelled, test_size=0.2, seed=42)
+        quotas = split.agg(*[F.count_if((F.col("pump_status") == s) & cond).alias(f"{name}{s}") for s in (0, 1)
+                             for name, cond in (("n", F.lit(True)), ("test", F.col("split") == "test"))])
+    counts = quotas.select(*[value.alias(f"__{name}_{s}") for s in (0, 1) for name, value in (
+        ("all", F.col(f"n{s}")), ("test", F.col(f"test{s}")), ("train", F.col(f"n{s}") - F.col(f"test{s}")))])
     rows = []
     for name in ("all", "train", "test"):
         total = F.col(f"__{name}_0") + F.col(f"__{name}_1")

@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrospark.functions.advisory import advisory_tags, run_minutes
-from agrospark.operators import metrics, quality
-from agrospark.operators.labels import class_kc
+from agrospark.operators import evaluation, metrics, quality
+from agrospark.operators.evaluation import SCORE_COLUMNS
 from agrospark.operators.scoring import (Ensemble, load_ensembles, predict_irrigation, probability_expr,
                                          with_margin)
 from agrospark.schema import FEATURES
@@ -18,8 +17,6 @@ from agrospark.sources.bundle import ModelBundle
 from agrospark.sources.tables import read_table
 from agrospark.sources.trees import flatten_tree_dumps
 
-SCORE_COLUMNS = ["pump_status_pred", "confidence", "irrigation_volume_pred", "raw_volume"]
-
 
 def node_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Node table, rejected trees and model cards."""
@@ -68,6 +65,11 @@ def bundle_version(spark: SparkSession, base: str, version: int = 1) -> tuple[En
     return clf[0], reg[0]
 
 
+def stored_bundle(spark: SparkSession, base: str, version: int = 1) -> ModelBundle:
+    """One stored model version as a bundle."""
+    return ModelBundle(*bundle_version(spark, base, version), {"version": version})
+
+
 def _scored(spark: SparkSession, base: str, version: int = 1) -> DataFrame:
     clf, reg = bundle_version(spark, base, version)
     return predict_irrigation(read_table(spark, base, "labelled_days"), clf, reg)
@@ -127,12 +129,9 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def prediction_errors(spark: SparkSession, base: str) -> DataFrame:
     """Status match and absolute volume error of version-1 predictions on labelled rows."""
-    df = _scored(spark, base).filter(F.col("pump_status").isNotNull() & F.col("irrigation_volume").isNotNull())
-    return df.select(
-        "site_id", "date", "pump_status", "pump_status_pred",
-        (F.col("pump_status") == F.col("pump_status_pred")).alias("status_match"),
-        "irrigation_volume", "irrigation_volume_pred",
-        F.abs(F.col("irrigation_volume") - F.col("irrigation_volume_pred")).alias("volume_abs_error"))
+    found = evaluation.prediction_errors(read_table(spark, base, "labelled_days"), stored_bundle(spark, base))
+    return found.select("site_id", "date", "pump_status", "pump_status_pred", "status_match",
+                        "irrigation_volume", "irrigation_volume_pred", "volume_abs_error")
 
 
 def scored_decision_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -143,38 +142,15 @@ def scored_decision_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def scoring_parity(spark: SparkSession, base: str) -> DataFrame:
     """Original against single-precision re-export: decision mismatches and volume gaps."""
-    clf1, reg1 = bundle_version(spark, base, 1)
-    clf2, reg2 = bundle_version(spark, base, 2)
-    ld = read_table(spark, base, "labelled_days")
-    one = predict_irrigation(ld, clf1, reg1).select(
-        *ld.columns, *[F.col(c).alias(f"{c}_1") for c in SCORE_COLUMNS])
-    both = predict_irrigation(one, clf2, reg2)
-    gap = F.abs(F.col("irrigation_volume_pred_1") - F.col("irrigation_volume_pred"))
-    return both.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("pump_status_pred_1") != F.col("pump_status_pred")).alias("status_mismatches"),
-        F.max(gap).alias("max_volume_gap"), F.avg(gap).alias("mean_volume_gap"),
-        F.max(F.abs(F.col("raw_volume_1") - F.col("raw_volume"))).alias("max_raw_gap"))
+    return evaluation.scoring_parity(read_table(spark, base, "labelled_days"), stored_bundle(spark, base, 1),
+                                     stored_bundle(spark, base, 2))
 
 
 def score_scenarios(spark: SparkSession, base: str) -> DataFrame:
-    """What-if scoring with advisory tags, run time and the class crop coefficient.
-
-    A class outside 1-3 (or null) is scored as class 2.
-    """
-    clf, reg = bundle_version(spark, base, 1)
-    ld = read_table(spark, base, "labelled_days")
-    cat = F.when(F.col("categorie").isin(1, 2, 3), F.col("categorie")).otherwise(F.lit(2))
-    df = ld.withColumn("categorie", cat)
-    scored = predict_irrigation(df, clf, reg)
-    on = F.col("pump_status_pred") == 1
-    return scored.select(
-        "site_id", "date", "categorie",
-        F.when(on, F.lit("ON")).otherwise(F.lit("OFF")).alias("decision"),
-        "confidence", F.col("irrigation_volume_pred").alias("volume"),
-        run_minutes("irrigation_volume_pred").alias("run_minutes"),
-        class_kc("categorie").alias("class_kc"),
-        advisory_tags("ETo", "VPD", "soil_moisture", "soil_temp", on, "irrigation_volume_pred").alias("tags"))
+    """What-if scoring of the labelled days with advisory tags, run time and the class crop coefficient."""
+    scored = evaluation.score_scenarios(read_table(spark, base, "labelled_days"), stored_bundle(spark, base))
+    return scored.select("site_id", "date", "categorie", "decision", "confidence", "volume", "run_minutes",
+                         "class_kc", "tags")
 
 
 def model_bundle_roundtrip(spark: SparkSession, base: str) -> DataFrame:

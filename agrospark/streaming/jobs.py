@@ -37,10 +37,16 @@ def _start(writer, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def _publish(table: DataFrame, out: str, batch_id: int, schema: T.StructType, keys: list[str]) -> None:
-    """Append the rows of ``table`` that are new or differ from those published under ``out``."""
+def _since(rows: DataFrame) -> DataFrame:
+    """Per device, the earliest time of a batch's rows; results of earlier messages stay as they are."""
+    return rows.groupBy("device_id").agg(F.min("ts").alias("since"))
+
+
+def _publish(table: DataFrame, out: str, batch_id: int, schema: T.StructType, keys: list[str],
+             since: DataFrame | None = None) -> None:
+    """Append the rows of ``table`` that are new or differ from those published under ``out`` (from ``since`` on)."""
     names = schema.fieldNames()
-    changed = table.select(*names).subtract(read_newest(table.sparkSession, out, schema, keys))
+    changed = table.select(*names).subtract(read_newest(table.sparkSession, out, schema, keys, since=since))
     append_and_compact(changed, out, batch_id, schema, keys, compact_every=COMPACT_EVERY)
 
 
@@ -192,16 +198,24 @@ MOTOR_OUT = T.StructType([
 def start_tank_interlock(tanks: DataFrame, out: str) -> StreamingQuery:
     """Expected motor states per tank reading, kept current from the readings of each device.
 
-    Each batch adds its readings to the devices' log (late rows are dropped) and replays the devices it
-    touches in (ts, seq) order. States that are new or changed by a message out of order are appended.
+    Each batch adds its readings to the devices' log (late rows are dropped) and replays each device it touches
+    in (ts, seq) order, from the batch's earliest reading on. What came before counts through one
+    row, the last reading without a command, which decides the motor that commands leave alone.
+    States that are new or changed by a message out of order are appended.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, keys, log = batch.sparkSession, ["device_id", "seq"], f"{out}/_readings"
         fresh = batch.filter(~telemetry.is_late()).select(*TANK_SCHEMA.fieldNames())
         append_and_compact(fresh, log, batch_id, TANK_SCHEMA, keys, compact_every=COMPACT_EVERY)
-        touched = fresh.select("device_id").distinct()
-        readings = read_newest(spark, log, TANK_SCHEMA, keys).join(touched, "device_id", "left_semi")
-        _publish(telemetry.motor_states(readings), out, batch_id, MOTOR_OUT, keys)
+        since = _since(fresh)
+        recent = read_newest(spark, log, TANK_SCHEMA, keys, since=since).withColumn("__replayed", F.lit(True))
+        before = read_log(spark, log, TANK_SCHEMA).join(since, "device_id").filter(
+            (F.col("ts") < F.col("since")) & ~telemetry.commanded())
+        others = [c for c in TANK_SCHEMA.fieldNames() if c != "device_id"]
+        start = before.groupBy("device_id").agg(F.max_by(F.struct(*others), F.struct("ts", "seq")).alias("__r")) \
+            .select("device_id", "__r.*", F.lit(False).alias("__replayed"))
+        states = telemetry.motor_states(recent.unionByName(start)).filter("__replayed")
+        _publish(states, out, batch_id, MOTOR_OUT, keys, since)
 
     return _start(tanks.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
@@ -248,7 +262,8 @@ def start_device_decisions(readings: DataFrame, updates: DataFrame, out: str,
     """Score each fresh reading with its controller's settings in force at its time.
 
     Readings and setting updates arrive in one stream and are logged per device. Each batch decides the readings of
-    the devices it touches and appends decisions that are new, or that a late update has changed.
+    the devices it touches, from its earliest message on, and appends decisions that are new, or that a late
+    update has changed.
     """
     rows = readings.withColumn("__reading", F.lit(True)).unionByName(
         updates.withColumn("__reading", F.lit(False)), allowMissingColumns=True)
@@ -260,12 +275,12 @@ def start_device_decisions(readings: DataFrame, updates: DataFrame, out: str,
                            keys, compact_every=COMPACT_EVERY)
         append_and_compact(batch.filter(~F.col("__reading")).select(*UPDATE_SCHEMA.fieldNames()), f"{out}/_updates",
                            batch_id, UPDATE_SCHEMA, keys, compact_every=COMPACT_EVERY)
-        touched = batch.select("device_id").distinct()
-        known = read_newest(spark, f"{out}/_readings", READING_SCHEMA, keys).join(touched, "device_id", "left_semi")
+        since = _since(batch.filter(~(F.col("__reading") & telemetry.is_late())))
+        known = read_newest(spark, f"{out}/_readings", READING_SCHEMA, keys, since=since)
         settings = telemetry.settings_updates(read_newest(spark, f"{out}/_updates", UPDATE_SCHEMA, keys))
-        context = telemetry.context_asof(known, settings.join(touched, "device_id", "left_semi"),
+        context = telemetry.context_asof(known, settings.join(since, "device_id", "left_semi"),
                                          spark.createDataFrame([], NO_WEATHER))
-        _publish(decide(context, classifier, regressor), out, batch_id, DECISION_SCHEMA, keys)
+        _publish(decide(context, classifier, regressor), out, batch_id, DECISION_SCHEMA, keys, since)
 
     return _start(rows.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 
@@ -310,10 +325,11 @@ def start_dashboard_feed(readings: DataFrame, out: str) -> StreamingQuery:
         fresh = telemetry.calibrate_readings(batch.filter(~telemetry.is_late())).select(*ARRIVAL_SCHEMA.fieldNames())
         append_and_compact(fresh, f"{out}/_readings", batch_id, ARRIVAL_SCHEMA, ["device_id", "seq"],
                            compact_every=COMPACT_EVERY)
-        log = read_newest(spark, f"{out}/_readings", ARRIVAL_SCHEMA, ["device_id", "seq"]).withColumn("window_start", _hour())
         touched = fresh.select("device_id", _hour().alias("window_start")).distinct()
+        log = read_newest(spark, f"{out}/_readings", ARRIVAL_SCHEMA, ["device_id", "seq"],
+                          since=_since(touched.withColumnRenamed("window_start", "ts"))).withColumn("window_start", _hour())
         _publish(hourly_feed(log.join(touched, keys, "left_semi")), out, batch_id, FEED_SCHEMA, keys)
-        clock = log.agg(F.max("received_at")).first()[0]
+        clock = read_log(spark, f"{out}/_readings", ARRIVAL_SCHEMA).agg(F.max("received_at")).first()[0]
         if clock is not None:
             done = read_feed(spark, out).filter(F.col("window_start") + F.expr("INTERVAL 2 HOURS") < F.lit(clock))
             complete = done.join(read_feed(spark, f"{out}/_complete"), keys, "left_anti")

@@ -131,3 +131,26 @@ def test_scoring_jobs_match_reference_sql(spark, sf001):
              (models.model_bundle_roundtrip, models_sql.BUNDLE_ROUNDTRIP_SQL)]
     for job, sql in cases:
         assert_same_rows(job(spark, sf001), sql_rows(sf001, sql), rel=1e-9, abs_tol=1e-9)
+
+
+def test_any_scenario_is_scored_with_a_reloaded_bundle(spark, sf001, tmp_path):
+    from agrospark.operators import evaluation
+    from agrospark.sources.bundle import ModelBundle
+    path = str(tmp_path / "bundle")
+    models.stored_bundle(spark, sf001).save(spark, path)
+    bundle = ModelBundle.load(spark, path)
+    # Scenarios made up for this test: a dry hot day of an unknown class, a wet cold one, and one without inputs.
+    scenarios = spark.createDataFrame(
+        [("dry", 7.0, 0.9, 20.0, 25.0, 9, 1, 6.0), ("wet", 1.0, 0.1, 80.0, 5.0, 1, 0, 0.0), ("none", None, None, None, None, None, None, None)],
+        "name STRING, ETo DOUBLE, VPD DOUBLE, soil_moisture DOUBLE, soil_temp DOUBLE, categorie INT, "
+        "pump_status INT, irrigation_volume DOUBLE")
+    got = {r["name"]: r for r in evaluation.score_scenarios(scenarios, bundle).collect()}
+    assert got["dry"]["categorie"] == got["none"]["categorie"] == 2
+    assert got["dry"]["tags"][:4] == ["high_eto", "high_vpd", "dry", "hot"]
+    assert got["wet"]["tags"][:4] == ["low_eto", "low_vpd", "wet", "cold"]
+    assert all(r["run_minutes"] == 10 * r["volume"] for r in got.values())
+    errors = {r["name"]: r for r in evaluation.prediction_errors(scenarios, bundle).collect()}
+    assert set(errors) == {"dry", "wet"}
+    assert errors["wet"]["status_match"] == (got["wet"]["decision"] == "OFF")
+    same = evaluation.scoring_parity(scenarios, bundle, bundle).first()
+    assert (same["rows"], same["status_mismatches"], same["max_volume_gap"]) == (3, 0, 0.0)

@@ -145,3 +145,13 @@ def test_soil_temp_repair_flags_and_unrepaired_values(spark, sf01):
     from tests.frames import assert_same_rows
     assert_same_rows(keep, expected[~expected["repaired"]])
     assert out.filter("repaired").count() == int(expected["repaired"].sum())
+
+
+def test_class_balance_with_a_single_row_of_a_class(spark, tmp_path):
+    from agrospark.plans import daily
+    rows = spark.range(11).selectExpr("id AS site_id", "DATE'2024-01-01' AS date", "CAST(id = 3 AS INT) AS pump_status")
+    rows.write.parquet(str(tmp_path / "labelled_days.parquet"))
+    got = {(r["split"], r["pump_status"]): r["row_count"] for r in daily.class_balance(spark, str(tmp_path)).collect()}
+    assert (got["all", 0], got["all", 1]) == (10, 1)
+    assert got["test", 0] + got["test", 1] == 3
+    assert all(got["train", s] + got["test", s] == got["all", s] for s in (0, 1))

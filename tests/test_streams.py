@@ -250,7 +250,8 @@ def test_newest_file_first_and_a_wrong_clock_lose_nothing(spark, sf001, split_ba
     pq.write_table(pa.concat_tables([table, pa.Table.from_pylist([odd], table.schema)]), first)
     runs = {name: (run(spark, split_base, out=str(tmp_path / name), max_files=1), run(spark, sf001))
             for name, run in {"ingest": streams.run_telemetry_ingest, "tank": streams.run_tank_interlock,
-                              "feed": streams.run_dashboard_feed, "faults": streams.run_fault_alerts}.items()}
+                              "feed": streams.run_dashboard_feed, "faults": streams.run_fault_alerts,
+                              "decisions": streams.run_device_decisions}.items()}
     for got, whole in runs.values():
         assert_same_rows(got.filter("device_id != 999999"), whole.toPandas())
     assert runs["ingest"][0].filter("device_id = 999999").count() == 1
