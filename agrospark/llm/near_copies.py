@@ -16,6 +16,7 @@ from agrospark.session import materialize
 HASHES = 64        # MinHash values per text
 ORDERS = 16        # sorted orders; order i starts at value 4 * i of the signature
 MIN_DEPTH = 4      # leading values that neighbours share at least
+DEPTH = 16         # values that texts are sorted by; dense regions are told apart by the later ones
 WINDOW = 256       # sorted neighbours a text is compared with; where texts are dense these share longer prefixes
 BLOCK_ROWS = 1024  # texts whose full sets are compared in one task at a time
 BLOCK_SHINGLES = 8_000_000
@@ -84,7 +85,7 @@ def _neighbour_links(least_equal: int):
             if not batch.num_rows:
                 continue
             order = batch["place"].to_numpy()
-            prefix = fixed_bytes(batch["label"], 16)[:, :2 * MIN_DEPTH].copy().view(np.uint64).ravel()
+            prefix = fixed_bytes(batch["label"], 2 * DEPTH)[:, :2 * MIN_DEPTH].copy().view(np.uint64).ravel()
             sketch = fixed_bytes(batch["sketch"], HASHES)
             ids = batch["doc_id"].to_numpy()
             new = np.append(True, (prefix[1:] != prefix[:-1]) | (order[1:] != order[:-1]))
@@ -161,8 +162,8 @@ def _confirmed_links(words: int, percent: int):
 
 
 def _order_label(order: str) -> str:
-    """SQL for the eight signature values from which a sorted order starts."""
-    return f"substring(concat(signature, signature), {order} * {2 * MIN_DEPTH} + 1, 16)"
+    """SQL for the signature values that a sorted order sorts by."""
+    return f"substring(concat(signature, signature), {order} * {2 * MIN_DEPTH} + 1, {2 * DEPTH})"
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -173,8 +174,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     representatives' signatures in ORDERS orders; sorted neighbours with a common prefix and
     similar signatures become clusters. The full sets of a cluster are then compared with each
     other, and only confirmed links form components. A cluster beyond one block is compared in overlapping
-    blocks along several sorted orders, so no task holds a whole large group. A pair just at the
-    limit is missed with a probability below 0.001 by the 16 orders.
+    blocks along all sorted orders, so no task holds a whole large group. A pair just at the
+    limit is missed with a probability below 0.001 by the 16 orders; more often where tens of thousands of texts
+    share most of their words, but stay below the limit with each other.
 
     Returns one row per input row: doc_id, n_shingles, component_id (lowest doc_id reachable by links), kept
     (doc_id = component_id). Texts without words, null text included, are linked with nothing. Rows
@@ -202,7 +204,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     large = (F.col("members") > BLOCK_ROWS) | (F.col("shingles") > BLOCK_SHINGLES)
     placed = attach_by_key(weighed, sizes, "cluster", "members", weighed.count()).select(
         "doc_id", "cluster", "signature",
-        F.explode(F.when(large, F.sequence(F.lit(0), F.lit(ORDERS - 1), F.lit(4))).otherwise(F.array(F.lit(-1)))).alias("place"))
+        F.explode(F.when(large, F.sequence(F.lit(0), F.lit(ORDERS - 1))).otherwise(F.array(F.lit(-1)))).alias("place"))
     placed = materialize(placed.select(
         "doc_id", "cluster", "place",
         F.when(F.col("place") >= 0, F.expr(_order_label("place"))).otherwise(F.lit(b"")).alias("label"),
