@@ -20,6 +20,8 @@ DEPTH = 16         # values that texts are sorted by; dense regions are told apa
 WINDOW = 256       # sorted neighbours a text is compared with; where texts are dense these share longer prefixes
 BLOCK_ROWS = 1024  # texts whose full sets are compared in one task at a time
 BLOCK_SHINGLES = 8_000_000
+SAMPLE = 20_000    # texts from which the frequent shingles are estimated
+COMMON = 500_000   # frequent shingles that every task knows
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _RANDOM = np.random.default_rng(1)
 _FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -132,7 +134,7 @@ def _linked_in_block(ids: list[int], sets: list[np.ndarray], percent: int) -> li
 
 
 def _confirmed_links(words: int, percent: int):
-    """Compare full sets of neighbouring rows of a partition sorted by (cluster, place, label)."""
+    """Compare full sets of neighbouring rows of a partition sorted by (cluster, label)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, ids, sets, fresh = None, [], [], 0
 
@@ -145,13 +147,12 @@ def _confirmed_links(words: int, percent: int):
             return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
         for batch in batches:
-            for doc_id, cluster, place, text in zip(*(batch[c] for c in ("doc_id", "cluster", "place", "text"))):
-                key = (cluster.as_py(), place.as_py())
-                if key != at:
+            for doc_id, cluster, large, text in zip(*(batch[c] for c in ("doc_id", "cluster", "large", "text"))):
+                if cluster.as_py() != at:
                     if ids:
                         yield flush(False)
-                    at = key
-                elif place.as_py() >= 0 and (len(ids) >= BLOCK_ROWS or sum(map(len, sets)) >= BLOCK_SHINGLES):
+                    at = cluster.as_py()
+                elif large.as_py() and (len(ids) >= BLOCK_ROWS or sum(map(len, sets)) >= BLOCK_SHINGLES):
                     yield flush(True)
                 ids.append(doc_id.as_py())
                 sets.append(shingle_hashes(text.as_py(), words))
@@ -161,9 +162,81 @@ def _confirmed_links(words: int, percent: int):
     return run
 
 
-def _order_label(order: str) -> str:
-    """SQL for the signature values that a sorted order sorts by."""
-    return f"substring(concat(signature, signature), {order} * {2 * MIN_DEPTH} + 1, {2 * DEPTH})"
+def _order_label(order: str, depth: int = DEPTH) -> str:
+    """SQL for the ``depth`` signature values that a sorted order starts with."""
+    return f"substring(concat(signature, signature), {order} * {2 * MIN_DEPTH} + 1, {2 * depth})"
+
+
+def _rarest_first(words: int, common: np.ndarray, counts: np.ndarray):
+    """Each text's shingles, ordered by the counts of the sorted hashes ``common`` (0 if not in it), then by hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = []
+            for text in batch["text"]:
+                found = shingle_hashes(text.as_py(), words)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+                    found = found[np.lexsort((found, np.where(common[at] == found, counts[at], 0)))]
+                sets.append(found.view(np.int64))
+            yield pa.record_batch([batch["doc_id"], batch["component"], pa.array(sets, pa.list_(pa.int64()))],
+                                  ["doc_id", "component", "shingles"])
+    return run
+
+
+def _links_across(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of texts at the limit whose ``component`` differs.
+
+    With shingles in one order for all texts, a pair at the limit has its first common shingle near the
+    start of both sets. Rare shingles come first, so what many texts share is seldom looked up. The
+    order is estimated from a sample; any order finds all pairs.
+    """
+    kind = "doc_id bigint, component bigint, shingles array<bigint>"
+    none = np.zeros(0, np.uint64)
+    sampled = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(texts.count() // SAMPLE + 1)) == 0)
+    seen = (sampled.mapInArrow(_rarest_first(words, none, none), kind).select(F.explode("shingles").alias("shingle"))
+            .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count")).limit(COMMON).toArrow())
+    common = seen["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    sets = materialize(texts.mapInArrow(_rarest_first(words, common[order], seen["count"].to_numpy()[order]), kind))
+    # The smaller set of a pair needs to be looked up by a shorter start than the larger one.
+    starts = materialize(sets.withColumn("n", F.size("shingles").cast("bigint")).select(
+        "doc_id", "component", "n", F.posexplode(F.expr(
+            f"slice(shingles, 1, cast(n - (n * {percent} + 99) div 100 + 1 as int))")).alias("at", "shingle"))
+        .withColumn("short", F.expr(f"at <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent}")))
+
+    # At a pair's first common shingle, each text has room for the common shingles that the other's size asks for.
+    starts = starts.withColumn("room", F.expr(f"100 * n - {100 + percent} * at"))
+    smaller = starts.where("short").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("component", "doc_id", "n", "room")))
+    larger = starts.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("component", "doc_id", "n", "room")))
+    # Texts meet whole components first, so those of a large component are not paired with each other.
+    most = larger.groupBy("shingle", "component_b").agg(
+        F.min("n_b").alias("least_n"), F.max("n_b").alias("most_n"), F.max("room_b").alias("most_room"))
+    met = smaller.join(most, "shingle").where(
+        f"component_a != component_b and n_a <= most_n and most_room >= {percent} * n_a and room_a >= {percent} * least_n")
+    pairs = materialize(
+        met.join(larger, ["shingle", "component_b"])
+        .where("n_a < n_b or n_a = n_b and doc_id_a < doc_id_b")
+        .where(f"room_b >= {percent} * n_a and room_a >= {percent} * n_b")
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+            .where(f"{100 + percent} * size(array_intersect(x, y)) >= {percent} * (size(x) + size(y))").select("a", "b"))
+
+
+def _not_fully_compared(named: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Texts (doc_id, component) of dense regions and large clusters that hold more than one component.
+
+    ``named`` has doc_id, signature and component of each text, ``clusters`` the doc_id and cluster of texts in large clusters.
+    """
+    several = F.min("component") != F.max("component")
+    regions = named.select("doc_id", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("place")).select(
+        "doc_id", "component", "place", F.expr(_order_label("place", MIN_DEPTH)).alias("label"))
+    dense = materialize(regions.groupBy("place", "label").agg(F.count("*").alias("members"), several.alias("several"))
+                        .where((F.col("members") > WINDOW) & F.col("several")).select("place", "label"))
+    members = join_measured(named.select("doc_id", "component"), clusters, "doc_id")
+    split = materialize(members.groupBy("cluster").agg(several.alias("several")).where("several").select("cluster"))
+    return materialize(join_measured(regions, dense, ["place", "label"]).select("doc_id", "component").unionByName(
+        join_measured(members, split, "cluster").select("doc_id", "component")).distinct())
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -174,9 +247,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     representatives' signatures in ORDERS orders; sorted neighbours with a common prefix and
     similar signatures become clusters. The full sets of a cluster are then compared with each
     other, and only confirmed links form components. A cluster beyond one block is compared in overlapping
-    blocks along all sorted orders, so no task holds a whole large group. A pair just at the
-    limit is missed with a probability below 0.001 by the 16 orders; more often where tens of thousands of texts
-    share most of their words, but stay below the limit with each other.
+    blocks, so no task holds a whole large group. Where more texts are alike than were compared with each other, all
+    remaining pairs are looked up by their rarest shingles. A pair just at the limit is missed with a
+    probability below 0.001, if its signatures differ in all 16 orders.
 
     Returns one row per input row: doc_id, n_shingles, component_id (lowest doc_id reachable by links), kept
     (doc_id = component_id). Texts without words, null text included, are linked with nothing. Rows
@@ -202,19 +275,22 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sizes = materialize(weighed.groupBy("cluster").agg(F.count("*").alias("members"),
                                                        F.sum("n_shingles").alias("shingles")))
     large = (F.col("members") > BLOCK_ROWS) | (F.col("shingles") > BLOCK_SHINGLES)
-    placed = attach_by_key(weighed, sizes, "cluster", "members", weighed.count()).select(
-        "doc_id", "cluster", "signature",
-        F.explode(F.when(large, F.sequence(F.lit(0), F.lit(ORDERS - 1))).otherwise(F.array(F.lit(-1)))).alias("place"))
-    placed = materialize(placed.select(
-        "doc_id", "cluster", "place",
-        F.when(F.col("place") >= 0, F.expr(_order_label("place"))).otherwise(F.lit(b"")).alias("label"),
-        F.when(F.col("place") >= 0, F.col("doc_id")).otherwise(F.lit(0)).alias("tie")))
-    compared = materialize(join_measured(texts.where("doc_id is not null"), placed, "doc_id"))
-    links = (compared.repartitionByRange("cluster", "place", "label", "tie")
-             .sortWithinPartitions("cluster", "place", "label", "tie")
-             .select("doc_id", "cluster", "place", "text")
+    placed = materialize(attach_by_key(weighed, sizes, "cluster", "members", weighed.count()).select(
+        "doc_id", "cluster", large.alias("large"),
+        F.when(large, F.expr(_order_label("0"))).otherwise(F.lit(b"")).alias("label"),
+        F.when(large, F.col("doc_id")).otherwise(F.lit(0)).alias("tie")))
+    with_id = texts.where("doc_id is not null")
+    links = (join_measured(with_id, placed, "doc_id").repartitionByRange("cluster", "label", "tie")
+             .sortWithinPartitions("cluster", "label", "tie").select("doc_id", "cluster", "large", "text")
              .mapInArrow(_confirmed_links(words, percent), "a bigint, b bigint"))
-    components = connected_components(links).withColumnRenamed("node", "first_id")
+    components = materialize(connected_components(links).withColumnRenamed("node", "first_id"))
+    named = materialize(sets.join(components, "first_id", "left").select(
+        F.col("first_id").alias("doc_id"), "signature", F.coalesce("component", "first_id").alias("component")))
+    remaining = _not_fully_compared(named, placed.where("large").select("doc_id", "cluster"))
+    if not remaining.isEmpty():
+        across = _links_across(materialize(join_measured(with_id, remaining, "doc_id")), words, percent)
+        components = connected_components(components.select(F.col("first_id").alias("a"), F.col("component").alias("b"))
+                                          .unionByName(across)).withColumnRenamed("node", "first_id")
     resolved = materialize(sets.select("set_key", "first_id", "copies").join(components, "first_id", "left").select(
         "set_key", "copies", F.coalesce("component", "first_id").alias("component_id")))
     with_words = F.col("set_key").isNotNull() & F.col("doc_id").isNotNull()

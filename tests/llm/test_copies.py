@@ -100,6 +100,23 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in found} == {0}
 
 
+def test_pairs_among_many_texts_of_one_template(spark, monkeypatch):
+    """Made-up texts share most words but stay below the limit, except for pairs spread among them."""
+    monkeypatch.setattr(near, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(near, "WINDOW", 8)
+    draw = random.Random(11)
+    base, texts = [f"w{i}" for i in range(160)], []
+    for i in range(700):
+        texts.append(" ".join(base + [f"own{i}_{j}" for j in range(30)]))
+        if i % 7 == 0:
+            texts.append(" ".join(base + [f"own{i}_{j}" for j in range(15)] + [f"new{i}_{j}" for j in range(15)]))
+    draw.shuffle(texts)
+    rows = list(enumerate(texts))
+    got = {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in near.near_copies(table(spark, rows), words=4).collect()}
+    assert got == components(rows, 4, 80)
+    assert len({c for c, _ in got.values()}) == 700
+
+
 def test_near_copies_of_null_ids_and_repeats(spark):
     text = "one two three four five six seven"
     docs = table(spark, [(5, text), (5, text), (None, text), (4, text + " "), (9, None)])
