@@ -77,8 +77,8 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How usual the wording of each document is, by bigram counts of all other documents."""
-    return lm_scores.lm_scores(read_table(spark, base_dir, "documents"))
+    """How usual the wording of each document is, by trigram counts of all other documents."""
+    return lm_scores.lm_scores(read_table(spark, base_dir, "documents"), order=3)
 
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:

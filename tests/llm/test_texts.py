@@ -210,3 +210,9 @@ def test_backoff_scores_against_brute_force(spark, monkeypatch, order):
         assert found[doc_id]["log_score"] == pytest.approx(score)
         assert (found[doc_id]["per_word"] is None) == (not own)
     assert lm_scores.lm_scores(docs_of(spark, [])).count() == 0
+
+
+def test_document_scores_use_two_words_of_context(spark, tmp_path):
+    docs_of(spark, ["a b c", "a b c", "x b d", "x b d"]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.language_model_scores(spark, str(tmp_path)).collect()
+    assert [r["log_score"] for r in found] == pytest.approx([math.log(1 / 9)] * 4)
