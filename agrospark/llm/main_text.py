@@ -23,11 +23,13 @@ _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd labe
 _ARTICLE = {"article", "main"}
 _BESIDE = set("nav header footer aside form menu dialog".split())
 _SCOPES = _ARTICLE | _BESIDE | {"div", "section", "ul", "ol", "table", "body"}
-# Words in class, id and role attributes that name parts beside the article.
-_BESIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|
-    cookies?|disqus|footer|header|login|menu|navbar|navigation|newsletter|notices?|popup|promo\w*|related|search|share|
-    sidebar|signup|social|sponsor\w*|subscribe|widget)\b""", re.I | re.X)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
+# Whole names in class, id and role attributes of parts beside the article; "has-sidebar" is none.
+_BESIDE_NAME = re.compile(
+    r"""(?:(?:site|page|main|top|bottom|left|right|primary|secondary|cookie|ad)[-_])?
+    (?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|login|menu|nav|navbar|
+    navigation|newsletter|notices?|popup|promo\w*|related|search|share|sidebar|signup|social|sponsor\w*|subscribe|widget)
+    (?:[-_](?:area|bar|box|buttons?|container|form|links?|list|menu|posts|section|wrapper))?""", re.I | re.X)
 
 # Labelled example pages, made up: a block is place, words, then L if all its words are links, + if it is main text.
 # Places: a article, b beside it (menu, footer, advert, ...), n neither.
@@ -64,13 +66,19 @@ class Block(NamedTuple):
     place: int
 
 
+def _named_beside(attributes: str) -> bool:
+    """Whether a class, id or role names a part beside the article."""
+    return any(_BESIDE_NAME.fullmatch(name) for key, *values in _ATTRIBUTE.findall(attributes)
+               if key.lower() in ("class", "id", "role") for name in "".join(values).split())
+
+
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space joined."""
     blocks: list[Block] = []
     scopes: list[tuple[str, int]] = []
     parts: list[str] = []
     linked = at = 0
-    in_link = False
+    in_link = article_seen = False
 
     def close() -> None:
         nonlocal linked
@@ -110,10 +118,17 @@ def text_blocks(html: str) -> list[Block]:
                 del scopes[held[-1]:]
         else:
             place = scopes[-1][1] if scopes else 0
-            if name in _BESIDE or _BESIDE_NAMES.search(tag[4]):
+            if name in _ARTICLE:
+                # What holds the page's first article is around it, not beside it; later ones there can be comments.
+                around = name == "main" or not article_seen and not any(n in _BESIDE - {"form"} for n, _ in scopes)
+                if place < 0 and around:
+                    scopes[:] = [(n, max(p, 0)) for n, p in scopes]
+                    place = 0
+                if place == 0:
+                    place = 1
+                    article_seen = True
+            elif name in _BESIDE or name != "body" and _named_beside(tag[4]):
                 place = -1
-            elif name in _ARTICLE and place == 0:
-                place = 1
             scopes.append((name, place))
     if at < len(html):
         add(html[at:])

@@ -147,6 +147,15 @@ def test_article_is_kept_and_the_rest_dropped(spark):
     assert found[6]["text"] == ("many words here " * 30 + "and more of them " * 25).strip()
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="single has-sidebar"><article>%s</article>', '<div class="content no-sidebar"><article>%s</article></div>',
+    '<article class="post comments-open">%s</article>', '<div class="widget"><article>%s</article></div>',
+    '<form id=search><main id="share">%s</main></form>'])
+def test_names_around_an_article_do_not_hide_it(around):
+    page = around % "<p>The first part.<p>The second part." + '<div class="comments"><article>A reader says a lot here.</article></div>'
+    assert main_text.extract_main_text(page, main_text.example_tree()) == "The first part. The second part."
+
+
 def test_article_text_of_sample_pages(spark):
     base = f"{data_root()}/sf0.01"
     found = {r["page_id"]: r["text"] for r in jobs.page_main_text(spark, base).collect()}
