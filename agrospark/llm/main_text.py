@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      |<(script|style|title|noscript|template|svg|textarea|select|button|iframe|canvas)\b.*?(?:</\1\s*>|\Z)
+      |<(script|style|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)
       |<(/?)([a-z][a-z0-9]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
       |<[a-z/!?][^>]*(?:>|\Z)""", re.S | re.I | re.X)
+# Left out up to their end tag or, without one, up to the next block-level tag.
+_SKIPPED = set("noscript template svg select button canvas".split())
+_SKIPPED_TAG = re.compile(rf"""<(/?)({"|".join(sorted(_SKIPPED))})\b((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.I)
+_BLOCK_TAG = re.compile(
+    r"</?(?:address|article|aside|blockquote|body|center|details|dd|dialog|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|"
+    r"header|hr|html|li|main|menu|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|tr|ul)\b", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
 _ARTICLE = {"article", "main"}
@@ -72,6 +78,24 @@ def _named_beside(attributes: str) -> bool:
                if key.lower() in ("class", "id", "role") for name in "".join(values).split())
 
 
+def _skipped_ends(html: str) -> dict[int, int]:
+    """Where skipped elements with an end tag end, by the end of their start tag."""
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {name: [] for name in _SKIPPED}
+    for tag in _SKIPPED_TAG.finditer(html):
+        starts = started[tag[2].lower()]
+        if not tag[1]:
+            if not _is_empty(tag[2].lower(), tag[3]):
+                starts.append(tag.end())
+        elif starts:
+            ends[starts.pop()] = tag.end()
+    return ends
+
+
+def _is_empty(name: str, attributes: str) -> bool:
+    return name == "svg" and attributes.endswith("/")
+
+
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space joined."""
     blocks: list[Block] = []
@@ -94,13 +118,21 @@ def text_blocks(html: str) -> list[Block]:
         parts.append(text)
         linked += len(text.split()) if in_link else 0
 
-    for tag in _MARKUP.finditer(html):
+    skipped_ends = None
+    while tag := _MARKUP.search(html, at):
         if tag.start() > at:
             add(html[at:tag.start()])
         at = tag.end()
         if not tag[3]:
             continue
         name, ends = tag[3].lower(), bool(tag[2])
+        if name in _SKIPPED:
+            if not ends and not _is_empty(name, tag[4]):
+                if skipped_ends is None:
+                    skipped_ends = _skipped_ends(html)
+                block = None if at in skipped_ends else _BLOCK_TAG.search(html, at)
+                at = skipped_ends.get(at, block.start() if block else len(html))
+            continue
         if name == "a":
             in_link = not ends
         if name in _INLINE:

@@ -156,6 +156,14 @@ def test_names_around_an_article_do_not_hide_it(around):
     assert main_text.extract_main_text(page, main_text.example_tree()) == "The first part. The second part."
 
 
+@pytest.mark.parametrize("before", [
+    '<svg class="icon"/>', "<button>Menu", "<select><option>One<option>Two", "<canvas>None", "<noscript>Off", "<template>Row",
+    "<template><template><p>Row</p></template><p>Row</p></template>", "<button><div>Menu</div></button>"])
+def test_skipped_elements_end_before_the_article(before):
+    page = f"{before}<article><p>The first part.<p>The second part.</article><svg><text>x</text></svg><button>Go</button>"
+    assert main_text.extract_main_text(page, main_text.example_tree()) == "The first part. The second part."
+
+
 def test_article_text_of_sample_pages(spark):
     base = f"{data_root()}/sf0.01"
     found = {r["page_id"]: r["text"] for r in jobs.page_main_text(spark, base).collect()}
