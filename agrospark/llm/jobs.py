@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrospark.llm import (byte_bpe, contamination, exact_copies, lm_scores, main_text, near_copies, secrets, shards,
-                           token_files, toxicity)
+from agrospark.llm import (byte_bpe, contamination, exact_copies, lm_scores, main_text, near_copies, packing, secrets,
+                           shards, token_files, toxicity)
 from agrospark.sources.tables import read_table
 
 SHARDS = 16
 END_OF_TEXT = 2
+END_OF_EXAMPLE = 1
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -98,3 +99,9 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     found = byte_bpe.encode_texts(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 2,048 tokens: where each piece lies, with its checksum."""
+    pieces = packing.pack_texts(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_EXAMPLE)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
