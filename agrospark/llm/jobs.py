@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.llm import (byte_bpe, contamination, exact_copies, lm_scores, main_text, near_copies, packing, secrets,
-                           shards, token_files, toxicity)
+                           shards, source_audit, token_files, toxicity)
 from agrospark.sources.tables import read_table
 
 SHARDS = 16
@@ -105,3 +105,8 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens: where each piece lies, with its checksum."""
     pieces = packing.pack_texts(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_EXAMPLE)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the wording of each source lies from the other sources of its language, and the words it overuses."""
+    return source_audit.source_divergence(read_table(spark, base_dir, "documents"))
