@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.llm import (byte_bpe, contamination, exact_copies, lm_scores, main_text, near_copies, packing, secrets,
-                           shards, source_audit, token_files, toxicity)
+                           shards, source_audit, token_files, toxicity, whitening)
 from agrospark.sources.tables import read_table
 
 SHARDS = 16
@@ -110,3 +110,20 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the wording of each source lies from the other sources of its language, and the words it overuses."""
     return source_audit.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings along the 32 components of largest variance, with variance one along each.
+
+    ``deviation`` is null where it is beyond a BIGINT.
+    """
+    model = whitening.fit_whitening(read_table(spark, base_dir, "embeddings"))
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return whitening.whitened(model).select(
+        "vec_id", F.lit(model.rows).cast("bigint").alias("n"), F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
