@@ -83,6 +83,11 @@ def commanded() -> Column:
     return F.coalesce((F.col("cmd1") == 1) | (F.col("cmd2") == 1), F.lit(False))
 
 
+def level_decision(threshold: float = TANK_THRESHOLD_CM) -> Column:
+    """State that the level gives motor 1, from the columns of :func:`echo_distance`: on for a valid distance above ``threshold``."""
+    return F.when((F.col("status") == "ok") & (F.col("distance_cm") > threshold), F.lit(1)).otherwise(F.lit(0))
+
+
 def motor_states(readings: DataFrame, threshold: float = TANK_THRESHOLD_CM) -> DataFrame:
     """Expected motor states after each tank reading, in (ts, seq) order per device.
 
@@ -93,9 +98,8 @@ def motor_states(readings: DataFrame, threshold: float = TANK_THRESHOLD_CM) -> D
     """
     d = echo_distance(readings)
     command = commanded()
-    own = F.when((F.col("status") == "ok") & (F.col("distance_cm") > threshold), F.lit(1)).otherwise(F.lit(0))
     marked = d.withColumns({"motor2": F.when(command, F.lit(1)).otherwise(F.lit(0)),
-                            "__m1": F.when(command, F.lit(None).cast("int")).otherwise(own)})
+                            "__m1": F.when(command, F.lit(None).cast("int")).otherwise(level_decision(threshold))})
     carried = carry_last(marked, ["device_id"], ["ts", "seq"], ["__m1"], hour_chunk("ts"))
     return carried.withColumn("motor1", F.coalesce(F.col("__m1"), F.lit(0))).drop("__m1")
 

@@ -8,7 +8,7 @@ so a stream and its batch counterpart agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +17,7 @@ from agrospark.operators import telemetry
 from agrospark.operators.scoring import Ensemble, predict_irrigation
 from agrospark.schema import DEVICE_DEFAULT_ETO, DEVICE_DEFAULT_VPD
 from agrospark.sources.payloads import json_number, parse_daily_payloads, parsed_weather
+from agrospark.streaming import state
 from agrospark.streaming.common import (BATCH, append_and_compact, append_batch, compact_log, read_log,
                                          read_newest)
 
@@ -37,17 +38,18 @@ def _start(writer, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def _since(rows: DataFrame) -> DataFrame:
-    """Per device, the earliest time of a batch's rows; results of earlier messages stay as they are."""
-    return rows.groupBy("device_id").agg(F.min("ts").alias("since"))
-
+def _start_keyed(rows: DataFrame, out: str, schema: T.StructType, keys: list[str]) -> StreamingQuery:
+    """Append the rows that keyed state gives per batch to the log ``out``. State lives in RocksDB, off the JVM heap."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_and_compact(batch, out, batch_id, schema, keys, compact_every=COMPACT_EVERY)
 
-def _publish(table: DataFrame, out: str, batch_id: int, schema: T.StructType, keys: list[str],
-             since: DataFrame | None = None) -> None:
-    """Append the rows of ``table`` that are new or differ from those published under ``out`` (from ``since`` on)."""
-    names = schema.fieldNames()
-    changed = table.select(*names).subtract(read_newest(table.sparkSession, out, schema, keys, since=since))
-    append_and_compact(changed, out, batch_id, schema, keys, compact_every=COMPACT_EVERY)
+    conf = rows.sparkSession.conf
+    before = conf.get(state.STATE_PROVIDER)
+    conf.set(state.STATE_PROVIDER, state.ROCKSDB)
+    try:
+        return _start(rows.select(*schema.fieldNames()).writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
+    finally:
+        conf.set(state.STATE_PROVIDER, before)
 
 
 # ---------------------------------------------------------------- readings ingest
@@ -185,10 +187,6 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tank interlock
 
-TANK_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("echo_us", T.LongType()),
-    T.StructField("cmd1", T.IntegerType()), T.StructField("cmd2", T.IntegerType())])
 MOTOR_OUT = T.StructType([
     T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
     T.StructField("ts", T.TimestampType()), T.StructField("motor1", T.IntegerType()),
@@ -196,32 +194,29 @@ MOTOR_OUT = T.StructType([
 
 
 def start_tank_interlock(tanks: DataFrame, out: str) -> StreamingQuery:
-    """Expected motor states per tank reading, kept current from the readings of each device.
+    """Expected motor states per tank reading, kept current with keyed state; late rows are dropped.
 
-    Each batch adds its readings to the devices' log (late rows are dropped) and replays each device it touches
-    in (ts, seq) order, from the batch's earliest reading on. What came before counts through one
-    row, the last reading without a command, which decides the motor that commands leave alone.
-    States that are new or changed by a message out of order are appended.
+    States that are new or changed by a message out of order are appended. Motor 1 is null where it runs on from an
+    earlier day; :func:`read_motor_states` fills it in.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, keys, log = batch.sparkSession, ["device_id", "seq"], f"{out}/_readings"
-        fresh = batch.filter(~telemetry.is_late()).select(*TANK_SCHEMA.fieldNames())
-        append_and_compact(fresh, log, batch_id, TANK_SCHEMA, keys, compact_every=COMPACT_EVERY)
-        since = _since(fresh)
-        recent = read_newest(spark, log, TANK_SCHEMA, keys, since=since).withColumn("__replayed", F.lit(True))
-        before = read_log(spark, log, TANK_SCHEMA).join(since, "device_id").filter(
-            (F.col("ts") < F.col("since")) & ~telemetry.commanded())
-        others = [c for c in TANK_SCHEMA.fieldNames() if c != "device_id"]
-        start = before.groupBy("device_id").agg(F.max_by(F.struct(*others), F.struct("ts", "seq")).alias("__r")) \
-            .select("device_id", "__r.*", F.lit(False).alias("__replayed"))
-        states = telemetry.motor_states(recent.unionByName(start)).filter("__replayed")
-        _publish(states, out, batch_id, MOTOR_OUT, keys, since)
-
-    return _start(tanks.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    fresh = telemetry.echo_distance(tanks.filter(~telemetry.is_late())).select(
+        "device_id", state.day_of().alias("day"), F.unix_micros("ts").alias("ts"), "seq",
+        F.when(telemetry.commanded(), -1).otherwise(telemetry.level_decision()).alias("own"))
+    states = state.keep_state(fresh, ["device_id", "day"], state.MotorDay())
+    return _start_keyed(states.withColumn("ts", F.timestamp_micros("ts_us")), out, MOTOR_OUT, ["device_id", "seq"])
 
 
 def read_motor_states(spark: SparkSession, out: str) -> DataFrame:
-    return read_newest(spark, out, MOTOR_OUT, ["device_id", "seq"])
+    """States of both motors after each reading; both start off."""
+    log = read_log(spark, out, MOTOR_OUT).withColumn("day", state.day_of())
+    # A reading without a command decides motor 1, so the last one of a day also decides how the next day begins.
+    ends = log.filter("motor2 = 0").groupBy("device_id", "day").agg(F.max_by("motor1", F.struct("ts", "seq")).alias("end"))
+    days = log.select("device_id", "day").distinct().join(ends, ["device_id", "day"], "left")
+    earlier = Window.partitionBy("device_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.select("device_id", "day", F.last("end", ignorenulls=True).over(earlier).alias("start"))
+    states = read_newest(spark, out, MOTOR_OUT, ["device_id", "seq"]).withColumn("day", state.day_of())
+    return states.join(starts, ["device_id", "day"]).withColumn("motor1", F.coalesce("motor1", "start", F.lit(0))) \
+        .select(*MOTOR_OUT.fieldNames())
 
 
 # ---------------------------------------------------------------- device decisions
@@ -231,11 +226,6 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("pump_status", T.IntegerType()),
     T.StructField("confidence", T.DoubleType()), T.StructField("irrigation_volume", T.DoubleType()),
     T.StructField("manual_switch", T.IntegerType()), T.StructField("reason", T.StringType())])
-UPDATE_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("channel", T.StringType()),
-    T.StructField("value", T.IntegerType())])
-NO_WEATHER = "device_id BIGINT, ts TIMESTAMP, temp DOUBLE, humidity INT, description STRING"
 
 
 def decide(context: DataFrame, classifier: Ensemble, regressor: Ensemble,
@@ -259,30 +249,23 @@ def decide(context: DataFrame, classifier: Ensemble, regressor: Ensemble,
 
 def start_device_decisions(readings: DataFrame, updates: DataFrame, out: str,
                            classifier: Ensemble, regressor: Ensemble) -> StreamingQuery:
-    """Score each fresh reading with its controller's settings in force at its time.
+    """Score each fresh reading with its controller's settings in force at its time, kept in keyed state.
 
-    Readings and setting updates arrive in one stream and are logged per device. Each batch decides the readings of
-    the devices it touches, from its earliest message on, and appends decisions that are new, or that a late
-    update has changed.
+    A decision is appended when its reading lands, and again when an update that lands later changes its settings.
+    Settings reach every part of a controller's readings, so a controller with many readings is handled by many tasks.
     """
-    rows = readings.withColumn("__reading", F.lit(True)).unionByName(
-        updates.withColumn("__reading", F.lit(False)), allowMissingColumns=True)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, keys = batch.sparkSession, ["device_id", "seq"]
-        fresh = telemetry.calibrate_readings(batch.filter(F.col("__reading") & ~telemetry.is_late()))
-        append_and_compact(fresh.select(*READING_SCHEMA.fieldNames()), f"{out}/_readings", batch_id, READING_SCHEMA,
-                           keys, compact_every=COMPACT_EVERY)
-        append_and_compact(batch.filter(~F.col("__reading")).select(*UPDATE_SCHEMA.fieldNames()), f"{out}/_updates",
-                           batch_id, UPDATE_SCHEMA, keys, compact_every=COMPACT_EVERY)
-        since = _since(batch.filter(~(F.col("__reading") & telemetry.is_late())))
-        known = read_newest(spark, f"{out}/_readings", READING_SCHEMA, keys, since=since)
-        settings = telemetry.settings_updates(read_newest(spark, f"{out}/_updates", UPDATE_SCHEMA, keys))
-        context = telemetry.context_asof(known, settings.join(since, "device_id", "left_semi"),
-                                         spark.createDataFrame([], NO_WEATHER))
-        _publish(decide(context, classifier, regressor), out, batch_id, DECISION_SCHEMA, keys, since)
-
-    return _start(rows.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+    fresh = telemetry.calibrate_readings(readings.filter(~telemetry.is_late())).select(
+        "device_id", F.pmod("seq", F.lit(state.PARTS)).cast("int").alias("part"), F.unix_micros("ts").alias("ts"), "seq",
+        F.lit(-1).alias("which"), "moisture_pct", "soil_temp", "probe_fault")
+    known = telemetry.settings_updates(updates)
+    which = F.when(F.col("categorie").isNotNull(), 0).when(F.col("manual_switch").isNotNull(), 1)
+    settings = known.select("device_id", F.unix_micros("ts").alias("ts"), "seq", which.alias("which"),
+                            F.coalesce("categorie", "manual_switch").alias("value"),
+                            F.explode(F.sequence(F.lit(0), F.lit(state.PARTS - 1))).alias("part")).filter("which is not null")
+    context = state.keep_state(fresh.unionByName(settings, allowMissingColumns=True), ["device_id", "part"],
+                               state.SettingsInForce())
+    decisions = decide(context.withColumn("ts", F.timestamp_micros("ts_us")), classifier, regressor)
+    return _start_keyed(decisions, out, DECISION_SCHEMA, ["device_id", "seq"])
 
 
 def read_decisions(spark: SparkSession, out: str) -> DataFrame:
@@ -298,15 +281,11 @@ FEED_SCHEMA = T.StructType([
 FAULT_SCHEMA = T.StructType([
     T.StructField("device_id", T.LongType()), T.StructField("kind", T.StringType()),
     T.StructField("message", T.LongType()), T.StructField("ts", T.TimestampType())])
-ARRIVAL_SCHEMA = T.StructType([*READING_SCHEMA, T.StructField("received_at", T.TimestampType())])
-
-
-def hourly_feed(readings: DataFrame) -> DataFrame:
-    """Number of readings and the latest one per device and UTC hour."""
-    return readings.groupBy("device_id", _hour().alias("window_start")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max_by(F.struct(F.col("ts").alias("last_ts"), "moisture_pct", "soil_temp"), F.struct("ts", "seq")).alias("__l")
-    ).select("device_id", "window_start", "readings", "__l.*")
+# Rows of the feed's log also tell when the last reading of the hour landed.
+FEED_LOG_SCHEMA = T.StructType([*FEED_SCHEMA, T.StructField("landed_at", T.TimestampType())])
+# Complete hours also tell how far arrivals had come when they were written.
+COMPLETE_SCHEMA = T.StructType([*FEED_SCHEMA, T.StructField("clock", T.TimestampType())])
+FEED_KEYS = ["device_id", "window_start"]
 
 
 def _hour():
@@ -314,32 +293,50 @@ def _hour():
 
 
 def start_dashboard_feed(readings: DataFrame, out: str) -> StreamingQuery:
-    """Latest moisture and soil temperature per device and hour, from readings that are not late.
+    """Latest moisture and soil temperature per device and hour, from readings that are not late, with keyed state.
 
-    Each batch computes the hours it touches anew from the logged readings, so late files and wrong device clocks
-    change no other hour. ``out/_complete`` takes each hour once, when by the arrival times seen every further
-    reading of it would be late.
+    An hour is appended again whenever a reading changes it, so late files and wrong device clocks change no other hour.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, keys = batch.sparkSession, ["device_id", "window_start"]
-        fresh = telemetry.calibrate_readings(batch.filter(~telemetry.is_late())).select(*ARRIVAL_SCHEMA.fieldNames())
-        append_and_compact(fresh, f"{out}/_readings", batch_id, ARRIVAL_SCHEMA, ["device_id", "seq"],
-                           compact_every=COMPACT_EVERY)
-        touched = fresh.select("device_id", _hour().alias("window_start")).distinct()
-        log = read_newest(spark, f"{out}/_readings", ARRIVAL_SCHEMA, ["device_id", "seq"],
-                          since=_since(touched.withColumnRenamed("window_start", "ts"))).withColumn("window_start", _hour())
-        _publish(hourly_feed(log.join(touched, keys, "left_semi")), out, batch_id, FEED_SCHEMA, keys)
-        clock = read_log(spark, f"{out}/_readings", ARRIVAL_SCHEMA).agg(F.max("received_at")).first()[0]
-        if clock is not None:
-            done = read_feed(spark, out).filter(F.col("window_start") + F.expr("INTERVAL 2 HOURS") < F.lit(clock))
-            complete = done.join(read_feed(spark, f"{out}/_complete"), keys, "left_anti")
-            append_and_compact(complete, f"{out}/_complete", batch_id, FEED_SCHEMA, keys, compact_every=COMPACT_EVERY)
+    fresh = telemetry.calibrate_readings(readings.filter(~telemetry.is_late())).select(
+        "device_id", state.day_of().alias("day"), F.unix_micros("ts").alias("ts"), "seq",
+        F.unix_micros("received_at").alias("landed"), "moisture_pct", "soil_temp")
+    hours = state.keep_state(fresh, ["device_id", "day"], state.FeedDay())
+    times = {"window_start": "window_us", "last_ts": "last_us", "landed_at": "landed_us"}
+    return _start_keyed(hours.withColumns({name: F.timestamp_micros(us) for name, us in times.items()}), out, FEED_LOG_SCHEMA,
+                        FEED_KEYS)
 
-    return _start(readings.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+
+def close_windows(spark: SparkSession, out: str) -> None:
+    """Append hours to ``out/_complete`` once every further reading of them would be late.
+
+    Call it when all landed files are processed: only then do the arrival times seen so far tell what can still come. Looks only at
+    hours that were open or have changed since the last call. A file that lands later and still brings a reading of a complete
+    hour adds the corrected hour, which replaces the earlier one when the table is read.
+    """
+    def complete_at(time):
+        return F.col("window_start") + F.expr("INTERVAL 2 HOURS") < F.lit(time)
+
+    log = read_log(spark, out, FEED_LOG_SCHEMA)
+    clock, through = log.agg(F.max("landed_at"), F.max(BATCH)).first()
+    if clock is None:
+        return
+    hours = read_newest(spark, out, FEED_LOG_SCHEMA, FEED_KEYS).filter(complete_at(clock))
+    # Each call writes one batch, numbered as the last one of the feed that it has seen.
+    clock_before, seen = read_log(spark, f"{out}/_complete", COMPLETE_SCHEMA).agg(F.max("clock"), F.max(BATCH)).first()
+    if clock_before is not None:
+        changed = log.filter((F.col(BATCH) > seen) | ~complete_at(clock_before)).select(*FEED_KEYS).distinct()
+        hours = hours.join(changed, FEED_KEYS, "left_semi")
+    append_and_compact(hours.select(*FEED_SCHEMA.fieldNames(), F.lit(clock).alias("clock")), f"{out}/_complete", through,
+                       COMPLETE_SCHEMA, FEED_KEYS, compact_every=COMPACT_EVERY)
 
 
 def read_feed(spark: SparkSession, out: str) -> DataFrame:
-    return read_newest(spark, out, FEED_SCHEMA, ["device_id", "window_start"])
+    return read_newest(spark, out, FEED_LOG_SCHEMA, FEED_KEYS).select(*FEED_SCHEMA.fieldNames())
+
+
+def read_complete(spark: SparkSession, out: str) -> DataFrame:
+    """Hours that no reading can change any more without being late."""
+    return read_newest(spark, f"{out}/_complete", COMPLETE_SCHEMA, FEED_KEYS).select(*FEED_SCHEMA.fieldNames())
 
 
 def fault_events(readings: DataFrame, responses: DataFrame, tanks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import shutil
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from agrospark.operators import telemetry
 from agrospark.plans import ingest, models, streams
 from agrospark.plans import telemetry as telemetry_jobs
+from agrospark.schema import TABLE_SCHEMAS
 from agrospark.sources.tables import read_table
 from agrospark.streaming import jobs
 from tests.frames import assert_same_rows
@@ -224,18 +226,79 @@ def test_keyed_streams_survive_a_restart(spark, sf001, split_base, tmp_path):
     assert_same_rows(decisions, jobs.decide(context, clf, reg).toPandas())
 
 
+def land_newest_first(base: str, name: str) -> None:
+    """Rename the files of a table so that streams read them in the opposite order."""
+    folder = os.path.join(base, f"{name}.parquet")
+    files = sorted(os.listdir(folder))
+    for i, file in enumerate(files):
+        os.rename(os.path.join(folder, file), os.path.join(folder, f"part-{len(files) - i:04d}-turned.parquet"))
+        os.utime(os.path.join(folder, f"part-{len(files) - i:04d}-turned.parquet"), (1e9 - i, 1e9 - i))
+
+
 def test_complete_windows_are_written_once_and_final(spark, sf001, split_base, tmp_path):
     split_copy(sf001, split_base, "sensor_readings", 4)
+    land_newest_first(split_base, "sensor_readings")
     out = str(tmp_path / "feed")
     live = streams.run_dashboard_feed(spark, split_base, out=out, max_files=1)
     complete = streams.complete_windows(spark, out)
-    log = jobs.read_log(spark, f"{out}/_complete", jobs.FEED_SCHEMA)
+    log = jobs.read_log(spark, f"{out}/_complete", jobs.COMPLETE_SCHEMA)
     assert complete.count() > 0
     assert log.count() == complete.count()
-    joined = complete.join(live, ["device_id", "window_start"], "left_anti")
-    assert joined.count() == 0
+    newest = live.agg(F.max("window_start")).first()[0]
+    last = live.filter(F.col("window_start") < F.lit(newest) - F.expr("INTERVAL 2 HOURS"))
+    assert complete.count() >= last.count()
     assert_same_rows(complete, live.join(complete.select("device_id", "window_start"),
                                          ["device_id", "window_start"]).select(*complete.columns).toPandas())
+    streams.run_dashboard_feed(spark, split_base, out=out, max_files=1)  # nothing new has landed
+    assert jobs.read_log(spark, f"{out}/_complete", jobs.COMPLETE_SCHEMA).count() == log.count()
+
+
+def test_complete_windows_are_corrected_by_a_file_that_lands_later(spark, sf001, split_base, tmp_path):
+    split_copy(sf001, split_base, "sensor_readings", 4)
+    missing = os.path.join(split_base, "sensor_readings.parquet", "part-0001.parquet")
+    os.rename(missing, str(tmp_path / "later.parquet"))
+    out = str(tmp_path / "feed")
+    streams.run_dashboard_feed(spark, split_base, out=out)
+    first = streams.complete_windows(spark, out).count()
+    os.rename(str(tmp_path / "later.parquet"), missing.replace("0001", "0009"))
+    live = streams.run_dashboard_feed(spark, split_base, out=out)
+    complete = streams.complete_windows(spark, out)
+    assert complete.count() > first
+    assert_same_rows(complete, live.join(complete.select("device_id", "window_start"),
+                                         ["device_id", "window_start"]).select(*complete.columns).toPandas())
+
+
+def test_one_controller_with_a_third_of_all_rows(spark, sf001, split_base):
+    """Made-up tank readings and settings: long runs of commands, equal times, repeats and any file order."""
+    draw = random.Random(3)
+    start = dt.datetime(2025, 5, 1)
+    tanks, readings, updates = [], [], []
+    for seq in range(6000):
+        device = 1 if seq % 3 == 0 else draw.randint(2, 30)
+        ts = start + dt.timedelta(minutes=draw.randint(0, 20_000))
+        command = int((ts - start).seconds // 7200 % 3 > 0)
+        tanks.append((device, ts, seq, draw.choice([0, 300, 600, 2000]), command, 0, ts + dt.timedelta(minutes=draw.choice([1, 5, 90]))))
+        readings.append((device, ts, seq, draw.randint(0, 4095), 20.0, ts))
+        if seq % 20 == 0:
+            updates.append((device, ts, seq, draw.choice(["V3", "V4", "V7"]), draw.randint(0, 8), ts))
+    for name, rows in (("tank_readings", tanks), ("sensor_readings", readings), ("app_updates", updates)):
+        rows = rows + draw.sample(rows, len(rows) // 20)
+        draw.shuffle(rows)
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).repartition(3).write.parquet(f"{split_base}/{name}.parquet")
+    shutil.copy(f"{sf001}/weather_responses.parquet", split_base)
+    base = split_base
+    got = streams.run_tank_interlock(spark, base, out=f"{base}/tank", max_files=1)
+    fresh = read_table(spark, base, "tank_readings").dropDuplicates(["device_id", "seq"]).filter(~telemetry.is_late())
+    assert_same_rows(got, telemetry.motor_states(fresh).select(*got.columns).toPandas())
+
+    got = streams.run_device_decisions(spark, base, out=f"{base}/decisions", max_files=1)
+    context = telemetry_jobs.device_context(spark, base, readings=telemetry.calibrate_readings(_fresh(spark, base)))
+    assert_same_rows(got, jobs.decide(context, *models.bundle_version(spark, base, 1)).toPandas())
+    log = jobs.read_log(spark, f"{base}/decisions", jobs.DECISION_SCHEMA)
+    assert log.count() > got.count()  # some were decided again
+    again = log.join(log.groupBy("device_id", "seq").count().filter("count > 1"), ["device_id", "seq"])
+    turned = again.groupBy("device_id", "seq").agg(F.count_distinct(jobs.BATCH).alias("batches"), F.count("*").alias("rows"))
+    assert turned.filter("batches != rows").count() == 0
 
 
 def test_newest_file_first_and_a_wrong_clock_lose_nothing(spark, sf001, split_base, tmp_path):
