@@ -3,7 +3,8 @@
 A fitted ensemble is a small, bounded artefact (trees x nodes, independent of
 the data size). It is loaded on the driver once and compiled into one nested
 ``CASE`` expression per tree, so scoring runs inside whole-stage code
-generation on every executor, for batch tables and streams alike.
+generation on every executor, for batch tables and streams alike. Ensembles that
+together outgrow one generated method are scored by leaf masks in Arrow batches.
 """
 
 from __future__ import annotations
@@ -11,12 +12,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrospark.functions.expr import clip, col
+from agrospark.operators.leaf_masks import LeafMasks, can_mask
 from agrospark.schema import FEATURES, VOLUME_RANGE
 
+# Tree nodes that one generated method holds; Spark compiles no method beyond 64 KB.
+GENERATED_NODES = 1600
+
 
 @dataclass
 class Node:
@@ -147,10 +153,44 @@ def margin_sql(ens: Ensemble, z: Sequence[str]) -> str:
 
 def with_margin(df: DataFrame, ens: Ensemble, name: str,
                 inputs: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add the ensemble's margin as ``name``; the trees compile to one generated expression."""
-    z = [f"__z_{name}_{i}" for i in range(len(ens.features))]
-    scaled = df.withColumns(dict(zip(z, scaled_inputs(ens, inputs))))
-    return scaled.withColumn(name, F.expr(margin_sql(ens, z))).drop(*z)
+    """Add the ensemble's margin as ``name``."""
+    return with_margins(df, {name: ens}, inputs)
+
+
+def with_margins(df: DataFrame, ensembles: Mapping[str, Ensemble],
+                 inputs: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add one margin column per ensemble in one projection.
+
+    Trees compile to generated expressions as long as all fit into one method; larger sets are looked up by leaf masks, which
+    gives the same numbers.
+    """
+    nodes = sum(len(tree) for ens in ensembles.values() for tree in ens.trees.values())
+    if nodes > GENERATED_NODES and all(map(can_mask, ensembles.values())):
+        return _with_masked_margins(df, ensembles, inputs or {})
+    scaled, sql = {}, {}
+    for name, ens in ensembles.items():
+        z = [f"__z_{name}_{i}" for i in range(len(ens.features))]
+        scaled |= dict(zip(z, scaled_inputs(ens, inputs)))
+        sql[name] = F.expr(margin_sql(ens, z))
+    return df.withColumns(scaled).withColumns(sql).drop(*scaled)
+
+
+def _with_masked_margins(df: DataFrame, ensembles: Mapping[str, Ensemble], inputs: Mapping[str, Column]) -> DataFrame:
+    features = list(dict.fromkeys(f for ens in ensembles.values() for f in ens.features))
+    places = [[features.index(f) for f in ens.features] for ens in ensembles.values()]
+    scorers = [LeafMasks(ens) for ens in ensembles.values()]
+
+    @F.arrow_udf("struct<" + ", ".join(f"m{i}: double" for i in range(len(scorers))) + ">")
+    def margins(row: pa.Array) -> pa.Array:
+        columns = row.flatten()
+        missing = [c.is_null().to_numpy(zero_copy_only=False) for c in columns]
+        values = [c.fill_null(0.0).to_numpy() for c in columns]
+        found = [s.margins([values[i] for i in own], [missing[i] for i in own]) for s, own in zip(scorers, places)]
+        return pa.StructArray.from_arrays([pa.array(m) for m in found], [f"m{i}" for i in range(len(found))])
+
+    row = F.struct(*(col(inputs.get(f, F.col(f))).cast("double").alias(f"x{i}") for i, f in enumerate(features)))
+    return df.withColumn("__margins", margins(row)).withColumns(
+        {name: F.col(f"__margins.m{i}") for i, name in enumerate(ensembles)}).drop("__margins")
 
 
 def probability_expr(ens: Ensemble, margin: Column) -> Column:
@@ -167,13 +207,12 @@ def predict_irrigation(df: DataFrame, classifier: Ensemble | None, regressor: En
     Volume is 0 when OFF and the raw regressor output clipped to [0, 15]
     otherwise. Without a classifier the volume is only clipped.
     """
-    out = with_margin(df, regressor, "raw_volume", inputs)
     clipped = clip(F.col("raw_volume"), VOLUME_RANGE[0], VOLUME_RANGE[1])
     if classifier is None:
-        return out.withColumns({"pump_status_pred": F.lit(None).cast("int"),
+        return with_margin(df, regressor, "raw_volume", inputs).withColumns({"pump_status_pred": F.lit(None).cast("int"),
                                 "confidence": F.lit(None).cast("double"),
                                 "irrigation_volume_pred": clipped})
-    out = with_margin(out, classifier, "__margin", inputs)
+    out = with_margins(df, {"raw_volume": regressor, "__margin": classifier}, inputs)
     out = out.withColumn("__p", probability_expr(classifier, F.col("__margin"))).drop("__margin")
     on = F.col("__p") >= 0.5
     return out.withColumns({

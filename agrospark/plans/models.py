@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from agrospark.operators import evaluation, metrics, quality
 from agrospark.operators.evaluation import SCORE_COLUMNS
 from agrospark.operators.scoring import (Ensemble, load_ensembles, predict_irrigation, probability_expr,
-                                         with_margin)
+                                         with_margins)
 from agrospark.schema import FEATURES
 from agrospark.session import run_dir
 from agrospark.sources.bundle import ModelBundle
@@ -83,17 +83,13 @@ def tree_dump_flatten(spark: SparkSession, base: str) -> DataFrame:
 
 def ensemble_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Raw margin and probability of every stored model version for every training row."""
-    ld = read_table(spark, base, "labelled_days")
-    parts = []
-    for (model, version), ens in sorted(ensembles(spark, base).items()):
-        scored = with_margin(ld, ens, "margin")
-        parts.append(scored.select(F.lit(model).alias("model"), F.lit(version).alias("version"),
-                                   "site_id", "date", "margin",
-                                   probability_expr(ens, F.col("margin")).alias("probability")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored = sorted(ensembles(spark, base).items())
+    names = {f"__margin_{i}": ens for i, (_, ens) in enumerate(stored)}
+    scored = with_margins(read_table(spark, base, "labelled_days").select("site_id", "date", *FEATURES), names)
+    scores = F.array(*(F.struct(F.lit(model).alias("model"), F.lit(version).alias("version"), F.col(name).alias("margin"),
+                                probability_expr(ens, F.col(name)).alias("probability"))
+                       for ((model, version), ens), name in zip(stored, names)))
+    return scored.select("site_id", "date", F.inline(scores)).select("model", "version", "site_id", "date", "margin", "probability")
 
 
 def batch_irrigation_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
