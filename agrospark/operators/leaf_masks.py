@@ -1,4 +1,4 @@
-"""Score large tree ensembles by leaf masks instead of nested conditions.
+"""Score tree ensembles by leaf masks instead of nested conditions.
 
 Each tree has one bit per leaf, lowest for the leaf reached by always going to ``yes``. A split that sends a value to ``no``
 clears the bits of its ``yes`` side; of the bits that all splits leave, the lowest is the leaf reached. Per feature, the

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from agrospark.operators.scoring import (Ensemble, load_ensembles, predict_irrig
 from agrospark.schema import FEATURES
 from agrospark.session import run_dir
 from agrospark.sources.bundle import ModelBundle
-from agrospark.sources.tables import read_table
+from agrospark.sources.tables import files_state, read_table
 from agrospark.sources.trees import flatten_tree_dumps
 
+log = logging.getLogger(__name__)
+
 
 def node_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Node table, rejected trees and model cards."""
@@ -27,18 +30,16 @@ def node_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, D
     return nodes, rejected, cards
 
 
-_LOADED: dict[tuple[str, ...], tuple[dict, dict]] = {}
+_LOADED: dict[tuple, tuple[dict, dict]] = {}
 
 
 def _loaded(spark: SparkSession, base: str) -> tuple[dict[tuple[str, int], Ensemble], dict]:
-    """Ensembles and kinds of every stored model version, loaded once per application and set of files.
+    """Ensembles and kinds of every stored model version, loaded once per application and state of the files.
 
-    Models are small artefacts (trees x nodes); holding them on the driver is
-    what lets every job compile them into generated expressions. A rejected tree
+    Models are small artefacts (trees x nodes), so every job can send them to its tasks. A rejected tree
     raises an error, since the rest of its model would give other scores.
     """
-    files = (f for name in ("model_trees", "model_cards") for f in sorted(read_table(spark, base, name).inputFiles()))
-    key = (spark.sparkContext.applicationId, *files)
+    key = (spark.sparkContext.applicationId, base, *(files_state(read_table(spark, base, name)) for name in ("model_trees", "model_cards")))
     if key not in _LOADED:
         nodes, rejected, cards = node_tables(spark, base)
         bad = rejected.limit(5).collect()
@@ -75,9 +76,17 @@ def _scored(spark: SparkSession, base: str, version: int = 1) -> DataFrame:
     return predict_irrigation(read_table(spark, base, "labelled_days"), clf, reg)
 
 
-def tree_dump_flatten(spark: SparkSession, base: str) -> DataFrame:
-    """One row per node of every stored tree, with resolved feature indexes and child links."""
-    nodes, _, _ = node_tables(spark, base)
+def tree_dump_flatten(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One row per node of every stored tree, with resolved feature indexes and child links.
+
+    Trees that can't be used are written to ``out``/rejected (a new run folder by default) with the reason, and have no nodes.
+    """
+    nodes, rejected, _ = node_tables(spark, base)
+    path = f"{out or run_dir(spark, 'tree_nodes')}/rejected"
+    rejected.write.mode("errorifexists").parquet(path)
+    count = spark.read.parquet(path).count()
+    if count:
+        log.warning("%d model trees were rejected; reasons lie in %s", count, path)
     return nodes
 
 

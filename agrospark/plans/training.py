@@ -17,7 +17,8 @@ from agrospark.plans.models import SCORE_COLUMNS, bundle_version
 from agrospark.schema import FEATURES, TABLE_SCHEMAS
 from agrospark.session import materialize, run_dir
 from agrospark.sources.bundle import ModelBundle
-from agrospark.sources.tables import read_table, table_path
+from agrospark.sources.releases import current_release, publish
+from agrospark.sources.tables import files_state, read_table, table_path
 from agrospark.sources.trees import tree_dump
 
 log = logging.getLogger(__name__)
@@ -58,12 +59,12 @@ def fit(df: DataFrame, test_size: float = 0.2) -> Trained:
                    training.model_nodes(spark, reg, f"{folder}/mllib_regressor", classifier=False))
 
 
-_FITTED: dict[tuple[str, ...], Trained] = {}
+_FITTED: dict[tuple, Trained] = {}
 
 
 def _fitted_once(days: DataFrame, part: str, make: Callable[[], Trained]) -> Trained:
-    """One fit per application, set of input files and part of the days; later jobs reuse it."""
-    key = (days.sparkSession.sparkContext.applicationId, part, *sorted(days.inputFiles()))
+    """One fit per application, state of the input files and part of the days; later jobs reuse it."""
+    key = (days.sparkSession.sparkContext.applicationId, part, files_state(days))
     if key not in _FITTED:
         _FITTED[key] = make()
     return _FITTED[key]
@@ -76,9 +77,9 @@ def fit_models(spark: SparkSession, base: str) -> Trained:
 
 
 def newest_year(days: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Past days, and the new ones: those less than a year before the latest date."""
+    """Past days, and the new ones: those less than a year before the latest date. A row without a date is a past one."""
     last = days.agg(F.max("date")).first()[0]
-    new = F.col("date") > F.date_sub(F.lit(last).cast("date"), NEW_DAYS)
+    new = F.coalesce(F.col("date") > F.date_sub(F.lit(last).cast("date"), NEW_DAYS), F.lit(False))
     return days.filter(~new), days.filter(new)
 
 
@@ -202,13 +203,17 @@ def train_then_score_new_days(spark: SparkSession, base: str, out: str | None =
     return spark.read.parquet(f"{folder}/scored")
 
 
-def write_release(spark: SparkSession, base: str, fitted: Trained, folder: str, test_rows: int) -> int:
-    """Write the stored model tables with the new models added as the next version; returns that version.
+def next_version(spark: SparkSession, base: str, released: int = 0) -> int:
+    """One above the highest version stored or released so far."""
+    return max(read_table(spark, base, "model_cards").agg(F.max("version")).first()[0], released) + 1
+
+
+def write_release(spark: SparkSession, base: str, fitted: Trained, folder: str, test_rows: int, version: int) -> None:
+    """Write the stored model tables with the new models added as ``version``.
 
     The new tables in ``folder`` have the form of the stored ones, which stay as they are.
     """
     stored = {name: read_table(spark, base, name) for name in ("model_trees", "model_cards")}
-    version = stored["model_cards"].agg(F.max("version")).first()[0] + 1
     trees, cards = [], []
     for ens, kind, p in zip(fitted.ensembles(version), ("classifier", "regressor"),
                             (training.GbtParams(), training.GbtParams(colsample=None))):
@@ -219,16 +224,14 @@ def write_release(spark: SparkSession, base: str, fitted: Trained, folder: str,
     for name, rows in (("model_trees", trees), ("model_cards", cards)):
         both = stored[name].unionByName(spark.createDataFrame(rows, TABLE_SCHEMAS[name]))
         both.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, name))
-    return version
 
 
-def model_release(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def model_release(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
     """Whether newly trained models replace version 1, judged on the newest year of labelled days.
 
     The new models, trained on all earlier days, are released when their accuracy
-    is higher and their volume error (RMSE) lower. The model tables with the new
-    version then lie in ``out`` (a new run folder by default). One row per bundle
-    and metric.
+    is higher and their volume error (RMSE) lower. They are then the current version under
+    ``releases`` (a new run folder by default). One row per bundle and metric.
     """
     days = read_table(spark, base, "labelled_days")
     fitted = fit_past_days(days)
@@ -238,8 +241,29 @@ def model_release(spark: SparkSession, base: str, out: str | None = None) -> Dat
     old, new = found["stored"], found["new"]
     released = bool(new["rows"]) and new["accuracy"] > old["accuracy"] and new["rmse"] < old["rmse"]
     if released:
-        folder = out or run_dir(spark, "model_release")
-        log.info("released version %d to %s", write_release(spark, base, fitted, folder, new["rows"]), folder)
+        folder = releases or run_dir(spark, "releases")
+        version = next_version(spark, base, (current_release(spark, folder) or (0,))[0])
+        path = publish(spark, folder, version, lambda path: write_release(spark, base, fitted, path, new["rows"], version))
+        log.info("released version %d to %s", version, path)
     rows = [(bundle, metric, None if values[metric] is None else float(values[metric]), released)
             for bundle, values in found.items() for metric in ("rows", *CLASS_METRICS, *VOLUME_METRICS)]
     return spark.createDataFrame(rows, "bundle STRING, metric STRING, value DOUBLE, released BOOLEAN")
+
+
+def score_with_current(spark: SparkSession, base: str, releases: str, out: str | None = None) -> DataFrame:
+    """Score every labelled day with the models released last under ``releases``, or version 1 if none were.
+
+    The scored table goes to ``out`` (a new run folder by default); its column ``version`` tells which models were used.
+    """
+    version, tables = current_release(spark, releases) or (1, base)
+    scored = predict_irrigation(read_table(spark, base, "labelled_days"), *bundle_version(spark, tables, version))
+    path = out or f"{run_dir(spark, 'scored_days')}/scored"
+    scored.select("site_id", "date", F.lit(version).alias("version"), *SCORE_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def current_model_scoring(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
+    """Release newly trained models if they are better, then score every day with the current ones."""
+    folder = releases or run_dir(spark, "releases")
+    model_release(spark, base, folder)
+    return score_with_current(spark, base, folder)

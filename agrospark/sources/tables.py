@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agrospark.schema import TABLE_SCHEMAS
 
@@ -22,3 +23,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def files_state(table: DataFrame) -> tuple[int, int | None]:
+    """Number and a hash of the names, times and lengths of a table's files; it changes when a file is replaced."""
+    files = table.select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").distinct()
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())

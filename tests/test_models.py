@@ -154,3 +154,23 @@ def test_any_scenario_is_scored_with_a_reloaded_bundle(spark, sf001, tmp_path):
     assert errors["wet"]["status_match"] == (got["wet"]["decision"] == "OFF")
     same = evaluation.scoring_parity(scenarios, bundle, bundle).first()
     assert (same["rows"], same["status_mismatches"], same["max_volume_gap"]) == (3, 0, 0.0)
+
+
+def test_a_replaced_card_counts_at_once(spark, sf001, tmp_path):
+    for name in ("model_trees", "model_cards", "labelled_days"):
+        read_table(spark, sf001, name).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = models.bundle_version(spark, str(tmp_path))[0].base_margin
+    cards = read_table(spark, sf001, "model_cards").withColumn("base_margin", F.col("base_margin") + 1)
+    cards.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/model_cards.parquet")
+    assert models.bundle_version(spark, str(tmp_path))[0].base_margin == before + 1
+
+
+def test_rejected_trees_are_written_with_their_reason(spark, sf001, tmp_path):
+    read_table(spark, sf001, "model_cards").write.parquet(f"{tmp_path}/model_cards.parquet")
+    # One tree's dump is cut short for this test.
+    trees = read_table(spark, sf001, "model_trees").withColumn("dump", F.when(F.col("tree_id") == 3, F.expr("left(dump, 50)")).otherwise(F.col("dump")))
+    trees.write.parquet(f"{tmp_path}/model_trees.parquet")
+    nodes = models.tree_dump_flatten(spark, str(tmp_path), out=f"{tmp_path}/nodes")
+    rejected = spark.read.parquet(f"{tmp_path}/nodes/rejected").collect()
+    assert len(rejected) == 4 and {(r["tree_id"], r["reason"]) for r in rejected} == {(3, "unparseable node")}
+    assert nodes.filter("tree_id = 3").isEmpty() and not nodes.isEmpty()

@@ -9,6 +9,7 @@ from agrospark.operators.scoring import predict_irrigation
 from agrospark.plans import training
 from agrospark.plans.models import SCORE_COLUMNS, bundle_version
 from agrospark.schema import FEATURES
+from agrospark.sources.releases import current_release, publish
 
 
 @pytest.fixture(scope="module")
@@ -66,15 +67,34 @@ def test_node_scores_match_mllib(spark, sf01, fitted):
     assert diffs["dr"] < 1e-9 and diffs["mismatch"] == 0
 
 
-def test_released_version_gives_the_same_decisions(spark, sf01, fitted, tmp_path):
-    version = training.write_release(spark, sf01, fitted, str(tmp_path), test_rows=1)
-    assert version == 3
+def test_released_models_are_used_at_once(spark, sf01, fitted, tmp_path):
+    releases = str(tmp_path / "releases")
+    first = training.score_with_current(spark, sf01, releases)
     days = spark.read.parquet(f"{sf01}/labelled_days.parquet")
-    mine = predict_irrigation(days, *fitted.ensembles()).select("site_id", "date", *SCORE_COLUMNS)
-    theirs = predict_irrigation(days, *bundle_version(spark, str(tmp_path), version)).select(mine.columns)
+    stored = predict_irrigation(days, *bundle_version(spark, sf01)).select("site_id", "date", F.lit(1), *SCORE_COLUMNS)
+    assert first.exceptAll(stored).isEmpty()
+
+    version = training.next_version(spark, sf01)
+    assert version == 3 and training.next_version(spark, sf01, released=7) == 8
+    tables = publish(spark, releases, version, lambda path: training.write_release(spark, sf01, fitted, path, 1, version))
+    assert current_release(spark, releases) == (version, tables)
+    theirs = training.score_with_current(spark, sf01, releases)
+    mine = predict_irrigation(days, *fitted.ensembles()).select("site_id", "date", F.lit(3), *SCORE_COLUMNS)
     assert mine.exceptAll(theirs).isEmpty()
-    stored = spark.read.parquet(f"{sf01}/model_trees.parquet")
-    assert stored.exceptAll(spark.read.parquet(f"{tmp_path}/model_trees.parquet")).isEmpty()
+    trees = spark.read.parquet(f"{sf01}/model_trees.parquet")
+    assert trees.exceptAll(spark.read.parquet(f"{tables}/model_trees.parquet")).isEmpty()
+    with pytest.raises(Exception, match="exists"):  # a version is released once
+        publish(spark, releases, version, lambda path: None)
+
+
+def test_new_models_are_released_and_score_every_day(spark, sf01, tmp_path):
+    scored = training.current_model_scoring(spark, sf01, str(tmp_path / "releases"))
+    report = {(r["bundle"], r["metric"]): r for r in training.model_release(spark, sf01).collect()}
+    better = (report["new", "accuracy"]["value"] > report["stored", "accuracy"]["value"]
+              and report["new", "rmse"]["value"] < report["stored", "rmse"]["value"])
+    assert {r["released"] for r in report.values()} == {better}
+    assert [r[0] for r in scored.select("version").distinct().collect()] == [3 if better else 1]
+    assert scored.count() == spark.read.parquet(f"{sf01}/labelled_days.parquet").count()
 
 
 def test_missing_features_score_like_their_medians(spark, sf01, fitted):
@@ -85,5 +105,5 @@ def test_missing_features_score_like_their_medians(spark, sf01, fitted):
 
 def test_newest_year_is_kept_apart(spark):
     days = spark.sql("SELECT explode(sequence(date'2024-01-01', date'2025-12-31')) AS date")
-    past, new = training.newest_year(days)
-    assert (past.count(), new.count()) == (366, 365)
+    past, new = training.newest_year(days.union(spark.sql("SELECT CAST(null AS DATE)")))
+    assert (past.count(), new.count()) == (367, 365)
