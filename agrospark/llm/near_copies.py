@@ -20,6 +20,7 @@ DEPTH = 16         # values that texts are sorted by; dense regions are told apa
 WINDOW = 256       # sorted neighbours a text is compared with; where texts are dense these share longer prefixes
 BLOCK_ROWS = 1024  # texts whose full sets are compared in one task at a time
 BLOCK_SHINGLES = 8_000_000
+VISITORS = 8192    # texts that one task compares with a block
 SAMPLE = 20_000    # texts from which the frequent shingles are estimated
 COMMON = 500_000   # frequent shingles that every task knows
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -183,12 +184,51 @@ def _rarest_first(words: int, common: np.ndarray, counts: np.ndarray):
     return run
 
 
+def _links_to_blocks(percent: int):
+    """Compare visiting texts with the members of a block, in a partition sorted by (block, part, visits).
+
+    Emits (a, b) pairs that connect the same texts as all pairs at the limit would, at most one per text and merge.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = None
+        names = ("block", "part", "visits", "doc_id", "shingles")
+        for batch in batches:
+            out: list[tuple[int, int]] = []
+            for block, part, visits, doc_id, shingles in zip(*(batch[c] for c in names)):
+                place, own, found = (block.as_py(), part.as_py()), doc_id.as_py(), shingles.values.to_numpy()
+                if place != at:
+                    at, ids, sets, flat = place, [], [], None
+                if not visits.as_py():
+                    ids.append(own)
+                    sets.append(found)
+                    continue
+                if flat is None:
+                    sizes = np.array([len(s) for s in sets])
+                    starts = np.append(0, np.cumsum(sizes)[:-1])
+                    known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+                    group, mark = np.array(ids), np.zeros(len(known), np.int32)
+                spots = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                spots = spots[known[spots] == found]
+                mark[spots] = 1
+                shared = np.add.reduceat(mark[flat], starts)
+                mark[spots] = 0
+                met = np.unique(group[100 * shared >= percent * (sizes + len(found) - shared)])
+                out += [(own, int(m)) for m in met if m != own]
+                if len(met) > 1:
+                    group[np.isin(group, met)] = met[0]
+            pairs = np.array(out, np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return run
+
+
 def _links_across(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """All pairs (a, b) of texts at the limit whose ``component`` differs.
+    """Pairs (a, b) that link all texts at the limit whose ``component`` differs.
 
-    With shingles in one order for all texts, a pair at the limit has its first common shingle near the
-    start of both sets. Rare shingles come first, so what many texts share is seldom looked up. The
-    order is estimated from a sample; any order finds all pairs.
+    ``texts`` has doc_id, text, component and a ``block`` of up to about BLOCK_ROWS texts that are likely alike. With shingles in one order for
+    all texts, a pair at the limit has its first common shingle near the start of both sets. Through such
+    shingles each text finds the blocks that may hold a partner, visits each of them once and is compared with the
+    full sets there. Rare shingles come first, so what many texts share is seldom looked up. The order is estimated from a sample; any
+    order finds all pairs.
     """
     kind = "doc_id bigint, component bigint, shingles array<bigint>"
     none = np.zeros(0, np.uint64)
@@ -197,46 +237,52 @@ def _links_across(texts: DataFrame, words: int, percent: int) -> DataFrame:
             .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count")).limit(COMMON).toArrow())
     common = seen["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(common)
-    sets = materialize(texts.mapInArrow(_rarest_first(words, common[order], seen["count"].to_numpy()[order]), kind))
+    sets = materialize(texts.mapInArrow(_rarest_first(words, common[order], seen["count"].to_numpy()[order]), kind)
+                       .join(texts.select("doc_id", "block"), "doc_id"))
     # The smaller set of a pair needs to be looked up by a shorter start than the larger one.
     starts = materialize(sets.withColumn("n", F.size("shingles").cast("bigint")).select(
-        "doc_id", "component", "n", F.posexplode(F.expr(
+        "doc_id", "component", "block", "n", F.posexplode(F.expr(
             f"slice(shingles, 1, cast(n - (n * {percent} + 99) div 100 + 1 as int))")).alias("at", "shingle"))
-        .withColumn("short", F.expr(f"at <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent}")))
-
-    # At a pair's first common shingle, each text has room for the common shingles that the other's size asks for.
-    starts = starts.withColumn("room", F.expr(f"100 * n - {100 + percent} * at"))
-    smaller = starts.where("short").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("component", "doc_id", "n", "room")))
-    larger = starts.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("component", "doc_id", "n", "room")))
-    # Texts meet whole components first, so those of a large component are not paired with each other.
-    most = larger.groupBy("shingle", "component_b").agg(
-        F.min("n_b").alias("least_n"), F.max("n_b").alias("most_n"), F.max("room_b").alias("most_room"))
-    met = smaller.join(most, "shingle").where(
-        f"component_a != component_b and n_a <= most_n and most_room >= {percent} * n_a and room_a >= {percent} * least_n")
-    pairs = materialize(
-        met.join(larger, ["shingle", "component_b"])
-        .where("n_a < n_b or n_a = n_b and doc_id_a < doc_id_b")
-        .where(f"room_b >= {percent} * n_a and room_a >= {percent} * n_b")
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(f"{100 + percent} * size(array_intersect(x, y)) >= {percent} * (size(x) + size(y))").select("a", "b"))
+        .withColumn("short", F.expr(f"at <= n - (2 * {percent} * n + {99 + percent}) div {100 + percent}"))
+        # At a pair's first common shingle, each text has room for the common shingles that the other's size asks for.
+        .withColumn("room", F.expr(f"100 * n - {100 + percent} * at")))
+    held = starts.groupBy("shingle", "block").agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("room").alias("most_room"),
+        F.min("component").alias("first"), F.max("component").alias("last"))
+    smaller = starts.where("short").select("shingle", "doc_id", "component", "n", "room")
+    visits = materialize(smaller.join(held, "shingle").where(
+        f"(first != component or last != component) and n <= most_n and most_room >= {percent} * n and room >= {percent} * least_n")
+        .select("doc_id", "block").distinct())
+    # A block with many visitors is copied, so that each copy has about VISITORS of them.
+    parts = materialize(visits.groupBy("block").agg(F.expr(f"count(*) div {VISITORS} + 1").alias("parts")))
+    members = sets.join(parts, "block").select(
+        "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("visits"), "doc_id", "shingles")
+    visitors = visits.join(parts, "block").join(sets.select("doc_id", "shingles"), "doc_id").select(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), F.lit(True).alias("visits"), "doc_id", "shingles")
+    return (members.unionByName(visitors).repartition("block", "part").sortWithinPartitions("block", "part", "visits")
+            .mapInArrow(_links_to_blocks(percent), "a bigint, b bigint"))
 
 
 def _not_fully_compared(named: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Texts (doc_id, component) of dense regions and large clusters that hold more than one component.
+    """Texts (doc_id, component, block) of dense regions and large clusters that hold more than one component.
 
     ``named`` has doc_id, signature and component of each text, ``clusters`` the doc_id and cluster of texts in large clusters.
+    A text's block is a part of the largest such region or cluster that it lies in.
     """
     several = F.min("component") != F.max("component")
     regions = named.select("doc_id", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("place")).select(
         "doc_id", "component", "place", F.expr(_order_label("place", MIN_DEPTH)).alias("label"))
     dense = materialize(regions.groupBy("place", "label").agg(F.count("*").alias("members"), several.alias("several"))
-                        .where((F.col("members") > WINDOW) & F.col("several")).select("place", "label"))
+                        .where((F.col("members") > WINDOW) & F.col("several")).select("place", "label", "members"))
     members = join_measured(named.select("doc_id", "component"), clusters, "doc_id")
-    split = materialize(members.groupBy("cluster").agg(several.alias("several")).where("several").select("cluster"))
-    return materialize(join_measured(regions, dense, ["place", "label"]).select("doc_id", "component").unionByName(
-        join_measured(members, split, "cluster").select("doc_id", "component")).distinct())
+    split = materialize(members.groupBy("cluster").agg(F.count("*").alias("members"), several.alias("several"))
+                        .where("several").select("cluster", "members"))
+    part = F.expr(f"pmod(xxhash64(doc_id), home.members div {BLOCK_ROWS} + 1)")
+    return materialize(
+        join_measured(regions, dense, ["place", "label"]).select("doc_id", "component", "members", F.xxhash64("place", "label").alias("name"))
+        .unionByName(join_measured(members, split, "cluster").select("doc_id", "component", "members", F.xxhash64("cluster").alias("name")))
+        .groupBy("doc_id", "component").agg(F.max(F.struct("members", "name")).alias("home"))
+        .select("doc_id", "component", F.xxhash64("home.name", part).alias("block")))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
