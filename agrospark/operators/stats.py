@@ -1,34 +1,34 @@
-"""Group statistics that scale: exact medians without collecting a group.
-
-Spark's exact ``median`` keeps every distinct value of a group in one buffer,
-which breaks on a very large group or a whole-table median. ``exact_medians``
-instead:
-
-1. takes an approximate quantile band around the middle of each group
-   (``percentile_approx``, rank error at most n/accuracy);
-2. counts, per group, the values below the band, above it, and each distinct
-   value inside it. The band is cut into ranges of values; a running sum inside
-   each range plus the counts of the ranges before it gives the exact values at
-   the two middle ranks, so no task sorts a whole band;
-3. repeats this with the whole range of values as the band for groups whose
-   middle ranks fell outside it (which the approximation bound rules out).
-
-The result equals the exact median (mean of the two middle values for an
+"""Group statistics that scale: exact medians without collecting a large group.
+
+Spark's exact ``median`` keeps every distinct value of a group in one buffer, which is fast but breaks on a very large
+group. ``exact_medians`` uses it for groups of up to 100,000 values. In a larger group it selects the middle
+values by counting:
+
+1. ``percentile_approx`` gives a narrow band around the middle;
+2. one aggregation counts the values below the band, above it and in 1,024 equal ranges inside it, with the smallest and largest
+   value of each, which tells the range that holds the middle rank. This is repeated inside that range until it holds
+   few values; two middle values in different ranges are known at once;
+3. those few values are sorted to pick the middle.
+
+No task sorts or holds a large group. The result equals the exact median (mean of the two middle values for an
 even count) over non-null values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrospark.session import materialize
 
 COLUMN = "column_name"
 VALUE = "__value"
-# Ranges of values that a band around the median is cut into.
+# Values of a group that may be held or sorted in one place.
+_MOST = 100_000
+# Equal ranges that values around the median are counted in.
 _RANGES = 1024
 
 
@@ -52,63 +52,68 @@ def _pivot_back(long: DataFrame, by: Sequence[str], cols: Sequence[str], stat: s
 
 
 def exact_median_long(long: DataFrame, groups: Sequence[str], accuracy: int = 10000,
-                      band: float | None = None, few_groups: bool = False) -> DataFrame:
+                      few_groups: bool = False) -> DataFrame:
     """Exact median of ``__value`` per ``groups`` for a long table of non-null values.
 
     ``few_groups`` states that the number of groups is bounded by the query
     (for instance one per column of a whole-table statistic), so the per-group
-    bounds are broadcast instead of shuffling the values by group.
+    ranges are broadcast instead of shuffling the values by group.
     """
-    g = list(groups)
-    if not g:
+    g = list(groups) or ["__all"]
+    if not groups:
         long = long.withColumn("__all", F.lit(0))
-        g = ["__all"]
-        few_groups = True
-
-    def small(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if few_groups else frame
-
-    half = band if band is not None else 8.0 / accuracy
-    whole = half >= 0.5
-    ends = F.array(F.min(VALUE), F.max(VALUE)) if whole else F.percentile_approx(
-        F.col(VALUE), F.array(F.lit(0.5 - half), F.lit(0.5 + half)), accuracy)
-    bounds = long.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"), ends.alias("__q"))
-    bounds = bounds.select(*g, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
-
-    v = F.col(VALUE)
-    key = (F.when(v < F.col("__lo"), F.lit(float("-inf")))
-           .when(v > F.col("__hi"), F.lit(float("inf")))
-           .otherwise(v))
-    share = F.try_divide(v - F.col("__lo"), F.col("__hi") - F.col("__lo"))
-    part = (F.when(v < F.col("__lo"), F.lit(-1)).when(v > F.col("__hi"), F.lit(_RANGES + 1))
-            .otherwise(F.coalesce(F.floor(share * _RANGES).cast("int"), F.lit(0))))
-    joined = long.join(small(bounds), on=g, how="inner")
-    counted = joined.groupBy(*g, part.alias("__part"), key.alias("__k")).agg(
-        F.count(F.lit(1)).alias("__c"), F.max("__n").alias("__n"))
-    earlier = Window.partitionBy(*g).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counted.groupBy(*g, "__part").agg(F.sum("__c").alias("__c")).select(
-        *g, "__part", F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__before"))
-    running = Window.partitionBy(*g, "__part").orderBy("__k").rowsBetween(Window.unboundedPreceding, 0)
-    counted = counted.withColumn("__cum", F.sum("__c").over(running)).join(before, on=[*g, "__part"]) \
-        .withColumn("__cum", F.col("__cum") + F.col("__before"))
-    k1 = F.floor((F.col("__n") + 1) / 2)
-    k2 = F.floor(F.col("__n") / 2) + 1
-    prev = F.col("__cum") - F.col("__c")
-    hit1 = (prev < k1) & (F.col("__cum") >= k1)
-    hit2 = (prev < k2) & (F.col("__cum") >= k2)
-    picked = counted.groupBy(*g).agg(
-        F.max(F.when(hit1, F.col("__k"))).alias("__v1"),
-        F.max(F.when(hit2, F.col("__k"))).alias("__v2"))
-    finite = F.lit(whole) | (~F.col("__v1").isin(float("inf"), float("-inf"))
-                             & ~F.col("__v2").isin(float("inf"), float("-inf")))
-    # One row per group: small enough to compute once and check before any fallback.
-    picked = materialize(picked.withColumn("__ok", finite))
-    out = picked.filter("__ok").select(*g, ((F.col("__v1") + F.col("__v2")) / 2).alias("median"))
-    bad = picked.filter(~F.col("__ok")).select(*g)
-    if not bad.isEmpty():
-        redo = long.join(small(bad), on=g, how="left_semi")
-        out = out.unionByName(exact_median_long(redo, g, accuracy, band=0.5, few_groups=few_groups))
-    return out.drop("__all") if "__all" in g else out
+    large = materialize(long.groupBy(*g).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > _MOST))
+    if large.isEmpty():
+        found = long.groupBy(*g).agg(F.median(VALUE).alias("median"))
+    else:
+        # More than _MOST values each, so these groups are few compared with the values.
+        few = F.broadcast(large) if few_groups else large
+        found = long.join(few, on=g, how="left_anti").groupBy(*g).agg(F.median(VALUE).alias("median")).unionByName(
+            _selected_medians(long.join(few.select(*g), on=g, how="left_semi"), g, accuracy, few_groups))
+    return found if groups else found.drop("__all")
+
+
+def _range_of(v: Column) -> Column:
+    """Number of the range that a value falls into, rising with the value; at least two ranges hold a group's values."""
+    lo, hi = F.col("__lo"), F.col("__hi")
+    share = F.try_divide(v / 4 - lo / 4, hi / 4 - lo / 4)
+    endless = F.abs(lo).isin(float("inf")) | F.abs(hi).isin(float("inf"))
+    inside = F.when(~endless, F.floor(share * _RANGES)).when(F.abs(v) == float("inf"), F.when(v < 0, 0).otherwise(3)) \
+        .otherwise(F.when(v < 0, 1).otherwise(2))
+    return F.when(v < lo, -1).when(v > hi, _RANGES + 1).otherwise(F.coalesce(inside, F.lit(0))).cast("int")
+
+
+def _selected_medians(values: DataFrame, g: list[str], accuracy: int, few_groups: bool) -> DataFrame:
+    """Medians of large groups, by counting values in ever narrower ranges."""
+    def with_ranges(ranges: DataFrame) -> DataFrame:
+        return values.join(F.broadcast(ranges) if few_groups else ranges, on=g, how="inner")
+
+    half, v = min(8.0 / accuracy, 0.5), F.col(VALUE)
+    band = F.percentile_approx(v, F.array(F.lit(0.5 - half), F.lit(0.5 + half)), accuracy)
+    ranges = materialize(values.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"), band.alias("__q")).select(
+        *g, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi")))
+    middle, after = F.floor((F.col("__n") + 1) / 2), F.floor(F.col("__n") / 2) + 1
+    order = Window.partitionBy(*g).orderBy("__range")
+    known = []
+    while not ranges.isEmpty():
+        counted = with_ranges(ranges).groupBy(*g, "__n", _range_of(v).alias("__range")).agg(
+            F.count(F.lit(1)).alias("__c"), F.min(v).alias("__lo"), F.max(v).alias("__hi"))
+        upto = F.sum("__c").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        found = materialize(counted.withColumns({"__upto": upto, "__next": F.lead("__lo").over(order)})
+                            .filter((F.col("__upto") >= middle) & (F.col("__upto") - F.col("__c") < middle)))
+        # The range ends between the two middle values, or all its values are equal.
+        split = F.col("__upto") < after
+        decided = split | (F.col("__lo") == F.col("__hi"))
+        known.append(found.filter(decided).select(*g, ((F.col("__hi") + F.when(split, F.col("__next")).otherwise(F.col("__hi"))) / 2)
+                                                  .alias("median")))
+        few = found.filter(~decided & (F.col("__c") <= _MOST))
+        inside = with_ranges(few).filter(v.between(F.col("__lo"), F.col("__hi"))).groupBy(*g).agg(
+            F.array_sort(F.collect_list(v)).alias("__v"), F.first("__n").alias("__n"),
+            F.first(F.col("__upto") - F.col("__c")).alias("__before"))
+        at = [F.get("__v", (rank - F.col("__before") - 1).cast("int")) for rank in (middle, after)]
+        known.append(inside.select(*g, ((at[0] + at[1]) / 2).alias("median")))
+        ranges = found.filter(~decided & (F.col("__c") > _MOST)).select(*g, "__n", "__lo", "__hi")
+    return reduce(DataFrame.unionByName, known)
 
 
 def exact_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),

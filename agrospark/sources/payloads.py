@@ -2,7 +2,7 @@
 
 Payloads are JSON text parsed with explicit schemas by ``from_json``. Since
 ``from_json`` reads a truncated document as a struct of nulls, validity is
-checked separately with ``try_parse_json``; a payload that does not parse or
+checked separately with :func:`is_json`; a payload that does not parse or
 lacks the expected path is quarantined with a reason instead of failing the job.
 """
 
@@ -33,6 +33,7 @@ CURRENT_WEATHER_SCHEMA = T.StructType([
     T.StructField("coord", T.StructType([T.StructField("lat", T.StringType())])),
 ])
 
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 
@@ -42,6 +43,21 @@ def json_number(text) -> F.Column:
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
+# A parsed variant holds at most 128 MB, and takes up to about three times the room of a text of short fields.
+_VARIANT_TEXT = 32_000_000
+
+
+def is_json(text) -> F.Column:
+    """Whether a text is a JSON document, of any size. One too long for a variant has to be an object or a list of objects."""
+    t = F.col(text) if isinstance(text, str) else text
+    parsed = F.from_json(t, "_corrupt_record STRING", {
+        **_ANY_LENGTH, "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false"})
+    fits = F.octet_length(t) <= _VARIANT_TEXT
+    return F.when(fits, F.try_parse_json(F.when(fits, t)).isNotNull()).otherwise(
+        F.coalesce(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), F.lit(False)))
+
+
 def mark_quoted_numbers(payload, keys: str = "[^\"]*") -> F.Column:
     """The payload with a mark before every quoted number under ``keys`` (a pattern).
 
@@ -53,7 +69,7 @@ def mark_quoted_numbers(payload, keys: str = "[^\"]*") -> F.Column:
 
 def parsed_weather(payload="payload") -> F.Column:
     """A current-weather body parsed with :data:`CURRENT_WEATHER_SCHEMA`, numbers kept as text."""
-    return F.from_json(mark_quoted_numbers(payload, "(?:temp|humidity|lat)"), CURRENT_WEATHER_SCHEMA)
+    return F.from_json(mark_quoted_numbers(payload, "(?:temp|humidity|lat)"), CURRENT_WEATHER_SCHEMA, _ANY_LENGTH)
 
 
 def parse_daily_payloads(payloads: DataFrame,
@@ -72,9 +88,9 @@ def parse_daily_payloads(payloads: DataFrame,
     so both outputs and every later use share one JSON parse.
     """
     unique = payloads.dropDuplicates(["fetch_id"])
-    parsed = unique.withColumn("__p", F.from_json(mark_quoted_numbers("payload"), DAILY_PAYLOAD_SCHEMA))
+    parsed = unique.withColumn("__p", F.from_json(mark_quoted_numbers("payload"), DAILY_PAYLOAD_SCHEMA, _ANY_LENGTH))
     params = F.col("__p.properties.parameter")
-    reason = (F.when(F.try_parse_json("payload").isNull(), F.lit("unparseable json"))
+    reason = (F.when(~is_json("payload"), F.lit("unparseable json"))
               .when(params.isNull(), F.lit("no properties.parameter")))
     flagged = parsed.select("fetch_id", "site_id", "lat", "fetched_at", "__p", reason.alias("__reason"))
     if persist is not None:
@@ -125,7 +141,7 @@ def response_status(responses: DataFrame) -> DataFrame:
     parsed = responses.dropDuplicates(["device_id", "ts"]).withColumn("weather_body", parsed_weather())
     outcome = (F.when(F.col("status") == -1, F.lit("connection"))
                .when(F.col("status") != 200, F.lit("http"))
-               .when(F.try_parse_json("payload").isNull() | json_number("weather_body.main.temp").isNull(), F.lit("json"))
+               .when(~is_json("payload") | json_number("weather_body.main.temp").isNull(), F.lit("json"))
                .otherwise(F.lit("used")))
     return parsed.withColumn("outcome", outcome)
 

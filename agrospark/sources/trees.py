@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from agrospark.operators.scoring import Node
 from agrospark.session import materialize
+from agrospark.sources.payloads import is_json
 
 NODE_SCHEMA = T.StructType([
     T.StructField("nodeid", T.IntegerType()),
@@ -60,7 +61,7 @@ def parse_nodes(trees: DataFrame, keys=("model", "version", "tree_id"), dump: st
             F.col("n.yes").alias("left"),
             F.col("n.no").alias("right"),
             F.col("n.missing").alias("missing"),
-            (F.try_parse_json("__doc").isNull() | F.col("n.nodeid").isNull()).alias("bad_json")))
+            (~is_json("__doc") | F.col("n.nodeid").isNull()).alias("bad_json")))
         level = parsed.select(*keys, F.explode("n.children").alias("__doc"))
         if levels is not None and k + 1 < levels:
             continue

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from agrospark.operators import telemetry
 from agrospark.operators.scoring import Ensemble, predict_irrigation
 from agrospark.schema import DEVICE_DEFAULT_ETO, DEVICE_DEFAULT_VPD
-from agrospark.sources.payloads import json_number, parse_daily_payloads, parsed_weather
+from agrospark.sources.payloads import is_json, json_number, parse_daily_payloads, parsed_weather
 from agrospark.streaming import state
 from agrospark.streaming.common import (BATCH, append_and_compact, append_batch, compact_log, read_log,
                                          read_newest)
@@ -348,7 +348,7 @@ def fault_events(readings: DataFrame, responses: DataFrame, tanks: DataFrame) ->
     temp = json_number(parsed_weather()["main"]["temp"])
     weather_kind = (F.when(F.col("status") == -1, F.lit("wifi"))
                     .when(F.col("status") != 200, F.lit("http"))
-                    .when(F.try_parse_json("payload").isNull() | temp.isNull(), F.lit("json")))
+                    .when(~is_json("payload") | temp.isNull(), F.lit("json")))
     echo_kind = (F.when(F.col("status") == "timeout", F.lit("echo_timeout"))
                  .when(F.col("status") == "out_of_range", F.lit("echo_range")))
     return (shaped(readings, F.when(F.col("soil_temp") == -999.0, F.lit("probe")), F.col("seq"))

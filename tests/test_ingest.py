@@ -204,3 +204,20 @@ def test_merge_and_clean_matches_sql_apart_from_random_classes(spark, sf001, tmp
     expected = duckdb_over(sf001).execute(sql).df()
     got = ingest.merge_and_clean_sources(spark, sf001).drop("categorie")
     assert_same_rows(got, expected, rel=1e-9, abs_tol=1e-9)
+
+
+def test_documents_of_any_size(spark):
+    """Long texts made up for this test: valid documents, one cut short, and small odd ones."""
+    from agrospark.sources.payloads import is_json, parse_daily_payloads
+    days = '{"properties": {"parameter": {"T2M": {"20250101": 4.5}}}, "messages": ["'
+    size = F.when(F.col("id") == 1, 140_000_000).otherwise(40_000_000)
+    docs = spark.range(1, 3, 1, 2).select(F.col("id").alias("fetch_id"), F.concat(
+        F.lit(days), F.repeat(F.lit("x"), size), F.when(F.col("id") == 1, '"]}').otherwise("")).alias("payload"))
+    rows = docs.select("fetch_id", F.lit(7).cast("bigint").alias("site_id"), F.lit(1.0).alias("lat"),
+                       F.current_timestamp().alias("fetched_at"), "payload")
+    values, quarantine = parse_daily_payloads(rows)
+    assert [(r["fetch_id"], r["value"]) for r in values.collect()] == [(1, 4.5)]
+    assert [(r["fetch_id"], r["reason"]) for r in quarantine.collect()] == [(2, "unparseable json")]
+    odd = ['{"a": 1}', "[]", "5", "null", "", " ", "{", '{"a": 1} x', "{'a': 1}", None]
+    small = spark.createDataFrame([(t,) for t in odd], "t STRING").select(is_json("t")).collect()
+    assert [r[0] for r in small] == [True, True, True, True, False, False, False, True, False, False]

@@ -172,9 +172,11 @@ def test_canonical_columns_and_coercion(spark):
         clean.canonical_columns(raw, {}, required=["soil_temp"])
 
 
-def test_exact_median_on_a_hot_group_and_when_the_band_misses(spark):
+def test_exact_median_on_a_hot_group(spark, monkeypatch):
     import statistics
+    from agrospark.operators import stats
     from agrospark.operators.stats import COLUMN, VALUE, exact_median_long
+    monkeypatch.setattr(stats, "_MOST", 100)
     # One group holds most rows; values repeat, so ties sit on the band edges.
     hot = spark.range(60000).select(F.lit(0).alias("g"), ((F.col("id") * 7919) % 1013).cast("double").alias(VALUE))
     cold = spark.range(300).select((F.col("id") % 30 + 1).alias("g"), (F.col("id") * 1.5).alias(VALUE))
@@ -184,6 +186,6 @@ def test_exact_median_on_a_hot_group_and_when_the_band_misses(spark):
     for r in rows:
         expected.setdefault(r["g"], []).append(r[VALUE])
     expected = {g: statistics.median(v) for g, v in expected.items()}
-    for accuracy, band in ((10000, None), (10, 0.0)):
-        got = {r["g"]: r["median"] for r in exact_median_long(long, ["g", COLUMN], accuracy, band=band).collect()}
+    for accuracy in (10000, 10):
+        got = {r["g"]: r["median"] for r in exact_median_long(long, ["g", COLUMN], accuracy).collect()}
         assert got == expected
