@@ -21,7 +21,7 @@ from agrospark.streaming import state
 from agrospark.streaming.common import (BATCH, append_and_compact, append_batch, compact_log, read_log,
                                          read_newest)
 
-# Output logs are folded into a snapshot every this many micro-batches.
+# So many micro-batches of an output log are folded into one run, and so many runs into a longer one.
 COMPACT_EVERY = 50
 
 READING_SCHEMA = T.StructType([
@@ -153,8 +153,7 @@ def start_satellite_upsert(payloads: DataFrame, out: str) -> StreamingQuery:
         values, quarantine = parse_daily_payloads(batch)
         append_batch(values.select(*VALUE_LOG_SCHEMA.fieldNames()), f"{out}/values", batch_id)
         append_batch(quarantine, f"{out}/quarantine", batch_id)
-        if COMPACT_EVERY and (int(batch_id) + 1) % COMPACT_EVERY == 0:
-            compact_log(batch.sparkSession, f"{out}/values", VALUE_LOG_SCHEMA, [], reduce=_satellite_survivors)
+        compact_log(batch.sparkSession, f"{out}/values", VALUE_LOG_SCHEMA, [], batch_id, COMPACT_EVERY, reduce=_satellite_survivors)
 
     return _start(payloads.writeStream.foreachBatch(write), f"{out}/_checkpoint")
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agrospark.operators import telemetry
 from agrospark.plans import ingest, models, streams
@@ -18,6 +19,7 @@ from agrospark.plans import telemetry as telemetry_jobs
 from agrospark.schema import TABLE_SCHEMAS
 from agrospark.sources.tables import read_table
 from agrospark.streaming import jobs
+from agrospark.streaming.common import append_and_compact, read_newest
 from tests.frames import assert_same_rows
 
 STATIC = ["model_trees", "model_cards"]
@@ -193,6 +195,18 @@ def test_compacted_logs_read_the_same(spark, sf001, split_base, tmp_path, monkey
     assert_same_rows(settings, unsplit.toPandas())
 
 
+def test_a_long_log_is_folded_in_levels(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = str(tmp_path / "log")
+    for batch in range(13):
+        append_and_compact(spark.range(batch % 3, 5).selectExpr("id AS k", f"{batch}L AS v"), log, batch, schema, ["k"], compact_every=3)
+    assert sorted(os.listdir(f"{log}/_compacted")) == ["0-2", "0-8", "3-5", "9-11"]
+    rows = read_newest(spark, log, schema, ["k"]).collect()
+    assert {r["k"]: r["v"] for r in rows} == {0: 12, 1: 12, 2: 12, 3: 12, 4: 12}
+    held = {r[0]: r[1] for r in jobs.read_log(spark, log, schema).groupBy(jobs.BATCH).count().collect()}
+    assert held == {6: 1, 7: 1, 8: 3, 9: 1, 10: 1, 11: 3, 12: 5}  # older rows were folded away
+
+
 def test_compacted_satellite_log_reads_the_same(spark, sf001, split_base, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     split_copy(sf001, split_base, "weather_payloads", 5, order="fetched_at")
