@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -28,17 +29,20 @@ _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd labe
               "strong sub sup time tt u var wbr".split())
 _ARTICLE = {"article", "main"}
 _BESIDE = set("nav header footer aside form menu dialog".split())
-_SCOPES = _ARTICLE | _BESIDE | {"div", "section", "ul", "ol", "table", "body"}
+_CONTAINERS = {"div", "section", "td"}
+_SCOPES = _ARTICLE | _BESIDE | _CONTAINERS | {"ul", "ol", "table", "body"}
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
 # Whole names in class, id and role attributes of parts beside the article; "has-sidebar" is none.
 _BESIDE_NAME = re.compile(
     r"""(?:(?:site|page|main|top|bottom|left|right|primary|secondary|cookie|ad)[-_])?
     (?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|login|menu|nav|navbar|
     navigation|newsletter|notices?|popup|promo\w*|related|search|share|sidebar|signup|social|sponsor\w*|subscribe|widget)
-    (?:[-_](?:area|bar|box|buttons?|container|form|links?|list|menu|posts|section|wrapper))?""", re.I | re.X)
+    (?:[-_](?:area|bar|box|buttons?|container|form|links?|list|menu|posts|section|wrapper))?
+    |(?!(?:has|hide|no|with|without)[-_])(?:[a-z]+[-_])*(?:comments?|replies|reply|respond|reactions)(?:[-_](?:\d+|[a-z]*body|area|author|content|form|
+    item|list|meta|section|text|thread|title|wrapper))*""", re.I | re.X)
 
 # Labelled example pages, made up: a block is place, words, then L if all its words are links, + if it is main text.
-# Places: a article, b beside it (menu, footer, advert, ...), n neither.
+# Places: a article, b beside it (menu, footer, advert, ...), c the container that holds most text of a page, n none of these.
 EXAMPLES = """
 b6L b12 a9+ a60+ a1+ a45+ a80+ b14
 b30L b5L a4+ a2+ a110+ a6L+ a70+ b9 b40L
@@ -52,6 +56,13 @@ n9L n9L n12 n10L n6L n8
 n3L n2 n5L n6+ n55+ n40+ n4L n3
 n50L n40L n60+ n75+ n30L
 b9L n10+ n70+ n50+ n8+ n90+ b60 b8L
+n7L n4L c3+ c60+ c5+ c4+ c7+ c45+ c2+ n3L n10
+n5L n8 c6+ c30+ c3+ c12+ n9L
+c5L c4L c7L c8+ c70+ c4+ c6+ c50+ c3+ c5L c4L c3L
+b4L c2+ c1+ c90+ c1+ c40+ c5L+ c80+ c4+ b20 n5
+n9 c9+ c15+ c25+ c7+ c6+ n6 n4L
+b5L c5+ c5+ c4+ b6
+n12 c3L c2L c30+ c9+ n60 n3L
 a3+
 b5L b8 a1+ b9
 a2+ a4L+ a1+
@@ -64,12 +75,15 @@ b4
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags; place is 1 inside an article, -1 in a part beside it, else 0."""
+    """Text between two block-level tags.
+
+    Place is 1 inside an article, -1 in a part beside it, 0.5 in the container that holds most of a page's other text, else 0.
+    """
 
     text: str
     words: int
     linked: int
-    place: int
+    place: float
 
 
 def _named_beside(attributes: str) -> bool:
@@ -99,7 +113,10 @@ def _is_empty(name: str, attributes: str) -> bool:
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space joined."""
     blocks: list[Block] = []
-    scopes: list[tuple[str, int]] = []
+    containers: list[int] = []  # of each block
+    parents = [0]               # of each container; the page is number 0
+    scopes: list[tuple[str, int, int]] = [("", 0, 0)]
+    open_at: dict[str, list[int]] = defaultdict(list)
     parts: list[str] = []
     linked = at = 0
     in_link = article_seen = False
@@ -108,7 +125,8 @@ def text_blocks(html: str) -> list[Block]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), scopes[-1][1] if scopes else 0))
+            blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), scopes[-1][1]))
+            containers.append(scopes[-1][2])
         parts.clear()
         linked = 0
 
@@ -145,27 +163,49 @@ def text_blocks(html: str) -> list[Block]:
         if name not in _SCOPES:
             continue
         if ends:
-            held = [i for i, (open_name, _) in enumerate(scopes) if open_name == name]
-            if held:
-                del scopes[held[-1]:]
-        else:
-            place = scopes[-1][1] if scopes else 0
-            if name in _ARTICLE:
-                # What holds the page's first article is around it, not beside it; later ones there can be comments.
-                around = name == "main" or not article_seen and not any(n in _BESIDE - {"form"} for n, _ in scopes)
-                if place < 0 and around:
-                    scopes[:] = [(n, max(p, 0)) for n, p in scopes]
-                    place = 0
-                if place == 0:
-                    place = 1
-                    article_seen = True
-            elif name in _BESIDE or name != "body" and _named_beside(tag[4]):
-                place = -1
-            scopes.append((name, place))
+            if open_at[name]:
+                start = open_at[name][-1]
+                for open_name, *_ in scopes[start:]:
+                    open_at[open_name].pop()
+                del scopes[start:]
+            continue
+        place, container = scopes[-1][1:]
+        if name in _ARTICLE:
+            # What holds the page's first article is around it, not beside it; later ones there can be comments.
+            around = name == "main" or not article_seen and not any(open_at[n] for n in _BESIDE - {"form"})
+            if place < 0 and around:
+                scopes[:] = [(n, max(p, 0), c) for n, p, c in scopes]
+                place = 0
+            if place == 0:
+                place = 1
+                article_seen = True
+        elif name in _BESIDE or name != "body" and _named_beside(tag[4]):
+            place = -1
+        if name in _CONTAINERS:
+            parents.append(container)
+            container = len(parents) - 1
+        open_at[name].append(len(scopes))
+        scopes.append((name, place, container))
     if at < len(html):
         add(html[at:])
     close()
-    return blocks
+    return _in_fullest_container(blocks, containers, parents)
+
+
+def _in_fullest_container(blocks: list[Block], containers: list[int], parents: list[int]) -> list[Block]:
+    """Mark the blocks in the container with most unlinked text; text counts half for the container around its own."""
+    text = [0.0] * len(parents)
+    for block, own in zip(blocks, containers):
+        if block.place == 0:
+            text[own] += block.words - block.linked
+            text[parents[own]] += (block.words - block.linked) / 2
+    fullest = text.index(max(text))
+    if fullest == 0:
+        return blocks
+    inside = [False] * len(parents)
+    for i, parent in enumerate(parents):  # containers come after the ones around them
+        inside[i] = i == fullest or inside[parent]
+    return [b._replace(place=0.5) if b.place == 0 and inside[own] else b for b, own in zip(blocks, containers)]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -178,7 +218,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.hstack([places, own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge])])
 
 
-def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
+def fit_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A decision tree by Gini impurity: nested (column, limit, tree up to the limit, tree above it), or a label."""
     if depth == 0 or y.min() == y.max():
         return bool(y.mean() >= 0.5)
@@ -202,8 +242,8 @@ def example_tree(examples: str = EXAMPLES):
     """The tree fitted on labelled example pages."""
     features, labels = [], []
     for page in examples.split("\n"):
-        marks = re.findall(r"([abn])(\d+)(L?)(\+?)", page)
-        blocks = [Block("", int(n), int(n) if link else 0, {"a": 1, "b": -1, "n": 0}[place]) for place, n, link, _ in marks]
+        marks = re.findall(r"([abcn])(\d+)(L?)(\+?)", page)
+        blocks = [Block("", int(n), int(n) if link else 0, {"a": 1, "b": -1, "c": 0.5, "n": 0}[place]) for place, n, link, _ in marks]
         if blocks:
             features.append(block_features(blocks))
             labels += [bool(main) for *_, main in marks]

@@ -156,6 +156,39 @@ def test_names_around_an_article_do_not_hide_it(around):
     assert main_text.extract_main_text(page, main_text.example_tree()) == "The first part. The second part."
 
 
+@pytest.mark.parametrize("comments", ['id="comment-12"', 'class="user-comments"', 'id=comments', 'class="comment-body x"', 'id="respond"'])
+def test_reader_comments_are_left_out(comments):
+    """Comments made up for this test, inside and behind the article."""
+    said = f"<div {comments}><p>{'A reader says a lot here. ' * 9}</p></div>"
+    for page in (f"<article><h1>Title</h1><p>The text.</p>{said}<p>The end.</article>", f"<article><h1>Title</h1><p>The text.<p>The end.</article>{said}"):
+        assert main_text.extract_main_text(page, main_text.example_tree()) == "Title The text. The end."
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div id="content">', "</div>"), ('<div class="post no-comments">', "</div>"), ("<table><tr><td>", "</table>"), ("<div><section>", "</section></div>"),
+    ('<div id="page"><div class="links"><a href="/">Home</a></div><div>', "</div></div>")])
+@pytest.mark.parametrize("apart", [False, True])
+def test_pages_without_an_article_keep_all_their_text(start, end, apart):
+    parts = ["How to plant a tree", "Dig a hole that is twice as wide as the roots and just as deep. " * 4, "You need", "a spade", "some water",
+             "Water it well, every day of the first week, and once a week in dry summers after that. " * 3, "Good luck!"]
+    tags = ["div"] * 7 if apart else ["h1", "p", "p", "li", "li", "p", "p"]
+    text = "".join(f"<{t}>{p}</{t}>" for t, p in zip(tags, parts))
+    menu = "<ul>" + "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(5)) + "</ul>"
+    page = f"<body>{menu}{start}{text}{end}<div>{menu}</div><p>All rights reserved</p></body>"
+    assert main_text.extract_main_text(page, main_text.example_tree()) == " ".join(" ".join(parts).split())
+
+
+def test_deep_nesting_takes_linear_time():
+    from time import process_time
+    tree, took = main_text.example_tree(), []
+    for depth in (20_000, 80_000):
+        page = "<div>" * depth + "<p>The only text of this page lies deep inside of it." + "</div>" * depth
+        begin = process_time()
+        assert main_text.extract_main_text(page, tree).startswith("The only text")
+        took.append(process_time() - begin)
+    assert took[1] < 10 * took[0]
+
+
 @pytest.mark.parametrize("before", [
     '<svg class="icon"/>', "<button>Menu", "<select><option>One<option>Two", "<canvas>None", "<noscript>Off", "<template>Row",
     "<template><template><p>Row</p></template><p>Row</p></template>", "<button><div>Menu</div></button>"])
