@@ -1,9 +1,10 @@
 """Standardization and tree-ensemble scoring, for batch tables and streams alike.
 
 A fitted ensemble is a small, bounded artefact (trees x nodes, independent of
-the data size) that is loaded on the driver once. It scores Arrow batches by leaf
-masks, about three times as fast as generated conditions; only trees too large
-for masks are compiled into nested ``CASE`` expressions.
+the data size). It is loaded on the driver once and compiled into one nested
+``CASE`` expression per tree, so scoring runs inside whole-stage code
+generation on every executor. Ensembles that together outgrow one generated method are
+scored by leaf masks in Arrow batches, with the same numbers.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from agrospark.functions.expr import clip, col
 from agrospark.operators.leaf_masks import LeafMasks, can_mask
 from agrospark.schema import FEATURES, VOLUME_RANGE
 
+# Tree nodes that one generated method holds; Java compiles no method beyond 64 KB.
+GENERATED_NODES = 1600
+
 
 @dataclass
 class Node:
@@ -156,11 +160,15 @@ def with_margin(df: DataFrame, ens: Ensemble, name: str,
 def with_margins(df: DataFrame, ensembles: Mapping[str, Ensemble],
                  inputs: Mapping[str, Column] | None = None) -> DataFrame:
     """Add one margin column per ensemble in one projection."""
-    if all(map(can_mask, ensembles.values())):
+    if sum(map(node_count, ensembles.values())) > GENERATED_NODES and all(map(can_mask, ensembles.values())):
         return _with_masked_margins(df, ensembles, inputs or {})
     return _with_conditions(df, ensembles, inputs)
 
 
+def node_count(ens: Ensemble) -> int:
+    return sum(map(len, ens.trees.values()))
+
+
 def _with_conditions(df: DataFrame, ensembles: Mapping[str, Ensemble], inputs: Mapping[str, Column] | None) -> DataFrame:
     scaled, sql = {}, {}
     for name, ens in ensembles.items():

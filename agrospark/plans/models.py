@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.operators import evaluation, metrics, quality
 from agrospark.operators.evaluation import SCORE_COLUMNS
-from agrospark.operators.scoring import (Ensemble, load_ensembles, predict_irrigation, probability_expr,
-                                         with_margins)
+from agrospark.operators.scoring import (GENERATED_NODES, Ensemble, load_ensembles, node_count, predict_irrigation,
+                                         probability_expr, with_margins)
 from agrospark.schema import FEATURES
 from agrospark.session import run_dir
 from agrospark.sources.bundle import ModelBundle
@@ -92,13 +93,22 @@ def tree_dump_flatten(spark: SparkSession, base: str, out: str | None = None) ->
 
 def ensemble_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Raw margin and probability of every stored model version for every training row."""
-    stored = sorted(ensembles(spark, base).items())
-    names = {f"__margin_{i}": ens for i, (_, ens) in enumerate(stored)}
-    scored = with_margins(read_table(spark, base, "labelled_days").select("site_id", "date", *FEATURES), names)
-    scores = F.array(*(F.struct(F.lit(model).alias("model"), F.lit(version).alias("version"), F.col(name).alias("margin"),
-                                probability_expr(ens, F.col(name)).alias("probability"))
-                       for ((model, version), ens), name in zip(stored, names)))
-    return scored.select("site_id", "date", F.inline(scores)).select("model", "version", "site_id", "date", "margin", "probability")
+    days = read_table(spark, base, "labelled_days")
+    # As many models share a scan as fit into one generated method.
+    scans: list[list[Ensemble]] = [[]]
+    for _, ens in sorted(ensembles(spark, base).items()):
+        if scans[-1] and sum(map(node_count, [*scans[-1], ens])) > GENERATED_NODES:
+            scans.append([])
+        scans[-1].append(ens)
+    return reduce(DataFrame.unionByName, (_margins_by_model(days, group) for group in scans))
+
+
+def _margins_by_model(days: DataFrame, group: list[Ensemble]) -> DataFrame:
+    names = {f"__margin_{i}": ens for i, ens in enumerate(group)}
+    scores = F.array(*(F.struct(F.lit(ens.model).alias("model"), F.lit(ens.version).alias("version"), F.col(name).alias("margin"),
+                                probability_expr(ens, F.col(name)).alias("probability")) for name, ens in names.items()))
+    return with_margins(days, names).select("site_id", "date", F.inline(scores)).select(
+        "model", "version", "site_id", "date", "margin", "probability")
 
 
 def batch_irrigation_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def walked(ens: Ensemble, row) -> float:
 def test_large_models_equal_the_tree_walk(spark, comparison):
     draw = random.Random(7)
     large, small = ensemble(draw, 100, 6, comparison), ensemble(draw, 3, 2, comparison)
-    assert can_mask(large)
+    assert can_mask(large) and scoring.node_count(large) > scoring.GENERATED_NODES
     rows = [tuple(draw.choice(VALUES) for _ in range(3)) for _ in range(2000)]
     days = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
     plan = scoring.with_margins(days, {"one": large, "two": small})
@@ -68,15 +68,14 @@ def test_large_models_equal_the_tree_walk(spark, comparison):
 
 def test_stored_models_score_alike_both_ways(spark, sf001, monkeypatch):
     days = read_table(spark, sf001, "labelled_days")
-    monkeypatch.setattr(scoring, "can_mask", lambda ens: False)
     generated = scoring.predict_irrigation(days, *models.bundle_version(spark, sf001)).toPandas()
-    monkeypatch.undo()
+    monkeypatch.setattr(scoring, "GENERATED_NODES", 0)
     assert_same_rows(scoring.predict_irrigation(days, *models.bundle_version(spark, sf001)), generated, rel=0, abs_tol=0)
 
 
-def test_all_versions_are_scored_in_one_scan(spark, sf001):
+def test_models_share_scans(spark, sf001):
     plan = models.ensemble_scoring(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == 2  # four stored models
 
 
 def test_deep_trees_keep_their_conditions(spark):
