@@ -22,6 +22,11 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
 
 
+def numbered_columns(df: DataFrame) -> DataFrame:
+    """The same rows with columns named c0, c1 and so on, which no column that an operator adds can clash with."""
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+
+
 def attach_by_key(rows: DataFrame, values: DataFrame, key: str, weight: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with one row of ``values`` per ``key``, where keys may be hot.
 
@@ -42,7 +47,7 @@ def if_few(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
-def join_measured(rows: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_measured(rows: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join with a narrow stored table: broadcast when its counted rows are few, else by shuffle."""
     return rows.join(if_few(small), key, how)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import repeat
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrospark.llm.common import id_and_text
+from agrospark.llm.common import id_and_text, numbered_columns
 from agrospark.session import materialize
 
 # Benchmark words in one automaton, which then takes about 200 MB; more words make more automata.
@@ -101,20 +102,30 @@ def _scan(passages: tuple[tuple[str | None, str], ...], window: int, text_at: in
     return run
 
 
+@dataclass(frozen=True)
+class BenchmarkBlocks:
+    """The benchmark's passages as a stored table, read in ``count`` blocks, each small enough for one automaton."""
+
+    passages: DataFrame
+    count: int
+
+    def __iter__(self) -> Iterator[tuple[tuple[str | None, str], ...]]:
+        block = F.pmod(F.xxhash64("item", "words"), F.lit(self.count))
+        for i in range(self.count):
+            yield tuple(sorted(((r["item"], r["words"]) for r in self.passages.where(block == i).collect()), key=str))
+
+
 def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = 13,
-                     block_words: int = BLOCK_WORDS) -> list[tuple[tuple[str | None, str], ...]]:
-    """The benchmark's words in blocks of about ``block_words``, each small enough for one automaton."""
+                     block_words: int = BLOCK_WORDS) -> BenchmarkBlocks:
+    """The benchmark's words in blocks of about ``block_words``; only the block in use leaves the stored table."""
     items = benchmark.select(benchmark[id_col].cast("string").alias("item"),
                              F.coalesce(benchmark[text_col].cast("string"), F.lit("")).alias("text"))
     passages = materialize(items.mapInArrow(_passages(window), "item string, words string, n bigint").distinct())
     total = passages.agg(F.sum("n")).first()[0] or 0
-    count = max(1, -(-total // block_words))
-    block = F.pmod(F.xxhash64("item", "words"), F.lit(count))
-    return [tuple(sorted(((r["item"], r["words"]) for r in passages.where(block == i).collect()), key=str))
-            for i in range(count)]
+    return BenchmarkBlocks(passages, max(1, -(-total // block_words)))
 
 
-def _marked(docs: DataFrame, blocks: list[tuple[tuple[str | None, str], ...]], text_col: str, window: int) -> DataFrame:
+def _marked(docs: DataFrame, blocks: BenchmarkBlocks, text_col: str, window: int) -> DataFrame:
     """``docs`` with the columns of _FOUND behind its own; each block takes one pass over the texts."""
     empty = {part.split()[0]: part.split(" ", 1)[1] for part in _FOUND.split(", ")}
     rows = docs.select("*", *(F.lit(0).cast(kind).alias(name) if kind == "bigint" else F.array().cast(kind).alias(name)
@@ -129,7 +140,7 @@ def _hit_words():
     return F.aggregate("_hits", F.lit(0).cast("bigint"), lambda n, x: n + x["last"] - x["first"] + 1)
 
 
-def benchmark_hits(docs: DataFrame, blocks: list[tuple[tuple[str | None, str], ...]], id_col: str = "doc_id",
+def benchmark_hits(docs: DataFrame, blocks: BenchmarkBlocks, id_col: str = "doc_id",
                    text_col: str = "text", window: int = 13) -> DataFrame:
     """Mark the words of each text that lie in a benchmark window.
 
@@ -146,8 +157,10 @@ def benchmark_hits(docs: DataFrame, blocks: list[tuple[tuple[str | None, str], .
         F.col("_spans").alias("spans"))
 
 
-def drop_contaminated(docs: DataFrame, blocks: list[tuple[tuple[str | None, str], ...]], text_col: str = "text",
+def drop_contaminated(docs: DataFrame, blocks: BenchmarkBlocks, text_col: str = "text",
                       window: int = 13, percent: int = 5) -> DataFrame:
     """Rows of ``docs`` without those whose benchmark words are at least ``percent`` % of all their words."""
-    marked = _marked(docs, blocks, text_col, window)
-    return marked.where((_hit_words() == 0) | (100 * _hit_words() < percent * F.col("_n_words"))).select(docs.columns)
+    plain = numbered_columns(docs)
+    marked = _marked(plain, blocks, plain.columns[docs.columns.index(text_col)], window)
+    kept = marked.where((_hit_words() == 0) | (100 * _hit_words() < percent * F.col("_n_words")))
+    return kept.select(plain.columns).toDF(*docs.columns)

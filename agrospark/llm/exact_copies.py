@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrospark.llm.common import attach_by_key, id_and_text, if_few
+from agrospark.llm.common import attach_by_key, id_and_text, if_few, numbered_columns
 from agrospark.session import materialize
 
 RUN_SCHEMA = "run int, digest binary, best bigint, n bigint"
@@ -93,16 +93,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """Rows of ``docs`` with one row for each distinct text, also where whole rows are repeated."""
     found = materialize(exact_copies(docs, id_col, text_col, keep).select("doc_id", "kept", "text_sha256"))
-    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"))
     repeated = found.where("kept").groupBy("text_sha256").count().where("count > 1").select(
-        F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(F.coalesce(docs[text_col], F.lit("")).cast("binary"), 256)
+        F.col("text_sha256").alias("digest"))
     dropped, repeated = materialize(dropped), materialize(repeated)
-    rows = docs.withColumn("_text_digest", digest)
-    rows = rows.join(if_few(dropped), rows[id_col].eqNullSafe(dropped["_id"]) & (F.col("_text_digest") == F.col("_digest")),
-                     "left_anti")
+    plain = numbered_columns(docs)
+    own_id, text = (plain.columns[docs.columns.index(c)] for c in (id_col, text_col))
+    rows = plain.withColumn("own_digest", F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
+    same_text = F.col("own_digest") == F.col("digest")
+    rows = rows.join(if_few(dropped), F.col(own_id).eqNullSafe(F.col("id")) & same_text, "left_anti")
     if not repeated.isEmpty():
-        twice = F.col("_text_digest") == F.col("_digest")
-        rows = rows.join(if_few(repeated), twice, "left_anti").unionByName(
-            rows.join(if_few(repeated), twice, "left_semi").dropDuplicates(["_text_digest"]))
-    return rows.select(docs.columns)
+        rows = rows.join(if_few(repeated), same_text, "left_anti").unionByName(
+            rows.join(if_few(repeated), same_text, "left_semi").dropDuplicates(["own_digest"]))
+    return rows.select(plain.columns).toDF(*docs.columns)

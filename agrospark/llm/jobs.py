@@ -59,7 +59,7 @@ def shard_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     rows = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
-    grown = shards.shard_of(F.col("doc_id"), shards.even_tree(SHARDS + 1))["shard"]
+    grown = shards.shard_of(F.col("doc_id"), shards.even_tree(SHARDS + 1))
     return shards.place_rows(rows, shards.even_tree(SHARDS)).withColumn("grown_shard", grown)
 
 

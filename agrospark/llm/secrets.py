@@ -84,9 +84,8 @@ def _postings(texts: DataFrame, grams: list[str]) -> DataFrame:
     return texts.select("doc_id", F.explode(present).alias("gram"))
 
 
-def _candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Ids of texts that can match, with one boolean column per rule that has mandatory trigrams."""
-    queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
+def _candidates(texts: DataFrame, queries: dict[str, list[set[frozenset[str]]]]) -> DataFrame:
+    """Ids of texts that can match, with one boolean column for each rule's trigram query."""
     grams = sorted({g for q in queries.values() for any_of in q for all_of in any_of for g in all_of})
     index = materialize(_postings(texts.where("doc_id is not null"), grams).distinct())
     number = {g: i for i, g in enumerate(grams)}
@@ -131,7 +130,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(docs[id_col].cast("bigint").alias("doc_id"),
                         F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
-    found = join_measured(texts, materialize(_candidates(texts, rules)), "doc_id", "left")
+    queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
+    found = join_measured(texts, materialize(_candidates(texts, queries)), "doc_id", "left") if queries else texts
     columns = {}
     for rule in rules:
         may = F.col("doc_id").isNull() | F.col(f"may_{rule.kind}") if f"may_{rule.kind}" in found.columns else F.lit(True)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrospark.llm.common import join_measured, numbered_columns
+from agrospark.session import materialize
+
 # Ranges in which the rows of a shard are numbered side by side.
 SLOT_RANGES = 4096
 
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree; ``number`` also names its draws, so it never changes."""
+    """A leaf of the tree; its region, rack and number name its draws, so they never change."""
 
     region: int
     rack: int
@@ -27,30 +29,34 @@ def even_tree(shards: int, per_rack: int = 4, racks: int = 2) -> list[Shard]:
     return [Shard(i // (per_rack * racks), i // per_rack, i) for i in range(shards)]
 
 
-def _first(draws: list[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
-
-
 def shard_of(key: Column, tree: list[Shard]) -> Column:
-    """The shard a key descends to: struct (draw, region, rack, shard).
+    """Number of the shard that a key descends to.
 
-    Each shard draws an exponential time from the key and its number, faster with a higher weight. A rack's
-    draw is the earliest of its shards' and a region's the earliest of its racks'; such a minimum is again an
-    exponential draw with the summed weight. The descent takes the earliest region, then rack,
-    then shard. Raising a weight or adding a shard makes only its own subtree's draws earlier, so rows
-    move into that subtree alone, and a lower weight moves rows only out of it.
+    At each level the children of the node reached so far draw exponential times from the key and their place in
+    the tree, faster with a higher summed weight, and the earliest one wins. Draws of other nodes have no part in it,
+    so weight that moves between two shards of a rack moves rows inside that rack alone, and a new region takes
+    rows from the others without moving any among them.
     """
-    def draw(shard: Shard) -> Column:
-        unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard.number)), 11) + 1) / F.lit(2.0**53)
-        return F.struct((-F.log(unit) / F.lit(shard.weight)).alias("draw"), F.lit(shard.region).alias("region"),
-                        F.lit(shard.rack).alias("rack"), F.lit(shard.number).alias("shard"))
-
-    live = sorted((s for s in tree if s.weight > 0), key=lambda s: (s.region, s.rack, s.number))
+    def descend(shards: list[Shard], path: tuple[int, ...]) -> Column:
+        if len(path) == 3:
+            return F.lit(path[-1])
+        level = ("region", "rack", "number")[len(path)]
+        names = sorted({getattr(s, level) for s in shards})
+        below = {n: [s for s in shards if getattr(s, level) == n] for n in names}
+        reached = [descend(below[n], (*path, n)) for n in names]
+        if len(names) == 1:
+            return reached[0]
+        draws = []
+        for n, shard in zip(names, reached):
+            unit = (F.shiftrightunsigned(F.xxhash64(key, *map(F.lit, (*path, n))), 11) + 1) / F.lit(2.0**53)
+            time = -F.log(unit) / F.lit(float(sum(s.weight for s in below[n])))
+            draws.append(F.struct(time.alias("time"), F.lit(n).alias("node"), shard.alias("shard")))
+        return F.least(*draws)["shard"]
+
+    live = [s for s in tree if s.weight > 0]
     if not live:
         raise ValueError("the tree has no shard with a weight")
-    regions = [_first([_first([draw(s) for s in rack]) for _, rack in groupby(region, lambda s: s.rack)])
-               for _, region in groupby(live, lambda s: s.region)]
-    return _first(regions)
+    return descend(live, ())
 
 
 def place_rows(rows: DataFrame, tree: list[Shard], id_col: str = "doc_id") -> DataFrame:
@@ -60,17 +66,13 @@ def place_rows(rows: DataFrame, tree: list[Shard], id_col: str = "doc_id") -> Da
     ranges; each range is numbered on its own and starts behind the rows of the ranges before it, so no task
     numbers a whole shard. An empty table stays empty. ``rows`` must not have columns named shard or slot.
     """
-    def placed(df: DataFrame) -> DataFrame:
-        key = df[id_col]
-        return df.withColumns({"shard": shard_of(key, tree)["shard"],
-                               "_range": F.pmod(F.xxhash64(key, F.lit("slot")), F.lit(SLOT_RANGES)).cast("int")})
-
-    counts = placed(rows.select(id_col)).groupBy("shard", "_range").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("shard", "_range").orderBy(id_col)
-    # One row per shard and range at most, whatever the size of the table.
-    return (placed(rows).withColumn("_at", F.row_number().over(within))
-            .join(F.broadcast(offsets), ["shard", "_range"])
-            .withColumn("slot", (F.col("_before") + F.col("_at") - 1).cast("bigint"))
-            .select(*rows.columns, "shard", "slot"))
+    plain = numbered_columns(rows)
+    key = F.col(plain.columns[rows.columns.index(id_col)])
+    place = {"shard": shard_of(key, tree), "range": F.pmod(F.xxhash64(key, F.lit("slot")), F.lit(SLOT_RANGES)).cast("int")}
+    counts = plain.select(*(c.alias(n) for n, c in place.items())).groupBy("shard", "range").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(counts.select("shard", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
+    within = Window.partitionBy("shard", "range").orderBy(key)
+    return (join_measured(plain.withColumns(place).withColumn("at", F.row_number().over(within)), offsets, ["shard", "range"])
+            .select(*(F.col(c).alias(name) for c, name in zip(plain.columns, rows.columns)), "shard",
+                    (F.col("before") + F.col("at") - 1).cast("bigint").alias("slot")))

@@ -38,28 +38,24 @@ def maximal_segments(places: list[int], scores: list[float], step: float) -> lis
     ``places`` are the positions of words with a positive score, all others score -step. Each result is (first
     word, last word, score); segments do not overlap, and none can be lengthened or cut to score higher.
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum up to the last
+    # First and last word, sum before and after, and place of the nearest earlier segment that starts lower.
+    stack: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place, score in zip(places, scores):
         total -= step * (place - at)
         first, left = place, total
         total += score - step
         at = place + 1
-        right = total
-        while stack:
-            if stack[-1][2] >= left:
-                # A segment that starts no lower can't begin a longer one; look further back.
-                k = len(stack) - 1
-                while k >= 0 and stack[k][2] >= left:
-                    k -= 1
-            else:
-                k = len(stack) - 1
-            if k < 0 or stack[k][3] >= right:
-                break
-            first, left = stack[k][0], stack[k][2]
+        # Only a segment that starts lower can begin a longer one; the links pass over all others.
+        k = len(stack) - 1
+        while k >= 0 and stack[k][2] >= left:
+            k = stack[k][4]
+        while k >= 0 and stack[k][3] < total:
+            first, _, left, _, lower = stack[k]
             del stack[k:]
-        stack.append((first, place, left, right))
-    return [(a, b, right - left) for a, b, left, right in stack if right > left]
+            k = lower
+        stack.append((first, place, left, total, k))
+    return [(a, b, right - left) for a, b, left, right, _ in stack if right > left]
 
 
 @dataclass

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from agrospark.llm.common import connected_components
 from agrospark.llm.exact_copies import drop_copies, exact_copies
@@ -80,7 +81,8 @@ def test_repeated_rows_and_null_ids(spark):
     assert all(r["keep_id"] == 1 and r["group_size"] == 3 for r in found if r["text_sha256"] == hashlib.sha256(b"a").hexdigest())
     left = sorted((r["text"] or "", r["doc_id"]) for r in drop_copies(docs).collect())
     assert left == [("", 3), ("a", 1), ("b", 2), ("c", 2), ("d", None)]
-    assert drop_copies(docs).columns == docs.columns
+    odd = docs.withColumns({"digest": F.lit("x"), "own_digest": F.lit(1), "id": F.lit(2)})
+    assert drop_copies(odd).columns == odd.columns and drop_copies(odd).count() == 5
 
 
 def test_near_copies_match_all_pairs(spark):

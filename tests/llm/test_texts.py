@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -35,7 +36,7 @@ def test_benchmark_windows_against_brute_force(spark, block_words):
     texts += [f"{' '.join(words(n))} ({t.upper()})! {' '.join(words(n))}" for n in (0, 8, 90) for _, t in items if t]
     table = spark.createDataFrame([(i, t, 0) for i, t in items], "item_id bigint, text string, item int")
     blocks = contamination.benchmark_blocks(table, block_words=block_words)
-    assert len(blocks) > 1 or block_words > 10
+    assert blocks.count > 1 or block_words > 10
     docs = docs_of(spark, texts)
     found = {r["doc_id"]: r for r in contamination.benchmark_hits(docs, blocks).collect()}
     assert len(found) == len(texts)
@@ -55,7 +56,7 @@ def test_benchmark_windows_against_brute_force(spark, block_words):
         assert marked == [own[i] for i in sorted(hit)]
         if not hit or 20 * len(hit) < len(own):
             clean.add(doc_id)
-    left = contamination.drop_contaminated(docs, blocks)
+    left = contamination.drop_contaminated(docs.withColumnRenamed("n_words", "_hits"), blocks).withColumnRenamed("_hits", "n_words")
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == clean
 
 
@@ -69,7 +70,7 @@ def test_trigram_queries_of_the_rules():
     queries = {r.kind: secrets.trigram_query(r.pattern) for r in secrets.RULES}
     assert queries["hex"] == [] and queries["access"] == [{frozenset({"aki", "kia"})}]
     assert frozenset({"tok", "oke", "ken"}) in queries["assign"][0] and len(queries["assign"]) == 1
-    assert secrets.trigram_query("ab?cd+xyz") == [{frozenset({"xyz"})}] or secrets.trigram_query("ab?cd+xyz")
+    assert secrets.trigram_query("ab?cd+xyz") == [{frozenset({"xyz"})}]
 
 
 def test_secrets_against_brute_force(spark):
@@ -89,6 +90,12 @@ def test_secrets_against_brute_force(spark):
         assert [tuple(s) for s in found[doc_id]] == expected, text
 
 
+def test_rules_without_trigrams_search_every_text(spark):
+    digits = (secrets.Rule("digits", "[0-9]+", 0, 3),)
+    found = secrets.find_secrets(docs_of(spark, ["ab 12 345", None]), rules=digits).orderBy("doc_id").collect()
+    assert [[tuple(x) for x in r["secrets"]] for r in found] == [[(6, 0, 9)], []]
+
+
 def test_secret_scan_runs_without_python(spark):
     plan = secrets.find_secrets(docs_of(spark, ["a"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan.replace("ArrowEval", "Arrow")
@@ -115,6 +122,15 @@ def test_segments_match_the_recursive_definition():
         assert [(a, b, round(s, 6)) for a, b, s in got] == [(a, b, round(s, 6)) for a, b, s in expected]
 
 
+def test_segment_search_takes_linear_time():
+    def seconds(words):
+        # Ever lower sums keep all segments open, which is the costliest case.
+        start = time.process_time()
+        assert len(toxicity.maximal_segments(list(range(0, 10 * words, 10)), [2.0] * words, 0.5)) == words
+        return time.process_time() - start
+    assert seconds(400_000) < 20 * max(seconds(40_000), 0.02)
+
+
 def test_toxicity_on_held_out_documents(spark):
     scored = jobs.toxicity_scores(spark, f"{data_root()}/sf0.1")
     labels = spark.read.parquet(f"{data_root()}/sf0.1/labels.parquet")
@@ -207,23 +223,34 @@ def test_article_text_of_sample_pages(spark):
         assert found[row["page_id"]] == " ".join(p for p in parts if p)
 
 
-def test_shards_follow_weights_and_move_only_into_what_grows(spark):
+def test_shards_follow_weights_and_move_only_where_weights_change(spark):
     ids = spark.range(40_000).withColumnRenamed("id", "doc_id")
     tree = shards.even_tree(16)
-    heavier = [shards.Shard(s.region, s.rack, s.number, 3.0 if s.number == 5 else s.weight) for s in tree]
-    key = F.col("doc_id")
-    rows = ids.select(*(shards.shard_of(key, t)["shard"].alias(n) for n, t in
-                        (("a", tree), ("b", shards.even_tree(17)), ("c", heavier), ("d", tree[:-1])))).collect()
-    assert all(r["a"] == r["b"] or r["b"] == 16 for r in rows)
-    assert all(r["a"] == r["c"] or r["c"] == 5 for r in rows)
-    assert all(r["a"] == r["d"] or r["a"] == 15 for r in rows)
-    counts, weighted = Counter(r["a"] for r in rows), Counter(r["c"] for r in rows)
+    place = {s.number: (s.region, s.rack, s.number) for s in shards.even_tree(17)}
+
+    def weighted(weights):
+        return [shards.Shard(s.region, s.rack, s.number, weights.get(s.number, 1.0)) for s in tree]
+    trees = {"a": tree, "grown": shards.even_tree(17), "heavier": weighted({5: 3.0}), "shifted": weighted({4: 0.5, 5: 1.5}),
+             "without": tree[:-1]}
+    rows = ids.select(*(shards.shard_of(F.col("doc_id"), t).alias(n) for n, t in trees.items())).collect()
+    assert all(r["a"] == r["grown"] or r["grown"] == 16 for r in rows)
+    # Shards 4 to 7 are one rack: weight that moves inside it moves rows inside it, and only from 4 or into 5.
+    assert all(r["a"] == r["shifted"] or place[r["a"]][:2] == place[r["shifted"]][:2] == (0, 1) for r in rows)
+    assert all(r["a"] == r["shifted"] or r["a"] == 4 or r["shifted"] == 5 for r in rows)
+    assert any(r["a"] != r["shifted"] for r in rows)
+    for r in rows:
+        # At the first level where the two paths part, the heavier tree leads into the node that grew, the smaller one out.
+        for new, old, changed in (("heavier", "a", 5), ("a", "without", 15)):
+            parted = next((i for i in range(3) if place[r[new]][i] != place[r[old]][i]), None)
+            assert parted is None or place[r[new]][parted] == place[changed][parted]
+    counts, heavier = Counter(r["a"] for r in rows), Counter(r["heavier"] for r in rows)
     assert len(counts) == 16 and all(abs(n - 2500) < 250 for n in counts.values())
-    assert abs(weighted[5] - 40_000 * 3 / 18) < 400
+    assert abs(heavier[5] - 40_000 * 3 / 18) < 400
 
 
 def test_slots_have_no_gaps(spark):
-    rows = spark.createDataFrame([(i % 700 if i % 11 else None, "x") for i in range(3000)], "doc_id bigint, draw string")
+    rows = spark.createDataFrame([(i % 700 if i % 11 else None, "x") for i in range(3000)], "doc_id bigint, range string")
+    rows = rows.withColumns({"before": F.lit(1), "at": F.lit("y"), "c0": F.lit(2)})
     placed = shards.place_rows(rows, shards.even_tree(5)).collect()
     slots = {}
     for r in placed:
