@@ -151,6 +151,16 @@ def margin_sql(ens: Ensemble, z: Sequence[str]) -> str:
     return " + ".join(parts)
 
 
+def leaf_values(df: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
+    """Add, for each ensemble, the array of the leaf values that a row reaches, in order of tree_id."""
+    scaled, arrays = {}, {}
+    for name, ens in ensembles.items():
+        z = [f"__z_{name}_{i}" for i in range(len(ens.features))]
+        scaled |= dict(zip(z, scaled_inputs(ens)))
+        arrays[name] = F.expr("array(" + ", ".join(tree_sql(ens.trees[t], z, ens.comparison) for t in sorted(ens.trees)) + ")")
+    return df.withColumns(scaled).withColumns(arrays).drop(*scaled)
+
+
 def with_margin(df: DataFrame, ens: Ensemble, name: str,
                 inputs: Mapping[str, Column] | None = None) -> DataFrame:
     """Add the ensemble's margin as ``name``."""
@@ -210,12 +220,17 @@ def predict_irrigation(df: DataFrame, classifier: Ensemble | None, regressor: En
     Volume is 0 when OFF and the raw regressor output clipped to [0, 15]
     otherwise. Without a classifier the volume is only clipped.
     """
-    clipped = clip(F.col("raw_volume"), VOLUME_RANGE[0], VOLUME_RANGE[1])
     if classifier is None:
+        clipped = clip(F.col("raw_volume"), VOLUME_RANGE[0], VOLUME_RANGE[1])
         return with_margin(df, regressor, "raw_volume", inputs).withColumns({"pump_status_pred": F.lit(None).cast("int"),
                                 "confidence": F.lit(None).cast("double"),
                                 "irrigation_volume_pred": clipped})
-    out = with_margins(df, {"raw_volume": regressor, "__margin": classifier}, inputs)
+    return decide(with_margins(df, {"raw_volume": regressor, "__margin": classifier}, inputs), classifier)
+
+
+def decide(out: DataFrame, classifier: Ensemble) -> DataFrame:
+    """Decision, confidence and volume from the columns ``__margin`` (of ``classifier``) and ``raw_volume``."""
+    clipped = clip(F.col("raw_volume"), VOLUME_RANGE[0], VOLUME_RANGE[1])
     out = out.withColumn("__p", probability_expr(classifier, F.col("__margin"))).drop("__margin")
     on = F.col("__p") >= 0.5
     return out.withColumns({

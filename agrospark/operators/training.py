@@ -45,21 +45,28 @@ def feature_medians(df: DataFrame) -> dict[str, float]:
     return {f: float(int(m)) if f == "categorie" else m for f, m in found.items() if m is not None}
 
 
+def typed_days(df: DataFrame) -> DataFrame:
+    """Training rows under the standard column names and types."""
+    checked = clean.canonical_columns(df, required=[*FEATURES, "pump_status", "irrigation_volume"])
+    return clean.coerce_types(checked, int_cols=["categorie", "pump_status"],
+                              double_cols=[f for f in FEATURES if f != "categorie"] + ["irrigation_volume"])
+
+
+def with_labels(df: DataFrame) -> DataFrame:
+    """Rows with both labels; the volume of OFF rows is 0."""
+    labelled = df.dropna(subset=["pump_status", "irrigation_volume"]).filter(F.col("pump_status").isin(0, 1))
+    return labelled.withColumn(
+        "irrigation_volume", F.when(F.col("pump_status") == 0, F.lit(0.0)).otherwise(F.col("irrigation_volume")))
+
+
 def clean_for_training(df: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Impute features with whole-table medians, drop rows without labels, zero OFF volumes.
 
     Returns the rows and the medians. Raises when either class is absent afterwards.
     """
-    labels = ["pump_status", "irrigation_volume"]
-    checked = clean.canonical_columns(df, required=[*FEATURES, *labels])
-    typed = clean.coerce_types(checked, int_cols=["categorie", "pump_status"],
-                               double_cols=[f for f in FEATURES if f != "categorie"] + ["irrigation_volume"])
+    typed = typed_days(df)
     medians = feature_medians(typed)
-    imputed = typed.fillna(medians) if medians else typed
-    labelled = imputed.dropna(subset=["pump_status", "irrigation_volume"])
-    labelled = labelled.filter(F.col("pump_status").isin(0, 1))
-    fixed = labelled.withColumn(
-        "irrigation_volume", F.when(F.col("pump_status") == 0, F.lit(0.0)).otherwise(F.col("irrigation_volume")))
+    fixed = with_labels(typed.fillna(medians) if medians else typed)
     counts = fixed.agg(F.count_if(F.col("pump_status") == 0).alias("off"),
                        F.count_if(F.col("pump_status") == 1).alias("on")).first()
     if not counts["off"] or not counts["on"]:

@@ -12,7 +12,7 @@ from agrospark.operators.ordered import carry_last, previous_value
 from agrospark.operators.scoring import predict_irrigation
 from agrospark.plans import ingest
 from agrospark.plans.models import bundle_version
-from agrospark.plans.streams import run_device_decisions
+from agrospark.plans.streams import daily_water_usage, run_device_decisions
 from agrospark.plans.telemetry import current_weather, sensor_calibration
 from agrospark.schema import CROP_CLASSES, FEATURES, INPUT_RANGES, SATELLITE_PARAMETERS
 from agrospark.session import materialize, run_dir
@@ -135,6 +135,22 @@ def controller_day_plan(spark: SparkSession, base: str) -> DataFrame:
         "surface_m2", (F.col("made.irrigation_volume_pred") * F.col("surface_m2")).alias("litres"))
 
 
+def compare_litres(fixed: DataFrame, own: DataFrame) -> DataFrame:
+    """Per controller, litres of two tables (device_id, day, litres) over the days on which both have a value."""
+    both = (fixed.select("device_id", "day", F.col("litres").alias("fixed")).dropna(subset=["fixed"])
+            .join(own.select("device_id", "day", F.col("litres").alias("own")).dropna(subset=["own"]), ["device_id", "day"]))
+    return both.groupBy("device_id").agg(
+        F.count("*").alias("days"), F.sum("fixed").alias("fixed_litres"), F.sum("own").alias("own_litres"),
+        (F.sum("fixed") - F.sum("own")).alias("excess_litres"),
+        F.count_if((F.col("fixed") > 0) & (F.col("own") == 0)).alias("wasted_days"),
+        F.count_if((F.col("fixed") == 0) & (F.col("own") > 0)).alias("missed_days"))
+
+
+def fixed_weather_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Water each controller wastes or withholds because it decides with constant weather instead of the day's own."""
+    return compare_litres(daily_water_usage(spark, base), controller_day_plan(spark, base))
+
+
 def watering_events(decisions: DataFrame) -> DataFrame:
     """Unbroken runs of watering readings per controller, in order of time and message number.
 

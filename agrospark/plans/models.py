@@ -6,12 +6,12 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.operators import evaluation, metrics, quality
 from agrospark.operators.evaluation import SCORE_COLUMNS
-from agrospark.operators.scoring import (GENERATED_NODES, Ensemble, load_ensembles, node_count, predict_irrigation,
+from agrospark.operators.scoring import (GENERATED_NODES, Ensemble, decide, leaf_values, load_ensembles, node_count, predict_irrigation,
                                          probability_expr, with_margins)
 from agrospark.schema import FEATURES
 from agrospark.session import run_dir
@@ -168,6 +168,39 @@ def score_scenarios(spark: SparkSession, base: str) -> DataFrame:
                          "class_kc", "tags")
 
 
+def model_size_tradeoff(spark: SparkSession, base: str) -> DataFrame:
+    """Size and decision quality of the version-1 models cut to their first 1, 2, 3 and more trees.
+
+    Every labelled day passes the trees once; its leaf values are summed up for each number of trees kept.
+    """
+    clf, reg = bundle_version(spark, base)
+    most = max(len(clf.trees), len(reg.trees))
+    sizes = []
+    for k in range(1, most + 1):
+        kept = [ens.trees[t] for ens in (clf, reg) for t in sorted(ens.trees)[:k]]
+        sizes.append((k, sum(map(len, kept)), 2 * len(kept)))
+    days = read_table(spark, base, "labelled_days").filter(F.col("pump_status").isin(0, 1) & F.col("irrigation_volume").isNotNull())
+    leaves = leaf_values(days, {"clf": clf, "reg": reg}).select("pump_status", "irrigation_volume", "clf", "reg")
+
+    def margin(name: str, ens: Ensemble, trees) -> Column:
+        return F.aggregate(F.slice(name, F.lit(1), trees), F.lit(ens.base_margin), lambda total, leaf: total + leaf)
+    whole = leaves.withColumns({"__margin": margin("clf", clf, F.lit(most)), "raw_volume": F.lit(0.0)})
+    whole = decide(whole, clf).withColumnRenamed("pump_status_pred", "whole_pred")
+    cut = whole.drop("confidence", "irrigation_volume_pred").withColumn(
+        "trees_per_model", F.explode(F.sequence(F.lit(1), F.lit(most))))
+    scored = decide(cut.withColumns({"__margin": margin("clf", clf, F.col("trees_per_model")),
+                                     "raw_volume": margin("reg", reg, F.col("trees_per_model"))}), clf)
+    error = F.col("irrigation_volume") - F.col("irrigation_volume_pred")
+    quality = scored.groupBy("trees_per_model").agg(
+        F.count_if(F.col("pump_status_pred") != F.col("whole_pred")).alias("changed"),
+        F.avg((F.col("pump_status") == F.col("pump_status_pred")).cast("double")).alias("accuracy"),
+        F.sqrt(F.avg(error * error)).alias("rmse"))
+    return (spark.createDataFrame(sizes, "trees_per_model INT, nodes BIGINT, memory_kb INT")
+            .join(F.broadcast(quality), "trees_per_model", "left")
+            .select("trees_per_model", "nodes", "memory_kb", F.coalesce("changed", F.lit(0)).alias("changed_decisions"),
+                    "accuracy", "rmse"))
+
+
 def model_bundle_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Save the version-1 models as one bundle, reload it, and compare scores on every row."""
     clf, reg = bundle_version(spark, base, 1)

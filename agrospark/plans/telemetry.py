@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.functions.expr import utc_date
 from agrospark.operators import telemetry
 from agrospark.operators.ordered import previous_value
-from agrospark.session import run_dir
+from agrospark.session import materialize, run_dir
 from agrospark.sources.payloads import parse_current_weather, response_status
 from agrospark.sources.tables import read_table
 
@@ -77,6 +77,32 @@ def tank_interlock_replay(spark: SparkSession, base: str) -> DataFrame:
     return out.select("device_id", "seq", "ts", "motor1", "motor2")
 
 
+def tank_motor_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Per tank controller and UTC day: seconds observed, seconds each motor ran, and how often it started.
+
+    A motor state holds until the device's next reading, and time across midnight is split between the days.
+    """
+    states = telemetry.motor_states(_distinct(spark, base, "tank_readings")).select(
+        "device_id", "seq", "ts", F.struct("ts", "motor1", "motor2").alias("state"))
+    pairs = previous_value(materialize(states), ["device_id"], ["ts", "seq"], "state", telemetry.hour_chunk("ts"), "was")
+    begin, last_day = F.coalesce("was.ts", "ts"), utc_date("ts")
+    days = pairs.select("device_id", "was", "state", F.explode(F.sequence(utc_date(begin), last_day)).alias("day"))
+    midnight = F.unix_micros(F.col("day").cast("timestamp"))
+    from_us = F.greatest(F.unix_micros(F.coalesce("was.ts", "state.ts")), midnight)
+    to_us = F.least(F.unix_micros("state.ts"), midnight + F.lit(86_400_000_000))
+    parts = days.withColumns({"us": to_us - from_us, "ends": F.col("day") == utc_date("state.ts")})
+
+    def seconds(used) -> Column:
+        return F.coalesce(F.sum(F.when(used, F.col("us"))), F.lit(0)) / F.lit(1e6)
+
+    def starts(motor: str) -> Column:
+        return F.count_if(F.col("ends") & (F.col(f"state.{motor}") == 1) & (F.coalesce(f"was.{motor}", F.lit(0)) == 0))
+    return parts.groupBy("device_id", "day").agg(
+        seconds(F.lit(True)).alias("observed_s"), seconds(F.col("was.motor1") == 1).alias("motor1_s"),
+        seconds(F.col("was.motor2") == 1).alias("motor2_s"), starts("motor1").alias("motor1_starts"),
+        starts("motor2").alias("motor2_starts"))
+
+
 def controller_silence(spark: SparkSession, base: str, min_hours: float = 2.0) -> DataFrame:
     """Gaps longer than ``min_hours`` between consecutive fresh readings of each controller.
 

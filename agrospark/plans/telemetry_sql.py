@@ -44,6 +44,24 @@ SELECT device_id, seq, ts,
 FROM m
 """
 
+TANK_MOTOR_HOURS_SQL = f"""
+WITH replay AS ({MOTOR_REPLAY_SQL}), p AS (
+  SELECT *, lag(ts) OVER w AS since, coalesce(lag(motor1) OVER w, 0) AS was1, coalesce(lag(motor2) OVER w, 0) AS was2
+  FROM replay WINDOW w AS (PARTITION BY device_id ORDER BY ts, seq)
+), d AS (
+  SELECT *, CAST(unnest(generate_series(date_trunc('day', coalesce(since, ts)), date_trunc('day', ts), INTERVAL 1 DAY)) AS DATE)
+            AS day
+  FROM p
+), t AS (
+  SELECT *, (epoch_us(least(ts, day + INTERVAL 1 DAY)) - epoch_us(greatest(coalesce(since, ts), day::TIMESTAMP))) / 1e6 AS s
+  FROM d
+)
+SELECT device_id, day, sum(s) AS observed_s, sum(s * was1) AS motor1_s, sum(s * was2) AS motor2_s,
+       count(*) FILTER (motor1 = 1 AND was1 = 0 AND day = ts::DATE) AS motor1_starts,
+       count(*) FILTER (motor2 = 1 AND was2 = 0 AND day = ts::DATE) AS motor2_starts
+FROM t GROUP BY ALL
+"""
+
 _WEATHER = """
 wr AS (SELECT DISTINCT device_id, ts, status, payload FROM weather_responses),
 wp AS (SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j FROM wr WHERE status = 200),

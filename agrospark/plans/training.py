@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.operators import metrics, training
+from agrospark.operators.boosting import BoostParams, fit_boosted_trees
+from agrospark.operators.sampling import stratified_split
 from agrospark.operators.scoring import Ensemble, predict_irrigation
 from agrospark.plans import ingest
 from agrospark.plans.models import SCORE_COLUMNS, bundle_version
@@ -114,6 +116,7 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 CLASS_METRICS = ["accuracy", "precision", "recall", "f1"]
 VOLUME_METRICS = ["r2", "mae", "rmse"]
+QUALITY = [*(("pump_status", m) for m in CLASS_METRICS), *(("irrigation_volume", m) for m in VOLUME_METRICS)]
 
 
 def model_quality(scored: DataFrame) -> DataFrame:
@@ -128,8 +131,10 @@ def evaluate(fitted: Trained) -> DataFrame:
     counts = fitted.rows.agg(F.count(F.lit(1)).alias("n_total"), F.count_if(F.col("split") == "train").alias("n_train"),
                              F.count_if(F.col("split") == "test").alias("n_test"))
     wide = _one_row_join(model_quality(predict_irrigation(test, *fitted.ensembles())), counts)
-    items = ([("pump_status", m) for m in CLASS_METRICS] + [("irrigation_volume", m) for m in VOLUME_METRICS]
-             + [("dataset", m) for m in ("n_total", "n_train", "n_test")])
+    return _metric_rows(wide, [*QUALITY, *(("dataset", m) for m in ("n_total", "n_train", "n_test"))])
+
+
+def _metric_rows(wide: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
     rows = F.explode(F.array(*[F.struct(F.lit(model).alias("model"), F.lit(m).alias("metric"),
                                         F.col(m).cast("double").alias("value")) for model, m in items]))
     return wide.select(rows.alias("r")).select("r.*")
@@ -172,6 +177,24 @@ def train_and_evaluate(spark: SparkSession, base: str, out: str | None = None) -
     return report.filter(F.col("metric") != "n_total")
 
 
+def train_with_gaps(spark: SparkSession, base: str, p: BoostParams = BoostParams(), out: str | None = None) -> DataFrame:
+    """Both models trained on days whose missing measures stay missing, judged on a fifth of the days kept apart.
+
+    The trees learn which branch a missing measure takes, so no median stands in for it. The models are
+    saved as a bundle under ``out`` (a new run folder by default). One row per model and metric.
+    """
+    days = training.with_labels(training.typed_days(read_table(spark, base, "labelled_days")))
+    rows = materialize(stratified_split(days, "pump_status", test_size=0.2, seed=p.seed))
+    train = rows.filter(F.col("split") == "train")
+    models = [fit_boosted_trees(train, label, link, p=p)
+              for label, link in (("pump_status", "logistic"), ("irrigation_volume", "identity"))]
+    report = materialize(_metric_rows(model_quality(predict_irrigation(rows.filter(F.col("split") == "test"), *models)), QUALITY))
+    path = f"{out or run_dir(spark, 'training_with_gaps')}/bundle"
+    ModelBundle(*models, {"dataset": "labelled_days", "features": FEATURES}).save(spark, path)
+    log.info("model bundle saved to %s", path)
+    return report
+
+
 def retrain_from_sources(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Both models retrained from the raw weather, soil and station sources in one run.
 
