@@ -148,7 +148,9 @@ def compare_litres(fixed: DataFrame, own: DataFrame) -> DataFrame:
 
 def fixed_weather_cost(spark: SparkSession, base: str) -> DataFrame:
     """Water each controller wastes or withholds because it decides with constant weather instead of the day's own."""
-    return compare_litres(daily_water_usage(spark, base), controller_day_plan(spark, base))
+    # Stored first: trees, null checks and sums in one generated method would outgrow what Java compiles.
+    plan = materialize(controller_day_plan(spark, base).select("device_id", "day", "litres"))
+    return compare_litres(daily_water_usage(spark, base), plan)
 
 
 def watering_events(decisions: DataFrame) -> DataFrame:
