@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrospark.llm import (byte_bpe, contamination, exact_copies, lm_scores, main_text, near_copies, packing, secrets,
@@ -89,8 +89,11 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
     found = secrets.find_secrets(read_table(spark, base_dir, "documents"))
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", kind_name(s["rule"]), s["start"], s["end"])), ",")
-    counts = (F.size(F.filter("secrets", lambda s, i=i: s["rule"] == i)).cast("bigint").alias(f"n_{r.kind}")
-              for i, r in enumerate(secrets.RULES))
+    def number_of(rule: int) -> Column:
+        # One parameter only: Spark gives a second one the place in the array.
+        return F.size(F.filter("secrets", lambda s: s["rule"] == rule)).cast("bigint")
+
+    counts = (number_of(i).alias(f"n_{r.kind}") for i, r in enumerate(secrets.RULES))
     return found.select("doc_id", *counts, F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
 
 

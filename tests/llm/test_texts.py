@@ -90,6 +90,14 @@ def test_secrets_against_brute_force(spark):
         assert [tuple(s) for s in found[doc_id]] == expected, text
 
 
+def test_secret_counts_of_texts_with_several_secrets(spark, tmp_path):
+    # Made-up strings that look like credentials, for this test only.
+    texts = ["token=abcdef password=ghijkl AKIA" + "B" * 16 + " secret=mnopqr " + "0f" * 12, "0f" * 12 + " AKIA" + "C" * 16, None]
+    docs_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["n_assign"], r["n_access"], r["n_hex"]) for r in found] == [(3, 1, 1), (0, 1, 1), (0, 0, 0)]
+
+
 def test_rules_without_trigrams_search_every_text(spark):
     digits = (secrets.Rule("digits", "[0-9]+", 0, 3),)
     found = secrets.find_secrets(docs_of(spark, ["ab 12 345", None]), rules=digits).orderBy("doc_id").collect()
