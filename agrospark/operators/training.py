@@ -26,6 +26,9 @@ from agrospark.operators.stats import exact_medians
 from agrospark.schema import FEATURES
 
 VECTOR = "features_scaled"
+# Training rows from which a table is spread over the cores, and rows that one task reads at most.
+SPREAD_ROWS = 50_000
+TASK_ROWS = 500_000
 
 
 @dataclass
@@ -96,12 +99,25 @@ def prepare(df: DataFrame, seed: int = 42, test_size: float = 0.2) \
     return assembled, scaler, medians
 
 
+def spread_evenly(train: DataFrame, label: str) -> DataFrame:
+    """Features and label in parts of equal size, so that all cores share the work of every tree level.
+
+    MLlib keeps the parts it is given for all trees, and each level waits for the largest one. Small tables stay as they are.
+    """
+    rows = train.select(VECTOR, F.col(label).cast("double").alias(label))
+    number = rows.count()
+    if number <= SPREAD_ROWS:
+        return rows
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores * math.ceil(number / (cores * TASK_ROWS)), math.ceil(number / SPREAD_ROWS)))
+
+
 def fit_classifier(train: DataFrame, p: GbtParams = GbtParams()) -> GBTClassificationModel:
     est = GBTClassifier(featuresCol=VECTOR, labelCol="pump_status", maxIter=p.n_trees, maxDepth=p.max_depth,
                         stepSize=p.learning_rate, subsamplingRate=p.subsample, seed=p.seed,
                         featureSubsetStrategy=str(p.colsample) if p.colsample else "all",
                         lossType="logistic")
-    return est.fit(train.withColumn("pump_status", F.col("pump_status").cast("double")))
+    return est.fit(spread_evenly(train, "pump_status"))
 
 
 def fit_regressor(train: DataFrame, p: GbtParams = GbtParams(colsample=None)) -> GBTRegressionModel:
@@ -109,7 +125,7 @@ def fit_regressor(train: DataFrame, p: GbtParams = GbtParams(colsample=None)) ->
                        maxDepth=p.max_depth, stepSize=p.learning_rate, subsamplingRate=p.subsample,
                        seed=p.seed, featureSubsetStrategy=str(p.colsample) if p.colsample else "all",
                        lossType="squared")
-    return est.fit(train)
+    return est.fit(spread_evenly(train, "irrigation_volume"))
 
 
 NODE_DDL = ("tree_id INT, node_id INT, is_leaf BOOLEAN, feature INT, threshold DOUBLE, "

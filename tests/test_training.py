@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from agrospark.operators import training as operators
 from agrospark.operators.scoring import predict_irrigation
 from agrospark.plans import training
 from agrospark.plans.models import SCORE_COLUMNS, bundle_version
@@ -107,3 +108,10 @@ def test_newest_year_is_kept_apart(spark):
     days = spark.sql("SELECT explode(sequence(date'2024-01-01', date'2025-12-31')) AS date")
     past, new = training.newest_year(days.union(spark.sql("SELECT CAST(null AS DATE)")))
     assert (past.count(), new.count()) == (367, 365)
+
+
+def test_training_rows_are_spread_evenly(spark):
+    rows = spark.range(120_000, numPartitions=1).select(F.col("id").alias("features_scaled"), F.lit(1).alias("pump_status"))
+    uneven = rows.union(rows.limit(10))
+    sizes = [r["count"] for r in operators.spread_evenly(uneven, "pump_status").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120_010 and len(sizes) == 3 and max(sizes) - min(sizes) < 10
