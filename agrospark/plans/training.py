@@ -6,7 +6,10 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +35,29 @@ NEW_DAYS = 365
 
 @dataclass
 class Trained:
+    """Cleaned, scaled and split days, and both models, each fitted on the training part when first asked for."""
+
     rows: DataFrame
     scaler: list[tuple[str, float, float]]
     medians: dict[str, float]
-    classifier: object
-    regressor: object
-    classifier_nodes: DataFrame
-    regressor_nodes: DataFrame
+
+    @cached_property
+    def classifier(self) -> GBTClassificationModel:
+        return training.fit_classifier(self.rows.filter(F.col("split") == "train"))
+
+    @cached_property
+    def regressor(self) -> GBTRegressionModel:
+        return training.fit_regressor(self.rows.filter(F.col("split") == "train"))
+
+    @cached_property
+    def classifier_nodes(self) -> DataFrame:
+        spark = self.rows.sparkSession
+        return training.model_nodes(spark, self.classifier, f"{run_dir(spark, 'training')}/mllib_classifier", classifier=True)
+
+    @cached_property
+    def regressor_nodes(self) -> DataFrame:
+        spark = self.rows.sparkSession
+        return training.model_nodes(spark, self.regressor, f"{run_dir(spark, 'training')}/mllib_regressor", classifier=False)
 
     def ensembles(self, version: int = 0) -> tuple[Ensemble, Ensemble]:
         clf = training.to_ensemble(self.classifier_nodes, "pump_status", "logistic", self.scaler, self.medians, version)
@@ -48,17 +67,9 @@ class Trained:
 
 
 def fit(df: DataFrame, test_size: float = 0.2) -> Trained:
-    """Clean, scale and split labelled days, and fit both models on the training part."""
-    spark = df.sparkSession
+    """Clean, scale and split labelled days for both models."""
     prepared, scaler, medians = training.prepare(df, seed=42, test_size=test_size)
-    rows = materialize(prepared)
-    train = rows.filter(F.col("split") == "train")
-    clf = training.fit_classifier(train)
-    reg = training.fit_regressor(train)
-    folder = run_dir(spark, "training")
-    return Trained(rows, scaler, medians, clf, reg,
-                   training.model_nodes(spark, clf, f"{folder}/mllib_classifier", classifier=True),
-                   training.model_nodes(spark, reg, f"{folder}/mllib_regressor", classifier=False))
+    return Trained(materialize(prepared), scaler, medians)
 
 
 _FITTED: dict[tuple, Trained] = {}

@@ -115,3 +115,15 @@ def test_training_rows_are_spread_evenly(spark):
     uneven = rows.union(rows.limit(10))
     sizes = [r["count"] for r in operators.spread_evenly(uneven, "pump_status").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 120_010 and len(sizes) == 3 and max(sizes) - min(sizes) < 10
+
+
+def test_only_the_model_asked_for_is_fitted(spark, tmp_path, monkeypatch):
+    rows = [(1, i / 7, i / 9, float(i), 20.0 + i, 1 + i % 3, i % 2, float(i % 2)) for i in range(40)]
+    spark.createDataFrame(rows, "site_id bigint, ETo double, VPD double, soil_moisture double, soil_temp double, categorie int, "
+                                "pump_status int, irrigation_volume double").write.parquet(f"{tmp_path}/labelled_days.parquet")
+
+    def refuse(train):
+        raise AssertionError("the volume model is not needed")
+    monkeypatch.setattr(operators, "fit_regressor", refuse)
+    monkeypatch.setattr(operators, "fit_classifier", lambda train, fit=operators.fit_classifier: fit(train, operators.GbtParams(n_trees=2)))
+    assert training.train_pump_classifier(spark, str(tmp_path)).select("tree_id").distinct().count() == 2
