@@ -6,7 +6,10 @@ import datetime as dt
 import os
 import random
 import shutil
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +21,7 @@ from agrospark.plans import ingest, models, streams
 from agrospark.plans import telemetry as telemetry_jobs
 from agrospark.schema import TABLE_SCHEMAS
 from agrospark.sources.tables import read_table
-from agrospark.streaming import jobs
+from agrospark.streaming import jobs, state
 from agrospark.streaming.common import append_and_compact, read_newest
 from tests.frames import assert_same_rows
 
@@ -332,3 +335,26 @@ def test_newest_file_first_and_a_wrong_clock_lose_nothing(spark, sf001, split_ba
     for got, whole in runs.values():
         assert_same_rows(got.filter("device_id != 999999"), whole.toPandas())
     assert runs["ingest"][0].filter("device_id = 999999").count() == 1
+
+
+def test_decision_state_holds_many_days_in_one_record():
+    """Every look into the state has a price, so readings of some weeks take few of them."""
+    looks = []
+
+    class Periods(dict):
+        def getValue(self, key):
+            looks.append(key)
+            return self[key]
+
+        def updateValue(self, key, value):
+            looks.append(key)
+            self[key] = value
+
+    settings = SimpleNamespace(exists=lambda: False, update=lambda value: None)
+    processor = state.SettingsInForce()
+    processor.init(SimpleNamespace(getValueState=lambda *_: settings, getMapState=lambda *_: Periods()))
+    rows = pd.DataFrame({"ts": np.arange(60) * state.DAY_US, "seq": np.arange(60), "which": -1, "value": 0, "moisture_pct": 30.0,
+                         "soil_temp": 20.0, "probe_fault": False})
+    found = [pd.concat(processor.handleInputRows((7,), iter([rows[a:b]]), None)) for a, b in ((0, 59), (59, 60))]
+    assert [f["seq"].tolist() for f in found] == [list(range(59)), [59]] and len(looks) < 10
+    assert not list(processor.handleInputRows((7,), iter([rows]), None))
