@@ -24,11 +24,23 @@ _ENTRIES = "range int, block bigint, keys binary, counts binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Numbers compressed byte place by byte place, as their high bytes are mostly alike."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(places.tobytes(), 1)
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.frombuffer(places.T.tobytes(), kind)
+
+
+def _pack_steps(keys: np.ndarray) -> bytes:
+    """Hashes as the steps between them, which take fewer bytes where many hashes are sorted."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "u8"), dtype=np.uint64)
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,9 +54,14 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def block() -> pa.RecordBatch:
         nonlocal made
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        words = np.concatenate(streams)
+        # Frequent words get the low numbers, which compress best.
+        order = np.lexsort((hashes, -np.bincount(words, minlength=len(hashes))))
+        renumbered = np.empty(len(order), np.uint32)
+        renumbered[order] = np.arange(len(order), dtype=np.uint32)
         row = pa.record_batch([
             pa.array([first + made]), pa.array([ids.copy()], pa.list_(pa.int64())), pa.array([_pack(np.array(lengths, np.int64))]),
-            pa.array([_pack(np.concatenate(streams))]), pa.array([_pack(hashes)]), pa.array([sum(lengths)])],
+            pa.array([_pack(renumbered[words])]), pa.array([_pack_steps(hashes[order])]), pa.array([sum(lengths)])],
             ["block", "ids", "lengths", "words", "hashes", "n"])
         made += 1
         for held in (ids, lengths, streams, numbers):
@@ -88,20 +105,19 @@ def _entries(order: int, ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                grams = _gram_keys(*(_unpack(row[c], k) for c, k in
-                                     (("lengths", "i8"), ("words", "u4"), ("hashes", "u8"))), order)
+                grams = _gram_keys(_unpack(row["lengths"], "i8"), _unpack(row["words"], "u4"), _unpack_steps(row["hashes"]), order)
                 keys, counts = np.unique(np.concatenate(grams), return_counts=True)
                 cuts = np.searchsorted(_range_of(keys, ranges), np.arange(ranges + 1))
                 for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                     if b > a:
-                        yield pa.record_batch([pa.array([r], pa.int32()), pa.array([row["block"]]), pa.array([_pack(keys[a:b])]),
+                        yield pa.record_batch([pa.array([r], pa.int32()), pa.array([row["block"]]), pa.array([_pack_steps(keys[a:b])]),
                                                pa.array([_pack(counts[a:b].astype("u4"))])], ["range", "block", "keys", "counts"])
     return run
 
 
 def _total_counts(table: pa.Table) -> pa.Table:
     """Add up one hash range over all blocks, and answer each block in the order of its own n-grams."""
-    keys = [_unpack(k.as_py(), "u8") for k in table["keys"]]
+    keys = [_unpack_steps(k.as_py()) for k in table["keys"]]
     counts = np.concatenate([_unpack(c.as_py(), "u4") for c in table["counts"]])
     distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(where, counts, len(distinct)).astype("u8")[where]
@@ -109,11 +125,18 @@ def _total_counts(table: pa.Table) -> pa.Table:
     return pa.table([table["range"], table["block"], pa.array([_pack(a) for a in answers])], ["range", "block", "totals"])
 
 
-def _others(keys: np.ndarray, totals: np.ndarray, distinct: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Corpus count of each n-gram without the occurrences in its own text."""
-    at = np.searchsorted(distinct, keys)
-    _, where, own = np.unique(doc * len(distinct) + at, return_inverse=True, return_counts=True)
-    return np.where(keys != 0, totals[at].astype(np.int64) - own[where], 0)
+def _others(keys: np.ndarray, doc: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Corpus count of each n-gram without the occurrences in its own text.
+
+    ``totals`` has one count for each distinct key, in the order of the keys.
+    """
+    order = np.argsort(keys, kind="stable")  # equal n-grams stay in the order of their texts
+    keys, doc = keys[order], doc[order]
+    new = np.diff(keys, prepend=~keys[:1]) != 0
+    own = np.diff(np.flatnonzero(new | (np.diff(doc, prepend=-1) != 0)), append=len(keys))
+    others = np.empty(len(keys), np.int64)
+    others[order] = np.where(keys != 0, totals[np.cumsum(new) - 1].astype(np.int64) - np.repeat(own, own), 0)
+    return others
 
 
 def _scores(order: int, corpus_words: int):
@@ -121,17 +144,16 @@ def _scores(order: int, corpus_words: int):
         for batch in batches:
             for row in batch.to_pylist():
                 lengths = _unpack(row["lengths"], "i8")
-                grams = _gram_keys(lengths, _unpack(row["words"], "u4"), _unpack(row["hashes"], "u8"), order)
+                grams = _gram_keys(lengths, _unpack(row["words"], "u4"), _unpack_steps(row["hashes"]), order)
                 doc = np.repeat(np.arange(len(lengths)), lengths)
                 found = sorted(row["answers"] or [], key=lambda a: a["range"])
                 totals = np.concatenate([np.zeros(0, "u8"), *(_unpack(a["totals"], "u8") for a in found)])
-                distinct = np.unique(np.concatenate(grams))
+                counts = np.split(_others(np.concatenate(grams), np.tile(doc, order), totals), order)
                 rest = np.maximum(corpus_words - lengths, 1)[doc]
-                shorter = _others(grams[0], totals, distinct, doc)
+                shorter = counts[0]
                 # A word that no other text has counts as seen once.
                 score = np.log(np.maximum(shorter, 1) / rest)
-                for keys in grams[1:]:
-                    count = _others(keys, totals, distinct, doc)
+                for keys, count in zip(grams[1:], counts[1:]):
                     context = np.append(1, shorter[:-1])
                     seen = count > 0
                     score = np.where(seen, np.log(np.maximum(count, 1) / np.maximum(context, 1)),

@@ -6,6 +6,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,6 +298,13 @@ def test_backoff_scores_against_brute_force(spark, monkeypatch, order):
     assert lm_scores.lm_scores(docs_of(spark, [])).count() == 0
 
 
+def test_sorted_hashes_take_fewer_bytes_than_they_have():
+    hashes = np.unique(np.random.default_rng(3).integers(0, 2**64, 500_000, dtype=np.uint64))
+    packed = lm_scores._pack_steps(hashes)
+    assert (lm_scores._unpack_steps(packed) == hashes).all()
+    assert len(packed) < 0.8 * hashes.nbytes
+
+
 def test_document_scores_use_two_words_of_context(spark, tmp_path):
     docs_of(spark, ["a b c", "a b c", "x b d", "x b d"]).write.parquet(f"{tmp_path}/documents.parquet")
     found = jobs.language_model_scores(spark, str(tmp_path)).collect()
