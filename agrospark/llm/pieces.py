@@ -84,14 +84,20 @@ class PieceCache:
 
 
 def in_groups(texts: Iterable[str], most_chars: int = 2_000_000) -> Iterable[list[str]]:
-    """Consecutive texts in lists of about ``most_chars`` characters; a longer text is alone."""
+    """Consecutive texts in lists of about ``most_chars`` characters; a longer text is alone.
+
+    After each list, memory that Arrow keeps for later use goes back to the system. Worker processes live on after
+    their task and would hold it through all later steps of a job.
+    """
     group: list[str] = []
     size = 0
     for text in texts:
         if group and size + len(text) > most_chars:
             yield group
+            pa.default_memory_pool().release_unused()
             group, size = [], 0
         group.append(text)
         size += len(text)
     if group:
         yield group
+        pa.default_memory_pool().release_unused()

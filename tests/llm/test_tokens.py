@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyarrow.fs import FileSystem
@@ -36,6 +37,21 @@ def test_pieces_join_to_the_text():
         assert "".join(pieces.cut(text)) == text
 
 
+def test_workers_give_back_unused_arrow_memory():
+    def held():
+        with open("/proc/self/smaps_rollup") as file:
+            return next(int(line.split()[1]) for line in file if line.startswith("Anonymous:")) / 1024
+
+    cache = pieces.PieceCache(lambda new: [b"\1\0\0\0"] * len(new))
+    draw = random.Random(4)
+    texts = [" ".join(str(draw.randrange(10**6)) for _ in range(300)) for _ in range(5000)]
+    for group in pieces.in_groups(texts):
+        cache.encode(group)
+    before = held()
+    pa.default_memory_pool().release_unused()
+    assert before - held() < 10
+
+
 def test_cache_is_bounded():
     cache = pieces.PieceCache(lambda new: [p.encode("utf-32-le") for p in new], most=50)
     texts = [" ".join(str(j) for j in range(i, i + 30)) + "   end." for i in range(100)]
