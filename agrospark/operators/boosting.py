@@ -1,7 +1,8 @@
 """Second-order boosted trees on histograms, with a learned branch for missing values.
 
-Each level of a tree takes one pass: tasks add up gradients and curvatures per open node, feature and value
-range, Spark sums these small tables, and the splits are chosen from the sums. Rows never leave their tasks.
+Rows are packed into blocks of some thousand, dealt evenly over the cores once. Each level of a tree takes one pass:
+tasks add up gradients and curvatures per open node, feature and value range, Spark sums these small tables, and the
+splits are chosen from the sums. The margins of all rows are kept in memory from tree to tree, so each tree is applied once.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrospark.operators.scoring import Ensemble, Node
+from agrospark.operators.training import even_parts
 from agrospark.schema import FEATURES
 from agrospark.session import materialize
 
 # Gradients are summed as whole multiples of 1 / UNITS, so the order of summing can't change a tree.
 UNITS = 2**20
-# Trees after which the margins of all rows are stored anew.
+# Trees after which the margins of all rows are stored anew, so that a lost executor costs few trees.
 STORED_TREES = 10
+# Tasks that add up the sums of all blocks; their number of rows depends on the trees, not on the table.
+SUM_TASKS = 4
 _SUMS = "node int, feature int, bin int, slope bigint, curve bigint"
+# Each field holds the values of all rows of a block: value ranges by feature, labels, draws and margins.
+_BLOCKS = "bins binary, label binary, draw binary, margin binary"
 
 
 @dataclass(frozen=True)
@@ -61,42 +67,55 @@ class _Tree:
             column.append(x)
         return here
 
-    def reached(self, bins: np.ndarray, depth: int) -> np.ndarray:
-        """The node each row ends in; a leaf leads to itself."""
-        feature, cut, gap_left, left, right = map(np.array, (self.feature, self.cut, self.gap_left, self.left, self.right))
-        node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
+    def reached(self, bins: np.ndarray, depth: int, width: int) -> np.ndarray:
+        """The node each row is in after ``depth`` splits; a leaf leads to itself. ``bins`` has a line per feature."""
+        feature, cut, gap_left, left, right = (np.array(c)[:, None] for c in (self.feature, self.cut, self.gap_left, self.left, self.right))
+        own = np.arange(width)
+        following = np.where(np.where(own == 0, gap_left, own <= cut), left, right).ravel()
+        line, rows = feature.ravel() * bins.shape[1], np.arange(bins.shape[1])
+        node = np.zeros(len(rows), np.int64)
         for _ in range(depth):
-            own = bins[rows, feature[node]]
-            node = np.where(np.where(own == 0, gap_left[node], own <= cut[node]), left[node], right[node])
+            node = following[node * width + bins.ravel()[line[node] + rows]]
         return node
 
 
-def _to_bins(cuts: list[np.ndarray], base: float):
+def _to_blocks(cuts: list[np.ndarray], base: float):
     """Value ranges from 1, in ascending order; 0 for null, and the last one for values that are below no threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = []
+            lines = []
             for i, edges in enumerate(cuts):
                 values = batch[f"x{i}"].fill_null(0.0).to_numpy()
                 own = np.where(values < sys.float_info.max, np.searchsorted(edges, values, "right") + 1, len(edges) + 2)
-                columns.append(np.where(batch[f"x{i}"].is_null().to_numpy(zero_copy_only=False), 0, own))
-            bins = np.stack(columns, axis=1).astype(np.int16)
-            yield pa.record_batch([pa.array([b.tobytes() for b in bins], pa.binary()), batch["label"], batch["draw"],
-                                   pa.array(np.full(len(bins), base))], ["bins", "label", "draw", "margin"])
+                lines.append(np.where(batch[f"x{i}"].is_null().to_numpy(zero_copy_only=False), 0, own))
+            yield _packed(np.stack(lines).astype(np.int16), batch["label"].to_numpy(), batch["draw"].to_numpy(),
+                          np.full(batch.num_rows, base))
     return run
 
 
-def _unpacked(batch: pa.RecordBatch, features: int, trees: list[_Tree], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Value ranges of a batch and its margins after ``trees``."""
-    bins = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.int16).reshape(-1, features)
-    margin = batch["margin"].to_numpy().copy()
-    for tree in trees:
-        margin += np.array(tree.value)[tree.reached(bins, depth)]
-    return bins, margin
+def _packed(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], ["bins", "label", "draw", "margin"])
 
 
-def _level_sums(features: int, trees: list[_Tree], tree: _Tree, opened: list[int], link: str, number: int, p: BoostParams):
-    """Slopes and curvatures of the loss per open node, feature and value range."""
+def _unpacked(batches: Iterator[pa.RecordBatch], features: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Value ranges, labels, draws and margins of each block."""
+    for batch in batches:
+        for block in zip(*batch.columns):
+            bins, label, draw, margin = (np.frombuffer(c.as_buffer(), kind) for c, kind in zip(
+                block, (np.int16, np.float64, np.uint64, np.float64)))
+            yield bins.reshape(features, -1), label, draw, margin
+
+
+def _add_margins(features: int, tree: _Tree, p: BoostParams):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bins, label, draw, margin in _unpacked(batches, features):
+            yield _packed(bins, label, draw, margin + np.array(tree.value)[tree.reached(bins, p.max_depth, p.bins + 3)])
+    return run
+
+
+def _level_sums(features: int, allowed: list[int], tree: _Tree, opened: list[int], depth: int, link: str, number: int,
+                p: BoostParams):
+    """Slopes and curvatures of the loss per open node, allowed feature and value range."""
     width = p.bins + 3
     place = np.full(len(tree.value), -1)
     place[opened] = np.arange(len(opened))
@@ -104,21 +123,21 @@ def _level_sums(features: int, trees: list[_Tree], tree: _Tree, opened: list[int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, features, len(opened) * width), np.int64)
-        for batch in batches:
-            bins, margin = _unpacked(batch, features, trees, p.max_depth)
-            label = batch["label"].to_numpy()
-            draw = (batch["draw"].to_numpy().view(np.uint64) ^ mark) * np.uint64(0x9E3779B97F4A7C15)
-            slot = place[tree.reached(bins, p.max_depth)]
-            used = (slot >= 0) & ((draw ^ draw >> np.uint64(32)) % np.uint64(1 << 20) < p.subsample * (1 << 20))
+        for bins, label, draw, margin in _unpacked(batches, features):
+            draw = (draw ^ mark) * np.uint64(0x9E3779B97F4A7C15)
+            slot = place[tree.reached(bins, depth, width)]
+            used = np.flatnonzero((slot >= 0) & ((draw ^ draw >> np.uint64(32)) % np.uint64(1 << 20) < p.subsample * (1 << 20)))
+            slot, label, margin = slot[used] * width, label[used], margin[used]
             if link == "logistic":
                 chance = 1 / (1 + np.exp(-margin))
                 slope, curve = chance - label, chance * (1 - chance)
             else:
                 slope, curve = margin - label, np.ones(len(label))
-            for i in range(features):
-                at = slot[used] * width + bins[used, i]
-                for total, part in zip(sums, (slope, curve)):
-                    total[i] += np.bincount(at, np.rint(part[used] * UNITS), len(opened) * width).astype(np.int64)
+            parts = [np.rint(part * UNITS) for part in (slope, curve)]
+            for i in allowed:
+                at = slot + bins[i][used]
+                for total, part in zip(sums, parts):
+                    total[i] += np.bincount(at, part, len(opened) * width).astype(np.int64)
         feature, at = np.nonzero(sums[1])
         yield pa.record_batch([pa.array(at // width, pa.int32()), pa.array(feature, pa.int32()), pa.array(at % width, pa.int32()),
                                pa.array(sums[0][feature, at]), pa.array(sums[1][feature, at])],
@@ -149,15 +168,15 @@ def _best_split(sums: np.ndarray, allowed: list[int], cuts: list[np.ndarray], p:
     return best
 
 
-def _grow(rows: DataFrame, trees: list[_Tree], number: int, link: str, cuts: list[np.ndarray], p: BoostParams) -> _Tree:
+def _grow(blocks: DataFrame, number: int, link: str, cuts: list[np.ndarray], p: BoostParams) -> _Tree:
     """One tree, level by level."""
     draw = random.Random(f"{p.seed} columns {number}")
     allowed = sorted(draw.sample(range(len(cuts)), max(1, math.ceil(p.colsample * len(cuts)))))
     tree = _Tree()
     opened = [tree.add_leaf(0.0)]
-    for _ in range(p.max_depth):
-        found = (rows.mapInArrow(_level_sums(len(cuts), trees, tree, opened, link, number, p), _SUMS)
-                 .groupBy("node", "feature", "bin").agg(F.sum("slope"), F.sum("curve")))
+    for depth in range(p.max_depth):
+        found = (blocks.mapInArrow(_level_sums(len(cuts), allowed, tree, opened, depth, link, number, p), _SUMS)
+                 .repartition(SUM_TASKS, "node", "feature", "bin").groupBy("node", "feature", "bin").agg(F.sum("slope"), F.sum("curve")))
         sums = np.zeros((len(opened), len(cuts), p.bins + 3, 2))
         # Nodes x features x value ranges at most, whatever the number of rows.
         for node, feature, own, slope, curve in found.collect():
@@ -209,32 +228,25 @@ def fit_boosted_trees(df: DataFrame, label: str, link: str, features: Sequence[s
     numbers = materialize(df.where(F.col(label).isNotNull()).select(
         *(F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)), F.col(label).cast("double").alias("label"))
         .withColumn("draw", F.xxhash64("*")))
-    mean = numbers.agg(F.avg("label")).first()[0]
+    mean, number_of_rows = numbers.agg(F.avg("label"), F.count("label")).first()
     if mean is None:
         raise ValueError(f"no row has a value of {label}")
     chance = min(max(mean, 1e-6), 1 - 1e-6)
     base = math.log(chance / (1 - chance)) if link == "logistic" else mean
     quantiles = numbers.approxQuantile([f"x{i}" for i in range(len(features))], [i / p.bins for i in range(p.bins + 1)], 0.002)
     cuts = [np.unique(q)[1:] for q in quantiles]
-    schema = "bins binary, label double, draw bigint, margin double"
-    rows = materialize(numbers.mapInArrow(_to_bins(cuts, base), schema))
+    blocks = materialize(numbers.mapInArrow(_to_blocks(cuts, base), _BLOCKS).repartition(even_parts(df.sparkSession, number_of_rows)))
     grown: list[_Tree] = []
-    recent: list[_Tree] = []
     for number in range(p.n_trees):
-        recent.append(_grow(rows, recent.copy(), number, link, cuts, p))
-        if len(recent) == STORED_TREES or number == p.n_trees - 1:
-            grown += recent
-            if number < p.n_trees - 1:
-                rows = materialize(rows.mapInArrow(_add_margins(len(features), recent, p.max_depth), schema))
-            recent = []
+        before = blocks
+        if grown:
+            blocks = before.mapInArrow(_add_margins(len(cuts), grown[-1], p), _BLOCKS)
+            blocks = blocks.persist() if number % STORED_TREES else materialize(blocks)
+        grown.append(_grow(blocks, number, link, cuts, p))
+        if before is not blocks:
+            before.unpersist()
+    blocks.unpersist()
     return Ensemble(model=label, version=0, link=link, base_margin=base, comparison="<", features=list(features),
                     mean=[0.0] * len(features), scale=[1.0] * len(features),
                     trees={i: _nodes(t, cuts) for i, t in enumerate(grown)})
 
-
-def _add_margins(features: int, trees: list[_Tree], depth: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, margin = _unpacked(batch, features, trees, depth)
-            yield pa.record_batch([batch["bins"], batch["label"], batch["draw"], pa.array(margin)], batch.schema.names)
-    return run

@@ -99,6 +99,12 @@ def prepare(df: DataFrame, seed: int = 42, test_size: float = 0.2) \
     return assembled, scaler, medians
 
 
+def even_parts(spark: SparkSession, rows: int) -> int:
+    """Number of equal parts in which all cores share the work on so many rows; 1 for a small table."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores * math.ceil(rows / (cores * TASK_ROWS)), math.ceil(rows / SPREAD_ROWS)))
+
+
 def spread_evenly(train: DataFrame, label: str) -> DataFrame:
     """Features and label in parts of equal size, so that all cores share the work of every tree level.
 
@@ -108,8 +114,7 @@ def spread_evenly(train: DataFrame, label: str) -> DataFrame:
     number = rows.count()
     if number <= SPREAD_ROWS:
         return rows
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores * math.ceil(number / (cores * TASK_ROWS)), math.ceil(number / SPREAD_ROWS)))
+    return rows.repartition(even_parts(train.sparkSession, number))
 
 
 def fit_classifier(train: DataFrame, p: GbtParams = GbtParams()) -> GBTClassificationModel:

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from agrospark.operators import boosting, training
 from agrospark.operators.boosting import BoostParams, fit_boosted_trees
 from agrospark.operators.scoring import with_margin
 
@@ -53,6 +54,26 @@ def test_trees_do_not_depend_on_partitions(spark):
     assert one.node_rows() == many.node_rows()
 
 
+def test_all_cores_share_the_rows_and_margins_stay_in_memory(spark, monkeypatch):
+    seen = []
+
+    def grow(blocks, *rest, real=boosting._grow):
+        seen.append((blocks.is_cached, [r["count"] for r in blocks.groupBy(F.spark_partition_id()).count().collect()]))
+        return real(blocks, *rest)
+
+    monkeypatch.setattr(boosting, "_grow", grow)
+    monkeypatch.setattr(training, "SPREAD_ROWS", 1000)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 100)
+    try:
+        fit_boosted_trees(planted(spark, 4000).coalesce(1), "on", "logistic", ["a", "b"], BoostParams(n_trees=3, max_depth=2))
+    finally:
+        spark.conf.set(size, before)
+    assert [kept for kept, _ in seen] == [False, True, True]
+    assert all(sorted(parts) == [10, 10, 10, 10] for _, parts in seen)
+
+
 def test_rows_without_labels_or_values(spark):
     with pytest.raises(ValueError, match="no row"):
         fit_boosted_trees(spark.createDataFrame([(1.0, None)], "x double, y double"), "y", "identity", ["x"])
