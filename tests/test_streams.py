@@ -358,3 +358,17 @@ def test_decision_state_holds_many_days_in_one_record():
     found = [pd.concat(processor.handleInputRows((7,), iter([rows[a:b]]), None)) for a, b in ((0, 59), (59, 60))]
     assert [f["seq"].tolist() for f in found] == [list(range(59)), [59]] and len(looks) < 10
     assert not list(processor.handleInputRows((7,), iter([rows]), None))
+
+
+def test_messages_of_a_controller_reach_its_state_in_few_rows(spark):
+    ids = spark.range(4000)
+    messages = ids.select((F.col("id") % 5).alias("device_id"), (F.col("id") % 4).cast("int").alias("part"), F.col("id").alias("ts"),
+                          F.col("id").alias("seq"), F.when(F.col("id") < 100, 0).otherwise(-1).alias("which"),
+                          F.lit(30.0).alias("moisture_pct"), F.lit(None).cast("double").alias("soil_temp"),
+                          F.lit(False).alias("probe_fault"), F.lit(2).alias("value"))
+    packed = state.pack_messages(messages).collect()
+    assert len(packed) == 2 * 20
+    settings, readings = (np.concatenate([np.frombuffer(r[name], kind) for r in packed]) for name, kind in (
+        ("settings", state.SettingsInForce.setting), ("readings", state.SettingsInForce.reading)))
+    assert sorted(settings["seq"]) == list(range(100)) and sorted(readings["seq"]) == list(range(100, 4000))
+    assert np.isnan(readings["soil_temp"]).all() and (readings["moisture_pct"] == 30.0).all()
