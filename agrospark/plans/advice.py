@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrospark.functions.agromet import extraterrestrial_radiation, hargreaves_eto, vapour_pressure_deficit
@@ -18,6 +18,8 @@ from agrospark.schema import CROP_CLASSES, FEATURES, INPUT_RANGES, SATELLITE_PAR
 from agrospark.session import materialize, run_dir
 from agrospark.sources.payloads import parse_daily_payloads
 from agrospark.sources.tables import read_table
+from agrospark.streaming.common import BATCH
+from agrospark.streaming.jobs import read_decision_log
 
 MODEL_MEASURES = ["ETo", "VPD", "soil_moisture", "soil_temp"]
 # Class assumed for a site without any crop record: the middle water demand.
@@ -153,34 +155,60 @@ def fixed_weather_cost(spark: SparkSession, base: str) -> DataFrame:
     return compare_litres(daily_water_usage(spark, base), plan)
 
 
+def watering_spells(decisions: DataFrame) -> DataFrame:
+    """Readings of a controller and day that follow one another and all water, or all do not, as one row each.
+
+    ``decisions`` may be the log of decisions: where it has several for a reading, the last batch counts. One sort serves
+    all steps, and whatever joins days afterwards has a few rows per day to read instead of every reading.
+    """
+    model, manual = (clean.flag(F.col(c) == 1) for c in ("pump_status", "manual_switch"))
+    rows = decisions.select("device_id", utc_date("ts").alias("day"), "ts", "seq", model.alias("model"), manual.alias("manual"),
+                            *[c for c in decisions.columns if c == BATCH])
+    day = Window.partitionBy("device_id", "day")
+    if BATCH in rows.columns:
+        later = F.lead("seq").over(day.orderBy("ts", "seq", BATCH))
+        # A reading has one time, so its decisions lie side by side.
+        rows = rows.withColumn("later", later).filter(~clean.flag(F.col("later") == F.col("seq")))
+    in_order, waters = day.orderBy("ts", "seq"), F.col("model") | F.col("manual")
+    rows = rows.withColumn("waters", waters).withColumn("turns", ~clean.flag(F.lag("waters").over(in_order) == F.col("waters")))
+    rows = rows.withColumn("spell", F.sum(F.col("turns").cast("int")).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    def of_first(column: str):
+        return F.max(F.when(F.col("turns"), F.col(column))).alias(column)
+
+    return rows.groupBy("device_id", "day", "spell").agg(
+        *[of_first(c) for c in ("ts", "seq", "waters")], of_first("model").alias("by_model"), of_first("manual").alias("by_manual"),
+        F.count(F.lit(1)).alias("readings"), F.count_if("model").alias("model_readings"),
+        F.count_if("manual").alias("manual_readings")).drop("spell")
+
+
 def watering_events(decisions: DataFrame) -> DataFrame:
     """Unbroken runs of watering readings per controller, in order of time and message number.
 
-    A reading waters when the model or the manual switch asks for it. The run's
-    first reading is carried forward to its last one and to the reading that
-    ends it, so a long run or a busy controller is still spread over many tasks.
+    A reading waters when the model or the manual switch asks for it. Readings are first
+    reduced to spells within a day. A run's first spell is carried forward to its last one and to
+    the spell that ends it, so a long run or a busy controller is still spread over many tasks.
     """
-    model, manual = (clean.flag(F.col(c) == 1) for c in ("pump_status", "manual_switch"))
-    keys, order, hour = ["device_id"], ["ts", "seq"], telemetry.hour_chunk("ts")
-    rows = materialize(decisions.select("device_id", "ts", "seq", model.alias("model"), manual.alias("manual"),
-                                        (model | manual).alias("waters")))
-    rows = previous_value(rows, keys, order, "waters", hour, "before")
+    keys, order, day = ["device_id"], ["ts", "seq"], F.col("day")
+    rows = previous_value(materialize(watering_spells(decisions)), keys, order, "waters", day, "before")
     before = clean.flag(F.col("before"))
-    by = F.when(F.col("model") & F.col("manual"), "both").when(F.col("model"), "model").otherwise("manual")
+    by = F.when(F.col("by_model") & F.col("by_manual"), "both").when(F.col("by_model"), "model").otherwise("manual")
     first = F.when(F.col("waters") & ~before, F.struct("seq", "ts", by.alias("by")))
-    # A reading that neither waters nor ends a run belongs to no event.
+    # A spell that neither waters nor ends a run belongs to no event.
     rows = materialize(rows.withColumns({"first": first, "ends": ~F.col("waters") & before})
                        .filter(F.col("waters") | F.col("ends")))
-    return carry_last(rows, keys, order, ["first"], hour).groupBy("device_id", "first").agg(
-        F.min(F.when(F.col("ends"), F.col("ts"))).alias("ended_at"), F.count_if("waters").alias("readings"),
-        F.count_if("model").alias("model_readings"), F.count_if("manual").alias("manual_readings")).select(
+    counts = ["readings", "model_readings", "manual_readings"]
+    return carry_last(rows, keys, order, ["first"], day).groupBy("device_id", "first").agg(
+        F.min(F.when(F.col("ends"), F.col("ts"))).alias("ended_at"),
+        *[F.sum(F.when(F.col("waters"), F.col(c))).alias(c) for c in counts]).select(
             "device_id", F.col("first.seq").alias("start_seq"), F.col("first.ts").alias("started_at"), "ended_at",
-            "readings", "model_readings", "manual_readings", F.col("first.by").alias("started_by"))
+            *counts, F.col("first.by").alias("started_by"))
 
 
 def irrigation_event_log(spark: SparkSession, base: str) -> DataFrame:
     """Irrigation history for the app: each spell of watering per controller, and what asked for it."""
-    return watering_events(run_device_decisions(spark, base))
+    return watering_events(run_device_decisions(spark, base, read=read_decision_log))
 
 
 def satellite_refetch_plan(spark: SparkSession, base: str) -> DataFrame:

@@ -88,6 +88,20 @@ def test_watering_events(spark):
                    (7, at[7], None, 2, 1, 1, "manual")]
 
 
+def test_watering_events_read_the_decision_log(spark):
+    start = dt.datetime(2025, 5, 1, 22)
+    # One reading a minute across midnight, always watering; then batch 1 switches reading 150 off.
+    rows = [(7, start + i * dt.timedelta(minutes=1), i, 1, 0, 0) for i in range(200)]
+    rows.append((*rows[150][:3], 0, 0, 1))
+    log = spark.createDataFrame(
+        rows, "device_id bigint, ts timestamp, seq bigint, pump_status int, manual_switch int, batch_id bigint")
+    # What is joined across days grows with days and switches, not with readings.
+    spells = advice.watering_spells(log).orderBy("seq").select("seq", "waters", "readings").collect()
+    assert [tuple(r) for r in spells] == [(0, True, 120), (120, True, 30), (150, False, 1), (151, True, 49)]
+    got = [tuple(r)[1:] for r in advice.watering_events(log).orderBy("start_seq").collect()]
+    assert got == [(0, rows[0][1], rows[150][1], 150, 150, 0, "model"), (151, rows[151][1], None, 49, 49, 0, "model")]
+
+
 def test_event_log_covers_every_watering_reading(spark, odd):
     from agrospark.plans.streams import run_device_decisions
     decisions = run_device_decisions(spark, odd).toPandas().sort_values(["device_id", "ts", "seq"])
